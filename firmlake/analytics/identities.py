@@ -72,12 +72,14 @@ def _merge_spellings(spellings: DataFrame) -> DataFrame:
         "forall(zip_with(split(longest, ' '), split(uncut, ' '),"
         " (whole, part) -> part IS NULL OR startswith(whole, part) IS TRUE), fits -> fits)"
     )
-    return (
+    names = (
         names.withColumn("longest", longest)
         .withColumn("one_person", F.bool_and(agrees).over(alike))
-        .selectExpr(
-            "document", "name", "struct(document, IF(one_person, longest, uncut) AS name) AS person"
-        )
+        .withColumn("fullest", F.expr("IF(one_person, longest, uncut)"))
+    )
+    # A cut name that had several continuations may have only one now that they are merged.
+    return _complete_cuts(names, "fullest").selectExpr(
+        "document", "name", "struct(document, fullest AS name) AS person"
     )
 
 

@@ -32,7 +32,7 @@ def identified_persons(partners: DataFrame) -> DataFrame:
 
 def ownership_groups(partners: DataFrame) -> DataFrame:
     """Companies connected by ownership in either direction, grouped under their smallest key."""
-    groups = connected_components(ownership_links(partners).where("source != target"))
+    groups = connected_components(ownership_links(partners))
     return groups.selectExpr(f"node AS {COMPANY_KEY}", "component AS group_id", "size group_size")
 
 
@@ -68,7 +68,7 @@ def partner_networks(partners: DataFrame) -> DataFrame:
     seats = scratch.store(identified_persons(partners))
     homes = seats.groupBy(*PERSON).agg(F.expr(f"min({COMPANY_KEY}) AS home"))
     links = lookup_join(seats, homes, PERSON).selectExpr("home source", f"{COMPANY_KEY} target")
-    linked = connected_components(links.where("source != target"))
+    linked = connected_components(links)
 
     # Each person is counted once, at the home company.
     residents = homes.selectExpr("home AS node", "1 AS persons").unionByName(

@@ -29,6 +29,7 @@ from firmlake.functions.text import (
     is_blank,
     is_present,
     optional_code,
+    required_key,
     trimmed,
     without_accents,
     yes_flag,
@@ -53,6 +54,7 @@ __all__ = [
     "month_start",
     "optional_code",
     "registry_date",
+    "required_key",
     "service_date",
     "site_key",
     "trimmed",

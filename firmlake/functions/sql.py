@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 
 def literal(value: str | int | date | datetime | None) -> str:
-    """A SQL literal for `value`, with quotes and backslashes escaped."""
+    """A SQL literal for `value`, safe from quotes, backslashes and `${...}` substitution."""
     if value is None:
         return "NULL"
     if isinstance(value, datetime):
@@ -14,7 +14,7 @@ def literal(value: str | int | date | datetime | None) -> str:
         return f"DATE '{value.isoformat()}'"
     if isinstance(value, int):
         return f"{value}L"
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
     return f"'{escaped}'"
 
 

@@ -25,6 +25,14 @@ def is_blank(value: str) -> str:
     return f"({is_present(value)} IS NOT TRUE)"
 
 
+def required_key(value: str) -> str:
+    """A trimmed key of a row that passed `is_present`, typed as never null.
+
+    Joins then add no null filters of their own, so Spark can share one scan between them.
+    """
+    return f"coalesce({trimmed(value)}, '')"
+
+
 def zero_padded(value: str, width: int) -> str:
     """`value` with zeros added on the left; a longer value keeps its first `width` characters."""
     return f"lpad({value}, {width}, '0')"

@@ -13,12 +13,13 @@ from firmlake.storage.scratch import Scratch
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the edges, whatever their direction, with its `component` and that one's size.
 
-    Every pass merges each node into the neighbour with the smallest hash, which removes a constant
-    share of the nodes. So the graph shrinks as the work goes on, and even a long chain takes a
-    logarithmic number of passes. An edge from a node to itself only makes the node known.
+    Every pass ranks the nodes by a new hash and merges each into a low-ranking one nearby. A star
+    collapses at once and a chain shrinks to a third, so the passes are few and ever cheaper. Edges
+    from a node to itself are ignored.
     """
     scratch = Scratch(edges.sparkSession)
-    both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
+    links = edges.where("source != target")
+    both_ways = links.selectExpr("stack(2, source, target, target, source) AS (source, target)")
     graph, merges = scratch.store(both_ways), []
     while True:
         merges.append(scratch.store(_merge_neighbours(graph, seed=len(merges))))
@@ -43,12 +44,16 @@ def name_groups(labels: DataFrame) -> DataFrame:
 
 
 def _merge_neighbours(graph: DataFrame, seed: int) -> DataFrame:
+    """Label each node with its first neighbour or with that one's first, whichever ranks lower."""
+
     def ranked(node: str) -> str:
         return f"struct(xxhash64('pass {seed}', {node}) AS rank, {node} AS node)"
 
-    best = F.expr(f"min(least({ranked('source')}, {ranked('target')})).node AS label")
-    merge = graph.groupBy(F.col("source").alias("node")).agg(best)
-    return _follow(merge, merge)
+    choices = graph.groupBy("source").agg(F.expr(f"min({ranked('target')}).node AS choice"))
+    onward = choices.selectExpr("source AS choice", "choice AS next")
+    return lookup_join(choices, onward, ["choice"]).selectExpr(
+        "source AS node", f"least({ranked('choice')}, {ranked('next')}).node AS label"
+    )
 
 
 def _follow(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -56,23 +56,31 @@ def _trim(graph: DataFrame, size: int, scratch: Scratch) -> tuple[DataFrame, int
 def _smallest_reachable(graph: DataFrame, scratch: Scratch) -> DataFrame:
     """Each node with the smallest node `above` it and the smallest `below` it, itself included.
 
-    Labels flow along the edges, both directions in the same pass. They also flow from the node that
-    a label names to all nodes that carry it, which lets them leap over long chains.
+    Labels flow along the edges, both directions in the same pass. So that they cross long chains
+    quickly, a node also takes the labels of two distant nodes that reach it: the one that its own
+    label names, and a `far` one whose distance doubles with every pass.
     """
     arcs = graph.selectExpr(
         "stack(2, true, source, target, false, target, source) AS (down, sender, node)"
     )
-    ends = arcs.selectExpr(
-        "down", "stack(2, sender, sender, node, least(sender, node)) AS (node, label)"
+    ends = arcs.selectExpr("down", "stack(2, node, sender, sender, string(NULL)) AS (node, sender)")
+    labels = ends.groupBy("down", "node").agg(
+        F.expr("least(min(sender), node) AS label"), F.expr("coalesce(min(sender), node) AS far")
     )
-    labels, changed = ends.groupBy("down", "node").agg(F.expr("min(label) AS label")), True
+    changed = True
     while changed:
-        leaps = labels.selectExpr("down", "label AS sender", "node", "label AS previous")
-        routes = leaps.unionByName(arcs, allowMissingColumns=True)
-        senders = labels.selectExpr("down", "node AS sender", "label")
-        offers = routes.join(senders, ["down", "sender"])
-        best = offers.groupBy("down", "node").agg(
-            F.expr("min(label) AS label"), F.expr("min(label) < min(previous) AS changed")
+        distant = "stack(2, label, false, far, true) AS (sender, is_far)"
+        shortcuts = labels.selectExpr("down", "node", "label AS previous", distant)
+        senders = labels.selectExpr("down", "node AS sender", "label", "far")
+        routes = shortcuts.unionByName(arcs, allowMissingColumns=True)
+        best = (
+            routes.join(senders, ["down", "sender"])
+            .groupBy("down", "node")
+            .agg(
+                F.expr("min(label) AS label"),
+                F.expr("min(IF(is_far, far, NULL)) AS far"),
+                F.expr("min(label) < min(previous) AS changed"),
+            )
         )
         improved, changed = scratch.store_counting(best, "changed")
         scratch.release(labels)

@@ -11,20 +11,22 @@ from firmlake.learning.evaluation import HELD_OUT
 from firmlake.sources.layouts import COMPANY_KEY
 from firmlake.storage.scratch import Scratch, scratch_path
 
-# Numbers enter as they are, texts and flags as categories, and nulls not at all.
+# Numbers are scaled to a similar spread. Texts and flags enter as categories, nulls not at all.
 _FEATURES = {
-    "age": "double(least(greatest(anos_atividade, 0), 100))",
+    "age": "least(greatest(anos_atividade, 0), 100) / 10",
     "log_age": "log1p(greatest(anos_atividade, 0))",
     "undated": "anos_atividade IS NULL",
     "log_sites": "ln(qtd_estabelecimentos)",
     "single_site": "qtd_estabelecimentos = 1",
-    "log_capital": "log1p(greatest(capital_social, 0))",
+    "log_capital": "log1p(greatest(capital_social, 0)) / 4",
     "state": "uf",
     "section": activity_section("cod_cnae_principal"),
     "legal_form": "cod_natureza_juridica",
     "size": "porte",
 }
 _HASHED_FEATURES = 1 << 12
+# Pulls the weights of rare categories towards zero; it matters less the more rows there are.
+_SHRINKAGE = 20
 
 
 def score_inactivity(profiles: DataFrame) -> DataFrame:
@@ -43,9 +45,12 @@ def score_inactivity(profiles: DataFrame) -> DataFrame:
         inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES
     )
     rows = hasher.transform(rows).withColumn("label", F.col("inactive").cast("double"))
+    regression = LogisticRegression(
+        maxIter=20, tol=1e-4, regParam=_SHRINKAGE / training_rows, standardization=False
+    )
     # A fresh model's training summary holds the session, which cannot be sent to executors.
     path = scratch_path(rows.sparkSession)
-    LogisticRegression(maxIter=25, regParam=0.01).fit(rows.where("NOT held_out")).save(path)
+    regression.fit(rows.where("NOT held_out")).save(path)
     model = LogisticRegressionModel.load(path)
     probability = vector_to_array(F.col("probability"))[1]
     # The last digits depend on the order in which tasks add up the gradient.

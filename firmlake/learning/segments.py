@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.sources.layouts import COMPANY_KEY
@@ -10,20 +10,23 @@ from firmlake.storage.scratch import Scratch
 
 MEASURES = ("capital_social", "anos_atividade", "qtd_estabelecimentos_ativos", "qtd_socios")
 
+# A spread this small comes from floating-point error, not from the data.
+_NOISE = 1e-12
+
 
 def segment_companies(fact: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
     """Each company's k-means `segment` and its `distance` to the mean of that segment.
 
     The measures are long-tailed, so their logarithms are used, scaled to unit variance.
     """
-    scratch = Scratch(fact.sparkSession)
-    logs, companies = scratch.store_counting(
+    logs = Scratch(fact.sparkSession).store(
         fact.selectExpr(COMPANY_KEY, *(f"log1p(greatest({name}, 0)) {name}" for name in MEASURES))
     )
-    if not companies:
+    varying = _scaled_measures(logs)
+    if not varying:
         return logs.selectExpr(COMPANY_KEY, "0 AS segment", "0D AS distance")
 
-    points = _standardised(logs)
+    points = logs.withColumns({name: varying.get(name, F.lit(0.0)) for name in MEASURES})
     assembler = VectorAssembler(inputCols=list(MEASURES), outputCol="features")
     # Many companies have equal measures; training sees each point once, with a weight.
     weighted = assembler.transform(points.groupBy(*MEASURES).count())
@@ -40,13 +43,11 @@ def segment_companies(fact: DataFrame, segments: int = 8, seed: int = 1) -> Data
     )
 
 
-def _standardised(points: DataFrame) -> DataFrame:
-    """The measures with mean 0 and standard deviation 1; a constant one becomes 0."""
-    moments = points.selectExpr(
-        *(f"array(avg({name}), stddev_pop({name}))" for name in MEASURES)
-    ).first()
-    scaled = {
-        name: (F.col(name) - mean) / spread if spread else F.lit(0.0)
-        for name, (mean, spread) in zip(MEASURES, moments, strict=True)
+def _scaled_measures(points: DataFrame) -> dict[str, Column]:
+    """The measures that are not constant, scaled to mean 0 and standard deviation 1."""
+    moments = points.selectExpr(*(f"array(avg({name}), stddev_pop({name}))" for name in MEASURES))
+    return {
+        name: (F.col(name) - mean) / spread
+        for name, (mean, spread) in zip(MEASURES, moments.first(), strict=True)
+        if spread is not None and spread > _NOISE
     }
-    return points.withColumns(scaled)

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from firmlake.functions import clean_text, decimal_comma_amount, trimmed, utc_midnight
+from firmlake.functions import clean_text, decimal_comma_amount, required_key, trimmed, utc_midnight
 from firmlake.models.staging import StagingModel
 from firmlake.operators.versioning import advance_versions, mark_versions, versions_of
 from firmlake.sources import layouts
@@ -20,7 +20,7 @@ COMPANY_STATE = StagingModel(
     layouts.COMPANIES,
     key=(COMPANY_KEY,),
     rules={
-        "cnpj_basico": trimmed("cnpj_basico"),
+        "cnpj_basico": required_key("cnpj_basico"),
         "razao_social": clean_text("razao_social"),
         "capital_social": decimal_comma_amount("capital_social"),
         "cod_porte": trimmed("porte"),

@@ -56,6 +56,14 @@ class Models:
         model = staging.MODELS[name].up_to(up_to) if up_to else staging.MODELS[name]
         return model.build(self.read_raw(model.source.name))
 
+    def sharing(self, up_to: Mapping[str, str | None]) -> "Models":
+        """These models with one fixed form, as `staged` gives it, of each named staging model.
+
+        A query over several models then computes each of those only once.
+        """
+        shared = {name: self.staged(name, column) for name, column in up_to.items()}
+        return Models(self.read_raw, self._as_of, self._active_status, {**self._stored, **shared})
+
     def site_rollup(self) -> DataFrame:
         """The sites reduced to one row per company."""
         return rollups.sites_per_company(self.staged("stg_sites", "uf"), self._active_status)

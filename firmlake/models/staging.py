@@ -16,6 +16,7 @@ from firmlake.functions import (
     label,
     optional_code,
     registry_date,
+    required_key,
     service_date,
     site_key,
     trimmed,
@@ -103,7 +104,7 @@ COMPANIES = StagingModel(
     layouts.COMPANIES,
     key=(COMPANY_KEY,),
     rules={
-        "cnpj_basico": trimmed("cnpj_basico"),
+        "cnpj_basico": required_key("cnpj_basico"),
         "razao_social": clean_text("razao_social"),
         "cod_natureza_juridica": optional_code("natureza_juridica", LEGAL_FORM_WIDTH),
         "cod_qualificacao_responsavel": optional_code("qualificacao_responsavel"),
@@ -119,7 +120,7 @@ SITES = StagingModel(
     key=("cnpj",),
     rules={
         "cnpj": site_key("cnpj_basico", "cnpj_ordem", "cnpj_dv"),
-        "cnpj_basico": trimmed("cnpj_basico"),
+        "cnpj_basico": required_key("cnpj_basico"),
         "cnpj_ordem": trimmed("cnpj_ordem"),
         "cod_matriz_filial": optional_code("identificador_matriz_filial"),
         "nome_fantasia": clean_text("nome_fantasia"),
@@ -143,7 +144,7 @@ PARTNERS = StagingModel(
     layouts.PARTNERS,
     key=(COMPANY_KEY, "documento_socio", "cod_qualificacao_socio"),
     rules={
-        "cnpj_basico": trimmed("cnpj_basico"),
+        "cnpj_basico": required_key("cnpj_basico"),
         "cod_tipo_socio": optional_code("identificador_socio"),
         "nome_socio": clean_text("nome_socio"),
         "documento_socio": trimmed("cnpj_cpf_socio"),
@@ -158,7 +159,7 @@ TAX_REGIME = StagingModel(
     layouts.TAX_OPTIONS,
     key=(COMPANY_KEY,),
     rules={
-        "cnpj_basico": trimmed("cnpj_basico"),
+        "cnpj_basico": required_key("cnpj_basico"),
         "optante_simples": yes_flag("opcao_simples"),
         "data_opcao_simples": registry_date("data_opcao_simples"),
         "data_exclusao_simples": registry_date("data_exclusao_simples"),
@@ -190,7 +191,7 @@ ENRICHMENT = StagingModel(
     layouts.ENRICHMENT,
     key=(COMPANY_KEY,),
     rules={
-        "cnpj_basico": trimmed("cnpj_basico"),
+        "cnpj_basico": required_key("cnpj_basico"),
         "situacao_api": clean_text("situacao"),
         "porte_api": clean_text("porte"),
         "data_abertura_api": service_date("abertura"),

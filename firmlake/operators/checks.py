@@ -219,13 +219,10 @@ def check_report(checks: Sequence[Check], tables: Tables) -> DataFrame:
     want counted, and one aggregation counts the entries of all tables. Relationships are settled
     in that aggregation too, so there is no join that a hot key could skew.
     """
-    entries = _tally_entries(checks, tables)
-    groups = entries.groupBy("id", "value").agg(
-        F.expr("count_if(NOT of_parents) AS rows"), F.expr("count_if(of_parents) AS parents")
-    )
+    groups = _tally_groups(checks, tables)
     rules = " ".join(f"WHEN {n} THEN {check.failures_in_group}" for n, check in enumerate(checks))
     failing = groups.selectExpr("id", f"CASE id {rules} END AS failures").where("failures > 0")
-    every_check = entries.sparkSession.range(len(checks), numPartitions=1)
+    every_check = groups.sparkSession.range(len(checks), numPartitions=1)
     totals = (
         failing.unionByName(every_check.selectExpr("id", "0 AS failures"))
         .groupBy("id")
@@ -245,17 +242,31 @@ def check_report(checks: Sequence[Check], tables: Tables) -> DataFrame:
     )
 
 
-def _tally_entries(checks: Sequence[Check], tables: Tables) -> DataFrame:
-    entries_by_model = defaultdict(list)
-    for number, check in enumerate(checks):
-        for tally in check.tallies():
-            texts = ", ".join(f"string({column})" for column in tally.values)
-            value = f"CAST(array({texts}) AS ARRAY<STRING>)"
-            entry = f"{number}, {tally.condition}, {value}, {tally.of_parents}"
-            entries_by_model[tally.model].append(entry)
-    return union_all(
-        tables[model].selectExpr(
-            f"stack({len(entries)}, {', '.join(entries)}) AS (id, counted, value, of_parents)"
-        )
-        for model, entries in entries_by_model.items()
-    ).where("counted")
+def _tally_groups(checks: Sequence[Check], tables: Tables) -> DataFrame:
+    """For each check (`id`) and tallied value, its numbers of `rows` and of `parents`."""
+    tallies = [(number, tally) for number, check in enumerate(checks) for tally in check.tallies()]
+    slots = [f"value_{n}" for n in range(max(len(tally.values) for _, tally in tallies))]
+    entries = defaultdict(list)
+    for number, tally in tallies:
+        unused = ["NULL"] * (len(slots) - len(tally.values))
+        values = [f"string({value})" for value in (*tally.values, *unused)]
+        entry = [str(number), tally.condition, str(tally.of_parents), *values]
+        entries[tally.model].append(", ".join(entry))
+    columns = ", ".join(["id", "counted", "of_parents", *slots])
+    stacked = union_all(
+        tables[model].selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS ({columns})")
+        for model, rows in entries.items()
+    )
+    return (
+        stacked.where("counted")
+        .groupBy("id", *slots)
+        .agg(F.expr("count_if(NOT of_parents) AS rows"), F.expr("count_if(of_parents) AS parents"))
+    )
+
+
+def values_below(checks: Sequence[AtLeast], rows: DataFrame, key: str) -> DataFrame:
+    """The violations of several lower bounds on the same `rows`, found in one pass."""
+    bounds = [f"{literal(item.field)}, {item.field}, {literal(item.minimum)}" for item in checks]
+    stacked = f"stack({len(bounds)}, {', '.join(bounds)}) AS (field, bad_value, min_value)"
+    below = rows.selectExpr(key, stacked).where("bad_value < min_value")
+    return below.select("field", key, "bad_value", "min_value")

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmlake.storage.scratch import Scratch
 from firmlake.storage.table import Table
 
 
@@ -28,6 +29,9 @@ def load_increment(
     it reaches the source as a constant. An empty table has no mark and takes all rows. The commit
     also notes the table's `rows` and how many of them were `written` by this load.
 
+    The batch is stored before the merge. It is thus computed once, and Spark knows its size: the
+    keys of a small batch are broadcast and the table is not shuffled at all.
+
     Args:
         table: The target.
         build_batch: Gets the mark as a SQL filter on `time`, to apply where it is cheapest, and
@@ -41,16 +45,22 @@ def load_increment(
         return
     mark = None if rebuild else table.notes.get("mark")
     is_new = "true" if mark is None else f"{time} > timestamp_micros({mark}L)"
-    batch = build_batch(is_new)
-    table.replace(
-        batch if mark is None else upsert(table.read(), batch, key),
-        notes={
-            "position": position,
-            "mark": F.expr(f"unix_micros(max({time}))"),
-            "rows": F.expr("count(*)"),
-            "written": F.expr(f"count_if({is_new})"),
-        },
-    )
+    notes = {
+        "position": position,
+        "mark": F.expr(f"unix_micros(max({time}))"),
+        "rows": F.expr("count(*)"),
+        "written": F.expr("count(*)"),
+    }
+    if mark is None:
+        table.replace(build_batch(is_new), notes=notes)
+        return
+    scratch = Scratch(table.spark)
+    batch, written = scratch.store_counting(build_batch(is_new))
+    if written:
+        table.replace(upsert(table.read(), batch, key), notes={**notes, "written": written})
+    else:
+        table.annotate({"position": position, "written": 0})
+    scratch.release(batch)
 
 
 def mark_report(rows: DataFrame, batch: str, time: str, stored: str) -> DataFrame:

@@ -1,46 +1,38 @@
 """Check a delivery's files and take in all their records."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.frames import union_labelled
+from firmlake.operators.frames import report_frame
 from firmlake.session import run_together
-from firmlake.sources.dumps import Delivery, parse_records
-from firmlake.sources.layouts import DUMP_LAYOUTS, Layout
+from firmlake.sources.dumps import Delivery, vet_records
+from firmlake.sources.layouts import DUMP_LAYOUTS, LAYOUTS, Layout
+from firmlake.storage.scratch import Scratch
 from firmlake.storage.table import Table
-from firmlake.storage.warehouse import INTAKE, Warehouse
+from firmlake.storage.warehouse import INTAKE, REPORTS, Warehouse
 
 
 def validate_files(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
     """Count each recognised file's accepted and rejected records, and quarantine the rejected.
 
-    Nothing else is stored, so this can vet a delivery before it is loaded.
+    Nothing else is kept, so this can vet a delivery before it is loaded. The files are parsed once:
+    the accepted records of a file shrink to a count, and so do the `copies` of a rejected record.
     """
-    records = {layout: delivery.records(layout) for layout in DUMP_LAYOUTS}
-    verdicts = {
-        layout.name: parse_records(rows, layout).select("arquivo", "rejected_record")
-        for layout, rows in records.items()
-    }
-    quarantine = warehouse.table(INTAKE, "quarantine").replace(
-        union_labelled("entity", verdicts).where("rejected_record IS NOT NULL")
+    verdicts = vet_records(delivery.records(DUMP_LAYOUTS))
+    tallies = Scratch(warehouse.spark).store(
+        verdicts.groupBy(*verdicts.columns).agg(F.expr("count(*) AS copies"))
     )
-    files = {layout.name: rows.select("arquivo") for layout, rows in records.items()}
-    counted = union_labelled(
-        "source",
-        {
-            "delivery": union_labelled("entity", files),
-            "quarantine": quarantine.read().select("entity", "arquivo"),
-        },
-    )
-    return counted.groupBy("arquivo", "entity").agg(
-        F.expr("count_if(source = 'delivery') - count_if(source = 'quarantine') AS accepted"),
-        F.expr("count_if(source = 'quarantine') AS rejected"),
+    warehouse.table(INTAKE, "quarantine").replace(tallies.where("rejected_record IS NOT NULL"))
+    return tallies.groupBy("arquivo", "entity").agg(
+        F.expr("sum(IF(rejected_record IS NULL, copies, 0)) AS accepted"),
+        F.expr("sum(IF(rejected_record IS NULL, 0, copies)) AS rejected"),
     )
 
 
-def take_in(delivery: Delivery, warehouse: Warehouse) -> dict[Layout, Table]:
+def take_in(delivery: Delivery, warehouse: Warehouse) -> dict[str, Table]:
     """Parse every shard once and store the records as Parquet, rejected ones in their own folder.
 
     Each table notes its numbers of `accepted` and `rejected` records.
@@ -56,9 +48,26 @@ def take_in(delivery: Delivery, warehouse: Warehouse) -> dict[Layout, Table]:
         counts = {"accepted": F.count_if("accepted"), "rejected": F.count("rejected_record")}
         return warehouse.table(INTAKE, layout.name).replace(records, "accepted", counts)
 
-    return run_together(warehouse.spark, {item: partial(store, item) for item in DUMP_LAYOUTS})
+    jobs = {layout.name: partial(store, layout) for layout in DUMP_LAYOUTS}
+    return run_together(warehouse.spark, jobs)
+
 
+def accepted_records(name: str, intake: Table) -> DataFrame:
+    """The fields of the accepted records in one of the tables that `take_in` stored."""
+    return intake.read(lambda accepted: accepted == "true").selectExpr(*LAYOUTS[name].columns)
 
-def accepted_records(layout: Layout, intake: Table) -> DataFrame:
-    """The fields of the accepted records in a table that `take_in` stored."""
-    return intake.read(lambda accepted: accepted == "true").selectExpr(*layout.columns)
+
+def report_intake(
+    warehouse: Warehouse, intake: Mapping[str, Table], loaded: Mapping[str, int]
+) -> Table:
+    """Store how many records of each table were rejected, dropped as orphans, and `loaded`."""
+    records = [
+        {
+            "table_name": name,
+            "rejected": table.notes["rejected"],
+            "orphans": table.notes["accepted"] - loaded[name],
+            "loaded": loaded[name],
+        }
+        for name, table in intake.items()
+    ]
+    return warehouse.table(REPORTS, "intake").replace(report_frame(warehouse.spark, records))

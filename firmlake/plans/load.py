@@ -1,6 +1,7 @@
 """The raw layer: all-text tables that each load replaces whole."""
 
 from collections.abc import Mapping
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,12 +9,12 @@ from pyspark.sql import functions as F
 
 from firmlake.functions import literal
 from firmlake.operators.frames import union_labelled
-from firmlake.run import Run
+from firmlake.run import EPOCH, Run
 from firmlake.session import run_together
 from firmlake.sources.dumps import Delivery
 from firmlake.sources.landed import RawReader
 from firmlake.sources.layouts import DUMP_LAYOUTS, LAYOUTS, LOAD_TIME
-from firmlake.storage.warehouse import RAW, Warehouse
+from firmlake.storage.warehouse import EXPORTS, RAW, Warehouse
 
 
 def replace_raw(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, int]:
@@ -24,7 +25,8 @@ def replace_raw(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dict[s
 
     def replace(name: str) -> int:
         rows = tables[name].selectExpr(*LAYOUTS[name].columns, LOAD_TIME)
-        return warehouse.table(RAW, name).replace(rows, notes={"rows": F.count("*")}).notes["rows"]
+        notes = {"rows": F.expr("count(*)"), "mark": F.expr(f"unix_micros(max({LOAD_TIME}))")}
+        return warehouse.table(RAW, name).replace(rows, notes=notes).notes["rows"]
 
     return run_together(warehouse.spark, {name: partial(replace, name) for name in tables})
 
@@ -42,6 +44,19 @@ def load_delivery(warehouse: Warehouse, delivery: Delivery, run: Run) -> dict[st
     return load_raw(warehouse, {item.name: delivery.accepted(item) for item in delivered}, run)
 
 
+def load_exports(warehouse: Warehouse, run: Run) -> dict[str, int]:
+    """Load the CSV exports of a sample. A table that was never exported keeps its raw rows."""
+    exports = {name: warehouse.table(EXPORTS, name) for name in LAYOUTS}
+    tables = {name: table.read() for name, table in exports.items() if table.exists}
+    return load_raw(warehouse, tables, run)
+
+
+def last_load_time(warehouse: Warehouse) -> datetime | None:
+    """The latest load time in any raw table; None if they are all empty."""
+    marks = {warehouse.table(RAW, name).notes.get("mark") for name in LAYOUTS} - {None}
+    return EPOCH + timedelta(microseconds=max(marks)) if marks else None
+
+
 def raw_profile(read_raw: RawReader) -> DataFrame:
     """Each raw table's number of rows and of null cells, and its latest load time."""
 

@@ -5,19 +5,20 @@ from datetime import timezone
 
 from pyspark.sql import DataFrame
 
-from firmlake.operators.frames import empty_frame, report_frame
+from firmlake.operators.frames import report_frame
 from firmlake.plans.build import build_models, store_history, stored_models
-from firmlake.plans.intake import accepted_records, take_in
-from firmlake.plans.load import load_raw
+from firmlake.plans.intake import accepted_records, report_intake, take_in
+from firmlake.plans.load import load_exports, load_raw
 from firmlake.plans.publish import publish
 from firmlake.plans.reconcile import drop_orphans
-from firmlake.plans.sample import DEFAULT_SAMPLE_SIZE, CoherentSample, enrich, enrichment_worklist
+from firmlake.plans.sample import DEFAULT_SAMPLE_SIZE, CoherentSample, export_enrichment
 from firmlake.plans.verify import Outcome, run_checks
+from firmlake.quality.suite import as_checked
 from firmlake.run import Run
 from firmlake.sources.dumps import Delivery
 from firmlake.sources.layouts import ENRICHMENT, LAYOUTS, LOOKUPS, SITES
 from firmlake.storage.table import Table
-from firmlake.storage.warehouse import EXPORTS, MARTS, RAW, REPORTS, Warehouse
+from firmlake.storage.warehouse import MARTS, RAW, REPORTS, Warehouse
 
 _log = logging.getLogger(__name__)
 
@@ -49,27 +50,26 @@ def refresh(
 
     Raises:
         MissingDumpError: There is no lookup file, or no site file to lead the sample.
+        ValueError: The warehouse has seen a later run, or `enrich_count` comes without `calls`.
     """
     if enrich_count and calls is None:
         raise ValueError("enrichment needs the recorded calls to the lookup service")
+    if warehouse.history.has_applied(run.position + 1):
+        raise ValueError(f"the warehouse has already seen a run later than {run.loaded_at}")
     for layout in LOOKUPS:
         delivery.require_first_file(layout)
 
-    def enrichment(sites: DataFrame) -> dict[str, DataFrame]:
-        if not enrich_count:
-            return {ENRICHMENT.name: empty_frame(warehouse.spark, ENRICHMENT.schema)}
-        enrich(enrichment_worklist(sites, enrich_count), calls, warehouse)
-        return {ENRICHMENT.name: warehouse.table(EXPORTS, ENRICHMENT.name).read()}
-
     if sample_size is None:
         intake = take_in(delivery, warehouse)
-        accepted = {item.name: accepted_records(item, table) for item, table in intake.items()}
-        loaded = load_raw(warehouse, drop_orphans(accepted) | enrichment(accepted[SITES.name]), run)
-        _report_intake(warehouse, {item.name: table for item, table in intake.items()}, loaded)
+        tables = {name: accepted_records(name, table) for name, table in intake.items()}
+        answers = export_enrichment(warehouse, tables[SITES.name], enrich_count, calls)
+        loaded = load_raw(warehouse, {**drop_orphans(tables), ENRICHMENT.name: answers.read()}, run)
+        report_intake(warehouse, intake, loaded)
     else:
         sample = CoherentSample(delivery, sample_size)
-        exported = {name: table.read() for name, table in sample.export(warehouse).items()}
-        loaded = load_raw(warehouse, exported | enrichment(sample.sites), run)
+        sample.export(warehouse)
+        export_enrichment(warehouse, sample.sites, enrich_count, calls)
+        loaded = load_exports(warehouse, run)
     _log.info("raw rows loaded: %s", loaded)
     return transform(warehouse, run, full_refresh, catalog_prefix)
 
@@ -82,7 +82,8 @@ def transform(
     build_models(warehouse, warehouse.read_raw, run, full_refresh)
     if catalog_prefix is not None:
         publish(warehouse, run, catalog_prefix)
-    outcome = run_checks(warehouse, stored_models(warehouse, warehouse.read_raw, run), run)
+    models = stored_models(warehouse, warehouse.read_raw, run)
+    outcome = run_checks(warehouse, as_checked(models), run)
     _log_run(warehouse, run, outcome)
     return outcome
 
@@ -92,19 +93,6 @@ def run_log(warehouse: Warehouse) -> Table:
     return warehouse.table(REPORTS, "runs")
 
 
-def _report_intake(warehouse: Warehouse, intake: dict[str, Table], loaded: dict[str, int]) -> None:
-    records = [
-        {
-            "table_name": name,
-            "rejected": table.notes["rejected"],
-            "orphans": table.notes["accepted"] - loaded[name],
-            "loaded": loaded[name],
-        }
-        for name, table in intake.items()
-    ]
-    warehouse.table(REPORTS, "intake").replace(report_frame(warehouse.spark, records))
-
-
 def _log_run(warehouse: Warehouse, run: Run, outcome: Outcome) -> None:
     """Append the run's figures. They were measured during the writes, so nothing is scanned."""
     record = {

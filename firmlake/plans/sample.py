@@ -10,7 +10,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.frames import union_labelled
+from firmlake.operators.frames import empty_frame, union_labelled
 from firmlake.operators.joins import with_parent
 from firmlake.operators.sampling import first_rows, smallest_values
 from firmlake.plans.reconcile import drop_orphans, orphan_report
@@ -64,6 +64,17 @@ def enrich(worklist: DataFrame, calls: DataFrame, warehouse: Warehouse) -> DataF
     return report.read()
 
 
+def export_enrichment(
+    warehouse: Warehouse, sites: DataFrame, count: int, calls: DataFrame | None
+) -> Table:
+    """Export the answers for `count` companies of `sites`; for 0, a table with only its header."""
+    table = warehouse.table(EXPORTS, ENRICHMENT.name)
+    if not count:
+        return table.replace(empty_frame(warehouse.spark, ENRICHMENT.schema))
+    enrich(enrichment_worklist(sites, count), calls, warehouse)
+    return table
+
+
 class CoherentSample:
     """The sample of one delivery.
 

@@ -1,13 +1,18 @@
 """Tables laid out for their readers, and the requests that they answer."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.analytics.portfolio import company_totals
 from firmlake.functions import literal, utc_date
+from firmlake.models import staging
 from firmlake.models.registry import FACT
 from firmlake.operators.joins import lookup_join
+from firmlake.plans.privacy import export_partners
+from firmlake.session import run_together
 from firmlake.sources.layouts import COMPANY_KEY
 from firmlake.storage.layout import Clustering
 from firmlake.storage.table import Table
@@ -31,6 +36,33 @@ def store_clustered(warehouse: Warehouse, model: str, rows: DataFrame) -> Table:
     return CLUSTERINGS[model].write(warehouse.table(SERVING, model), rows)
 
 
+def store_summary(warehouse: Warehouse, fact: DataFrame) -> Table:
+    """Replace the totals by state and activity that dashboards read in place of the fact."""
+    summary = company_totals(fact, "uf", "cod_cnae_principal")
+    return warehouse.table(SERVING, "summary_by_state_activity").replace(summary)
+
+
+def refresh_serving(warehouse: Warehouse) -> None:
+    """Bring the serving layer up to date after a run. Only changed months are rewritten."""
+    partners = staging.PARTNERS.build(warehouse.read_raw(staging.PARTNERS.source.name))
+    sources = {
+        "stg_sites": warehouse.sites.read(),
+        FACT: warehouse.fact.read(),
+        "scd2_snapshot": warehouse.history.read(),
+        "stg_partners": partners,
+    }
+
+    def update(model: str) -> None:
+        table, layout = warehouse.table(SERVING, model), CLUSTERINGS[model]
+        write = layout.rewrite_changed_months if table.exists and layout.month_of else layout.write
+        write(table, sources[model])
+
+    jobs = {model: partial(update, model) for model in sources}
+    jobs["summary"] = partial(store_summary, warehouse, sources[FACT])
+    jobs["analysts"] = partial(export_partners, warehouse, partners)
+    run_together(warehouse.spark, jobs)
+
+
 def company_segment(fact: Table, state: str, activity: str, opened_since: date) -> DataFrame:
     """Active companies of one state and activity that opened on or after a date.
 

@@ -1,7 +1,7 @@
 """The data checks on staging and marts."""
 
 from firmlake import domains
-from firmlake.models.registry import FACT
+from firmlake.models.registry import FACT, Models
 from firmlake.operators.checks import (
     AcceptedValues,
     AtLeast,
@@ -68,6 +68,18 @@ CHECKS: tuple[Check, ...] = (
 OPENED_IN_THE_PAST = AtLeast(FACT, "anos_atividade", 0)
 
 
+def as_checked(models: Models) -> Models:
+    """`models` cut down to the staged columns that the checks and the checked marts need."""
+    return models.sharing(
+        {
+            "stg_companies": None,
+            "stg_sites": "uf",
+            "stg_partners": "nome_socio",
+            "stg_tax_regime": "optante_mei",
+        }
+    )
+
+
 def checks_of_kind(kind: str) -> list[Check]:
     """The checks of the suite with that `kind`."""
     return [check for check in CHECKS if check.kind == kind]

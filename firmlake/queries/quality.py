@@ -1,17 +1,22 @@
 """The check report, the offending rows behind each kind of check, and audits."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.functions import literal
 from firmlake.models import fact, staging
-from firmlake.models.registry import FACT
-from firmlake.operators.checks import Check, Tables
+from firmlake.models.registry import FACT, Models
+from firmlake.operators.checks import Check, values_below
 from firmlake.operators.frames import union_all, union_labelled
 from firmlake.plans.verify import run_checks, store_violations
 from firmlake.quality import audits
-from firmlake.quality.suite import OPENED_IN_THE_PAST, PARTNERLESS_COMPANIES, checks_of_kind
+from firmlake.quality.suite import (
+    OPENED_IN_THE_PAST,
+    PARTNERLESS_COMPANIES,
+    as_checked,
+    checks_of_kind,
+)
 from firmlake.queries.inputs import landed, models, reporting_run
 from firmlake.queries.loads import upsert_fact
 from firmlake.run import AUDIT_COLUMNS
@@ -20,21 +25,23 @@ from firmlake.storage.warehouse import Warehouse
 
 
 def _violations(
-    checks: Iterable[Check], tables: Tables, describe: Callable[[Check, DataFrame], list[str]]
+    kind: str, registry: Models, describe: Callable[[Check, DataFrame], list[str]]
 ) -> DataFrame:
-    """The violations of several checks in one table: `model`, `field` and what `describe` adds."""
+    """The violations of all checks of a kind: `model`, `field` and what `describe` adds."""
+    tables = as_checked(registry)
 
     def listed(check: Check) -> DataFrame:
         rows = check.violations(tables)
         names = (f"{literal(check.model)} AS model", f"string({literal(check.field)}) AS field")
         return rows.selectExpr(*names, *describe(check, rows))
 
-    return union_all(map(listed, checks))
+    return union_all(map(listed, checks_of_kind(kind)))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All checks on staging and marts, each with its number of failures and its grade."""
-    outcome = run_checks(Warehouse.in_scratch(spark), models(spark, data_dir), reporting_run())
+    tables = as_checked(models(spark, data_dir))
+    outcome = run_checks(Warehouse.in_scratch(spark), tables, reporting_run())
     return outcome.report.drop(*AUDIT_COLUMNS)
 
 
@@ -53,7 +60,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     def describe(_check: Check, rows: DataFrame) -> list[str]:
         return [f"{COMPANY_KEY if COMPANY_KEY in rows.columns else rows.columns[0]} AS row_key"]
 
-    return _violations(checks_of_kind("not_null"), models(spark, data_dir), describe)
+    return _violations("not_null", models(spark, data_dir), describe)
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +69,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     def describe(check: Check, _rows: DataFrame) -> list[str]:
         return [f"{check.field} AS bad_value", "n_rows"]
 
-    return _violations(checks_of_kind("accepted_values"), models(spark, data_dir), describe)
+    return _violations("accepted_values", models(spark, data_dir), describe)
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +79,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     def describe(check: Check, _rows: DataFrame) -> list[str]:
         return [f"{row_keys[check.model]} AS row_key", f"{check.field} AS missing_value"]
 
-    return _violations(checks_of_kind("relationships"), models(spark, data_dir), describe)
+    return _violations("relationships", models(spark, data_dir), describe)
 
 
 def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,18 +96,14 @@ def check_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     def describe(_check: Check, rows: DataFrame) -> list[str]:
         return [name if name in rows.columns else f"NULL AS {name}" for name in details]
 
-    violations = _violations(checks_of_kind("expression"), models(spark, data_dir), describe)
+    violations = _violations("expression", models(spark, data_dir), describe)
     return violations.drop("field")
 
 
 def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows with a count or an age below its lower bound."""
-
-    def describe(check: Check, _rows: DataFrame) -> list[str]:
-        return [COMPANY_KEY, f"{check.field} AS bad_value", f"{literal(check.minimum)} min_value"]
-
     checks = [*checks_of_kind("range"), OPENED_IN_THE_PAST]
-    return _violations(checks, models(spark, data_dir), describe).drop("model")
+    return values_below(checks, models(spark, data_dir)[FACT], COMPANY_KEY)
 
 
 def check_partnerless_companies(spark: SparkSession, data_dir: str) -> DataFrame:

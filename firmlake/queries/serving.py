@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.analytics.portfolio import company_totals
 from firmlake.functions import optional_code
 from firmlake.models.registry import FACT, Models
 from firmlake.operators.frames import union_labelled
@@ -17,7 +16,7 @@ from firmlake.session import run_together
 from firmlake.sources.landed import RawReader, Timeline, landed_tables
 from firmlake.sources.layouts import COMPANY_KEY, DELIVERY, LAYOUTS, REGISTRY
 from firmlake.storage.layout import MONTH, in_months
-from firmlake.storage.warehouse import SERVING, Warehouse
+from firmlake.storage.warehouse import Warehouse
 
 
 def land_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +82,8 @@ def segment_query(
 
 def summary_by_state_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored totals of active companies by state and activity that dashboards read."""
-    summary = company_totals(models(spark, data_dir).active_companies(), "uf", "cod_cnae_principal")
-    table = Warehouse.in_scratch(spark).table(SERVING, "summary_by_state_activity")
-    return table.replace(summary).read()
+    companies = models(spark, data_dir).active_companies()
+    return serving.store_summary(Warehouse.in_scratch(spark), companies).read()
 
 
 def company_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

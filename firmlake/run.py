@@ -11,7 +11,7 @@ from firmlake.functions import literal
 
 AUDIT_COLUMNS = ("built_at", "run_id")
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
 def utc_now() -> datetime:
@@ -55,7 +55,7 @@ class Run:
     @property
     def position(self) -> int:
         """The run's place among all runs: its load time in microseconds since 1970."""
-        return (self.loaded_at - _EPOCH) // timedelta(microseconds=1)
+        return (self.loaded_at - EPOCH) // timedelta(microseconds=1)
 
     @property
     def audit_columns(self) -> list[str]:

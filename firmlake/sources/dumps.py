@@ -2,16 +2,17 @@
 
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import cached_property
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from firmlake.functions import literal
+from firmlake.functions import is_in, literal
 from firmlake.operators.frames import empty_frame
-from firmlake.sources.layouts import LOOKUPS, Layout, entity_of, layout_of
+from firmlake.sources.layouts import DUMP_LAYOUTS, LOOKUPS, Layout, entity_of, layout_of
 from firmlake.sources.quoted_lines import read_records
 from firmlake.storage.files import Folder, escape_glob
 
@@ -19,7 +20,13 @@ ENCODING = "ISO-8859-1"
 PACKED_SCHEMA = "arquivo STRING, linha BIGINT, registro BINARY"
 
 _RECORD_SCHEMA = "arquivo STRING, block BIGINT, line BIGINT, record STRING"
-_CSV_OPTIONS = {"sep": ";", "escape": '"', "columnNameOfCorruptRecord": "rejected_record"}
+_CSV_OPTIONS = {
+    "sep": ";",
+    "escape": '"',
+    # The default is the NUL character, which does occur in dumps. This one is not in Latin-1.
+    "charToEscapeQuoteEscaping": "\ufffe",
+    "columnNameOfCorruptRecord": "rejected_record",
+}
 _PIECE_SUFFIX = r"/part-[0-9]+-[0-9a-f-]{36}[-.]c[0-9]+\.txt$"
 
 
@@ -27,16 +34,34 @@ class MissingDumpError(FileNotFoundError):
     """A delivery lacks a file that the job cannot do without."""
 
 
+def _fields(layout: Layout) -> Column:
+    schema = ", ".join(f"{column} STRING" for column in (*layout.columns, "rejected_record"))
+    # The parser would accept an empty line as a record of nulls.
+    nulls = ", ".join(f"string(NULL) AS {column}" for column in layout.columns)
+    rejected = F.expr(f"struct({nulls}, '' AS rejected_record)")
+    parsed = F.from_csv("record", schema, _CSV_OPTIONS)
+    return F.when(F.expr("record = ''"), rejected).otherwise(parsed)
+
+
 def parse_records(records: DataFrame, layout: Layout) -> DataFrame:
     """Split the column `record` into the layout's fields, untrimmed, with empty fields null.
 
     A record with another number of fields is kept whole in `rejected_record`, which is null for
     all others.
     """
-    schema = ", ".join(f"{column} STRING" for column in (*layout.columns, "rejected_record"))
     # Unlike `struct.*`, a generator stops Spark from parsing again for each filter on a field.
-    fields = F.inline(F.array(F.from_csv("record", schema, _CSV_OPTIONS)))
-    return records.select("*", fields).drop("record")
+    return records.select("*", F.inline(F.array(_fields(layout)))).drop("record")
+
+
+def vet_records(records: DataFrame) -> DataFrame:
+    """The `arquivo`, `entity` and `rejected_record` of records from files of any layout."""
+    entity = F.col("entity")
+    verdicts = [
+        F.when(entity == layout.name, _fields(layout)["rejected_record"]) for layout in DUMP_LAYOUTS
+    ]
+    return records.withColumn("entity", F.expr(entity_of("arquivo"))).select(
+        "arquivo", entity, F.coalesce(*verdicts).alias("rejected_record")
+    )
 
 
 def unpack_records(packed: DataFrame) -> DataFrame:
@@ -59,8 +84,8 @@ class Delivery(ABC):
         """The smallest relative path among the files of a layout."""
 
     @abstractmethod
-    def records(self, layout: Layout, file: str | None = None) -> DataFrame:
-        """The unparsed records of all files of a layout, or of one of them.
+    def records(self, layouts: Sequence[Layout], file: str | None = None) -> DataFrame:
+        """The unparsed records of all files of some layouts, or of one of those files.
 
         Columns: `arquivo` (the file's relative path), `block` (a stretch of the file small enough
         for one task), `line` (the order within the block) and `record`.
@@ -80,7 +105,7 @@ class Delivery(ABC):
         """
         if layout in LOOKUPS and file is None:
             file = self.require_first_file(layout)
-        return parse_records(self.records(layout, file), layout)
+        return parse_records(self.records([layout], file), layout)
 
     def accepted(self, layout: Layout, file: str | None = None) -> DataFrame:
         """The parsed records that fit their layout."""
@@ -113,9 +138,9 @@ class DumpFolder(Delivery):
     def first_file(self, layout: Layout) -> str | None:
         return min(self._files.get(layout, {}), default=None)
 
-    def records(self, layout: Layout, file: str | None = None) -> DataFrame:
-        files = self._files.get(layout, {})
-        paths = [path for name in files if file in (None, name) for path in files[name]]
+    def records(self, layouts: Sequence[Layout], file: str | None = None) -> DataFrame:
+        files = [item for layout in layouts for item in self._files.get(layout, {}).items()]
+        paths = [path for name, pieces in files if file in (None, name) for path in pieces]
         if not paths:
             return empty_frame(self.spark, StructType.fromDDL(_RECORD_SCHEMA))
         root = rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{self._depth}}}/"
@@ -143,7 +168,10 @@ class PackedDump(Delivery):
     def first_file(self, layout: Layout) -> str | None:
         return self._first_files.get(layout.name)
 
-    def records(self, layout: Layout, file: str | None = None) -> DataFrame:
-        if file is None:
-            return unpack_records(self._packed.where(f"{entity_of('arquivo')} = '{layout.name}'"))
-        return unpack_records(self._packed.where(f"arquivo = {literal(file)}"))
+    def records(self, layouts: Sequence[Layout], file: str | None = None) -> DataFrame:
+        if file is not None:
+            return unpack_records(self._packed.where(f"arquivo = {literal(file)}"))
+        # The first filter only narrows the second down, but it is one that Parquet can apply.
+        likely = " OR ".join(f"arquivo LIKE '{layout.like_pattern}'" for layout in layouts)
+        exact = is_in(entity_of("arquivo"), [layout.name for layout in layouts])
+        return unpack_records(self._packed.where(likely).where(exact))

@@ -18,6 +18,11 @@ class Layout:
     file_pattern: str | None
     columns: tuple[str, ...]
 
+    @property
+    def like_pattern(self) -> str:
+        """The file pattern for SQL's LIKE."""
+        return self.file_pattern.replace("*", "%")
+
     @property
     def schema(self) -> StructType:
         """The fields, all as text so that leading zeros survive."""
@@ -142,8 +147,5 @@ def layout_of(path: str) -> Layout | None:
 def entity_of(path: str) -> str:
     """`layout_of` for a column of paths: SQL for the layout's name, null for other files."""
     name = f"substring_index({path}, '/', -1)"
-    cases = [
-        f"WHEN {name} LIKE '{layout.file_pattern.replace('*', '%')}' THEN '{layout.name}'"
-        for layout in DUMP_LAYOUTS
-    ]
+    cases = [f"WHEN {name} LIKE '{item.like_pattern}' THEN '{item.name}'" for item in DUMP_LAYOUTS]
     return f"CASE {' '.join(cases)} END"

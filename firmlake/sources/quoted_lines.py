@@ -14,8 +14,14 @@ from firmlake.storage.files import escape_glob
 
 # A closing quote is followed by a separator. So if a line's first undoubled quote is followed by
 # anything else, that quote opens a field, and the line cannot continue an earlier one.
-_STARTS_RECORD = r"""(record RLIKE r'^[^"]*+(?:""[^"]*+)*+"[^;\r]')"""
-_ODD_QUOTES = """((octet_length(record) - octet_length(replace(record, '"'))) % 2)"""
+_RECORD_START = r'^[^"]*+(?:""[^"]*+)*+"[^;\r]'
+
+# Likewise an opening quote follows a separator. So a quote after anything else closes a field, and
+# if only empty or unquoted fields come after it, the line ends its record.
+_RECORD_END = r'(?<=[^";])"(?:;(?:""|[^";]*+))*+\r?\z'
+
+_WHOLE_RECORD = f"(?s){_RECORD_START}.*{_RECORD_END}"
+_ODD_QUOTES = """(octet_length(record) - octet_length(replace(record, '"'))) % 2"""
 
 
 def read_records(spark: SparkSession, paths: Sequence[str], encoding: str) -> DataFrame:
@@ -28,9 +34,9 @@ def read_records(spark: SparkSession, paths: Sequence[str], encoding: str) -> Da
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS line",
         f"decode(CAST(value AS BINARY), '{encoding}') AS record",
+        f"value RLIKE r'{_WHOLE_RECORD}' AS whole",
     )
-    whole = f"{_STARTS_RECORD} AND {_ODD_QUOTES} = 0"
-    records = lines.where(whole).unionByName(_join_lines(lines.where(f"NOT ({whole})")))
+    records = lines.where("whole").drop("whole").unionByName(_join_lines(lines.where("NOT whole")))
     return records.withColumn(
         "record",
         F.expr(r"IF(endswith(record, '\r'), left(record, length(record) - 1), record)"),
@@ -65,10 +71,11 @@ def _mark_continuations(lines: DataFrame) -> DataFrame:
     """
     in_block = Window.partitionBy("path", "block").orderBy("line")
     follows_whole_record = F.col("line") > F.lag("line").over(in_block) + 1
+    starts_record = follows_whole_record | F.col("record").rlike(_RECORD_START)
     lines = (
         lines.withColumn("odd", F.expr(_ODD_QUOTES))
         .withColumn("seen", F.sum("odd").over(in_block) - F.col("odd"))
-        .withColumn("restart", F.when(F.expr(_STARTS_RECORD) | follows_whole_record, F.col("seen")))
+        .withColumn("restart", F.when(starts_record, F.col("seen")))
         .withColumn("restart", F.max("restart").over(in_block))
     )
 

@@ -63,6 +63,7 @@ class Table:
         self.spark = spark
         self._root = Folder(spark, path)
         self._own_writes: list[str] = []
+        self._all_rows: DataFrame | None = None
 
     @cached_property
     def _current(self) -> _Commit:
@@ -104,11 +105,15 @@ class Table:
         """
         if not self.exists:
             raise MissingTableError(f"no table has been written to {self._root.path}")
-        paths = [
-            escape_glob(f"{self._root.path}/{folder}")
-            for folder in self._current.folders
-            if partitions is None or partitions(_partition_value(folder))
-        ]
+        folders = self._current.folders
+        if partitions is not None:
+            return self._load([name for name in folders if partitions(_partition_value(name))])
+        if self._all_rows is None:
+            self._all_rows = self._load(folders)
+        return self._all_rows
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        paths = [escape_glob(f"{self._root.path}/{folder}") for folder in folders]
         if not paths:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).options(**self.options)
@@ -146,6 +151,10 @@ class Table:
         kept = [old for old in self._current.folders if _partition_value(old) not in replaced]
         return self._commit(schema, kept + folders, notes)
 
+    def annotate(self, notes: Notes) -> "Table":
+        """Commit new plain values for some notes, and keep the rows and the other notes."""
+        return self._commit(self.schema, self._current.folders, {**self.notes, **notes})
+
     def superseded_folders(self) -> list[str]:
         """Folders of earlier or stopped writes that the table no longer uses."""
         writes = [name for name in self._root.names("") if name.startswith(f"{_WRITE}=")]
@@ -193,7 +202,7 @@ class Table:
     def _commit(self, schema: StructType, folders: list[str], notes: Notes) -> "Table":
         commit = _Commit(self._current.number + 1, schema.jsonValue(), folders, dict(notes))
         self._root.create_text(f"{_COMMITS}/{commit.number:08d}.json", json.dumps(asdict(commit)))
-        self._current = commit
+        self._current, self._all_rows = commit, None
         return self
 
 

@@ -69,7 +69,8 @@ def merge_batch(
         stored = table.read(lambda number: number in touched)
         batch = batch.unionByName(stored.selectExpr(*batch.columns))
     notes = {"position": batch_id, "buckets": buckets}
-    table.replace_partitions(merge(batch).selectExpr("*", bucket), _BUCKET, notes=notes)
+    merged = merge(batch).repartition(buckets, key).selectExpr("*", bucket)
+    table.replace_partitions(merged, _BUCKET, notes=notes)
 
 
 def read_merged(table: Table) -> DataFrame:

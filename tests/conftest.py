@@ -7,6 +7,7 @@ import pytest
 
 from firmlake.session import build_session
 from firmlake.storage.warehouse import Warehouse
+from tests.dirty_folder import write_dirty_folder
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +39,24 @@ def data_root() -> Path:
 def warehouse(spark, tmp_path) -> Warehouse:
     """An empty warehouse."""
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def dirty_dir(tmp_path_factory) -> Path:
+    """A small data folder that is full of faults."""
+    return write_dirty_folder(tmp_path_factory.mktemp("dirty"), seed=2)
+
+
+@pytest.fixture
+def configure(spark):
+    """A function that changes session settings for the length of one test."""
+    original = {}
+
+    def change(settings: dict[str, object]) -> None:
+        for name, value in settings.items():
+            original.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in original.items():
+        spark.conf.set(name, value)
