@@ -25,13 +25,13 @@ def distinct_partners(partners: DataFrame, fact: DataFrame) -> DataFrame:
         .groupBy("uf")
         .agg(F.expr("count(*) AS seats"), F.expr(f"hll_sketch_agg(person, {_HLL_BITS}) AS people"))
     )
-    scopes = states.selectExpr(
-        "stack(2, 'state', uf, 'total', string(NULL)) AS (scope, uf)", "seats", "people"
+    per_state = states.selectExpr(
+        "'state' AS scope", "uf", "seats AS memberships", "hll_sketch_estimate(people) AS persons"
     )
-    return scopes.groupBy("scope", "uf").agg(
-        F.expr("sum(seats) AS memberships"),
-        F.expr("hll_sketch_estimate(hll_union_agg(people)) AS persons"),
+    total = states.selectExpr(
+        "'total'", "NULL", "coalesce(sum(seats), 0)", "hll_sketch_estimate(hll_union_agg(people))"
     )
+    return per_state.union(total)
 
 
 def capital_quantiles(fact: DataFrame) -> DataFrame:

@@ -63,10 +63,12 @@ def _merge_spellings(spellings: DataFrame) -> DataFrame:
     also has an ANA MARTA LIMA.
     """
     outline = r"regexp_replace(uncut, r'(?<= )([^ ])[^ ]*+(?= )', '$1')"
-    names = _complete_cuts(spellings.withColumn("uncut", F.col("name")), "uncut")
+    # Spellings that can be merged agree in the first name and the initial after it.
+    block = F.regexp_extract("name", "^[^ ]+ ?.?", 0)
+    names = _complete_cuts(spellings.withColumns({"block": block, "uncut": F.col("name")}), "uncut")
     names = _complete_cuts(names.withColumn("outline", F.expr(outline)), "outline")
 
-    alike = Window.partitionBy("document", "first_name", "outline")
+    alike = Window.partitionBy("document", "block", "outline")
     longest = F.max(F.expr("struct(length(uncut), uncut)")).over(alike)["uncut"]
     agrees = F.expr(
         "forall(zip_with(split(longest, ' '), split(uncut, ' '),"
@@ -87,10 +89,10 @@ def _complete_cuts(names: DataFrame, column: str) -> DataFrame:
     """Replace each text that is the start of exactly one longer text by that text.
 
     In sorted order a text stands just before its continuations, so neighbours tell it all. A window
-    holds the distinct spellings of one document and first name.
+    holds the distinct spellings of one document and block.
     """
     text = F.col(column)
-    descending = Window.partitionBy("document", "first_name").orderBy(text.desc(), "name")
+    descending = Window.partitionBy("document", "block").orderBy(text.desc(), "name")
     so_far = descending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = descending.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -98,8 +100,7 @@ def _complete_cuts(names: DataFrame, column: str) -> DataFrame:
     whole = F.col("whole")
     rival = F.when(whole.isNotNull(), F.min(whole).over(before))
     return (
-        names.withColumn("first_name", F.substring_index("name", " ", 1))
-        .withColumn("whole", F.when(~is_continued, text))
+        names.withColumn("whole", F.when(~is_continued, text))
         .withColumn("rival", rival)
         .withColumns({"whole": F.min(whole).over(so_far), "rival": F.min("rival").over(so_far)})
         .withColumn(column, F.when(F.col("rival").startswith(text), text).otherwise(whole))

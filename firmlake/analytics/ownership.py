@@ -18,9 +18,11 @@ PERSON = ("documento_socio", "nome_socio")
 
 def ownership_links(partners: DataFrame) -> DataFrame:
     """Edges from each corporate partner (`source`) to the company that it holds (`target`)."""
-    return partners.where(
+    corporate = partners.where(
         rf"cod_tipo_socio = '{CORPORATE_PARTNER}' AND documento_socio RLIKE r'^[0-9]{{14}}\z'"
-    ).selectExpr(f"left(documento_socio, {COMPANY_KEY_WIDTH}) source", f"{COMPANY_KEY} target")
+    )
+    owner = f"left(documento_socio, {COMPANY_KEY_WIDTH})"
+    return corporate.selectExpr(f"{owner} AS source", f"{COMPANY_KEY} AS target")
 
 
 def identified_persons(partners: DataFrame) -> DataFrame:
@@ -33,7 +35,9 @@ def identified_persons(partners: DataFrame) -> DataFrame:
 def ownership_groups(partners: DataFrame) -> DataFrame:
     """Companies connected by ownership in either direction, grouped under their smallest key."""
     groups = connected_components(ownership_links(partners))
-    return groups.selectExpr(f"node AS {COMPANY_KEY}", "component AS group_id", "size group_size")
+    return groups.selectExpr(
+        f"node AS {COMPANY_KEY}", "component AS group_id", "size AS group_size"
+    )
 
 
 def ultimate_parents(partners: DataFrame) -> DataFrame:
@@ -67,8 +71,8 @@ def partner_networks(partners: DataFrame) -> DataFrame:
     scratch = Scratch(partners.sparkSession)
     seats = scratch.store(identified_persons(partners))
     homes = seats.groupBy(*PERSON).agg(F.expr(f"min({COMPANY_KEY}) AS home"))
-    links = lookup_join(seats, homes, PERSON).selectExpr("home source", f"{COMPANY_KEY} target")
-    linked = connected_components(links)
+    links = lookup_join(seats, homes, PERSON)
+    linked = connected_components(links.selectExpr("home AS source", f"{COMPANY_KEY} AS target"))
 
     # Each person is counted once, at the home company.
     residents = homes.selectExpr("home AS node", "1 AS persons").unionByName(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.domains import ACTIVE_STATUS
 from firmlake.plans import backfill, build, intake, load, publish, refresh, sample, serving, verify
+from firmlake.plans.landing import land_raw
 from firmlake.quality.suite import as_checked
 from firmlake.run import AUDIT_COLUMNS, Run, utc_now
 from firmlake.session import build_session
@@ -70,6 +71,7 @@ _COMMAND_OPTIONS = {
     "validate": ("--input", "--output"),
     "extract": ("--input", "--output", *_SAMPLE),
     "load": (*_RUN, "--files"),
+    "land": _RUN,
     "snapshot": _RUN,
     "build": (*_RUN, "--full-refresh", "--publish"),
     "check": _RUN,
@@ -125,6 +127,10 @@ class Commands:
         else:
             print(load.load_exports(self._warehouse, run))
 
+    def land(self) -> None:
+        """Keep the raw tables in the landing zone, under the date of their load."""
+        land_raw(self._warehouse, self._run_of_last_load().day)
+
     def snapshot(self) -> None:
         """Merge the raw companies into the history of capital and size."""
         build.store_history(self._warehouse, self._warehouse.read_raw, self._run_of_last_load())
@@ -139,7 +145,7 @@ class Commands:
     def check(self) -> bool:
         """Run the data checks on the built models."""
         warehouse, run = self._warehouse, self._run_of_last_load()
-        models = build.stored_models(warehouse, warehouse.read_raw, run)
+        models = build.stored_models(warehouse, run)
         return self._conclude(verify.run_checks(warehouse, as_checked(models), run))
 
     def serve(self) -> None:

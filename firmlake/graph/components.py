@@ -39,7 +39,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def name_groups(labels: DataFrame) -> DataFrame:
     """Turn `node` and `label` into `node`, `component` (the smallest member) and `size`."""
-    groups = labels.groupBy("label").agg(F.expr("min(node) AS component"), F.expr("count(*) size"))
+    groups = labels.groupBy("label").agg(
+        F.expr("min(node) AS component"), F.expr("count(*) AS size")
+    )
     return lookup_join(labels, groups, ["label"]).drop("label")
 
 

@@ -74,7 +74,7 @@ def _smallest_reachable(graph: DataFrame, scratch: Scratch) -> DataFrame:
         senders = labels.selectExpr("down", "node AS sender", "label", "far")
         routes = shortcuts.unionByName(arcs, allowMissingColumns=True)
         best = (
-            routes.join(senders, ["down", "sender"])
+            lookup_join(routes, senders, ["down", "sender"])
             .groupBy("down", "node")
             .agg(
                 F.expr("min(label) AS label"),

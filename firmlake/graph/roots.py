@@ -37,7 +37,9 @@ def _nearest_junctions(graph: DataFrame, scratch: Scratch) -> DataFrame:
     one and are left out; the passes end when no further node does.
     """
     ends = graph.selectExpr("stack(2, target, source, source, string(NULL)) AS (node, parent)")
-    nodes = ends.groupBy("node").agg(F.expr("count(parent) parents"), F.expr("min(parent) parent"))
+    nodes = ends.groupBy("node").agg(
+        F.expr("count(parent) AS parents"), F.expr("min(parent) AS parent")
+    )
     start = nodes.selectExpr(
         "node",
         "parents",
@@ -72,7 +74,10 @@ def _relax(roots: DataFrame, hops: DataFrame, scratch: Scratch) -> DataFrame:
         best = (
             known.unionByName(offers, allowMissingColumns=True)
             .groupBy("anchor", "root")
-            .agg(F.expr("min(depth) AS depth"), F.expr("NOT min(depth) <=> min(previous) improved"))
+            .agg(
+                F.expr("min(depth) AS depth"),
+                F.expr("NOT min(depth) <=> min(previous) AS improved"),
+            )
         )
         before = reached
         reached, improved = scratch.store_counting(best, "improved")

@@ -68,4 +68,4 @@ def _classify(
     listed = f"array({', '.join(map(literal, classes))})"
     numbered = training.withColumn("label", F.expr(f"array_position({listed}, {label}) - 1"))
     model = NaiveBayes(smoothing=_SMOOTHING).fit(numbered)
-    return model.transform(rows).selectExpr(*kept, f"get({listed}, int(prediction)) {predicted}")
+    return model.transform(rows).selectExpr(*kept, f"get({listed}, int(prediction)) AS {predicted}")

@@ -19,9 +19,8 @@ def segment_companies(fact: DataFrame, segments: int = 8, seed: int = 1) -> Data
 
     The measures are long-tailed, so their logarithms are used, scaled to unit variance.
     """
-    logs = Scratch(fact.sparkSession).store(
-        fact.selectExpr(COMPANY_KEY, *(f"log1p(greatest({name}, 0)) {name}" for name in MEASURES))
-    )
+    logarithms = [f"log1p(greatest({name}, 0)) AS {name}" for name in MEASURES]
+    logs = Scratch(fact.sparkSession).store(fact.selectExpr(COMPANY_KEY, *logarithms))
     varying = _scaled_measures(logs)
     if not varying:
         return logs.selectExpr(COMPANY_KEY, "0 AS segment", "0D AS distance")

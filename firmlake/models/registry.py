@@ -1,6 +1,7 @@
 """All models over one set of raw tables, wired together."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,33 +13,33 @@ from firmlake.sources.landed import RawReader
 FACT = "fct_active_companies"
 DIMENSIONS = ("dim_activity", "dim_legal_form", "dim_company")
 
+# Only the largest staging model is stored; the others are views over the raw tables.
+STAGING_VIEWS = tuple(name for name in staging.MODELS if name != "stg_sites")
 
+
+@dataclass(frozen=True)
 class Models:
     """Lazy DataFrames of the models. A raw table is read only if a requested model needs it.
 
-    Args:
+    Attributes:
         read_raw: Gives the raw tables by name.
         as_of: The date on which company ages are measured.
         active_status: The status code that counts as active.
         stored: Models that are already built, by name. They are used in place of a rebuild.
+        shared: Staging models that always end at the given column, whatever a caller needs. A query
+            over several models then computes each of them only once.
     """
 
-    def __init__(
-        self,
-        read_raw: RawReader,
-        as_of: date,
-        active_status: str = ACTIVE_STATUS,
-        stored: Mapping[str, DataFrame] | None = None,
-    ) -> None:
-        self.read_raw = read_raw
-        self._as_of = as_of
-        self._active_status = active_status
-        self._stored = dict(stored or {})
+    read_raw: RawReader
+    as_of: date
+    active_status: str = ACTIVE_STATUS
+    stored: Mapping[str, DataFrame] = field(default_factory=dict)
+    shared: Mapping[str, str] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         """A staging model or a mart by its published name."""
-        if name in self._stored:
-            return self._stored[name]
+        if name in self.stored:
+            return self.stored[name]
         if name in staging.MODELS:
             return self.staged(name)
         marts = {
@@ -51,27 +52,20 @@ class Models:
 
     def staged(self, name: str, up_to: str | None = None) -> DataFrame:
         """A staging model. `up_to` names the last column needed, so later ones can be skipped."""
-        if name in self._stored:
-            return self._stored[name]
+        if name in self.stored:
+            return self.stored[name]
+        up_to = self.shared.get(name, up_to)
         model = staging.MODELS[name].up_to(up_to) if up_to else staging.MODELS[name]
         return model.build(self.read_raw(model.source.name))
 
-    def sharing(self, up_to: Mapping[str, str | None]) -> "Models":
-        """These models with one fixed form, as `staged` gives it, of each named staging model.
-
-        A query over several models then computes each of those only once.
-        """
-        shared = {name: self.staged(name, column) for name, column in up_to.items()}
-        return Models(self.read_raw, self._as_of, self._active_status, {**self._stored, **shared})
-
     def site_rollup(self) -> DataFrame:
         """The sites reduced to one row per company."""
-        return rollups.sites_per_company(self.staged("stg_sites", "uf"), self._active_status)
+        return rollups.sites_per_company(self.staged("stg_sites", up_to="uf"), self.active_status)
 
     def company_profiles(self) -> DataFrame:
         """Companies that have a site, active or not."""
-        companies = self.staged("stg_companies", "cod_porte")
-        return fact.company_profiles(companies, self.site_rollup(), self._as_of)
+        companies = self.staged("stg_companies", up_to="cod_porte")
+        return fact.company_profiles(companies, self.site_rollup(), self.as_of)
 
     def active_companies(self) -> DataFrame:
         """The rows of the fact without its partner and tax columns."""
@@ -79,11 +73,11 @@ class Models:
 
     def partner_counts(self) -> DataFrame:
         """The partners counted per company."""
-        return rollups.partner_counts(self.staged("stg_partners", "cod_tipo_socio"))
+        return rollups.partner_counts(self.staged("stg_partners", up_to="cod_tipo_socio"))
 
     def tax_flags(self) -> DataFrame:
         """The tax regime as far as the fact needs it."""
-        return self.staged("stg_tax_regime", "optante_mei")
+        return self.staged("stg_tax_regime", up_to="optante_mei")
 
     def _fact(self) -> DataFrame:
         return fact.active_company_fact(

@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmlake.storage.buckets import Buckets
 from firmlake.storage.scratch import Scratch
-from firmlake.storage.table import Table
+from firmlake.storage.table import Notes, Table
 
 
 def upsert(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -29,8 +30,8 @@ def load_increment(
     it reaches the source as a constant. An empty table has no mark and takes all rows. The commit
     also notes the table's `rows` and how many of them were `written` by this load.
 
-    The batch is stored before the merge. It is thus computed once, and Spark knows its size: the
-    keys of a small batch are broadcast and the table is not shuffled at all.
+    The batch is stored before the merge, so it is computed once and Spark knows its size. A large
+    table is kept in buckets of its key, and then only the batch is shuffled.
 
     Args:
         table: The target.
@@ -54,13 +55,25 @@ def load_increment(
     if mark is None:
         table.replace(build_batch(is_new), notes=notes)
         return
-    scratch = Scratch(table.spark)
-    batch, written = scratch.store_counting(build_batch(is_new))
-    if written:
-        table.replace(upsert(table.read(), batch, key), notes={**notes, "written": written})
+    with Scratch(table.spark) as scratch:
+        batch, written = scratch.store_counting(build_batch(is_new))
+        if written:
+            buckets = Buckets.for_size(key, table.notes["rows"] + written)
+            _merge(table, batch, key, buckets, {**notes, "written": written})
+        else:
+            table.annotate({"position": position, "written": 0})
+
+
+def _merge(table: Table, batch: DataFrame, key: str, buckets: Buckets | None, notes: Notes) -> None:
+    if buckets is None:
+        table.replace(upsert(table.read(), batch, key), notes=notes)
+        return
+    if table.notes.get("buckets") == buckets.count:
+        stored = buckets.load(table.spark, table.location, table.schema)
     else:
-        table.annotate({"position": position, "written": 0})
-    scratch.release(batch)
+        stored = buckets.shuffle(table.read())
+    merged = upsert(stored, buckets.shuffle(batch), key)
+    table.replace(merged, buckets, {**notes, "buckets": buckets.count})
 
 
 def mark_report(rows: DataFrame, batch: str, time: str, stored: str) -> DataFrame:

@@ -4,6 +4,7 @@ Each step commits once and notes the run in that commit. A run that stopped can
 started again: finished incremental steps are skipped and the others are redone.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,9 +18,11 @@ from firmlake.run import Run
 from firmlake.session import run_together
 from firmlake.sources.landed import RawReader
 from firmlake.sources.layouts import COMPANIES, COMPANY_KEY, LOAD_TIME, SITES
-from firmlake.storage.table import Table
 from firmlake.storage.warehouse import MARTS, Warehouse
 
+# Staging views that were already computed for this run, by name.
+Staged = Mapping[str, DataFrame]
+
 
 def store_history(warehouse: Warehouse, read_raw: RawReader, run: Run) -> None:
     """Merge the raw companies into the history of capital and size."""
@@ -54,7 +57,11 @@ def store_sites(
 
 
 def store_fact(
-    warehouse: Warehouse, read_raw: RawReader, run: Run, full_refresh: bool = False
+    warehouse: Warehouse,
+    read_raw: RawReader,
+    run: Run,
+    full_refresh: bool = False,
+    staged: Staged | None = None,
 ) -> None:
     """Upsert the active companies that have a newly loaded site, over all their stored sites.
 
@@ -63,37 +70,41 @@ def store_fact(
     """
 
     def batch(is_new: str) -> DataFrame:
-        sites = {"stg_sites": warehouse.sites.read()}
-        return run.stamp(Models(read_raw, run.as_of, run.active_status, sites)[FACT].where(is_new))
+        models = _models(read_raw, run, staged, stg_sites=warehouse.sites.read())
+        return run.stamp(models[FACT].where(is_new))
 
     load_increment(warehouse.fact, batch, COMPANY_KEY, LOAD_TIME, run.position, full_refresh)
 
 
-def store_dimension(warehouse: Warehouse, read_raw: RawReader, run: Run, name: str) -> Table:
-    """Rebuild one of the dimensions."""
-    rows = run.stamp(Models(read_raw, run.as_of)[name])
-    return warehouse.table(MARTS, name).replace(rows, notes={"rows": F.expr("count(*)")})
-
-
 def build_models(
-    warehouse: Warehouse, read_raw: RawReader, run: Run, full_refresh: bool = False
+    warehouse: Warehouse,
+    read_raw: RawReader,
+    run: Run,
+    full_refresh: bool = False,
+    staged: Staged | None = None,
 ) -> None:
-    """Bring sites, fact and dimensions up to date. The history is never touched.
+    """Bring sites and fact up to date and rebuild the dimensions. The history is never touched.
 
     With `full_refresh`, sites and fact are rebuilt from the raw tables alone.
     """
 
     def sites_then_fact() -> None:
         store_sites(warehouse, read_raw, run, full_refresh)
-        store_fact(warehouse, read_raw, run, full_refresh)
+        store_fact(warehouse, read_raw, run, full_refresh, staged)
+
+    def dimension(name: str) -> None:
+        rows = run.stamp(_models(read_raw, run, staged)[name])
+        warehouse.table(MARTS, name).replace(rows, notes={"rows": F.expr("count(*)")})
 
-    jobs = {name: partial(store_dimension, warehouse, read_raw, run, name) for name in DIMENSIONS}
-    run_together(warehouse.spark, {FACT: sites_then_fact, **jobs})
+    dimensions = {name: partial(dimension, name) for name in DIMENSIONS}
+    run_together(warehouse.spark, {FACT: sites_then_fact, **dimensions})
 
 
-def stored_models(warehouse: Warehouse, read_raw: RawReader, run: Run) -> Models:
+def stored_models(warehouse: Warehouse, run: Run, staged: Staged | None = None) -> Models:
     """The models as `build_models` left them: its tables, and views over raw for the others."""
-    tables = {name: warehouse.table(MARTS, name) for name in (*DIMENSIONS, FACT)}
-    tables["stg_sites"] = warehouse.sites
-    stored = {name: table.read() for name, table in tables.items()}
-    return Models(read_raw, run.as_of, run.active_status, stored)
+    marts = {name: warehouse.table(MARTS, name).read() for name in (*DIMENSIONS, FACT)}
+    return _models(warehouse.read_raw, run, staged, stg_sites=warehouse.sites.read(), **marts)
+
+
+def _models(read_raw: RawReader, run: Run, staged: Staged | None, **tables: DataFrame) -> Models:
+    return Models(read_raw, run.as_of, run.active_status, {**(staged or {}), **tables})

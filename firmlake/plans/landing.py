@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from firmlake.functions import literal
 from firmlake.operators.frames import empty_frame
 from firmlake.session import run_together
 from firmlake.sources.landed import RawReader
@@ -24,6 +25,12 @@ def land(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
     run_together(warehouse.spark, jobs)
 
 
+def land_raw(warehouse: Warehouse, delivery: date) -> None:
+    """Keep the present raw tables, which the next load will replace, as the given delivery."""
+    dated = f"{literal(delivery)} AS {DELIVERY}"
+    land(warehouse, {name: warehouse.read_raw(name).selectExpr("*", dated) for name in LAYOUTS})
+
+
 def all_deliveries(warehouse: Warehouse) -> RawReader:
     """A reader for everything that was ever landed."""
     return _deliveries_after(warehouse, "")

@@ -8,6 +8,14 @@ from firmlake.storage.scratch import Scratch
 from firmlake.storage.table import Table
 from firmlake.storage.warehouse import RESTRICTED, SERVING, Warehouse
 
+_OPEN_COLUMNS = (
+    "cnpj_basico",
+    "documento_socio",
+    "cod_qualificacao_socio",
+    "cod_tipo_socio",
+    "data_entrada_sociedade",
+)
+
 
 def name_vault(warehouse: Warehouse) -> Table:
     """The table of tokens and names. Access to its layer's folder is what has to be restricted."""
@@ -20,23 +28,13 @@ def export_partners(warehouse: Warehouse, partners: DataFrame) -> Table:
     Tokens are random, because a hash could be undone by trying common names. A name keeps its token
     from one export to the next.
     """
-    scratch, vault = Scratch(warehouse.spark), name_vault(warehouse)
-    rows = scratch.store(
-        partners.selectExpr(
-            "cnpj_basico",
-            "documento_socio",
-            "cod_qualificacao_socio",
-            "cod_tipo_socio",
-            "data_entrada_sociedade",
-            "nome_socio",
-        )
-    )
-    names = rows.select("nome_socio").dropna().distinct()
-    if vault.exists:
-        names = names.join(vault.read(), "nome_socio", "left_anti")
-    vault.append(names.withColumn("name_token", F.expr("uuid()")))
-
-    anonymous = lookup_join(rows, vault.read(), ["nome_socio"], "left").drop("nome_socio")
-    table = warehouse.table(SERVING, "partners_for_analysts").replace(anonymous)
-    scratch.release(rows)
-    return table
+    vault = name_vault(warehouse)
+    with Scratch(warehouse.spark) as scratch:
+        rows = scratch.store(partners.select(*_OPEN_COLUMNS, "nome_socio"))
+        names = rows.select("nome_socio").dropna().distinct()
+        if vault.exists:
+            names = names.join(vault.read(), "nome_socio", "left_anti")
+        vault.append(names.withColumn("name_token", F.expr("uuid()")))
+
+        anonymous = lookup_join(rows, vault.read(), ["nome_socio"], "left").drop("nome_socio")
+        return warehouse.table(SERVING, "partners_for_analysts").replace(anonymous)

@@ -7,15 +7,15 @@ from pyspark.sql.types import StructType
 
 from firmlake.functions import literal
 from firmlake.models import staging
-from firmlake.models.registry import DIMENSIONS, FACT
+from firmlake.models.registry import DIMENSIONS, FACT, STAGING_VIEWS
 from firmlake.operators.frames import empty_query, union_all
 from firmlake.run import Run
 from firmlake.sources.layouts import LAYOUTS
 from firmlake.storage.warehouse import MARTS, RAW, SNAPSHOTS, STAGING, Warehouse
 
-# Layer and kind of each published model. Of the staging models only the largest is stored.
+# Layer and kind of each published model.
 PUBLISHED = {
-    **{name: (STAGING, "table" if name == "stg_sites" else "view") for name in staging.MODELS},
+    **{name: (STAGING, "view" if name in STAGING_VIEWS else "table") for name in staging.MODELS},
     **{name: (MARTS, "table") for name in (*DIMENSIONS, FACT)},
 }
 
@@ -63,9 +63,8 @@ def _register(spark: SparkSession, name: str, schema: StructType, path: str) ->
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(path)}")
         return
-    columns = ", ".join(f"{item.name} {item.dataType.simpleString()}" for item in schema)
     spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING parquet"
+        f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet"
         f" OPTIONS (recursiveFileLookup 'true') LOCATION {literal(path)}"
     )
 

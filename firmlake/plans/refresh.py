@@ -1,10 +1,11 @@
 """The whole run: dump files to raw tables, history, staging, marts, checks and the run log."""
 
 import logging
-from datetime import timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from firmlake.models.registry import STAGING_VIEWS, Models
 from firmlake.operators.frames import report_frame
 from firmlake.plans.build import build_models, store_history, stored_models
 from firmlake.plans.intake import accepted_records, report_intake, take_in
@@ -15,8 +16,10 @@ from firmlake.plans.sample import DEFAULT_SAMPLE_SIZE, CoherentSample, export_en
 from firmlake.plans.verify import Outcome, run_checks
 from firmlake.quality.suite import as_checked
 from firmlake.run import Run
+from firmlake.session import run_together
 from firmlake.sources.dumps import Delivery
 from firmlake.sources.layouts import ENRICHMENT, LAYOUTS, LOOKUPS, SITES
+from firmlake.storage.scratch import Scratch
 from firmlake.storage.table import Table
 from firmlake.storage.warehouse import MARTS, RAW, REPORTS, Warehouse
 
@@ -77,13 +80,22 @@ def refresh(
 def transform(
     warehouse: Warehouse, run: Run, full_refresh: bool = False, catalog_prefix: str | None = None
 ) -> Outcome:
-    """Everything after the raw load: history, models, catalog, checks and a line in the run log."""
-    store_history(warehouse, warehouse.read_raw, run)
-    build_models(warehouse, warehouse.read_raw, run, full_refresh)
-    if catalog_prefix is not None:
-        publish(warehouse, run, catalog_prefix)
-    models = stored_models(warehouse, warehouse.read_raw, run)
-    outcome = run_checks(warehouse, as_checked(models), run)
+    """Everything after the raw load: history, models, catalog, checks and a line in the run log.
+
+    Dimensions, fact and checks all read the staging views, so those are computed once beforehand.
+    """
+    spark, read_raw = warehouse.spark, warehouse.read_raw
+    views = as_checked(Models(read_raw, run.as_of))
+    with Scratch(spark) as scratch:
+        jobs = {name: lambda name=name: scratch.store(views[name]) for name in STAGING_VIEWS}
+        jobs["history"] = partial(store_history, warehouse, read_raw, run)
+        results = run_together(spark, jobs)
+        staged = {name: results[name] for name in STAGING_VIEWS}
+
+        build_models(warehouse, read_raw, run, full_refresh, staged)
+        if catalog_prefix is not None:
+            publish(warehouse, run, catalog_prefix)
+        outcome = run_checks(warehouse, stored_models(warehouse, run, staged), run)
     _log_run(warehouse, run, outcome)
     return outcome
 
@@ -96,7 +108,7 @@ def run_log(warehouse: Warehouse) -> Table:
 def _log_run(warehouse: Warehouse, run: Run, outcome: Outcome) -> None:
     """Append the run's figures. They were measured during the writes, so nothing is scanned."""
     record = {
-        "dt": run.loaded_at.astimezone(timezone.utc).date(),
+        "dt": run.day,
         "raw_rows": sum(warehouse.table(RAW, name).notes.get("rows", 0) for name in LAYOUTS),
         "site_rows": warehouse.sites.notes["rows"],
         "company_rows": warehouse.table(MARTS, "dim_company").notes["rows"],

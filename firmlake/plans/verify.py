@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.functions import literal
 from firmlake.operators.checks import ERROR, WARN, Check, Tables, check_report, grade
 from firmlake.quality.suite import CHECKS, PARTNERLESS_COMPANIES
 from firmlake.run import Run
@@ -34,17 +35,23 @@ class Outcome:
 def run_checks(
     warehouse: Warehouse, models: Tables, run: Run, checks: Sequence[Check] = CHECKS
 ) -> Outcome:
-    """Evaluate all `checks` and store the report. Failures neither raise nor withdraw a table."""
+    """Evaluate all `checks`. Failures neither raise nor withdraw a table.
+
+    The stored report keeps the results of every run; a repeated run replaces only its own.
+    """
+    report = run.stamp(check_report(checks, models))
     is_partnerless = f"kind = '{PARTNERLESS_COMPANIES.kind}'"
-    table = warehouse.table(REPORTS, "checks").replace(
-        run.stamp(check_report(checks, models)),
+    table = warehouse.table(REPORTS, "checks").replace_partitions(
+        report.selectExpr("*", f"{literal(run.position)} AS run_position"),
+        "run_position",
         notes={
             "errors": F.expr(f"count_if(status = '{ERROR}')"),
             "warnings": F.expr(f"count_if(status = '{WARN}')"),
             "partnerless": F.expr(f"sum(IF({is_partnerless}, failures, 0))"),
         },
     )
-    outcome = Outcome(table.read(), **table.notes)
+    stored = table.read(lambda position: position == str(run.position)).drop("run_position")
+    outcome = Outcome(stored, **table.notes)
     _log.info(
         "run %s %s its checks: %d errors, %d warnings",
         run.run_id,

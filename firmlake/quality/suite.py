@@ -1,5 +1,7 @@
 """The data checks on staging and marts."""
 
+from dataclasses import replace
+
 from firmlake import domains
 from firmlake.models.registry import FACT, Models
 from firmlake.operators.checks import (
@@ -67,17 +69,18 @@ CHECKS: tuple[Check, ...] = (
 # Finds openings dated in a future year. It is run on request and does not grade a build.
 OPENED_IN_THE_PAST = AtLeast(FACT, "anos_atividade", 0)
 
+# A check on a later column of one of these models has to move its entry.
+_LAST_NEEDED_COLUMNS = {
+    "stg_companies": "ente_federativo_responsavel",
+    "stg_sites": "uf",
+    "stg_partners": "nome_socio",
+    "stg_tax_regime": "optante_mei",
+}
+
 
 def as_checked(models: Models) -> Models:
     """`models` cut down to the staged columns that the checks and the checked marts need."""
-    return models.sharing(
-        {
-            "stg_companies": None,
-            "stg_sites": "uf",
-            "stg_partners": "nome_socio",
-            "stg_tax_regime": "optante_mei",
-        }
-    )
+    return replace(models, shared=_LAST_NEEDED_COLUMNS)
 
 
 def checks_of_kind(kind: str) -> list[Check]:

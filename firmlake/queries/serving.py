@@ -88,7 +88,8 @@ def summary_by_state_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partners and capital history of every company that the lookup service was asked about."""
-    keys = service_calls(spark, data_dir).selectExpr(f"{optional_code(COMPANY_KEY)} {COMPANY_KEY}")
+    calls = service_calls(spark, data_dir)
+    keys = calls.selectExpr(f"{optional_code(COMPANY_KEY)} AS {COMPANY_KEY}")
     partners = models(spark, data_dir).staged("stg_partners", up_to="nome_socio")
     return serving.look_up_companies(keys.dropna().distinct(), partners, history(spark, data_dir))
 

@@ -52,6 +52,11 @@ class Run:
         """The run that applies a landed delivery; it takes place at the start of that day."""
         return cls(start_of_day(delivery), as_of, active_status)
 
+    @property
+    def day(self) -> date:
+        """The date of the load time in UTC."""
+        return self.loaded_at.astimezone(timezone.utc).date()
+
     @property
     def position(self) -> int:
         """The run's place among all runs: its load time in microseconds since 1970."""

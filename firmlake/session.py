@@ -15,6 +15,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Backfills and streams repeat the same few hundred stages; the default cache holds 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Monthly tables have hundreds of folders, and by default each is listed by a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Unlike the legacy 96-bit type, this one has statistics that load-time filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",

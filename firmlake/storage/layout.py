@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from firmlake.functions import literal, month_start
 from firmlake.operators.frames import differing_rows
@@ -44,8 +45,8 @@ class Clustering:
     def write(self, table: Table, rows: DataFrame) -> Table:
         """Replace `table` with `rows` in this layout."""
         if self.month_of is None:
-            return table.replace(self._arranged(rows, *self.sort_by))
-        return table.replace(self._arranged(self._with_month(rows), MONTH, *self.sort_by), MONTH)
+            return table.replace(self._arranged(rows))
+        return table.replace(self._arranged(self._with_month(rows)), MONTH)
 
     def rewrite_changed_months(self, table: Table, rows: DataFrame) -> list[date | None]:
         """Bring a monthly `table` to `rows` and return the months that had to be rewritten.
@@ -53,21 +54,26 @@ class Clustering:
         `key` must be unique. A row whose date moves changes two months, and a month that loses its
         last row is cleared. All months switch in one commit; other files are not touched.
         """
-        scratch = Scratch(table.spark)
-        new = scratch.store(self._with_month(rows))
-        changes = differing_rows(table.read(), new, self.key, new.columns)
-        sides = changes.selectExpr("explode(array(old, new)) AS side").where("side IS NOT NULL")
-        # The calendar bounds this list, whatever the size of the table.
-        months = [month for (month,) in sides.selectExpr(f"side.{MONTH}").distinct().collect()]
-        if months:
-            rewritten = self._arranged(new.where(in_months(months)), MONTH, *self.sort_by)
-            table.replace_partitions(rewritten, MONTH, cleared=months)
-        scratch.release(new)
+        with Scratch(table.spark) as scratch:
+            new = scratch.store(self._with_month(rows))
+            changes = differing_rows(table.read(), new, self.key, new.columns)
+            sides = changes.selectExpr("explode(array(old, new)) AS side").where("side IS NOT NULL")
+            # The calendar bounds this list, whatever the size of the table.
+            months = [month for (month,) in sides.select(f"side.{MONTH}").distinct().collect()]
+            if months:
+                rewritten = self._arranged(new.where(in_months(months)))
+                table.replace_partitions(rewritten, MONTH, cleared=months)
         return months
 
     def _with_month(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", f"{month_start(self.month_of)} AS {MONTH}")
 
-    def _arranged(self, rows: DataFrame, *order: str) -> DataFrame:
-        ranges = rows.repartitionByRange(shuffle_width(rows), *order, self.key)
-        return ranges.sortWithinPartitions(*order)
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Equal ranges of the sort order, one per task.
+
+        Months are taken in hashed order; otherwise one task would write all the sparse early ones.
+        """
+        months = [MONTH] if self.month_of else []
+        order = [*map(F.hash, months), *months, *self.sort_by, self.key]
+        ranges = rows.repartitionByRange(shuffle_width(rows), *order)
+        return ranges.sortWithinPartitions(*months, *self.sort_by)

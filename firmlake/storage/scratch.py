@@ -29,7 +29,8 @@ def scratch_path(spark: SparkSession) -> str:
 class Scratch:
     """Stores DataFrames that are read several times or whose lineage has to be cut.
 
-    They are written as Parquet, so later joins are planned from their true size.
+    They are written as Parquet, so later joins are planned from their true size. A `with` block
+    frees them at its end; otherwise they stay, for results that are still to be read.
     """
 
     def __init__(self, spark: SparkSession) -> None:
@@ -37,6 +38,12 @@ class Scratch:
         self._root = Folder(spark, scratch_path(spark))
         self._stored: dict[DataFrame, str] = {}
 
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_exception: object) -> None:
+        self.release(*self._stored)
+
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and return them as read from storage."""
         name = uuid.uuid4().hex

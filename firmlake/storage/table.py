@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from firmlake.operators.frames import empty_frame
+from firmlake.storage.buckets import Buckets
 from firmlake.storage.files import Folder, escape_glob
 
 _COMMITS = "_commits"
@@ -41,6 +42,10 @@ class _Commit:
     folders: list[str]
     notes: dict[str, Any]
 
+    @property
+    def writes(self) -> set[str]:
+        return {folder.partition("/")[0] for folder in self.folders}
+
 
 def _partition_value(folder: str) -> str | None:
     value = folder.rpartition("=")[2]
@@ -62,7 +67,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._root = Folder(spark, path)
-        self._own_writes: list[str] = []
+        self._own_writes: frozenset[str] = frozenset()
         self._all_rows: DataFrame | None = None
 
     @cached_property
@@ -121,10 +126,13 @@ class Table:
         return rows.selectExpr(*self.schema.names)
 
     def replace(
-        self, rows: DataFrame, partition_by: str | None = None, notes: Notes | None = None
+        self, rows: DataFrame, split_by: str | Buckets | None = None, notes: Notes | None = None
     ) -> "Table":
-        """Make `rows` the whole table. They may be computed from its present rows."""
-        folders, notes = self._write(rows, partition_by, notes)
+        """Make `rows` the whole table. They may be computed from its present rows.
+
+        `split_by` is a column whose values name the folders, or the buckets that name the files.
+        """
+        folders, notes = self._write(rows, split_by, notes)
         return self._commit(rows.schema, folders, notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> "Table":
@@ -156,19 +164,15 @@ class Table:
         return self._commit(self.schema, self._current.folders, {**self.notes, **notes})
 
     def superseded_folders(self) -> list[str]:
-        """Folders of earlier or stopped writes that the table no longer uses."""
-        writes = [name for name in self._root.names("") if name.startswith(f"{_WRITE}=")]
-        return [f"{self._root.path}/{name}" for name in self._unused(writes)]
+        """Folders that the table does not use: of earlier writes, and of unfinished ones."""
+        writes = {name for name in self._root.names("") if name.startswith(f"{_WRITE}=")}
+        return [f"{self._root.path}/{name}" for name in sorted(writes - self._current.writes)]
 
     def discard_own_superseded(self) -> None:
         """Remove what this object wrote and has since replaced; older folders are never removed."""
-        for name in self._unused(self._own_writes):
+        for name in self._own_writes - self._current.writes:
             self._root.remove(name)
-            self._own_writes.remove(name)
-
-    def _unused(self, writes: list[str]) -> list[str]:
-        used = {folder.partition("/")[0] for folder in self._current.folders}
-        return [name for name in writes if name not in used]
+            self._own_writes -= {name}
 
     def _widened(self, incoming: StructType) -> StructType:
         columns = {item.name: item for item in self.schema}
@@ -179,7 +183,7 @@ class Table:
         return StructType(list(columns.values()))
 
     def _write(
-        self, rows: DataFrame, partition_by: str | None, notes: Notes | None
+        self, rows: DataFrame, split_by: str | Buckets | None, notes: Notes | None
     ) -> tuple[list[str], Notes]:
         notes = dict(notes or {})
         measures = [value.alias(key) for key, value in notes.items() if isinstance(value, Column)]
@@ -188,21 +192,25 @@ class Table:
             rows = rows.observe(observation, *measures)
 
         name = f"{_WRITE}={uuid.uuid4()}"
-        self._own_writes.append(name)
-        writer = rows.write.options(**self.options)
-        writer.save(f"{self._root.path}/{name}", self.file_format, partitionBy=partition_by)
+        path = f"{self._root.path}/{name}"
+        if isinstance(split_by, Buckets):
+            split_by.save(rows, path)
+        else:
+            rows.write.options(**self.options).save(path, self.file_format, partitionBy=split_by)
 
         if measures:
             notes.update(observation.get)
-        if partition_by is None:
+        if not isinstance(split_by, str):
             return [name], notes
-        partitions = [sub for sub in self._root.names(name) if sub.startswith(f"{partition_by}=")]
+        partitions = [sub for sub in self._root.names(name) if sub.startswith(f"{split_by}=")]
         return [f"{name}/{partition}" for partition in partitions], notes
 
     def _commit(self, schema: StructType, folders: list[str], notes: Notes) -> "Table":
         commit = _Commit(self._current.number + 1, schema.jsonValue(), folders, dict(notes))
         self._root.create_text(f"{_COMMITS}/{commit.number:08d}.json", json.dumps(asdict(commit)))
+        new_writes = commit.writes - self._current.writes
         self._current, self._all_rows = commit, None
+        self._own_writes |= new_writes
         return self
 
 
@@ -216,6 +224,8 @@ class CsvTable(Table):
     options = {
         "header": "true",
         "escape": '"',
+        # The default, the NUL character, would be lost from values.
+        "charToEscapeQuoteEscaping": "\ufffe",
         "quoteAll": "true",
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",

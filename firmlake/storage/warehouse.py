@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.operators.frames import empty_frame
 from firmlake.sources.layouts import LAYOUTS
-from firmlake.storage.files import Folder
+from firmlake.storage.files import Folder, escape_glob
 from firmlake.storage.scratch import scratch_path
 from firmlake.storage.table import CsvTable, Table
 
@@ -42,6 +42,8 @@ class Warehouse:
         self.spark = spark
         self._root = Folder(spark, path)
         self.path = self._root.path
+        if escape_glob(self.path) != self.path:
+            raise ValueError(f"Spark's catalog would take the folder {self.path} for a pattern")
         self._tables: dict[tuple[str, str], Table] = {}
 
     @classmethod
@@ -83,5 +85,5 @@ class Warehouse:
 
     def discard_own_superseded(self) -> None:
         """Remove the table versions that this object wrote and has since replaced."""
-        for table in self._tables.values():
+        for table in list(self._tables.values()):
             table.discard_own_superseded()

@@ -38,11 +38,16 @@ def start_sink(
 
     The checkpoint lies in the warehouse, because the tables note batch ids that belong to it.
     `every` is a trigger interval such as `5 minutes`; without it the query ends when it has
-    caught up.
+    caught up. Versions that the query replaced are kept for one more batch, for readers in flight.
     """
+
+    def tidy_and_apply(batch: DataFrame, batch_id: int) -> None:
+        warehouse.discard_own_superseded()
+        apply_batch(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        rows.writeStream.foreachBatch(apply_batch)
+        rows.writeStream.foreachBatch(tidy_and_apply)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.path}/checkpoints/{name}")
         .trigger(**trigger)

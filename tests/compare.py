@@ -27,7 +27,8 @@ def queries_with_sql(*modules: ModuleType) -> list:
     for module in modules:
         statements = vars(import_module(f"{module.__name__}_sql"))
         for name, query in inspect.getmembers(module, inspect.isfunction):
-            if query.__module__ == module.__name__ and name.upper() in statements:
+            is_public = query.__module__ == module.__name__ and not name.startswith("_")
+            if is_public and name.upper() in statements:
                 cases.append(pytest.param(query, statements[name.upper()], id=name))
     return cases
 
@@ -46,16 +47,19 @@ def _type_name(data_type: pa.DataType) -> str:
     return f"list of {data_type.value_type}" if pa.types.is_list(data_type) else str(data_type)
 
 
+def _arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def bag(table: DataFrame | pa.Table) -> Counter:
     """The rows as tuples, with how often each occurs."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
-    return Counter(zip(*(map(_comparable, column.to_pylist()) for column in table.columns)))
+    columns = [map(_comparable, column.to_pylist()) for column in _arrow(table).columns]
+    return Counter(zip(*columns, strict=True))
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and types, in order, and the same rows, in any order."""
-    found = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    found, wanted = _arrow(actual), _arrow(expected)
     found_columns, wanted_columns = (
         [(item.name, _type_name(item.type)) for item in table.schema] for table in (found, wanted)
     )

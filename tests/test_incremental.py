@@ -2,16 +2,20 @@
 
 from decimal import Decimal
 
+import pytest
+
 from firmlake.models.history import history_of_deliveries
 from firmlake.models.registry import FACT, Models
 from firmlake.plans.backfill import replay
 from firmlake.plans.build import store_fact, store_history, store_sites
 from firmlake.plans.retraction import exact_fact, maintain_exact_fact
+from firmlake.queries.loads_sql import UPSERT_SITES
 from firmlake.run import AUDIT_COLUMNS
-from firmlake.sources.landed import Timeline
-from firmlake.sources.layouts import COMPANIES, REGISTRY
+from firmlake.sources.landed import Timeline, landed_tables
+from firmlake.sources.layouts import COMPANIES, REGISTRY, SITES
+from firmlake.storage import buckets
 from firmlake.storage.warehouse import Warehouse
-from tests.compare import assert_rows, assert_same
+from tests.compare import assert_rows, assert_same, run_sql
 from tests.tables import AS_OF, company, moment, partner, raw_tables, run_in, site
 
 
@@ -36,6 +40,17 @@ def test_sites_are_replaced_added_kept_or_lost(spark, warehouse):
     assert (warehouse.sites.location, warehouse.sites.notes["written"]) == (location, 0)
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_buckets_change_no_row(spark, dirty_dir, warehouse, configure, monkeypatch, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 25)
+    monkeypatch.setattr(buckets, "FEWEST_BUCKETS", 2)
+    replay(Timeline(landed_tables(spark, str(dirty_dir)), [SITES]), warehouse, AS_OF, [store_sites])
+    assert warehouse.sites.notes["buckets"] == 8
+    assert_same(warehouse.sites.read().drop(*AUDIT_COLUMNS), run_sql(UPSERT_SITES, dirty_dir))
+    assert spark.catalog.listTables("default") == []
+
+
 def test_an_empty_target_takes_everything(spark, warehouse):
     store_sites(warehouse, raw_tables(spark, estabelecimentos=[site(" ", month=5)]), run_in(5))
     store_sites(warehouse, raw_tables(spark, estabelecimentos=[site("1")]), run_in(6))

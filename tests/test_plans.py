@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from firmlake.models.registry import FACT
 from firmlake.operators.checks import check_report
 from firmlake.operators.dedup import latest_per_key
+from firmlake.operators.incremental import upsert
 from firmlake.operators.joins import lookup_join
 from firmlake.quality.suite import CHECKS, as_checked
 from firmlake.queries import estimates, extraction, quality, reports, staging
 from firmlake.queries.inputs import models
+from firmlake.storage.buckets import Buckets
 from tests.compare import queries_with_sql
 
 
@@ -82,3 +84,12 @@ def test_no_python_and_no_cross_join(spark, dirty_dir, plan_of, query, sql):
 
 def test_range_checks_build_the_fact_once(spark, dirty_dir, plan_of):
     assert plan_of(quality.check_range(spark, str(dirty_dir))).count("SortMergeJoin") == 3
+
+
+def test_a_bucketed_table_is_not_shuffled_by_an_upsert(spark, tmp_path, plan_of):
+    buckets, path = Buckets("id", 4), str(tmp_path / "a b")
+    buckets.save(buckets.shuffle(spark.range(50)), path)
+    stored = buckets.load(spark, path, spark.range(1).schema)
+    merged = upsert(stored, buckets.shuffle(spark.range(40, 60)), "id")
+    assert "Exchange" not in plan_of(merged).partition("FileScan")[0]
+    assert merged.count() == 60

@@ -21,12 +21,28 @@ CORE = (standardise, staging, marts, extraction, reports)
 STATEFUL = (loads, quality, serving, streams, networks, estimates)
 
 
-@pytest.mark.parametrize(("query", "sql"), queries_with_sql(*CORE, *STATEFUL))
-def test_matches_sql_on_dirty_tables(spark, dirty_dir, query, sql):
-    assert_same(query(spark, str(dirty_dir)), run_sql(sql, dirty_dir))
+@pytest.fixture(scope="module")
+def results(request, spark, dirty_dir, data_root):
+    """The selected queries, started a few at a time: on tiny tables each uses only one core."""
+    folders = {"dirty": dirty_dir, "sf0.001": data_root / "sf0.001"}
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
 
+    def compute(query, sql, folder):
+        return query(spark, str(folders[folder])).toArrow(), run_sql(sql, folders[folder])
 
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["query"], case["folder"]): pool.submit(compute, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", ["dirty"])
+@pytest.mark.parametrize(("query", "sql"), queries_with_sql(*STATEFUL))
+def test_jobs_match_sql(results, query, sql, folder):
+    assert_same(*results[query, folder].result())
+
+
+@pytest.mark.parametrize("folder", ["dirty", "sf0.001"])
 @pytest.mark.parametrize(("query", "sql"), queries_with_sql(*CORE))
-def test_matches_sql_on_the_test_registry(spark, data_root, query, sql):
-    data_dir = data_root / "sf0.001"
-    assert_same(query(spark, str(data_dir)), run_sql(sql, data_dir))
+def test_models_and_reports_match_sql(results, query, sql, folder):
+    assert_same(*results[query, folder].result())

@@ -3,11 +3,13 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from firmlake.cli import main
 from firmlake.models import staging
 from firmlake.plans import build
 from firmlake.plans.backfill import backfill
+from firmlake.plans.landing import all_deliveries
 from firmlake.plans.refresh import refresh, run_log
 from firmlake.run import AUDIT_COLUMNS
 from firmlake.sources.dumps import DumpFolder, MissingDumpError
@@ -48,10 +50,10 @@ def stop_before_the_fact(patch, month: int) -> None:
     """Make the fact step of one month's run fail, as if the application were lost."""
     store_fact = build.store_fact
 
-    def stop(warehouse, read_raw, run, full_refresh):
+    def stop(warehouse, read_raw, run, *options):
         if run.loaded_at == moment(month):
             raise ConnectionError
-        store_fact(warehouse, read_raw, run, full_refresh)
+        store_fact(warehouse, read_raw, run, *options)
 
     patch.setattr(build, "store_fact", stop)
 
@@ -111,6 +113,8 @@ def test_a_backfill_goes_on_after_its_last_finished_delivery(spark, warehouse, m
         log.selectExpr("month(dt)", "raw_rows", "site_rows", "fact_rows_written", "history_rows"),
         [(1, 2, 1, 1, 1), (2, 2, 2, 1, 1)],
     )
+    checks = Warehouse(spark, warehouse.path).table(REPORTS, "checks").read()
+    assert_rows(checks.join(log, "run_id").groupBy(F.month("dt")).count(), [(1, 38), (2, 38)])
 
 
 def test_a_sampled_and_enriched_run_from_the_command_line(spark, tmp_path, warehouse):
@@ -133,7 +137,9 @@ def test_the_steps_of_a_run_one_by_one(spark, tmp_path, warehouse, capsys):
     assert command("validate", "--input", folder) == 0
     assert "more/B.EMPRECSV" in capsys.readouterr().out
     assert command("extract", "--input", folder) == 0
-    assert [command(step) for step in ("load", "snapshot", "build", "check")] == [0] * 4
+    assert [command(step) for step in ("load", "land", "snapshot", "build", "check")] == [0] * 5
+    assert all_deliveries(warehouse)("empresas").count() == 2
+    assert command("serve") == 0
 
     correction = write_dump(tmp_path / "fix", {"A.EMPRECSV": FEBRUARY["A.EMPRECSV"]})
     assert command("load", "--files", correction) == 0
@@ -144,6 +150,8 @@ def test_the_steps_of_a_run_one_by_one(spark, tmp_path, warehouse, capsys):
         warehouse.table(SERVING, "summary_by_state_activity").read(),
         [("SP", "5611201", 1, 1, Decimal(-5))],
     )
+    served = warehouse.table(SERVING, "fct_active_companies").read()
+    assert_same(served.drop("month_start"), warehouse.fact.read())
 
     capsys.readouterr()
     command("superseded")

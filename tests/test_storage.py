@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from firmlake.storage.scratch import Scratch, scratch_path
 from firmlake.storage.table import CsvTable, MissingTableError, Table
+from firmlake.storage.warehouse import Warehouse
 from tests.compare import assert_rows
 from tests.tables import frame
 
@@ -83,11 +84,16 @@ def test_a_run_removes_only_its_own_superseded_files(spark, open_table):
     assert table.read().count() == 3
 
 
+def test_a_folder_that_the_catalog_cannot_use_is_refused_at_once(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        Warehouse(spark, str(tmp_path / "a [b]"))
+
+
 def test_csv_values_come_back_unchanged(spark, tmp_path):
     random = Random(1)
 
     def value() -> str:
-        return "".join(random.choices('",;\n\r\t\\ #0aç€', k=random.randint(0, 5)))
+        return "".join(random.choices('",;\n\r\t\\ #0aç€\0', k=random.randint(0, 5)))
 
     rows = [(value(), value()) for _ in range(500)] + [(None, None), ("a", "b")]
     table = CsvTable(spark, str(tmp_path)).replace(frame(spark, "a STRING, b STRING", rows))
