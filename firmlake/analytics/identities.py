@@ -26,13 +26,12 @@ def resolve_persons(partners: DataFrame) -> DataFrame:
     - `nothing`: it could not be placed and is a person of its own.
     """
     scratch = Scratch(partners.sparkSession)
-    words = rf"regexp_replace({without_accents('nome_socio')}, r'[^\p{{L}}\p{{N}}]+', ' ')"
     rows = scratch.store(
         partners.where(f"cod_tipo_socio = '{INDIVIDUAL_PARTNER}'").selectExpr(
             *staging.PARTNERS.key,
             "nome_socio",
             "nullif(documento_socio, '') AS document",
-            f"nullif(trim({words}), '') AS name",
+            f"{_comparable('nome_socio')} AS name",
             "cod_faixa_etaria AS age_band",
         )
     )
@@ -55,6 +54,12 @@ def resolve_persons(partners: DataFrame) -> DataFrame:
     )
 
 
+def _comparable(name: str) -> str:
+    """A staged name without accents and punctuation, and only once if it was pasted repeatedly."""
+    words = rf"trim(regexp_replace({without_accents(name)}, r'[^\p{{L}}\p{{N}}]+', ' '))"
+    return rf"nullif(regexp_replace({words}, r'^([^ ]++ .+?) \1(?: .*)?$', '$1'), '')"
+
+
 def _merge_spellings(spellings: DataFrame) -> DataFrame:
     """Each distinct `document` and `name` with its `person`: the document and the fullest name.
 

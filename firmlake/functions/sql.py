@@ -18,9 +18,10 @@ def literal(value: str | int | date | datetime | None) -> str:
     return f"'{escaped}'"
 
 
-def is_in(value: str, allowed: Iterable[str]) -> str:
-    """Whether `value` is one of the `allowed` texts; null for a null value."""
-    return f"({value} IN ({', '.join(map(literal, allowed))}))"
+def is_in(value: str, allowed: Iterable[str | date]) -> str:
+    """Whether `value` is one of the `allowed` values; null for a null value."""
+    listed = ", ".join(map(literal, allowed))
+    return f"({value} IN ({listed}))" if listed else "false"
 
 
 def aliased(expressions: Mapping[str, str]) -> list[str]:

@@ -41,8 +41,7 @@ def advance_history(history: DataFrame | None, raw_companies: DataFrame, at: dat
 
 def history_of_deliveries(landed_companies: DataFrame) -> DataFrame:
     """What `advance_history` gives when run on each delivery in turn, but in a single pass."""
-    cleaned = COMPANY_STATE.clean(landed_companies, keep=[DELIVERY])
-    states = COMPANY_STATE.latest(cleaned, per=[DELIVERY]).selectExpr(
+    states = COMPANY_STATE.build(landed_companies, per=[DELIVERY]).selectExpr(
         *COMPANY_STATE.rules, f"{utc_midnight(DELIVERY)} AS seen_at"
     )
     marked = mark_versions(states, COMPANY_KEY, TRACKED, "seen_at")

@@ -1,14 +1,16 @@
 """All models over one set of raw tables, wired together."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from firmlake.domains import ACTIVE_STATUS
 from firmlake.models import dimensions, fact, rollups, staging
+from firmlake.operators.frames import empty_frame
 from firmlake.sources.landed import RawReader
+from firmlake.sources.layouts import COMPANIES, ENRICHMENT
 
 FACT = "fct_active_companies"
 DIMENSIONS = ("dim_activity", "dim_legal_form", "dim_company")
@@ -58,6 +60,16 @@ class Models:
         model = staging.MODELS[name].up_to(up_to) if up_to else staging.MODELS[name]
         return model.build(self.read_raw(model.source.name))
 
+    def without_enrichment(self) -> "Models":
+        """These models as they are when the lookup service was never asked."""
+
+        def read_raw(name: str) -> DataFrame:
+            if name != ENRICHMENT.name:
+                return self.read_raw(name)
+            return empty_frame(self.read_raw(COMPANIES.name).sparkSession, ENRICHMENT.raw_schema)
+
+        return replace(self, read_raw=read_raw)
+
     def site_rollup(self) -> DataFrame:
         """The sites reduced to one row per company."""
         return rollups.sites_per_company(self.staged("stg_sites", up_to="uf"), self.active_status)

@@ -65,9 +65,9 @@ class StagingModel:
         rows = latest_per_key(cleaned, [*self.key, *per], LOAD_TIME)
         return rows.selectExpr(*self._labelled(rows.columns))
 
-    def build(self, raw: DataFrame) -> DataFrame:
-        """The staged table."""
-        return self.latest(self.clean(raw))
+    def build(self, raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+        """The staged table; with `per`, each value of those raw columns is staged by itself."""
+        return self.latest(self.clean(raw, keep=per), per)
 
     def as_query(self, raw_table: str, extra_columns: Sequence[str] = ()) -> str:
         """`build` as the text of a view over the catalog table `raw_table`."""

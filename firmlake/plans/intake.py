@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from firmlake.operators.frames import report_frame
 from firmlake.session import run_together
-from firmlake.sources.dumps import Delivery, vet_records
+from firmlake.sources.dumps import Delivery
 from firmlake.sources.layouts import DUMP_LAYOUTS, LAYOUTS, Layout
 from firmlake.storage.scratch import Scratch
 from firmlake.storage.table import Table
@@ -21,7 +21,7 @@ def validate_files(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
     Nothing else is kept, so this can vet a delivery before it is loaded. The files are parsed once:
     the accepted records of a file shrink to a count, and so do the `copies` of a rejected record.
     """
-    verdicts = vet_records(delivery.records(DUMP_LAYOUTS))
+    verdicts = delivery.verdicts()
     tallies = Scratch(warehouse.spark).store(
         verdicts.groupBy(*verdicts.columns).agg(F.expr("count(*) AS copies"))
     )

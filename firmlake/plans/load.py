@@ -13,7 +13,7 @@ from firmlake.run import EPOCH, Run
 from firmlake.session import run_together
 from firmlake.sources.dumps import Delivery
 from firmlake.sources.landed import RawReader
-from firmlake.sources.layouts import DUMP_LAYOUTS, LAYOUTS, LOAD_TIME
+from firmlake.sources.layouts import LAYOUTS, LOAD_TIME
 from firmlake.storage.warehouse import EXPORTS, RAW, Warehouse
 
 
@@ -40,8 +40,8 @@ def load_raw(warehouse: Warehouse, tables: Mapping[str, DataFrame], run: Run) ->
 
 def load_delivery(warehouse: Warehouse, delivery: Delivery, run: Run) -> dict[str, int]:
     """Load the accepted records, orphans included, of every table that has a dump file."""
-    delivered = [layout for layout in DUMP_LAYOUTS if delivery.first_file(layout) is not None]
-    return load_raw(warehouse, {item.name: delivery.accepted(item) for item in delivered}, run)
+    tables = {layout.name: delivery.accepted(layout) for layout in delivery.layouts()}
+    return load_raw(warehouse, tables, run)
 
 
 def load_exports(warehouse: Warehouse, run: Run) -> dict[str, int]:

@@ -3,18 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.models import staging
 from firmlake.operators.joins import lookup_join
 from firmlake.storage.scratch import Scratch
 from firmlake.storage.table import Table
 from firmlake.storage.warehouse import RESTRICTED, SERVING, Warehouse
 
-_OPEN_COLUMNS = (
-    "cnpj_basico",
-    "documento_socio",
-    "cod_qualificacao_socio",
-    "cod_tipo_socio",
-    "data_entrada_sociedade",
-)
+_OPEN_COLUMNS = (*staging.PARTNERS.key, "cod_tipo_socio", "data_entrada_sociedade")
 
 
 def name_vault(warehouse: Warehouse) -> Table:
@@ -25,16 +20,20 @@ def name_vault(warehouse: Warehouse) -> Table:
 def export_partners(warehouse: Warehouse, partners: DataFrame) -> Table:
     """Store the staged partners for analysts, with a token in place of each name.
 
-    Tokens are random, because a hash could be undone by trying common names. A name keeps its token
-    from one export to the next.
+    A hash of the name could be undone by trying common names. So a token is made from what analysts
+    see anyway: the key of the first row that bore the name, and the number of that export. A name
+    keeps its token in all later exports.
     """
     vault = name_vault(warehouse)
+    export = vault.notes.get("exports", 0) + 1
+    first_row = f"to_json(min(struct({', '.join(staging.PARTNERS.key)})))"
+    token = F.expr(f"sha2(concat({export}, {first_row}), 256) AS name_token")
     with Scratch(warehouse.spark) as scratch:
         rows = scratch.store(partners.select(*_OPEN_COLUMNS, "nome_socio"))
-        names = rows.select("nome_socio").dropna().distinct()
+        names = rows.where("nome_socio IS NOT NULL").groupBy("nome_socio").agg(token)
         if vault.exists:
             names = names.join(vault.read(), "nome_socio", "left_anti")
-        vault.append(names.withColumn("name_token", F.expr("uuid()")))
+        vault.append(names, notes={"exports": export})
 
         anonymous = lookup_join(rows, vault.read(), ["nome_socio"], "left").drop("nome_socio")
         return warehouse.table(SERVING, "partners_for_analysts").replace(anonymous)

@@ -60,7 +60,8 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     def describe(_check: Check, rows: DataFrame) -> list[str]:
         return [f"{COMPANY_KEY if COMPANY_KEY in rows.columns else rows.columns[0]} AS row_key"]
 
-    return _violations("not_null", models(spark, data_dir), describe)
+    # Enrichment fills no required column, so it need not be read.
+    return _violations("not_null", models(spark, data_dir).without_enrichment(), describe)
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:

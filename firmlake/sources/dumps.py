@@ -27,6 +27,7 @@ _CSV_OPTIONS = {
     "charToEscapeQuoteEscaping": "\ufffe",
     "columnNameOfCorruptRecord": "rejected_record",
 }
+_LINES_PER_BLOCK = 1 << 16
 _PIECE_SUFFIX = r"/part-[0-9]+-[0-9a-f-]{36}[-.]c[0-9]+\.txt$"
 
 
@@ -43,37 +44,6 @@ def _fields(layout: Layout) -> Column:
     return F.when(F.expr("record = ''"), rejected).otherwise(parsed)
 
 
-def parse_records(records: DataFrame, layout: Layout) -> DataFrame:
-    """Split the column `record` into the layout's fields, untrimmed, with empty fields null.
-
-    A record with another number of fields is kept whole in `rejected_record`, which is null for
-    all others.
-    """
-    # Unlike `struct.*`, a generator stops Spark from parsing again for each filter on a field.
-    return records.select("*", F.inline(F.array(_fields(layout)))).drop("record")
-
-
-def vet_records(records: DataFrame) -> DataFrame:
-    """The `arquivo`, `entity` and `rejected_record` of records from files of any layout."""
-    entity = F.col("entity")
-    verdicts = [
-        F.when(entity == layout.name, _fields(layout)["rejected_record"]) for layout in DUMP_LAYOUTS
-    ]
-    return records.withColumn("entity", F.expr(entity_of("arquivo"))).select(
-        "arquivo", entity, F.coalesce(*verdicts).alias("rejected_record")
-    )
-
-
-def unpack_records(packed: DataFrame) -> DataFrame:
-    """Rows of `PACKED_SCHEMA`, from a table or a stream, as the records of a `Delivery`."""
-    return packed.selectExpr(
-        "arquivo",
-        "shiftright(linha, 16) AS block",
-        "linha AS line",
-        f"decode(registro, '{ENCODING}') AS record",
-    )
-
-
 class Delivery(ABC):
     """The dump files of one delivery, wherever they are kept."""
 
@@ -98,14 +68,30 @@ class Delivery(ABC):
             raise MissingDumpError(f"the delivery has no file named {layout.file_pattern}")
         return file
 
+    def layouts(self) -> list[Layout]:
+        """The layouts of which the delivery has a file."""
+        return [layout for layout in DUMP_LAYOUTS if self.first_file(layout) is not None]
+
+    def verdicts(self) -> DataFrame:
+        """The `arquivo`, `entity` and `rejected_record` of every record of every known file."""
+        entity = F.col("entity")
+        rejected = [
+            F.when(entity == item.name, _fields(item)["rejected_record"]) for item in DUMP_LAYOUTS
+        ]
+        records = self.records(DUMP_LAYOUTS).withColumn("entity", F.expr(entity_of("arquivo")))
+        return records.select("arquivo", entity, F.coalesce(*rejected).alias("rejected_record"))
+
     def parsed(self, layout: Layout, file: str | None = None) -> DataFrame:
-        """The records of a layout as `parse_records` gives them.
+        """The records of a layout, split into its fields: untrimmed, with empty fields null.
 
-        Shards add up. Lookups do not: each file is a whole edition, so only the first is read.
+        A record with another number of fields is kept whole in `rejected_record`, which is null for
+        all others. Shards add up, but a lookup file is a whole edition, so only the first is read.
         """
         if layout in LOOKUPS and file is None:
             file = self.require_first_file(layout)
-        return parse_records(self.records([layout], file), layout)
+        # Unlike `struct.*`, a generator stops Spark from parsing again for each filter on a field.
+        fields = F.inline(F.array(_fields(layout)))
+        return self.records([layout], file).select("*", fields).drop("record")
 
     def accepted(self, layout: Layout, file: str | None = None) -> DataFrame:
         """The parsed records that fit their layout."""
@@ -169,9 +155,16 @@ class PackedDump(Delivery):
         return self._first_files.get(layout.name)
 
     def records(self, layouts: Sequence[Layout], file: str | None = None) -> DataFrame:
-        if file is not None:
-            return unpack_records(self._packed.where(f"arquivo = {literal(file)}"))
-        # The first filter only narrows the second down, but it is one that Parquet can apply.
-        likely = " OR ".join(f"arquivo LIKE '{layout.like_pattern}'" for layout in layouts)
-        exact = is_in(entity_of("arquivo"), [layout.name for layout in layouts])
-        return unpack_records(self._packed.where(likely).where(exact))
+        if file is None:
+            # The first filter only narrows the second down, but it is one that Parquet can apply.
+            likely = " OR ".join(f"arquivo LIKE '{layout.like_pattern}'" for layout in layouts)
+            exact = is_in(entity_of("arquivo"), [layout.name for layout in layouts])
+            packed = self._packed.where(likely).where(exact)
+        else:
+            packed = self._packed.where(f"arquivo = {literal(file)}")
+        return packed.selectExpr(
+            "arquivo",
+            f"linha DIV {_LINES_PER_BLOCK} AS block",
+            "linha AS line",
+            f"decode(registro, '{ENCODING}') AS record",
+        )

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.functions import literal, month_start
+from firmlake.functions import is_in, month_start
 from firmlake.operators.frames import differing_rows
 from firmlake.storage.scratch import Scratch
 from firmlake.storage.table import Table
@@ -23,9 +23,7 @@ def shuffle_width(rows: DataFrame) -> int:
 def in_months(months: Iterable[date | None]) -> str:
     """A SQL condition, never null, for rows of the given months; None stands for undated rows."""
     months = set(months)
-    dated = ", ".join(literal(month) for month in sorted(months - {None}))
-    among_dated = f"{MONTH} IN ({dated})" if dated else "false"
-    return f"IF({MONTH} IS NULL, {None in months}, {among_dated})"
+    return f"IF({MONTH} IS NULL, {None in months}, {is_in(MONTH, sorted(months - {None}))})"
 
 
 @dataclass(frozen=True)

@@ -5,80 +5,65 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from firmlake.operators.frames import empty_frame, union_all
+from firmlake.functions import literal
+from firmlake.operators.frames import union_all
+from firmlake.run import utc_now
 from firmlake.session import run_together
-from firmlake.sources.dumps import parse_records, unpack_records
-from firmlake.sources.layouts import (
-    COMPANY_KEY,
-    DUMP_LAYOUTS,
-    LAYOUTS,
-    LOAD_TIME,
-    Layout,
-    entity_of,
-)
+from firmlake.sources.dumps import PackedDump
+from firmlake.sources.layouts import COMPANY_KEY, DUMP_LAYOUTS, LOAD_TIME, Layout
 from firmlake.storage.table import Table
 from firmlake.storage.warehouse import LIVE, Warehouse
 from firmlake.streaming.runner import start_sink
 
-_RECORD_SCHEMA = "entity STRING, arquivo STRING, landed BOOLEAN, company STRING"
-
 
 def landed_table(warehouse: Warehouse, layout: Layout) -> Table:
     """The accepted records of a layout, each with its file and arrival time."""
     return warehouse.table(LIVE, f"raw_{layout.name}")
 
 
-def quarantine_table(warehouse: Warehouse, layout: Layout) -> Table:
-    """The rejected records of a layout, each with its file."""
-    return warehouse.table(LIVE, f"quarantine_{layout.name}")
+def quarantine(warehouse: Warehouse) -> Table:
+    """The rejected records, each with its file, entity and arrival time."""
+    return warehouse.table(LIVE, "quarantine")
 
 
 def land_records(
     packed: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Append each record of a stream of packed dump records to its raw table or its quarantine.
+    """Append each record of a stream of packed dump records to its raw table or the quarantine.
 
     Every table notes the last batch that it took, so a batch that is repeated after a stop reaches
     only the tables that it had not reached before.
     """
 
-    def land(records: DataFrame, batch_id: int, layout: Layout) -> None:
-        parsed = parse_records(records.where(f"entity = '{layout.name}'"), layout)
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        dump = PackedDump(batch)
         outputs = {
-            landed_table(warehouse, layout): parsed.where("rejected_record IS NULL").selectExpr(
-                *layout.columns, LOAD_TIME, "arquivo"
-            ),
-            quarantine_table(warehouse, layout): parsed.where(
-                "rejected_record IS NOT NULL"
-            ).selectExpr("rejected_record", LOAD_TIME, "arquivo"),
+            landed_table(warehouse, layout): dump.accepted(layout).drop("block", "line")
+            for layout in dump.layouts()
         }
-        for table, rows in outputs.items():
-            if not table.has_applied(batch_id):
-                table.append(rows, notes={"position": batch_id})
-
-    def apply_batch(records: DataFrame, batch_id: int) -> None:
-        names = [name for (name,) in records.select("entity").dropna().distinct().collect()]
-        jobs = {name: partial(land, records, batch_id, LAYOUTS[name]) for name in names}
-        run_together(records.sparkSession, jobs)
+        outputs[quarantine(warehouse)] = dump.verdicts().where("rejected_record IS NOT NULL")
+        arrival = f"{literal(utc_now())} AS {LOAD_TIME}"
+        appends = {
+            table: partial(table.append, rows.selectExpr("*", arrival), {"position": batch_id})
+            for table, rows in outputs.items()
+            if not table.has_applied(batch_id)
+        }
+        run_together(batch.sparkSession, appends)
 
-    records = unpack_records(packed).selectExpr(
-        "*", f"{entity_of('arquivo')} AS entity", f"current_timestamp() AS {LOAD_TIME}"
-    )
-    return start_sink(records, warehouse, "dump_records", apply_batch, every)
+    return start_sink(packed, warehouse, "dump_records", apply_batch, every)
 
 
 def landing_summary(warehouse: Warehouse) -> DataFrame:
     """Files, landed and rejected records, and distinct companies of each entity that arrived."""
-    records = [empty_frame(warehouse.spark, StructType.fromDDL(_RECORD_SCHEMA))]
+    rejected = quarantine(warehouse).read()
+    records = [rejected.selectExpr("entity", "arquivo", "false AS landed", "NULL AS company")]
     for layout in DUMP_LAYOUTS:
-        tables = {True: landed_table(warehouse, layout), False: quarantine_table(warehouse, layout)}
-        for landed, table in tables.items():
-            if table.exists:
-                company = COMPANY_KEY if COMPANY_KEY in table.schema.names else "string(NULL)"
-                columns = (f"'{layout.name}' AS entity", "arquivo", f"{landed} AS landed")
-                records.append(table.read().selectExpr(*columns, f"{company} AS company"))
+        table = landed_table(warehouse, layout)
+        if table.exists:
+            company = COMPANY_KEY if COMPANY_KEY in layout.columns else "NULL"
+            columns = (f"'{layout.name}' AS entity", "arquivo", "true AS landed")
+            records.append(table.read().selectExpr(*columns, f"{company} AS company"))
     return (
         union_all(records)
         .groupBy("entity")

@@ -53,11 +53,14 @@ def _matched_loads(arrivals: DataFrame) -> DataFrame:
     loads = arrivals.groupBy(COMPANY_KEY, LOAD_TIME).agg(
         F.expr("sum(site_rows) AS site_rows"), F.expr("bool_or(has_company) AS has_company")
     )
-    nearby = (
-        f"PARTITION BY {COMPANY_KEY} ORDER BY unix_micros({LOAD_TIME})"
-        f" RANGE BETWEEN {_SAME_LOAD_MICROS} PRECEDING AND {_SAME_LOAD_MICROS} FOLLOWING"
-    )
-    return loads.selectExpr("*", f"bool_or(has_company) OVER ({nearby}) AS matched")
+    micros = f"unix_micros({LOAD_TIME})"
+    gaps = [
+        f"abs({micros} - last(IF(has_company, {micros}, NULL)) IGNORE NULLS"
+        f" OVER (PARTITION BY {COMPANY_KEY} ORDER BY {LOAD_TIME} {direction}))"
+        for direction in ("ASC", "DESC")
+    ]
+    near = f"least({', '.join(gaps)}) <= {_SAME_LOAD_MICROS}"
+    return loads.selectExpr("*", f"({near}) IS TRUE AS matched")
 
 
 def track_orphan_sites(

@@ -36,6 +36,7 @@ def with_document(document: str | None, *names: str | None) -> list[tuple]:
 def test_spellings_of_one_person_are_merged(spark):
     names = ["JOÃO CÉSAR DIAS MELO", "joao cesar dias melo\\", "JOÃO C. D. MELO", "JOAO CES"]
     names += ["JOÃO CÉSAR D. MELO", "JOÃO CÉSAR DIAS ME", "JOÃO C. DIAS MEL"]
+    names += ["JOÃO CÉSAR DIAS MELO " * 200 + "JO"]
     rows = resolve(spark, [with_document("1", *names)])
     assert {row.person_name for row in rows.values()} == {"JOAO CESAR DIAS MELO"}
 

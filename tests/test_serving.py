@@ -83,17 +83,16 @@ def test_a_segment_reads_no_earlier_month_and_needs_its_bound(spark, warehouse):
 
 
 def test_tokens_hide_names_and_last_from_export_to_export(spark, warehouse):
-    names = {"1": "Ana Lima", "2": " ana  lima", "3": "Bia Melo", "4": None}
-
-    def export(keys: str) -> dict:
-        raw = raw_tables(spark, socios=[partner(key, nome_socio=names[key]) for key in keys])
-        partners = staging.PARTNERS.build(raw("socios"))
-        rows = export_partners(Warehouse(spark, warehouse.path), partners).read()
-        assert "nome_socio" not in rows.columns
-        return dict(rows.select("cnpj_basico", "name_token").collect())
-
-    first, second = export("1"), export("1234")
-    assert first["1"] == second["1"] == second["2"] != second["3"] and second["4"] is None
+    def export(names: dict) -> dict:
+        rows = [partner(key, nome_socio=name) for key, name in names.items()]
+        partners = staging.PARTNERS.build(raw_tables(spark, socios=rows)("socios"))
+        exported = export_partners(Warehouse(spark, warehouse.path), partners).read()
+        assert "nome_socio" not in exported.columns
+        return dict(exported.select("cnpj_basico", "name_token").collect())
+
+    first = export({"1": "Ana Lima"})
+    second = export({"1": "Bia Melo", "2": " ana  lima", "3": "Ana Lima", "4": None})
+    assert first["1"] == second["2"] == second["3"] != second["1"] and second["4"] is None
     assert_rows(
-        name_vault(warehouse).read(), [("ANA LIMA", second["1"]), ("BIA MELO", second["3"])]
+        name_vault(warehouse).read(), [("ANA LIMA", second["2"]), ("BIA MELO", second["1"])]
     )
