@@ -19,7 +19,7 @@ from firmlake.run import AUDIT_COLUMNS, Run, utc_now
 from firmlake.session import build_session
 from firmlake.sources.dumps import PACKED_SCHEMA, DumpFolder
 from firmlake.sources.landed import Timeline, landed_tables
-from firmlake.sources.layouts import COMPANIES, LAYOUTS, SITES
+from firmlake.sources.layouts import COMPANIES, LAYOUTS, REGISTRY, SITES
 from firmlake.sources.lookup_service import CALLS_SCHEMA
 from firmlake.storage.warehouse import Warehouse
 from firmlake.streaming import history, landing, monitors, sites
@@ -77,6 +77,7 @@ _COMMAND_OPTIONS = {
     "check": _RUN,
     "serve": ("--output",),
     "backfill": ("--data", "--output", "--as-of", "--active-status"),
+    "bootstrap": ("--data", "--output", "--as-of", "--active-status"),
     "stream": ("job", "--feed", "--output", "--every"),
     "query": ("name", "--data", "--save"),
     "superseded": ("--output",),
@@ -161,6 +162,13 @@ class Commands:
         _show(newest_first)
         return any(last.status == "failed" for last in newest_first.take(1))
 
+    def bootstrap(self) -> None:
+        """Set up history, sites and fact from all landed deliveries in a single pass."""
+        read = landed_tables(self._spark, self._options.data)
+        last_delivery = max(Timeline(read, REGISTRY).dates)
+        run = Run.of_delivery(last_delivery, self._as_of(), self._options.active_status)
+        backfill.bootstrap(read, self._warehouse, run)
+
     def stream(self) -> None:
         """Run one of the streaming jobs, from where it last stopped."""
         start, schemas = _STREAMS[self._options.job]

@@ -8,13 +8,14 @@ def first_rows(rows: DataFrame, block: str, line: str, size: int) -> DataFrame:
     """The first `size` rows by `block` and `line`, numbered from 1 in `sample_position`.
 
     A plain top-n would send `size` rows from every input task to a single one. Counting the rows
-    per block first tells which blocks are needed, and only those take part. Both windows below see
-    at most `size` rows.
+    per block first finds the first block that is not needed, and only earlier ones take part. Both
+    windows below are bounded by `size`.
     """
-    blocks = rows.groupBy(block).count().orderBy(block).limit(size)
+    blocks = rows.groupBy(block).count().orderBy(block).limit(size + 1)
     rows_before = F.sum("count").over(Window.orderBy(block)) - F.col("count")
-    needed = blocks.withColumn("rows_before", rows_before).where(F.col("rows_before") < size)
-    leading = rows.where(F.col(block) <= needed.agg(F.max(block)).scalar())
+    unneeded = blocks.withColumn("rows_before", rows_before).where(F.col("rows_before") >= size)
+    is_early = F.col(block) < unneeded.agg(F.min(block)).scalar()
+    leading = rows.where(F.coalesce(is_early, F.lit(True)))
     head = leading.orderBy(block, line).limit(size)
     position = F.row_number().over(Window.orderBy(block, line)).cast("long")
     return head.select(position.alias("sample_position"), "*")

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from firmlake.domains import ACTIVE_STATUS
 from firmlake.models.history import history_of_deliveries
 from firmlake.operators.frames import empty_frame
-from firmlake.plans.build import store_fact, store_sites, store_versions
+from firmlake.plans.build import refuse_earlier_run, store_fact, store_sites, store_versions
 from firmlake.plans.load import replace_raw
 from firmlake.plans.refresh import run_log, transform
 from firmlake.plans.verify import Outcome
@@ -71,7 +71,9 @@ def bootstrap(read_landed: RawReader, warehouse: Warehouse, run: Run) -> None:
     """Set up history, sites and fact from all landed deliveries at once, late rows included.
 
     This takes one pass however many deliveries there are. Later runs go on from the stored state.
+    A warehouse that has seen a later run is refused, because its history would be lost.
     """
+    refuse_earlier_run(warehouse, run)
 
     def history() -> None:
         store_versions(warehouse, history_of_deliveries(read_landed(COMPANIES.name)), run)

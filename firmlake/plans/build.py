@@ -24,6 +24,12 @@ from firmlake.storage.warehouse import MARTS, Warehouse
 Staged = Mapping[str, DataFrame]
 
 
+def refuse_earlier_run(warehouse: Warehouse, run: Run) -> None:
+    """Raise ValueError if `run` comes before the warehouse's last run; repeating that is fine."""
+    if warehouse.history.has_applied(run.position + 1):
+        raise ValueError(f"the warehouse has already seen a run later than {run.loaded_at}")
+
+
 def store_history(warehouse: Warehouse, read_raw: RawReader, run: Run) -> None:
     """Merge the raw companies into the history of capital and size."""
     table = warehouse.history

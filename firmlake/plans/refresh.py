@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 
 from firmlake.models.registry import STAGING_VIEWS, Models
 from firmlake.operators.frames import report_frame
-from firmlake.plans.build import build_models, store_history, stored_models
+from firmlake.plans.build import build_models, refuse_earlier_run, store_history, stored_models
 from firmlake.plans.intake import accepted_records, report_intake, take_in
 from firmlake.plans.load import load_exports, load_raw
 from firmlake.plans.publish import publish
 from firmlake.plans.reconcile import drop_orphans
 from firmlake.plans.sample import DEFAULT_SAMPLE_SIZE, CoherentSample, export_enrichment
 from firmlake.plans.verify import Outcome, run_checks
-from firmlake.quality.suite import as_checked
+from firmlake.quality.suite import PARTNERLESS_COMPANIES, as_checked
 from firmlake.run import Run
 from firmlake.session import run_together
 from firmlake.sources.dumps import Delivery
@@ -57,8 +57,7 @@ def refresh(
     """
     if enrich_count and calls is None:
         raise ValueError("enrichment needs the recorded calls to the lookup service")
-    if warehouse.history.has_applied(run.position + 1):
-        raise ValueError(f"the warehouse has already seen a run later than {run.loaded_at}")
+    refuse_earlier_run(warehouse, run)
     for layout in LOOKUPS:
         delivery.require_first_file(layout)
 
@@ -116,7 +115,7 @@ def _log_run(warehouse: Warehouse, run: Run, outcome: Outcome) -> None:
         "fact_rows_written": warehouse.fact.notes["written"],
         "history_rows": warehouse.history.notes["rows"],
         "open_versions": warehouse.history.notes["open"],
-        "partnerless": outcome.partnerless,
+        "partnerless": outcome.failures[PARTNERLESS_COMPANIES.kind],
         "status": "failed" if outcome.failed else "passed",
     }
     line = run.stamp(report_frame(warehouse.spark, [record]))

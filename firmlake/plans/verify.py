@@ -1,7 +1,7 @@
 """Run the data checks and grade the run."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from firmlake.functions import literal
 from firmlake.operators.checks import ERROR, WARN, Check, Tables, check_report, grade
-from firmlake.quality.suite import CHECKS, PARTNERLESS_COMPANIES
+from firmlake.quality.suite import CHECKS
 from firmlake.run import Run
 from firmlake.storage.table import Table
 from firmlake.storage.warehouse import REPORTS, Warehouse
@@ -19,12 +19,12 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Outcome:
-    """The result of the checks: the stored report, and how many checks got each grade."""
+    """The stored report of a run, how many checks got each grade, and the failures by kind."""
 
     report: DataFrame
     errors: int
     warnings: int
-    partnerless: int
+    failures: Mapping[str, int]
 
     @property
     def failed(self) -> bool:
@@ -40,18 +40,19 @@ def run_checks(
     The stored report keeps the results of every run; a repeated run replaces only its own.
     """
     report = run.stamp(check_report(checks, models))
-    is_partnerless = f"kind = '{PARTNERLESS_COMPANIES.kind}'"
+    kinds = sorted({check.kind for check in checks})
     table = warehouse.table(REPORTS, "checks").replace_partitions(
         report.selectExpr("*", f"{literal(run.position)} AS run_position"),
         "run_position",
         notes={
             "errors": F.expr(f"count_if(status = '{ERROR}')"),
             "warnings": F.expr(f"count_if(status = '{WARN}')"),
-            "partnerless": F.expr(f"sum(IF({is_partnerless}, failures, 0))"),
+            **{kind: F.expr(f"sum(IF(kind = {literal(kind)}, failures, 0))") for kind in kinds},
         },
     )
     stored = table.read(lambda position: position == str(run.position)).drop("run_position")
-    outcome = Outcome(stored, **table.notes)
+    failures = {kind: table.notes[kind] for kind in kinds}
+    outcome = Outcome(stored, table.notes["errors"], table.notes["warnings"], failures)
     _log.info(
         "run %s %s its checks: %d errors, %d warnings",
         run.run_id,

@@ -6,6 +6,8 @@ from decimal import Decimal
 from itertools import combinations
 from random import Random
 
+import pytest
+
 from firmlake.analytics.estimates import capital_quantiles
 from firmlake.operators.cooccurrence import pair_counts
 from firmlake.queries import estimates
@@ -19,8 +21,12 @@ def close(estimate: int, exact: int, share: float) -> bool:
     return abs(estimate - exact) <= max(2, share * exact)
 
 
-def test_distinct_partners(spark, data_root):
-    data_dir = data_root / "sf0.1"
+@pytest.fixture(params=["dirty", "sf0.1"])
+def data_dir(request, dirty_dir, data_root):
+    return dirty_dir if request.param == "dirty" else data_root / request.param
+
+
+def test_distinct_partners(spark, data_dir):
     sql = f"""
         SELECT if(grouping(uf) = 1, 'total', 'state'), uf, count(*),
                count(DISTINCT (documento_socio, nome_socio))
@@ -34,8 +40,7 @@ def test_distinct_partners(spark, data_root):
     assert all(close(found[group], persons, 0.02) for group, persons in exact.items())
 
 
-def test_registry_coverage(spark, data_root):
-    data_dir = data_root / "sf0.1"
+def test_registry_coverage(spark, data_dir):
     sql = f"""
         SELECT day, count(*) FILTER (dt = day), count(DISTINCT cnpj) FILTER (dt = day),
                count(DISTINCT cnpj_basico) FILTER (dt = day),
@@ -50,8 +55,7 @@ def test_registry_coverage(spark, data_root):
         assert all(close(*pair, 0.02) for pair in zip(found[delivery], counts, strict=True))
 
 
-def test_capital_quantiles_on_the_test_registry(spark, data_root):
-    data_dir = data_root / "sf0.01"
+def test_capital_quantiles(spark, data_dir):
     sql = f"""
         SELECT uf, porte, list(capital_social ORDER BY capital_social)
         FROM ({FCT_ACTIVE_COMPANIES}) WHERE capital_social IS NOT NULL GROUP BY 1, 2

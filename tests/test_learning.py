@@ -95,3 +95,16 @@ def test_tiny_inputs_still_get_answers(spark, keys):
     sections = infer_sections(registry["stg_sites"])
     assert_rows(sections.select("predicted_secao"), [("I" if "1" in keys else None,)] * len(keys))
     assert_rows(segment_companies(registry[FACT]), [(key, 0, 0.0) for key in keys])
+
+
+@pytest.mark.parametrize(
+    ("query", "answered"),
+    [
+        (learning.predict_inactive_companies, "score BETWEEN 0 AND 1"),
+        (learning.infer_activity_section, "predicted_secao IN ('A', 'G', 'I', 'U')"),
+        (learning.impute_company_size, "predicted_porte IN ('01', '03', '05')"),
+        (learning.segment_companies, "segment BETWEEN 0 AND 7 AND distance >= 0"),
+    ],
+)
+def test_every_dirty_row_gets_an_answer(spark, dirty_dir, query, answered):
+    assert_rows(query(spark, str(dirty_dir)).selectExpr(answered).distinct(), [(True,)])

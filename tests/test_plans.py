@@ -13,8 +13,11 @@ from firmlake.operators.joins import lookup_join
 from firmlake.quality.suite import CHECKS, as_checked
 from firmlake.queries import estimates, extraction, quality, reports, staging
 from firmlake.queries.inputs import models
+from firmlake.sources.dumps import DumpFolder
+from firmlake.sources.layouts import COMPANIES
 from firmlake.storage.buckets import Buckets
 from tests.compare import queries_with_sql
+from tests.tables import company, write_dump
 
 
 @pytest.fixture
@@ -93,3 +96,10 @@ def test_a_bucketed_table_is_not_shuffled_by_an_upsert(spark, tmp_path, plan_of)
     merged = upsert(stored, buckets.shuffle(spark.range(40, 60)), "id")
     assert "Exchange" not in plan_of(merged).partition("FileScan")[0]
     assert merged.count() == 60
+
+
+def test_whole_dump_lines_are_not_shuffled_and_are_parsed_once(spark, tmp_path, plan_of):
+    delivery = DumpFolder(spark, write_dump(tmp_path, {"A.EMPRECSV": [company("1")]}))
+    plan = plan_of(delivery.accepted(COMPANIES))
+    assert plan.count("FileScan text") == 2 and plan.count("from_csv") == 1
+    assert "Exchange" not in plan.partition("FileScan")[0]

@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from firmlake.cli import main
 from firmlake.models import staging
+from firmlake.models.registry import FACT
 from firmlake.plans import build
 from firmlake.plans.backfill import backfill
 from firmlake.plans.landing import all_deliveries
 from firmlake.plans.refresh import refresh, run_log
+from firmlake.queries.inputs import models, without_audit
 from firmlake.run import AUDIT_COLUMNS
 from firmlake.sources.dumps import DumpFolder, MissingDumpError
 from firmlake.sources.landed import Timeline
 from firmlake.sources.layouts import LAYOUTS
 from firmlake.sources.lookup_service import CALLS_SCHEMA
 from firmlake.storage.warehouse import MARTS, REPORTS, SERVING, Warehouse
+from firmlake.streaming.sites import current_sites
 from tests.compare import assert_rows, assert_same
 from tests.tables import (
     AS_OF,
@@ -150,7 +153,7 @@ def test_the_steps_of_a_run_one_by_one(spark, tmp_path, warehouse, capsys):
         warehouse.table(SERVING, "summary_by_state_activity").read(),
         [("SP", "5611201", 1, 1, Decimal(-5))],
     )
-    served = warehouse.table(SERVING, "fct_active_companies").read()
+    served = warehouse.table(SERVING, FACT).read()
     assert_same(served.drop("month_start"), warehouse.fact.read())
 
     capsys.readouterr()
@@ -162,3 +165,15 @@ def test_a_query_from_the_command_line(spark, tmp_path, dirty_dir):
     target = str(tmp_path / "result")
     main(["query", "loads.high_water_mark", "--data", str(dirty_dir), "--save", target], spark)
     assert spark.read.parquet(target).count() == 4
+
+
+def test_a_stream_from_the_command_line(spark, dirty_dir, warehouse):
+    feed = str(dirty_dir / "estabelecimentos.parquet")
+    assert main(["stream", "sites", "--feed", feed, "--output", warehouse.path], spark) == 0
+    assert_same(current_sites(warehouse), models(spark, str(dirty_dir))["stg_sites"])
+
+
+def test_a_bootstrap_from_the_command_line(spark, dirty_dir, warehouse):
+    arguments = ["--data", str(dirty_dir), "--output", warehouse.path, "--as-of", str(AS_OF)]
+    assert main(["bootstrap", *arguments], spark) == 0
+    assert_same(without_audit(warehouse.fact), models(spark, str(dirty_dir))[FACT])

@@ -11,9 +11,11 @@ from firmlake.models.registry import FACT, Models
 from firmlake.plans import landing
 from firmlake.plans.privacy import export_partners, name_vault
 from firmlake.plans.serving import company_segment, store_clustered
+from firmlake.queries.inputs import models
+from firmlake.queries.serving import restricted_partner_export
 from firmlake.storage.layout import Clustering
 from firmlake.storage.warehouse import SERVING, Warehouse
-from tests.compare import assert_rows
+from tests.compare import assert_rows, assert_same
 from tests.tables import AS_OF, company, frame, partner, raw_tables, site
 
 BY_MONTH = Clustering("day", ("state",), "id")
@@ -96,3 +98,11 @@ def test_tokens_hide_names_and_last_from_export_to_export(spark, warehouse):
     assert_rows(
         name_vault(warehouse).read(), [("ANA LIMA", second["2"]), ("BIA MELO", second["1"])]
     )
+
+
+def test_the_vault_turns_every_token_back_into_its_name(spark, dirty_dir, warehouse):
+    partners = models(spark, str(dirty_dir))["stg_partners"]
+    exported = export_partners(warehouse, partners).read()
+    restored = exported.join(name_vault(warehouse).read(), "name_token", "left").drop("name_token")
+    assert_same(restored, partners.select(*restored.columns))
+    assert_same(restricted_partner_export(spark, str(dirty_dir)), exported)
