@@ -16,9 +16,9 @@ from firmlake.sources.layouts import COMPANY_KEY
 
 def _with_previous(history: DataFrame) -> DataFrame:
     """Add the struct `previous` with the preceding version's values; null for a first version."""
-    in_time = f"PARTITION BY {COMPANY_KEY} ORDER BY valid_from"
+    newest_first = f"PARTITION BY {COMPANY_KEY} ORDER BY valid_from DESC"
     return history.selectExpr(
-        "*", f"lag(struct(capital_social, cod_porte)) OVER ({in_time}) AS previous"
+        "*", f"lead(struct(capital_social, cod_porte)) OVER ({newest_first}) AS previous"
     )
 
 

@@ -11,6 +11,7 @@ from firmlake.functions.codes import (
     activity_section,
     label,
     legal_category,
+    padded_company_key,
     site_key,
 )
 from firmlake.functions.dates import (
@@ -53,6 +54,7 @@ __all__ = [
     "month_number",
     "month_start",
     "optional_code",
+    "padded_company_key",
     "registry_date",
     "required_key",
     "service_date",

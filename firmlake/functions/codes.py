@@ -20,10 +20,15 @@ _SECTION_OF_DIVISION = {
 }
 
 
+def padded_company_key(company: str) -> str:
+    """A company key as it stands at the start of its sites' keys."""
+    return zero_padded(trimmed(company), COMPANY_KEY_WIDTH)
+
+
 def site_key(company: str, number: str, check_digits: str) -> str:
     """The 14-character key of a site; null if any part is. Check digits are not verified."""
-    parts = ((company, COMPANY_KEY_WIDTH), (number, 4), (check_digits, 2))
-    return f"concat({', '.join(zero_padded(trimmed(part), width) for part, width in parts)})"
+    number, check_digits = zero_padded(trimmed(number), 4), zero_padded(trimmed(check_digits), 2)
+    return f"concat({padded_company_key(company)}, {number}, {check_digits})"
 
 
 def label(code: str, labels: Mapping[str, str], default: str = UNKNOWN_LABEL) -> str:

@@ -14,10 +14,9 @@ def mark_versions(states: DataFrame, key: str, tracked: Sequence[str], time: str
     `states` has one row per key and time, so a window holds at most one row per load.
     """
     values = f"struct({', '.join(tracked)})"
-    before = f"lag({values}) OVER (PARTITION BY {key} ORDER BY {time})"
-    later = (
-        f"PARTITION BY {key} ORDER BY {time} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    )
+    newest_first = f"PARTITION BY {key} ORDER BY {time} DESC"
+    before = f"lead({values}) OVER ({newest_first})"
+    later = f"{newest_first} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return states.selectExpr("*", f"NOT {values} <=> {before} AS opens").selectExpr(
         "*", f"min(IF(opens, {time}, NULL)) OVER ({later}) AS valid_to"
     )

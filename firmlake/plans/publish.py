@@ -11,6 +11,7 @@ from firmlake.models.registry import DIMENSIONS, FACT, STAGING_VIEWS
 from firmlake.operators.frames import empty_query, union_all
 from firmlake.run import Run
 from firmlake.sources.layouts import LAYOUTS
+from firmlake.storage.files import Folder
 from firmlake.storage.warehouse import MARTS, RAW, SNAPSHOTS, STAGING, Warehouse
 
 # Layer and kind of each published model.
@@ -60,12 +61,13 @@ def publish(
 
 def _register(spark: SparkSession, name: str, schema: StructType, path: str) -> None:
     """Create an external table, or switch it to `path` without a moment in which it is missing."""
+    location = literal(Folder(spark, path).path)
     if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(path)}")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
         return
     spark.sql(
         f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet"
-        f" OPTIONS (recursiveFileLookup 'true') LOCATION {literal(path)}"
+        f" OPTIONS (recursiveFileLookup 'true') LOCATION {location}"
     )
 
 

@@ -8,8 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from firmlake.functions import literal, trimmed, zero_padded
-from firmlake.functions.codes import COMPANY_KEY_WIDTH
+from firmlake.functions import literal, padded_company_key
 from firmlake.models.fact import FACT_ATTRIBUTES, FACT_COLUMNS
 from firmlake.models.registry import FACT, Models
 from firmlake.operators.frames import differing_rows, union_all
@@ -22,7 +21,7 @@ from firmlake.storage.warehouse import MARTS, Warehouse
 
 # `123` and `00000123` are different companies, but their sites compete for the same site keys.
 # So companies are recomputed in families that share the padded key.
-_FAMILY = f"{zero_padded(trimmed(COMPANY_KEY), COMPANY_KEY_WIDTH)} AS family"
+_FAMILY = f"{padded_company_key(COMPANY_KEY)} AS family"
 
 
 def exact_fact(warehouse: Warehouse) -> Table:

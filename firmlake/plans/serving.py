@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.analytics.portfolio import company_totals
-from firmlake.functions import literal, utc_date
+from firmlake.functions import literal, trimmed, utc_date
 from firmlake.models import staging
+from firmlake.models.history import history_of_deliveries
 from firmlake.models.registry import FACT
-from firmlake.operators.joins import lookup_join
 from firmlake.plans.privacy import export_partners
 from firmlake.session import run_together
-from firmlake.sources.layouts import COMPANY_KEY
+from firmlake.sources.landed import RawReader
+from firmlake.sources.layouts import COMPANIES, COMPANY_KEY, PARTNERS, Layout
 from firmlake.storage.layout import Clustering
 from firmlake.storage.table import Table
 from firmlake.storage.warehouse import SERVING, Warehouse
@@ -44,7 +45,7 @@ def store_summary(warehouse: Warehouse, fact: DataFrame) -> Table:
 
 def refresh_serving(warehouse: Warehouse) -> None:
     """Bring the serving layer up to date after a run. Only changed months are rewritten."""
-    partners = staging.PARTNERS.build(warehouse.read_raw(staging.PARTNERS.source.name))
+    partners = staging.PARTNERS.build(warehouse.read_raw(PARTNERS.name))
     sources = {
         "stg_sites": warehouse.sites.read(),
         FACT: warehouse.fact.read(),
@@ -87,17 +88,23 @@ def company_segment(fact: Table, state: str, activity: str, opened_since: date)
     )
 
 
-def look_up_companies(requested: DataFrame, partners: DataFrame, history: DataFrame) -> DataFrame:
+def look_up_companies(requested: DataFrame, read_landed: RawReader) -> DataFrame:
     """Partners and capital history for a batch of distinct company keys, known or not.
 
-    Names are gathered only for requested companies; each list is one value of the answer.
+    Only the raw rows of the requested companies are staged.
     """
-    boards = (
-        lookup_join(partners, requested, [COMPANY_KEY], "left_semi")
-        .groupBy(COMPANY_KEY)
-        .agg(F.expr("count(*) AS partners"), F.expr("collect_list(nome_socio) AS names"))
+    keys = requested.selectExpr(f"{COMPANY_KEY} AS requested")
+
+    def requested_rows(layout: Layout) -> DataFrame:
+        is_requested = F.expr(f"{trimmed(COMPANY_KEY)} = requested")
+        return read_landed(layout.name).join(keys, is_requested, "left_semi")
+
+    partners = staging.PARTNERS.up_to("nome_socio").build(requested_rows(PARTNERS))
+    boards = partners.groupBy(COMPANY_KEY).agg(
+        F.expr("count(*) AS partners"), F.expr("collect_list(nome_socio) AS names")
     )
-    capital = history.groupBy(COMPANY_KEY).agg(
+    versions = history_of_deliveries(requested_rows(COMPANIES))
+    capital = versions.groupBy(COMPANY_KEY).agg(
         F.expr("count(*) AS versions"),
         F.expr("min_by(capital_social, valid_from) AS first_capital"),
         F.expr("max_by(capital_social, valid_from) AS current_capital"),

@@ -1,13 +1,14 @@
-"""Audits that compare one source with another."""
+"""Audits for faults that the checks on the finished models cannot see."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.domains import ACTIVE_STATUS, STATUSES
+from firmlake.domains import ACTIVE_STATUS, HEAD_OFFICE, STATUSES
+from firmlake.functions import is_blank, padded_company_key
 from firmlake.models.fact import FACT_ATTRIBUTES
 from firmlake.models.staging import StagingModel
 from firmlake.operators.frames import differing_rows
-from firmlake.sources.layouts import COMPANY_KEY, DELIVERY
+from firmlake.sources.layouts import COMPANY_KEY, DELIVERY, Layout
 
 
 def repeated_keys(model: StagingModel, landed: DataFrame) -> DataFrame:
@@ -42,3 +43,36 @@ def service_mismatches(profiles: DataFrame, enrichment: DataFrame) -> DataFrame:
         f"(qtd_estabelecimentos_ativos > 0) != {active_by_service} AS status_differs",
     )
     return flags.where("capital_differs OR activity_differs OR opening_differs OR status_differs")
+
+
+def split_companies(companies: DataFrame) -> DataFrame:
+    """Staged companies whose key has the wrong length while its padded form is a company too.
+
+    They are most likely one company, whose sites and partners are now divided between two rows.
+    """
+    keys = companies.selectExpr(COMPANY_KEY, f"{padded_company_key(COMPANY_KEY)} AS full_key")
+    well_formed = keys.where(f"{COMPANY_KEY} = full_key").select("full_key")
+    suspects = keys.where(f"{COMPANY_KEY} != full_key")
+    return suspects.join(well_formed, "full_key", "left_semi").select(COMPANY_KEY, "full_key")
+
+
+def head_office_conflicts(sites: DataFrame) -> DataFrame:
+    """Companies with no head office or with several, whose state and activity are thus a guess."""
+    counts = sites.groupBy(COMPANY_KEY).agg(
+        F.expr("count(*) AS sites"),
+        F.expr(f"count_if(cod_matriz_filial = '{HEAD_OFFICE}') AS head_offices"),
+    )
+    return counts.where("head_offices != 1")
+
+
+def blank_shares(layout: Layout, landed: DataFrame) -> DataFrame:
+    """Each raw field's share of blanks per delivery, and its `change` on the delivery before.
+
+    Fields are named by position, so a jump is the first sign that the registry changed a layout.
+    """
+    shares = landed.groupBy(DELIVERY).agg(
+        *(F.expr(f"count_if({is_blank(name)}) / count(*) AS {name}") for name in layout.columns)
+    )
+    before = f"lag(blank_share) OVER (PARTITION BY field ORDER BY {DELIVERY})"
+    per_field = shares.unpivot(DELIVERY, list(layout.columns), "field", "blank_share")
+    return per_field.selectExpr("*", f"blank_share - {before} AS change")

@@ -20,7 +20,7 @@ from firmlake.quality.suite import (
 from firmlake.queries.inputs import landed, models, reporting_run
 from firmlake.queries.loads import upsert_fact
 from firmlake.run import AUDIT_COLUMNS
-from firmlake.sources.layouts import COMPANY_KEY
+from firmlake.sources.layouts import COMPANY_KEY, REGISTRY
 from firmlake.storage.warehouse import Warehouse
 
 
@@ -127,3 +127,24 @@ def api_registry_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies whose capital, activity, opening or status the lookup service sees differently."""
     registry = models(spark, data_dir)
     return audits.service_mismatches(registry.company_profiles(), registry["stg_enrichment"])
+
+
+def split_company_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies that staging keeps twice because their key also came without its leading zeros."""
+    companies = models(spark, data_dir).staged("stg_companies", up_to=COMPANY_KEY)
+    return audits.split_companies(companies)
+
+
+def head_office_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies that have no head office, or more than one."""
+    sites = models(spark, data_dir).staged("stg_sites", up_to="cod_matriz_filial")
+    return audits.head_office_conflicts(sites)
+
+
+def delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blank share of every registry field per delivery, and its change on the one before."""
+    shares = {
+        layout.name: audits.blank_shares(layout, landed(spark, data_dir, layout))
+        for layout in REGISTRY
+    }
+    return union_labelled("table_name", shares)

@@ -10,6 +10,8 @@ from firmlake.queries.staging_sql import (
     CLEANED_TAX_OPTIONS,
     STG_ENRICHMENT,
 )
+from firmlake.queries.standardise_sql import code
+from firmlake.sources.layouts import REGISTRY
 
 _WITH_MODELS = "WITH " + ", ".join(f"{name} AS ({rows})" for name, rows in MODELS.items())
 _FACT = "fct_active_companies"
@@ -175,3 +177,31 @@ SELECT cnpj_basico, capital_social <> capital_social_api AS capital_differs,
 FROM ({COMPANIES_WITH_SITES}) JOIN ({STG_ENRICHMENT}) USING (cnpj_basico)
 WHERE true IN (capital_differs, activity_differs, opening_differs, status_differs)
 """
+
+SPLIT_COMPANY_KEYS = f"""
+{_WITH_MODELS}
+SELECT a.cnpj_basico, b.cnpj_basico AS full_key
+FROM stg_companies a JOIN stg_companies b ON lpad(a.cnpj_basico, 8, '0') = b.cnpj_basico
+WHERE length(a.cnpj_basico) <> 8
+"""
+
+HEAD_OFFICE_CONFLICTS = f"""
+{_WITH_MODELS}
+SELECT cnpj_basico, count(*) AS sites, count(*) FILTER (matriz_filial = 'MATRIZ') AS head_offices
+FROM stg_sites GROUP BY 1 HAVING head_offices <> 1
+"""
+
+_CELLS = " UNION ALL ".join(
+    f"""
+    SELECT '{layout.name}' AS table_name, dt, unnest({list(layout.columns)}) AS field,
+           unnest([{", ".join(layout.columns)}]) AS cell
+    FROM {layout.name}
+    """
+    for layout in REGISTRY
+)
+
+DELIVERY_PROFILE = f"""
+SELECT table_name, dt, field, (count(*) - count({code("cell")})) / count(*) AS blank_share,
+       blank_share - lag(blank_share) OVER (PARTITION BY table_name, field ORDER BY dt) AS change
+FROM ({_CELLS}) GROUP BY 1, 2, 3
+"""

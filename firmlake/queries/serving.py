@@ -90,8 +90,7 @@ def company_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partners and capital history of every company that the lookup service was asked about."""
     calls = service_calls(spark, data_dir)
     keys = calls.selectExpr(f"{optional_code(COMPANY_KEY)} AS {COMPANY_KEY}")
-    partners = models(spark, data_dir).staged("stg_partners", up_to="nome_socio")
-    return serving.look_up_companies(keys.dropna().distinct(), partners, history(spark, data_dir))
+    return serving.look_up_companies(keys.dropna().distinct(), landed_tables(spark, data_dir))
 
 
 def restricted_partner_export(spark: SparkSession, data_dir: str) -> DataFrame:

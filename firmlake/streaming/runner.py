@@ -18,12 +18,15 @@ def file_stream(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The Parquet files that are in a folder or arrive there, or a single file, as a stream."""
-    if not Folder(spark, path).is_directory():
-        # The source takes only folders and patterns, so a single file goes as a pattern.
-        parent, _, name = path.rpartition("/")
-        path = f"{escape_glob(parent)}/{{{escape_glob(name)}}}"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    source = Folder(spark, path)
+    pattern = escape_glob(source.path)
+    if not source.is_directory():
+        # Spark streams only from folders and patterns, so a single file goes as a pattern.
+        parent, _, name = pattern.rpartition("/")
+        pattern = f"{parent}/{{{name}}}"
+    # By default Spark would skip a late file that is a week older than the newest one.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options).parquet(pattern)
 
 
 def start_sink(

@@ -41,6 +41,7 @@ JANUARY = {
     "more/B.EMPRECSV": [company("2")],
     "A.ESTABELE": [site("1"), site("orphan"), site("2")],
     "A.SOCIOCSV": [partner("1")],
+    "EMPTY.SIMPLES.CSV": [],
 }
 FEBRUARY = {
     **LOOKUPS,

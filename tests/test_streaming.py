@@ -1,5 +1,6 @@
 """Each stream gives the batch result when rows come shuffled, in pieces, and across a crash."""
 
+import os
 from pathlib import Path
 from random import Random
 
@@ -15,6 +16,7 @@ from firmlake.storage.warehouse import LIVE, Warehouse
 from firmlake.streaming import history, landing, monitors, sites
 from firmlake.streaming.runner import file_stream, merge_batch
 from tests.compare import assert_same, run_sql
+from tests.tables import moment
 
 SITES, COMPANIES = "estabelecimentos", "empresas"
 
@@ -32,7 +34,10 @@ def deliver_third(source: Path, feed: Path, third: int) -> None:
     table = pq.read_table(source)
     order = Random(0).sample(range(len(table)), len(table))
     feed.mkdir(exist_ok=True)
-    pq.write_table(table.take(order[third::3]), feed / f"{third}.parquet")
+    file = feed / f"{third}.parquet"
+    pq.write_table(table.take(order[third::3]), file)
+    # Each file looks a month older than the one before it.
+    os.utime(file, (0, moment(6 - third).timestamp()))
 
 
 def crash_after_each_commit(patch) -> None:
