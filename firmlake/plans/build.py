@@ -14,6 +14,7 @@ from firmlake.models import staging
 from firmlake.models.history import advance_history
 from firmlake.models.registry import DIMENSIONS, FACT, Models
 from firmlake.operators.incremental import load_increment
+from firmlake.operators.joins import with_parent
 from firmlake.run import Run
 from firmlake.session import run_together
 from firmlake.sources.landed import RawReader
@@ -76,8 +77,11 @@ def store_fact(
     """
 
     def batch(is_new: str) -> DataFrame:
-        models = _models(read_raw, run, staged, stg_sites=warehouse.sites.read())
-        return run.stamp(models[FACT].where(is_new))
+        sites, counts = warehouse.sites.read(), warehouse.sites.notes
+        # Picking out the reloaded companies first pays if they are a small part of the table.
+        if counts["written"] < counts["rows"] / 4:
+            sites = with_parent(sites, sites.where(is_new), [COMPANY_KEY])
+        return run.stamp(_models(read_raw, run, staged, stg_sites=sites)[FACT].where(is_new))
 
     load_increment(warehouse.fact, batch, COMPANY_KEY, LOAD_TIME, run.position, full_refresh)
 

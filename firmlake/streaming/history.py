@@ -1,7 +1,5 @@
 """Capital and size history by load time, from a stream of raw company rows."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,7 +7,8 @@ from firmlake.models.history import COMPANY_STATE, TRACKED
 from firmlake.operators.versioning import mark_versions, versions_of
 from firmlake.sources.layouts import COMPANY_KEY, LOAD_TIME
 from firmlake.storage.warehouse import LIVE, Warehouse
-from firmlake.streaming.runner import merge_batch, read_merged, start_sink
+from firmlake.streaming.runner import start_sink
+from firmlake.streaming.state import KeyedTable
 
 
 def _marked_states(rows: DataFrame) -> DataFrame:
@@ -17,6 +16,10 @@ def _marked_states(rows: DataFrame) -> DataFrame:
     return mark_versions(states, COMPANY_KEY, TRACKED, LOAD_TIME)
 
 
+def _states(warehouse: Warehouse) -> KeyedTable:
+    return KeyedTable(warehouse.table(LIVE, "company_states"), COMPANY_KEY, _marked_states)
+
+
 def track_capital_history(
     rows: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
@@ -24,11 +27,10 @@ def track_capital_history(
 
     Loads that changed nothing are stored too: a late row before them can turn them into versions.
     """
-    table = warehouse.table(LIVE, "company_states")
-    merge = partial(merge_batch, table, key=COMPANY_KEY, merge=_marked_states)
-    return start_sink(COMPANY_STATE.clean(rows), warehouse, "capital_history", merge, every)
+    upsert = _states(warehouse).upsert
+    return start_sink(COMPANY_STATE.clean(rows), warehouse, "capital_history", upsert, every)
 
 
 def capital_history(warehouse: Warehouse) -> DataFrame:
     """The versions that `track_capital_history` maintains."""
-    return versions_of(read_merged(warehouse.table(LIVE, "company_states")), LOAD_TIME)
+    return versions_of(_states(warehouse).read(), LOAD_TIME)

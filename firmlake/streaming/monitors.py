@@ -1,7 +1,5 @@
 """Monitors of arriving rows: faults per load day, and sites that come without their company."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +9,8 @@ from firmlake.functions import is_blank, is_in, optional_code, registry_date, ut
 from firmlake.models import staging
 from firmlake.sources.layouts import COMPANY_KEY, DELIVERY, LOAD_TIME
 from firmlake.storage.warehouse import LIVE, Warehouse
-from firmlake.streaming.runner import merge_batch, start_sink
+from firmlake.streaming.runner import start_sink
+from firmlake.streaming.state import KeyedTable
 
 # The tables of one load are stamped separately, at most this far apart.
 _SAME_LOAD_MICROS = 24 * 60 * 60 * 1_000_000
@@ -63,6 +62,10 @@ def _matched_loads(arrivals: DataFrame) -> DataFrame:
     return loads.selectExpr("*", f"({near}) IS TRUE AS matched")
 
 
+def _loads(warehouse: Warehouse) -> KeyedTable:
+    return KeyedTable(warehouse.table(LIVE, "company_loads"), COMPANY_KEY, _matched_loads)
+
+
 def track_orphan_sites(
     sites: DataFrame, companies: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
@@ -78,12 +81,10 @@ def track_orphan_sites(
     company_rows = staging.COMPANIES.clean(companies).selectExpr(
         *keys, "0L AS site_rows", "true AS has_company"
     )
-    table = warehouse.table(LIVE, "company_loads")
-    merge = partial(merge_batch, table, key=COMPANY_KEY, merge=_matched_loads)
-    return start_sink(site_rows.unionByName(company_rows), warehouse, "orphan_sites", merge, every)
+    arrivals = site_rows.unionByName(company_rows)
+    return start_sink(arrivals, warehouse, "orphan_sites", _loads(warehouse).upsert, every)
 
 
 def orphan_sites(warehouse: Warehouse) -> DataFrame:
     """The loads of sites that `track_orphan_sites` has found no company for so far."""
-    loads = warehouse.table(LIVE, "company_loads").read()
-    return loads.where("NOT matched").select(COMPANY_KEY, LOAD_TIME, "site_rows")
+    return _loads(warehouse).read().where("NOT matched").select(COMPANY_KEY, LOAD_TIME, "site_rows")

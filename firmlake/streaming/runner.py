@@ -1,4 +1,4 @@
-"""File streams, and sinks that apply each micro-batch exactly once."""
+"""File streams, and queries that hand their micro-batches to a warehouse."""
 
 from collections.abc import Callable
 
@@ -7,12 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from firmlake.storage.files import Folder, escape_glob
-from firmlake.storage.layout import shuffle_width
-from firmlake.storage.table import Table
 from firmlake.storage.warehouse import Warehouse
 
-_BUCKET = "bucket"
-
 
 def file_stream(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = 1000
@@ -56,31 +52,3 @@ def start_sink(
         .trigger(**trigger)
         .start()
     )
-
-
-def merge_batch(
-    table: Table, batch: DataFrame, batch_id: int, key: str, merge: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Fold a micro-batch into a table, unless the table has seen it already.
-
-    The table is split into hash buckets of `key`, and only buckets that the batch touches are read
-    and rewritten. `merge` gets their stored rows together with the new ones, in the columns of
-    `batch`, and returns what to store. There is one bucket per shuffle partition, so rows that
-    `merge` partitioned by `key` are written without another shuffle.
-    """
-    if table.has_applied(batch_id):
-        return
-    buckets = table.notes.get("buckets") or shuffle_width(batch)
-    bucket = f"pmod(hash({key}), {buckets}) AS {_BUCKET}"
-    if table.exists:
-        touched = {str(number) for (number,) in batch.selectExpr(bucket).distinct().collect()}
-        stored = table.read(lambda number: number in touched)
-        batch = batch.unionByName(stored.selectExpr(*batch.columns))
-    notes = {"position": batch_id, "buckets": buckets}
-    merged = merge(batch).repartition(buckets, key).selectExpr("*", bucket)
-    table.replace_partitions(merged, _BUCKET, notes=notes)
-
-
-def read_merged(table: Table) -> DataFrame:
-    """The rows of a table that `merge_batch` maintains."""
-    return table.read().drop(_BUCKET)

@@ -1,26 +1,42 @@
 """Current sites and live counts from a stream of raw site rows."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firmlake.domains import ACTIVE_STATUS
 from firmlake.models.staging import SITES
+from firmlake.operators.frames import union_all
 from firmlake.storage.warehouse import LIVE, Warehouse
-from firmlake.streaming.runner import merge_batch, read_merged, start_sink
+from firmlake.streaming.runner import start_sink
+from firmlake.streaming.state import KeyedTable
+
+_GROUP = ("uf", "cod_cnae_principal")
+
+
+def _sites(warehouse: Warehouse) -> KeyedTable:
+    return KeyedTable(warehouse.table(LIVE, "sites"), "cnpj", SITES.latest)
 
 
 def track_sites(rows: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep one row per site. The staging rule picks it, so a late row never replaces a newer."""
-    upsert = partial(merge_batch, warehouse.table(LIVE, "sites"), key="cnpj", merge=SITES.latest)
-    return start_sink(SITES.clean(rows), warehouse, "sites", upsert, every)
+    return start_sink(SITES.clean(rows), warehouse, "sites", _sites(warehouse).upsert, every)
 
 
 def current_sites(warehouse: Warehouse) -> DataFrame:
     """The table that `track_sites` maintains."""
-    return read_merged(warehouse.table(LIVE, "sites"))
+    return _sites(warehouse).read()
+
+
+def _contributions(sites: DataFrame, sign: int) -> DataFrame:
+    active = f"IF(cod_situacao_cadastral = '{ACTIVE_STATUS}', {sign}, 0)"
+    return sites.selectExpr(*_GROUP, f"{sign} AS sites", f"{active} AS active_sites")
+
+
+def _totals(*contributions: DataFrame) -> DataFrame:
+    groups = union_all(contributions).groupBy(*_GROUP)
+    totals = groups.agg(F.expr("sum(sites) AS sites"), F.expr("sum(active_sites) AS active_sites"))
+    return totals.where("sites > 0")
 
 
 def track_site_counts(
@@ -29,16 +45,23 @@ def track_site_counts(
     """Keep the numbers of sites and active sites by state and activity.
 
     A site that closes or moves has to leave its old group, so each site's current row is kept as
-    well, and the counts are taken from three of its columns after every batch.
+    well. A batch takes its sites' old rows out of the counts and puts their new rows in. The counts
+    are committed first, so the old rows are still there if that step has to be repeated.
     """
     model = SITES.up_to("uf")
-    sites, counts = warehouse.table(LIVE, "counted_sites"), warehouse.table(LIVE, "site_counts")
+    sites = KeyedTable(warehouse.table(LIVE, "counted_sites"), "cnpj", model.latest)
+    counts = warehouse.table(LIVE, "site_counts")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(sites, batch, batch_id, "cnpj", model.latest)
-        groups = sites.read().groupBy("uf", "cod_cnae_principal")
-        active = f"count_if(cod_situacao_cadastral = '{ACTIVE_STATUS}') AS active_sites"
-        counts.replace(groups.agg(F.expr("count(*) AS sites"), F.expr(active)))
+        notes = {"position": batch_id}
+        if counts.exists and not counts.has_applied(batch_id):
+            old = sites.rows_of(batch)
+            new = model.latest(batch.unionByName(old.selectExpr(*batch.columns)))
+            changes = _contributions(old, -1), _contributions(new, 1)
+            counts.replace(_totals(counts.read(), *changes), notes=notes)
+        sites.upsert(batch, batch_id)
+        if not counts.exists:
+            counts.replace(_totals(_contributions(sites.read(), 1)), notes=notes)
 
     return start_sink(model.clean(rows), warehouse, "site_counts", apply_batch, every)
 

@@ -1,0 +1,61 @@
+"""Keyed tables that a stream upserts into, at a cost in proportion to the stream."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from firmlake.operators.joins import with_parent
+from firmlake.storage.table import Table
+
+# The table is rewritten when this many batches, or rows up to this share of it, are waiting.
+MOST_WAITING_BATCHES = 200
+LARGEST_WAITING_SHARE = 0.1
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A stored table whose rows with the same `key` are combined by `merge`.
+
+    `merge` takes rows in the columns of the batches and may add columns. Merging in stages must
+    give the same as merging at once.
+
+    Rewriting a large table for every small batch would leave a stream ever further behind. So small
+    batches are only appended, and `read` merges them in until a rewrite is worth its cost.
+    """
+
+    table: Table
+    key: str
+    merge: Callable[[DataFrame], DataFrame]
+
+    def upsert(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in a micro-batch, unless the table has seen it already."""
+        if self.table.has_applied(batch_id):
+            return
+        notes = {**self.table.notes, "position": batch_id, "columns": batch.columns}
+        if self.table.exists:
+            notes["waiting_batches"] += 1
+            notes["waiting_rows"] += batch.count()
+            if (
+                notes["waiting_batches"] < MOST_WAITING_BATCHES
+                and notes["waiting_rows"] < LARGEST_WAITING_SHARE * notes["rows"]
+            ):
+                self.table.append(self.merge(batch), notes)
+                return
+            batch = batch.unionByName(self._unmerged())
+        notes.update(rows=F.expr("count(*)"), waiting_batches=0, waiting_rows=0)
+        self.table.replace(self.merge(batch), notes=notes)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        if self.table.notes.get("waiting_rows"):
+            return self.merge(self._unmerged())
+        return self.table.read()
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the keys that occur in `keys`."""
+        return self.merge(with_parent(self._unmerged(), keys, [self.key]))
+
+    def _unmerged(self) -> DataFrame:
+        return self.table.read().selectExpr(*self.table.notes["columns"])

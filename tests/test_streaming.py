@@ -14,7 +14,8 @@ from firmlake.sources.layouts import LAYOUTS
 from firmlake.storage.table import Table
 from firmlake.storage.warehouse import LIVE, Warehouse
 from firmlake.streaming import history, landing, monitors, sites
-from firmlake.streaming.runner import file_stream, merge_batch
+from firmlake.streaming.runner import file_stream
+from firmlake.streaming.state import KeyedTable
 from tests.compare import assert_same, run_sql
 from tests.tables import moment
 
@@ -29,15 +30,18 @@ JOBS = {
     "STREAM_LOAD_QUALITY": (monitors.track_load_quality, monitors.load_quality, [SITES]),
 }
 
+# Two large batches, which are merged at once, and two small ones, which are left waiting.
+BATCHES = [slice(0, 100), slice(100, -10), slice(-10, -5), slice(-5, None)]
 
-def deliver_third(source: Path, feed: Path, third: int) -> None:
+
+def deliver(source: Path, feed: Path, batch: int) -> None:
     table = pq.read_table(source)
     order = Random(0).sample(range(len(table)), len(table))
     feed.mkdir(exist_ok=True)
-    file = feed / f"{third}.parquet"
-    pq.write_table(table.take(order[third::3]), file)
+    file = feed / f"{batch}.parquet"
+    pq.write_table(table.take(order[BATCHES[batch]]), file)
     # Each file looks a month older than the one before it.
-    os.utime(file, (0, moment(6 - third).timestamp()))
+    os.utime(file, (0, moment(6 - batch).timestamp()))
 
 
 def crash_after_each_commit(patch) -> None:
@@ -55,10 +59,10 @@ def crash_after_each_commit(patch) -> None:
 def test_batches_and_restarts_do_not_matter(spark, tmp_path, dirty_dir, monkeypatch, job):
     start, result, tables = JOBS[job]
 
-    def catch_up(third: int) -> Warehouse:
+    def catch_up(batch: int) -> Warehouse:
         feeds = []
         for name in tables:
-            deliver_third(dirty_dir / f"{name}.parquet", tmp_path / name, third)
+            deliver(dirty_dir / f"{name}.parquet", tmp_path / name, batch)
             schema = LAYOUTS[name].landed_schema if name in LAYOUTS else PACKED_SCHEMA
             feeds.append(file_stream(spark, str(tmp_path / name), schema))
         warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
@@ -69,13 +73,19 @@ def test_batches_and_restarts_do_not_matter(spark, tmp_path, dirty_dir, monkeypa
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
         crash_after_each_commit(patch)
         catch_up(1)
-    assert_same(result(catch_up(2)), run_sql(getattr(streams_sql, job), dirty_dir))
+    catch_up(2)
+    assert_same(result(catch_up(3)), run_sql(getattr(streams_sql, job), dirty_dir))
+
+
+def test_small_batches_wait_until_a_rewrite_is_worth_it(spark, warehouse):
+    numbers = KeyedTable(warehouse.table(LIVE, "numbers"), "id", lambda rows: rows.distinct())
+    numbers.upsert(spark.range(200), 0)
+    first_files = set(numbers.table.read().inputFiles())
 
+    numbers.upsert(spark.range(195, 205), 1)
+    assert first_files < set(numbers.table.read().inputFiles())
+    assert_same(numbers.read(), spark.range(205))
 
-def test_a_small_batch_rewrites_only_its_bucket(spark, warehouse):
-    table = warehouse.table(LIVE, "numbers")
-    merge_batch(table, spark.range(200), 0, "id", lambda rows: rows.distinct())
-    before = set(table.read().inputFiles())
-    merge_batch(table, spark.range(200, 201), 1, "id", lambda rows: rows.distinct())
-    assert len(before) == 8 and len(before - set(table.read().inputFiles())) == 1
-    assert table.read().count() == 201
+    numbers.upsert(spark.range(200, 210), 2)
+    assert first_files.isdisjoint(numbers.table.read().inputFiles())
+    assert_same(numbers.table.read(), spark.range(210))
