@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.joins import lookup_join
-from firmlake.storage.layout import shuffle_width
+from firmlake.session import shuffle_width
 
 BLOCK_SIZE = 256
 
@@ -29,7 +29,7 @@ def pair_counts(members: DataFrame, minimum: int, block_size: int = BLOCK_SIZE)
         .groupBy("items", "others", F.expr("block = other_block AS diagonal"))
         .agg(F.expr("count(*) AS baskets"))
         # Tiles are small to shuffle and large to expand, so Spark must not merge their partitions.
-        .repartition(shuffle_width(members), "others", "items")
+        .repartition(shuffle_width(members.sparkSession), "others", "items")
     )
     return (
         tiles.selectExpr("explode(items) AS item", "others", "diagonal", "baskets")

@@ -4,5 +4,5 @@ A data folder holds one Parquet table `<name>.parquet` per input: the landed raw
 dump files of the next delivery, and the recorded calls to the lookup service. Queries that store
 something do so in a new warehouse in the shared checkpoint folder.
 
-Each module has a companion `*_sql` module that states its results in DuckDB SQL, for the tests.
+Where SQL can state the results of a module, its companion `*_sql` module does so, for the tests.
 """

@@ -9,17 +9,13 @@ from pyspark.sql import functions as F
 
 from firmlake.functions import is_in, month_start
 from firmlake.operators.frames import differing_rows
+from firmlake.session import shuffle_width
 from firmlake.storage.scratch import Scratch
 from firmlake.storage.table import Table
 
 MONTH = "month_start"
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions, which is set to suit the cluster and the data."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def in_months(months: Iterable[date | None]) -> str:
     """A SQL condition, never null, for rows of the given months; None stands for undated rows."""
     months = set(months)
@@ -73,5 +69,5 @@ class Clustering:
         """
         months = [MONTH] if self.month_of else []
         order = [*map(F.hash, months), *months, *self.sort_by, self.key]
-        ranges = rows.repartitionByRange(shuffle_width(rows), *order)
+        ranges = rows.repartitionByRange(shuffle_width(rows.sparkSession), *order)
         return ranges.sortWithinPartitions(*months, *self.sort_by)
