@@ -11,6 +11,7 @@ from firmlake.functions import literal, trimmed, utc_date
 from firmlake.models import staging
 from firmlake.models.history import history_of_deliveries
 from firmlake.models.registry import FACT
+from firmlake.operators.joins import with_parent
 from firmlake.plans.privacy import export_partners
 from firmlake.session import run_together
 from firmlake.sources.landed import RawReader
@@ -93,11 +94,11 @@ def look_up_companies(requested: DataFrame, read_landed: RawReader) -> DataFrame
 
     Only the raw rows of the requested companies are staged.
     """
-    keys = requested.selectExpr(f"{COMPANY_KEY} AS requested")
+    keys = requested.selectExpr(f"{COMPANY_KEY} AS company")
 
     def requested_rows(layout: Layout) -> DataFrame:
-        is_requested = F.expr(f"{trimmed(COMPANY_KEY)} = requested")
-        return read_landed(layout.name).join(keys, is_requested, "left_semi")
+        rows = read_landed(layout.name).selectExpr("*", f"{trimmed(COMPANY_KEY)} AS company")
+        return with_parent(rows, keys, ["company"])
 
     partners = staging.PARTNERS.up_to("nome_socio").build(requested_rows(PARTNERS))
     boards = partners.groupBy(COMPANY_KEY).agg(
