@@ -1,4 +1,4 @@
-"""Graph algorithms on DataFrames of edges with the text columns `source` and `target`.
+"""Graph algorithms on DataFrames of edges with text or integer columns `source` and `target`.
 
 They are built from aggregations and joins only, so no node's neighbours are ever gathered in one
 task. Each runs until it has converged, and stores every pass in the shared checkpoint folder.

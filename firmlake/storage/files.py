@@ -45,14 +45,19 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small text file that readers see either whole or not at all."""
-        draft, target = self._child(f"{name}.{uuid.uuid4().hex}.draft"), self._child(name)
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name} was created by another writer")
+        self.rename(draft, name)
+
+    def rename(self, old: str, new: str) -> None:
+        """Give a file or subfolder a name that is not taken yet."""
+        target = self._child(new)
+        if self._files.exists(target) or not self._files.rename(self._child(old), target):
+            raise FileExistsError(f"{self.path}/{new} was created by another writer")
 
     def remove(self, subfolder: str) -> None:
         """Remove a subfolder. Callers pass only names that they generated and wrote themselves."""

@@ -1,8 +1,8 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
 
-import tempfile
 import uuid
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,15 +14,15 @@ _SETTING = "spark.checkpoint.dir"
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the folder named by `spark.checkpoint.dir`.
 
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
+    Only a session on a single machine may leave the setting out. It gets a path in Spark's own
+    working folder, which Spark removes when the session ends.
     """
     context = spark.sparkContext
     shared = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="firmlake-"))
-        shared = context.getCheckpointDir()
+        shared = f"file:{SparkFiles.getRootDirectory()}"
     return f"{shared.rstrip('/')}/firmlake-{uuid.uuid4().hex}"
 
 
@@ -48,7 +48,7 @@ class Scratch:
         """Compute `rows` once and return them as read from storage."""
         name = uuid.uuid4().hex
         path = f"{self._root.path}/{name}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression="zstd")
         stored = self._spark.read.schema(rows.schema).parquet(escape_glob(path))
         self._stored[stored] = name
         return stored
