@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 import xxhash
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_MORE = 128
 
 
 def byte_slices(texts: pa.Array, size: int) -> Iterator[slice]:
@@ -74,3 +75,27 @@ def packed(values: np.ndarray, offsets: Sequence[int] | np.ndarray) -> pa.Array:
 def unpacked(cells: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     """The values of `packed` cells, joined in order."""
     return np.frombuffer(b"".join(cells.to_pylist()), dtype)
+
+
+def packed_small(numbers: np.ndarray, offsets: Sequence[int] | np.ndarray) -> pa.Array:
+    """`packed` for numbers that are mostly small and never negative.
+
+    A byte holds seven bits of a number, the highest first, and a flag if more of them follow.
+    """
+    large = np.flatnonzero(numbers >= _MORE)
+    extra = np.searchsorted(_MORE ** np.arange(1, 9), numbers[large], "right")
+    owners = np.repeat(large, extra)
+    leading = numbers[owners] >> -7 * ranges(-extra, extra) | _MORE
+    data = np.insert(numbers.astype(np.uint8) & _MORE - 1, owners, leading.astype(np.uint8))
+    return packed(data, offsets + np.searchsorted(owners, offsets))
+
+
+def unpacked_small(cells: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The numbers of `packed_small` cells, joined in order."""
+    data = unpacked(cells, np.uint8)
+    numbers = data[data < _MORE].astype(np.int64)
+    leading = np.flatnonzero(data >= _MORE)
+    owners = leading - np.arange(len(leading))
+    place = np.searchsorted(owners, owners, "right") - np.arange(len(leading))
+    np.add.at(numbers, owners, (data[leading] - _MORE).astype(np.int64) << 7 * place)
+    return numbers

@@ -113,6 +113,9 @@ class BackoffAutomaton:
         waiting = np.arange(len(states))
         while len(waiting):
             wanted = self._arc_key(states[waiting], labels[waiting])
+            # Searches in rising order share most of their path, which keeps it in the cache.
+            rising = np.argsort(wanted)
+            wanted, waiting = wanted[rising], waiting[rising]
             arcs = np.searchsorted(self._keys, wanted).clip(max=len(self._keys) - 1)
             found = self._keys[arcs] == wanted
             moved, arcs, waiting = waiting[found], arcs[found], waiting[~found]

@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from firmlake.llm.arrays import (
     offsets_of,
     packed,
+    packed_small,
     run_starts,
     small_batches,
     unpacked,
+    unpacked_small,
     word_hashes,
 )
 from firmlake.llm.backoff_automaton import END, BackoffAutomaton, ngram_hashes
@@ -76,10 +78,11 @@ def score_documents(
         blocks = work.store(_encoded(texts, block_bytes))
         tokens, train_tokens = blocks.select(_total("tokens"), _total("train_tokens")).first()
         shards = 1 + tokens * _BYTES_PER_TOKEN // block_bytes
-        # One length at a time, so that only one of the large shuffles is on disk.
-        counts = [work.store(_counts(blocks, length, shards)) for length in range(1, order + 1)]
-        (distinct,) = counts[0].select(_total("distinct")).first()
-        scores = _traversed(blocks, counts, train_tokens, distinct, prior)
+        # One length at a time and the largest first, which keeps the least on disk at once.
+        counts = [work.store(_counts(blocks, length, shards)) for length in range(order, 0, -1)]
+        (distinct,) = counts[-1].select(_total("distinct")).first()
+        sides = [side.repartition(shards, "block") for side in (blocks, union_all(counts))]
+        scores = _traversed(*sides, order, train_tokens, train_tokens + distinct + 1, prior)
         perplexity = F.expr("pow(10, -score / n_tokens)")
         return Workspace(documents.sparkSession).store(scores.withColumn("perplexity", perplexity))
 
@@ -95,7 +98,7 @@ def _encoded(texts: DataFrame, block_bytes: int) -> DataFrame:
         for batch in small_batches(batches, block_bytes):
             hashed = [np.append(word_hashes(text), END) for text in batch["text"].to_pylist()]
             lengths = np.array([len(tokens) for tokens in hashed])
-            vocabulary, words = np.unique(np.concatenate(hashed), return_inverse=True)
+            vocabulary, words = _numbered_by_frequency(np.concatenate(hashed))
             trains = batch["trains"].to_numpy(zero_copy_only=False)
             yield pa.record_batch(
                 {
@@ -103,7 +106,7 @@ def _encoded(texts: DataFrame, block_bytes: int) -> DataFrame:
                     "trains": pa.ListArray.from_arrays([0, len(batch)], batch["trains"]),
                     "lengths": [lengths.tobytes()],
                     "vocabulary": [vocabulary.tobytes()],
-                    "words": [words.astype(np.int32).tobytes()],
+                    "words": packed_small(words, [0, len(words)]),
                     "tokens": [len(words)],
                     "train_tokens": [lengths[trains].sum()],
                 }
@@ -113,9 +116,16 @@ def _encoded(texts: DataFrame, block_bytes: int) -> DataFrame:
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
+def _numbered_by_frequency(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct tokens, the most frequent first, and each token's place among them."""
+    vocabulary, numbers, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+    by_frequency = np.argsort(-counts)
+    return vocabulary[by_frequency], np.argsort(by_frequency)[numbers]
+
+
 def _opened(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashed tokens of a single block, and each text's length and training flag."""
-    tokens = unpacked(block["vocabulary"], np.uint64)[unpacked(block["words"], np.int32)]
+    tokens = unpacked(block["vocabulary"], np.uint64)[unpacked_small(block["words"])]
     trains = block["trains"][0].values.to_numpy(zero_copy_only=False)
     return tokens, unpacked(block["lengths"], np.int64), trains
 
@@ -140,20 +150,20 @@ def _counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
                     "block": pa.repeat(block["block"][0], len(firsts)),
                     "shard": shard[firsts],
                     "ngrams": packed(ngrams, offsets),
-                    "counts": packed(local.astype(np.int32), offsets),
+                    "counts": packed_small(local, offsets),
                 }
             )
 
     def answer(asked: pa.Table) -> pa.Table:
         ngrams = unpacked(asked["ngrams"], np.uint64)
         numbers = np.unique(ngrams, return_inverse=True)[1]
-        totals = np.bincount(numbers, unpacked(asked["counts"], np.int32)).astype(np.int64)
+        totals = np.bincount(numbers, unpacked_small(asked["counts"])).astype(np.int64)
         sizes = pc.binary_length(asked["ngrams"]).to_numpy() // ngrams.itemsize
         return pa.table(
             {
                 "block": asked["block"],
                 "shard": asked["shard"],
-                "counts": packed(totals[numbers], offsets_of(sizes)),
+                "counts": packed_small(totals[numbers], offsets_of(sizes)),
                 "distinct": np.count_nonzero(totals) * (np.arange(len(asked)) == 0),
             }
         )
@@ -166,14 +176,17 @@ def _counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
 
 
 def _traversed(
-    blocks: DataFrame, counts: list[DataFrame], train_tokens: int, distinct: int, prior: float
+    blocks: DataFrame,
+    counts: DataFrame,
+    order: int,
+    train_tokens: int,
+    unigram_mass: int,
+    prior: float,
 ) -> DataFrame:
-    order, unigram_mass = len(counts), train_tokens + distinct + 1
-
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, lengths, trains = _opened(block)
         seen = [
-            unpacked(answers.filter(pc.field("length") == n).sort_by("shard")["counts"], np.int64)
+            unpacked_small(answers.filter(pc.field("length") == n).sort_by("shard")["counts"])
             for n in range(1, order + 1)
         ]
         automaton = BackoffAutomaton(tokens, seen, unigram_mass, prior)
@@ -190,5 +203,5 @@ def _traversed(
             }
         )
 
-    together = blocks.groupBy("block").cogroup(union_all(counts).groupBy("block"))
+    together = blocks.groupBy("block").cogroup(counts.groupBy("block"))
     return together.applyInArrow(score, _SCORE_SCHEMA)

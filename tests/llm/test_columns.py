@@ -4,8 +4,10 @@ import random
 from collections import Counter
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from firmlake.llm.arrays import packed_small, unpacked_small
 from firmlake.llm.columns import running
 from firmlake.llm.frames import labelled_sample
 from tests.llm.corpora import frame
@@ -23,6 +25,12 @@ def test_running_totals_cross_block_edges(spark):
         assert (sums, maxima) == (list(accumulate(items)), list(accumulate(items, max)))
 
 
+def test_numbers_of_any_size_survive_packing():
+    cells = [[128, 0, 127], [], [2**63 - 1], [2**bits + step for bits in range(63) for step in (-1, 0)]]
+    packed = packed_small(np.array(sum(cells, [])), np.cumsum([0, *map(len, cells)]))
+    assert [unpacked_small(packed[n : n + 1]).tolist() for n in range(len(cells))] == cells
+
+
 def test_a_sample_is_bounded_balanced_and_repeatable(spark):
     ids = spark.range(3000).toDF("doc_id")
     labels = ids.selectExpr("doc_id", "CASE WHEN doc_id < 20 THEN 'rare' ELSE 'usual' END AS label")
