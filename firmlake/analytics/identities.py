@@ -1,12 +1,12 @@
 """Decide which individual partners are the same person.
 
 The registry shows only six digits of a person's document, so different people share a value. Names
-lose their accents, have middle names cut to an initial, or break off early. Spellings are merged
-only under the same document, and only where a single person can be meant: a doubtful spelling stays
-a person of its own. No step compares all pairs of spellings.
+lose their accents, have given names cut to an initial, or break off early. Spellings are merged
+only under the same document and about the same age, and only where a single person can be meant: a
+doubtful spelling stays a person of its own. No step compares all pairs of spellings.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.domains import INDIVIDUAL_PARTNER
@@ -35,9 +35,9 @@ def resolve_persons(partners: DataFrame) -> DataFrame:
             "cod_faixa_etaria AS age_band",
         )
     )
-    complete = rows.dropna(subset=["document", "name"])
-    persons = _merge_spellings(complete.select("document", "name").distinct())
-    placed = scratch.store(lookup_join(complete, persons, ["document", "name"]))
+    complete = _with_holders(rows.dropna(subset=["document", "name"]))
+    persons = _merge_spellings(complete.select("holder", "name").distinct())
+    placed = scratch.store(lookup_join(complete, persons, ["holder", "name"]).drop("holder"))
 
     resolved = (
         placed.withColumn("matched_by", F.lit("document_and_name"))
@@ -60,20 +60,48 @@ def _comparable(name: str) -> str:
     return rf"nullif(regexp_replace({words}, r'^([^ ]++ .+?) \1(?: .*)?$', '$1'), '')"
 
 
+def _with_holders(rows: DataFrame) -> DataFrame:
+    """Add the `holder`: the document, and the generation among the people who show it.
+
+    People age into the next band, so a run of neighbouring bands is one generation. A row without a
+    band belongs to the only generation, or else to none.
+    """
+    band = "IF(age_band RLIKE r'^[1-9]\\z', int(age_band), NULL)"
+    bands = rows.groupBy("document").agg(F.expr(f"collect_set({band}) AS bands"))
+    starts = "filter(bands, band -> NOT array_contains(bands, band - 1))"
+    own = f"array_max(filter({starts}, start -> start <= {band}))"
+    generation = f"coalesce({own}, IF(size({starts}) = 1, array_min(bands), 0))"
+    holder = f"concat({generation}, ':', document) AS holder"
+    return lookup_join(rows, bands, ["document"]).selectExpr(*rows.columns, holder)
+
+
+def _outline(name: str) -> str:
+    """A name with its middle names cut to initials."""
+    return f"regexp_replace({name}, r'(?<= )([^ ])[^ ]*+(?= )', '$1')"
+
+
+def _spell_out_first_name() -> Column:
+    """`name`, with a first initial spelled out if only one first name has that outline after it."""
+    first, rest = "substring_index(name, ' ', 1)", "regexp_replace(name, '^[^ ]+', '')"
+    alike = f"OVER (PARTITION BY holder, left(name, 1), {_outline(rest)})"
+    least, greatest = (f"{pick}(nullif({first}, left(name, 1))) {alike}" for pick in ("min", "max"))
+    return F.expr(f"IF({least} = {greatest}, {least} || {rest}, name)")
+
+
 def _merge_spellings(spellings: DataFrame) -> DataFrame:
-    """Each distinct `document` and `name` with its `person`: the document and the fullest name.
+    """Each distinct `holder` and `name` with its `person`: the holder and the fullest name.
 
     Names with the same outline (first name, middle initials, last name) are one person if each
     agrees word by word with the longest. ANA M LIMA thus joins ANA MARIA LIMA, unless the document
     also has an ANA MARTA LIMA.
     """
-    outline = r"regexp_replace(uncut, r'(?<= )([^ ])[^ ]*+(?= )', '$1')"
     # Spellings that can be merged agree in the first name and the initial after it.
-    block = F.regexp_extract("name", "^[^ ]+ ?.?", 0)
-    names = _complete_cuts(spellings.withColumns({"block": block, "uncut": F.col("name")}), "uncut")
-    names = _complete_cuts(names.withColumn("outline", F.expr(outline)), "outline")
+    block = F.regexp_extract("uncut", "^[^ ]+ ?.?", 0)
+    names = spellings.withColumn("uncut", _spell_out_first_name()).withColumn("block", block)
+    names = _complete_cuts(names, "uncut")
+    names = _complete_cuts(names.withColumn("outline", F.expr(_outline("uncut"))), "outline")
 
-    alike = Window.partitionBy("document", "block", "outline")
+    alike = Window.partitionBy("holder", "block", "outline")
     longest = F.max(F.expr("struct(length(uncut), uncut)")).over(alike)["uncut"]
     agrees = F.expr(
         "forall(zip_with(split(longest, ' '), split(uncut, ' '),"
@@ -86,7 +114,7 @@ def _merge_spellings(spellings: DataFrame) -> DataFrame:
     )
     # A cut name that had several continuations may have only one now that they are merged.
     return _complete_cuts(names, "fullest").selectExpr(
-        "document", "name", "struct(document, fullest AS name) AS person"
+        "holder", "name", "struct(holder, fullest AS name) AS person"
     )
 
 
@@ -94,10 +122,10 @@ def _complete_cuts(names: DataFrame, column: str) -> DataFrame:
     """Replace each text that is the start of exactly one longer text by that text.
 
     In sorted order a text stands just before its continuations, so neighbours tell it all. A window
-    holds the distinct spellings of one document and block.
+    holds the distinct spellings of one holder and block.
     """
     text = F.col(column)
-    descending = Window.partitionBy("document", "block").orderBy(text.desc(), "name")
+    descending = Window.partitionBy("holder", "block").orderBy(text.desc(), "name")
     so_far = descending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = descending.rowsBetween(Window.unboundedPreceding, -1)
 

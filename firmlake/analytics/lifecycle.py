@@ -1,12 +1,15 @@
 """Openings, closures and changes of status over time."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmlake.domains import ACTIVE_STATUS, HALTED_STATUSES
-from firmlake.functions import is_in, month_number, month_start
+from firmlake.domains import ACTIVE_STATUS, CLOSED_STATUS, HALTED_STATUSES
+from firmlake.functions import activity_section, is_in, literal, month_number, month_start
 from firmlake.models import staging
-from firmlake.sources.layouts import LOAD_TIME
+from firmlake.models.rollups import sites_per_company
+from firmlake.sources.layouts import COMPANY_KEY, LOAD_TIME
 
 
 def _calendar(*keys: str):
@@ -69,3 +72,37 @@ def status_transitions(raw_sites: DataFrame) -> DataFrame:
     )
     reactivated = f"{is_in('from_status', HALTED_STATUSES)} AND to_status = '{ACTIVE_STATUS}'"
     return steps.where("from_status != to_status").selectExpr("*", f"{reactivated} AS reactivated")
+
+
+def company_survival(companies: DataFrame, sites: DataFrame, as_of: date) -> DataFrame:
+    """Kaplan-Meier survival by activity section and age in years; open companies are censored.
+
+    A company closes with the last of its sites. One whose closing date is unknown or before its
+    opening says nothing and is left out. Companies are first reduced to counts per lifetime.
+    """
+    closing = [
+        f"bool_and(cod_situacao_cadastral <=> '{CLOSED_STATUS}') AS ended",
+        "max(data_situacao_cadastral) AS ended_on",
+    ]
+    lives = (
+        sites_per_company(sites, more=closing)
+        .join(companies, COMPANY_KEY, "left_semi")
+        .where(f"data_inicio_atividade <= {literal(as_of)}")
+        .where("NOT ended OR ended_on >= data_inicio_atividade")
+        .selectExpr("*", f"ended AND ended_on <= {literal(as_of)} AS is_closed")
+    )
+    last_year = f"IF(is_closed, year(ended_on), {as_of.year})"
+    lifetimes = lives.groupBy(
+        F.expr(f"{activity_section('cod_cnae_principal')} AS cod_secao"),
+        F.expr(f"{last_year} - year(data_inicio_atividade) AS years"),
+    ).agg(F.expr("count(*) AS companies"), F.expr("count_if(is_closed) AS closures"))
+    ages = (
+        lifetimes.selectExpr("*", "explode(sequence(0, years)) AS age")
+        .groupBy("cod_secao", "age")
+        .agg(
+            F.expr("sum(companies) AS at_risk"),
+            F.expr("sum(IF(age = years, closures, 0)) AS closed"),
+        )
+    )
+    so_far = Window.partitionBy("cod_secao").orderBy("age")
+    return ages.withColumn("survival", F.product(F.expr("1 - closed / at_risk")).over(so_far))

@@ -4,6 +4,8 @@ Both are plain aggregations, so even a company with millions of sites is reduced
 and every later join on the company key is one to one.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +21,10 @@ def _of_head_office(column: str) -> Column:
     return F.expr(f"min(IF({eligible}, {preference}, NULL)).{column}")
 
 
-def sites_per_company(sites: DataFrame, active_status: str = ACTIVE_STATUS) -> DataFrame:
-    """Site counts, earliest opening, head-office state and activity, and latest load time."""
+def sites_per_company(
+    sites: DataFrame, active_status: str = ACTIVE_STATUS, more: Sequence[str] = ()
+) -> DataFrame:
+    """Site counts, earliest opening, head-office state and activity, latest load, and `more`."""
     is_active = f"cod_situacao_cadastral = {literal(active_status)}"
     return sites.groupBy(COMPANY_KEY).agg(
         F.expr("count(*) AS qtd_estabelecimentos"),
@@ -29,6 +33,7 @@ def sites_per_company(sites: DataFrame, active_status: str = ACTIVE_STATUS) -> D
         _of_head_office("uf").alias("uf_matriz"),
         _of_head_office("cod_cnae_principal").alias("cod_cnae_principal"),
         F.expr(f"max({LOAD_TIME}) AS {LOAD_TIME}"),
+        *map(F.expr, more),
     )
 
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.domains import ACTIVE_STATUS, HEAD_OFFICE, STATUSES
-from firmlake.functions import is_blank, padded_company_key
+from firmlake.functions import is_blank, utc_date
+from firmlake.functions.codes import COMPANY_KEY_WIDTH
 from firmlake.models.fact import FACT_ATTRIBUTES
 from firmlake.models.staging import StagingModel
 from firmlake.operators.frames import differing_rows
-from firmlake.sources.layouts import COMPANY_KEY, DELIVERY, Layout
+from firmlake.sources.layouts import COMPANY_KEY, DELIVERY, LOAD_TIME, Layout
 
 
 def repeated_keys(model: StagingModel, landed: DataFrame) -> DataFrame:
@@ -46,14 +47,36 @@ def service_mismatches(profiles: DataFrame, enrichment: DataFrame) -> DataFrame:
 
 
 def split_companies(companies: DataFrame) -> DataFrame:
-    """Staged companies whose key has the wrong length while its padded form is a company too.
+    """Staged companies whose key differs from another's only in leading zeros.
 
-    They are most likely one company, whose sites and partners are now divided between two rows.
+    They are most likely one company, whose sites and partners are now divided between rows. Its
+    `full_key` is the spelling of the right length, or else the longest.
     """
-    keys = companies.selectExpr(COMPANY_KEY, f"{padded_company_key(COMPANY_KEY)} AS full_key")
-    well_formed = keys.where(f"{COMPANY_KEY} = full_key").select("full_key")
-    suspects = keys.where(f"{COMPANY_KEY} != full_key")
-    return suspects.join(well_formed, "full_key", "left_semi").select(COMPANY_KEY, "full_key")
+    preference = f"struct(length({COMPANY_KEY}) = {COMPANY_KEY_WIDTH}, length({COMPANY_KEY}))"
+    spellings = f"PARTITION BY trim(LEADING '0' FROM {COMPANY_KEY})"
+    full_key = f"max_by({COMPANY_KEY}, {preference}) OVER ({spellings}) AS full_key"
+    return companies.selectExpr(COMPANY_KEY, full_key).where(f"{COMPANY_KEY} != full_key")
+
+
+def tax_flag_conflicts(tax_regime: DataFrame) -> DataFrame:
+    """Tax options whose flag contradicts their dates; a date after the load does not count."""
+    options = ", ".join(
+        f"'{name}', optante_{name}, data_opcao_{name}, data_exclusao_{name}"
+        for name in ("simples", "mei")
+    )
+    rows = tax_regime.selectExpr(
+        COMPANY_KEY,
+        f"stack(2, {options}) AS (regime, optante, data_opcao, data_exclusao)",
+        f"{utc_date(LOAD_TIME)} AS known_on",
+    )
+    entered, left = "((data_opcao <= known_on) IS TRUE)", "((data_exclusao <= known_on) IS TRUE)"
+    ended = f"({left} AND NOT ({entered} AND data_opcao > data_exclusao))"
+    conflict = f"""CASE
+        WHEN optante AND {ended} THEN 'flagged_after_exit'
+        WHEN optante AND NOT {entered} THEN 'flagged_without_entry'
+        WHEN NOT optante AND {entered} AND NOT {ended} THEN 'unflagged_after_entry'
+    END AS conflict"""
+    return rows.selectExpr("*", conflict).where("conflict IS NOT NULL").drop("known_on")
 
 
 def head_office_conflicts(sites: DataFrame) -> DataFrame:

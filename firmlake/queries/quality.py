@@ -135,6 +135,11 @@ def split_company_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.split_companies(companies)
 
 
+def tax_flag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tax options whose flag contradicts their entry and exit dates."""
+    return audits.tax_flag_conflicts(models(spark, data_dir)["stg_tax_regime"])
+
+
 def head_office_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies that have no head office, or more than one."""
     sites = models(spark, data_dir).staged("stg_sites", up_to="cod_matriz_filial")

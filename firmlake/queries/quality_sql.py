@@ -180,9 +180,30 @@ WHERE true IN (capital_differs, activity_differs, opening_differs, status_differ
 
 SPLIT_COMPANY_KEYS = f"""
 {_WITH_MODELS}
-SELECT a.cnpj_basico, b.cnpj_basico AS full_key
-FROM stg_companies a JOIN stg_companies b ON lpad(a.cnpj_basico, 8, '0') = b.cnpj_basico
-WHERE length(a.cnpj_basico) <> 8
+SELECT a.cnpj_basico,
+       first(b.cnpj_basico ORDER BY length(b.cnpj_basico) <> 8, -length(b.cnpj_basico)) AS full_key
+FROM stg_companies a JOIN stg_companies b ON ltrim(a.cnpj_basico, '0') = ltrim(b.cnpj_basico, '0')
+GROUP BY 1 HAVING a.cnpj_basico <> full_key
+"""
+
+_TAX_OPTIONS = " UNION ALL ".join(
+    f"""
+    SELECT cnpj_basico, '{name}' AS regime, optante_{name} AS optante,
+           data_opcao_{name} AS data_opcao, data_exclusao_{name} AS data_exclusao,
+           if(epoch(data_opcao) <= epoch(carregado_em), data_opcao, NULL) AS entered,
+           if(epoch(data_exclusao) <= epoch(carregado_em), data_exclusao, NULL) AS exited
+    FROM stg_tax_regime
+    """
+    for name in ("simples", "mei")
+)
+
+TAX_FLAG_CONFLICTS = f"""
+{_WITH_MODELS}
+SELECT * EXCLUDE (entered, exited),
+       CASE WHEN greatest(entered, exited) IS NULL THEN if(optante, 'flagged_without_entry', NULL)
+            WHEN greatest(entered, exited) = exited THEN if(optante, 'flagged_after_exit', NULL)
+            WHEN NOT optante THEN 'unflagged_after_entry' END AS conflict
+FROM ({_TAX_OPTIONS}) WHERE conflict IS NOT NULL
 """
 
 HEAD_OFFICE_CONFLICTS = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firmlake.analytics import activities, capital, lifecycle, portfolio
 from firmlake.models.bridge import secondary_activity_lists
 from firmlake.models.fact import with_tax_flags
-from firmlake.queries.inputs import history, landed, models
+from firmlake.queries.inputs import AS_OF, history, landed, models
 from firmlake.run import start_of_day
 from firmlake.sources.layouts import SITES
 
@@ -27,6 +27,13 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.status_transitions(landed(spark, data_dir, SITES))
 
 
+def company_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of companies that outlast each age, by activity section."""
+    registry = models(spark, data_dir)
+    companies = registry.staged("stg_companies", up_to="cnpj_basico")
+    return lifecycle.company_survival(companies, registry.staged("stg_sites", up_to="uf"), AS_OF)
+
+
 def portfolio_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age and tax regimes of active companies by state, legal category and size."""
     registry = models(spark, data_dir)

@@ -126,3 +126,24 @@ SELECT a.code AS cod_cnae_a, b.code AS cod_cnae_b, count(*) AS companies,
 FROM supported a JOIN supported b ON a.cnpj_basico = b.cnpj_basico AND a.code < b.code
 GROUP BY a.code, b.code, a.support, b.support HAVING count(*) >= 2
 """
+
+COMPANY_SURVIVAL = f"""
+WITH lives AS MATERIALIZED (
+    SELECT {section("cod_cnae_principal")} AS cod_secao,
+           ended AND ended_on <= DATE '2024-06-30' AS is_closed,
+           if(is_closed, year(ended_on), 2024) - year(data_inicio_atividade) AS lifetime
+    FROM ({COMPANIES_WITH_SITES}) JOIN (
+        SELECT cnpj_basico, count(*) = count(*) FILTER (cod_situacao_cadastral = '08') AS ended,
+               max(data_situacao_cadastral) AS ended_on
+        FROM ({STG_SITES}) GROUP BY 1
+    ) USING (cnpj_basico)
+    WHERE data_inicio_atividade <= DATE '2024-06-30'
+      AND (NOT ended OR ended_on >= data_inicio_atividade)
+)
+SELECT *, product(1 - closed / at_risk) OVER (PARTITION BY cod_secao ORDER BY age) AS survival
+FROM (
+    SELECT cod_secao, age::INT AS age, count(*) AS at_risk,
+           count(*) FILTER (is_closed AND age = lifetime) AS closed
+    FROM (SELECT *, unnest(range(lifetime + 1)) AS age FROM lives) GROUP BY 1, 2
+)
+"""

@@ -16,7 +16,8 @@ _ANSWER_TYPE = (
     " capital_social: STRING, atividade_principal: ARRAY<STRUCT<code: STRING>>>"
 )
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of body"
+# No body can contain its own digest.
+_END_MARK = "md5(body)"
 
 
 def usable_answers(calls: DataFrame) -> DataFrame:
@@ -25,13 +26,13 @@ def usable_answers(calls: DataFrame) -> DataFrame:
     Spark ignores whatever follows the first JSON value. So the body is parsed as the first item
     of a list, and counts only if the end mark turns up as the second.
     """
-    listed = F.concat(F.lit("["), F.col("body"), F.lit(f', {{"status": "{_END_MARK}"}}]'))
+    listed = F.expr(f"""concat('[', body, ', {{"status": "', {_END_MARK}, '"}}]')""")
     items = F.from_json(listed, f"ARRAY<{_ANSWER_TYPE}>", _STRICT_JSON)
     return (
         calls.where(r"http_status < 400 AND body RLIKE r'^\s*\{'")
         # The generator keeps the filters below from parsing the body again.
         .select("*", F.explode(F.array(items)).alias("items"))
-        .where(f"get(items, 1).status = '{_END_MARK}' AND NOT get(items, 0).status <=> 'ERROR'")
+        .where(f"get(items, 1).status = {_END_MARK} AND NOT get(items, 0).status <=> 'ERROR'")
         .selectExpr("consulta_id", "consultado_em", COMPANY_KEY, "get(items, 0) AS answer")
         .selectExpr(
             "consulta_id",

@@ -12,11 +12,11 @@ from tests.tables import partner, raw_tables
 
 
 def resolve(spark, people: list[list[tuple]]) -> dict:
-    """Resolve (document, name) rows, and require that exactly those of one list share an id."""
+    """Resolve rows of document, name and any age band; just those of a list must share an id."""
     rows = [
-        partner(f"{number}-{n}", document, nome_socio=name, faixa_etaria="4")
+        partner(f"{number}-{n}", document, nome_socio=name, faixa_etaria=[*band, "4"][0])
         for number, spellings in enumerate(people)
-        for n, (document, name) in enumerate(spellings)
+        for n, (document, name, *band) in enumerate(spellings)
     ]
     resolved = resolve_persons(staging.PARTNERS.build(raw_tables(spark, socios=rows)("socios")))
     found, expected = defaultdict(set), defaultdict(set)
@@ -53,6 +53,16 @@ def test_different_people_and_doubtful_spellings_stay_apart(spark):
     resolve(spark, people)
 
 
+def test_generations_stay_apart_and_a_first_initial_is_spelled_out(spark):
+    people = [
+        [("1", "JOSE DA SILVA", "8"), ("1", "JOSE DA SILVA", "9")],
+        [("1", "JOSE DA SILVA JUNIOR", "3")],
+        [("2", "A. MARIA LIMA"), ("2", "ANA MARIA LIMA"), ("2", "ANA M. LIMA", None)],
+        *([row] for row in with_document("3", "A. MARIA LIMA", "ANA MARIA LIMA", "ADA MARIA LIMA")),
+    ]
+    resolve(spark, people)
+
+
 def test_incomplete_rows_join_only_a_sole_candidate(spark):
     people = [
         [("1", "RUI PAZ"), ("1", None), (None, "Rui Paz")],

@@ -26,6 +26,7 @@ def test_usable_bodies_are_flattened(spark):
 def test_anything_but_one_json_object_is_dropped(spark):
     bodies = ['{"status": "ERROR"}', '{"situacao": "cut', '{"qsa": [1', "[{}]", "<html>", "null"]
     bodies += ["{} x", "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', "", None]
+    bodies += ['{"situacao":"X"}, {"status":"end of body"}']
     assert_rows(answers(spark, bodies), [])
 
 
