@@ -8,7 +8,7 @@ from firmlake.functions.codes import COMPANY_KEY_WIDTH
 from firmlake.graph.components import connected_components
 from firmlake.graph.cycles import cycles
 from firmlake.graph.roots import root_distances
-from firmlake.operators.joins import lookup_join
+from firmlake.operators.joins import lookup_join, with_group_totals
 from firmlake.sources.layouts import COMPANY_KEY
 from firmlake.storage.scratch import Scratch
 
@@ -84,7 +84,6 @@ def partner_networks(partners: DataFrame) -> DataFrame:
         .join(linked, "node", "left")
         .selectExpr(f"node AS {COMPANY_KEY}", "coalesce(component, node) AS network_id", "persons")
     )
-    networks = companies.groupBy("network_id").agg(
-        F.expr("count(*) AS network_companies"), F.expr("sum(persons) AS network_persons")
-    )
-    return lookup_join(companies.drop("persons"), networks, ["network_id"])
+    scratch.release(seats)
+    totals = {"network_companies": ("sum", "1"), "network_persons": ("sum", "persons")}
+    return with_group_totals(companies, "network_id", COMPANY_KEY, totals).drop("persons")

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.domains import ACTIVE_STATUS
 from firmlake.plans import backfill, build, intake, load, publish, refresh, sample, serving, verify
-from firmlake.plans.landing import land_raw
+from firmlake.plans.landing import land_files, land_raw
+from firmlake.plans.repair import reprocess_delivery
 from firmlake.quality.suite import as_checked
 from firmlake.run import AUDIT_COLUMNS, Run, utc_now
 from firmlake.session import build_session
@@ -21,7 +22,7 @@ from firmlake.sources.dumps import PACKED_SCHEMA, DumpFolder
 from firmlake.sources.landed import Timeline, landed_tables
 from firmlake.sources.layouts import COMPANIES, LAYOUTS, REGISTRY, SITES
 from firmlake.sources.lookup_service import CALLS_SCHEMA
-from firmlake.storage.warehouse import Warehouse
+from firmlake.storage.warehouse import REPORTS, Warehouse
 from firmlake.streaming import history, landing, monitors, sites
 from firmlake.streaming.runner import file_stream
 
@@ -48,6 +49,7 @@ _OPTIONS = {
     "--data": dict(required=True, help="folder with one landed Parquet table per raw table"),
     "--output": dict(required=True, help="the warehouse folder"),
     "--loaded-at": dict(type=_moment, help="the run's time in UTC; repeat it to resume a run"),
+    "--delivery": dict(required=True, type=date.fromisoformat, help="the date of the delivery"),
     "--as-of": dict(type=date.fromisoformat, help="date for company ages (default: today)"),
     "--active-status": dict(default=ACTIVE_STATUS, help="the status code that counts as active"),
     "--sample-size": dict(type=int, default=sample.DEFAULT_SAMPLE_SIZE, help="sites in the sample"),
@@ -69,13 +71,15 @@ _SAMPLE = ("--sample-size", "--enrich", "--calls")
 _COMMAND_OPTIONS = {
     "refresh": ("--input", *_RUN, *_SAMPLE, "--all", "--full-refresh", "--publish"),
     "validate": ("--input", "--output"),
+    "ingest": ("--input", "--output", "--delivery"),
     "extract": ("--input", "--output", *_SAMPLE),
     "load": (*_RUN, "--files"),
     "land": _RUN,
     "snapshot": _RUN,
     "build": (*_RUN, "--full-refresh", "--publish"),
     "check": _RUN,
-    "serve": ("--output",),
+    "serve": ("--output", "--as-of", "--publish"),
+    "reprocess": ("--data", "--output", "--delivery", "--as-of", "--active-status"),
     "backfill": ("--data", "--output", "--as-of", "--active-status"),
     "bootstrap": ("--data", "--output", "--as-of", "--active-status"),
     "stream": ("job", "--feed", "--output", "--every"),
@@ -111,18 +115,36 @@ class Commands:
         """Check every record of a delivery against its layout, and quarantine the bad ones."""
         delivery = DumpFolder(self._spark, self._options.input)
         files = intake.validate_files(delivery, self._warehouse)
-        _show(files.orderBy("rejected", ascending=False))
+        _show(files.read().orderBy("rejected", ascending=False))
+        print(f"The whole report is in {files.location}")
+
+    def ingest(self) -> None:
+        """Convert a delivery's dump files into the landing zone, and account for every file."""
+        delivery = DumpFolder(self._spark, self._options.input)
+        files = land_files(delivery, self._warehouse, self._options.delivery)
+        report = self._warehouse.table(REPORTS, "landed_files").replace(files)
+        _show(report.read().orderBy("rejected_rows", ascending=False))
+        print(f"The whole report is in {report.location}")
+
+    def reprocess(self) -> None:
+        """Replace a landed delivery by its corrected rows, and repair history, sites and fact."""
+        options, read = self._options, landed_tables(self._spark, self._options.data)
+        corrected = {layout.name: read(layout.name) for layout in REGISTRY}
+        run = Run.of_delivery(options.delivery, self._as_of(), options.active_status)
+        changes = reprocess_delivery(self._warehouse, options.delivery, corrected, run)
+        _show(changes.groupBy("model").count())
 
     def extract(self) -> None:
         """Export a coherent sample of a delivery as CSV."""
         options = self._options
-        drawn = sample.CoherentSample(DumpFolder(self._spark, options.input), options.sample_size)
-        drawn.export(self._warehouse)
-        sample.export_enrichment(self._warehouse, drawn.sites, options.enrich, self._calls())
+        delivery, calls = DumpFolder(self._spark, options.input), self._calls()
+        sample.extract(delivery, self._warehouse, options.sample_size, options.enrich, calls)
 
     def load(self) -> None:
         """Replace the raw tables with the exported sample, or with dump files."""
         run, files = self._run(utc_now()), self._options.files
+        if build.has_begun(self._warehouse, run):
+            raise ValueError(f"models were built from a load at or after {run.loaded_at}")
         if files:
             print(load.load_delivery(self._warehouse, DumpFolder(self._spark, files), run))
         else:
@@ -152,6 +174,9 @@ class Commands:
     def serve(self) -> None:
         """Update the monthly sorted tables, the dashboard summary and the analysts' partners."""
         serving.refresh_serving(self._warehouse)
+        if self._options.publish is not None:
+            prefix = f"{self._options.publish}served_"
+            publish.publish_served(self._warehouse, self._as_of(), prefix)
 
     def backfill(self) -> bool:
         """Do a run for each landed delivery that the warehouse has not finished."""

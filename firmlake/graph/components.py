@@ -6,7 +6,7 @@ See Boegeholz, Brand and Todor, "In-database connected component analysis" (ICDE
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.joins import lookup_join
+from firmlake.operators.joins import lookup_join, with_group_totals
 from firmlake.storage.scratch import Scratch
 
 
@@ -39,10 +39,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def name_groups(labels: DataFrame) -> DataFrame:
     """Turn `node` and `label` into `node`, `component` (the smallest member) and `size`."""
-    groups = labels.groupBy("label").agg(
-        F.expr("min(node) AS component"), F.expr("count(*) AS size")
-    )
-    return lookup_join(labels, groups, ["label"]).drop("label")
+    totals = {"component": ("min", "node"), "size": ("sum", "1")}
+    return with_group_totals(labels, "label", "node", totals).drop("label")
 
 
 def _merge_neighbours(graph: DataFrame, seed: int) -> DataFrame:

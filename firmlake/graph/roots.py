@@ -1,10 +1,13 @@
 """Shortest distances from the roots of a directed graph."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.joins import lookup_join
 from firmlake.storage.scratch import Scratch
+from firmlake.storage.table import Table
 
 
 def root_distances(edges: DataFrame) -> DataFrame:
@@ -26,7 +29,7 @@ def root_distances(edges: DataFrame) -> DataFrame:
     reached = _relax(roots, hops, scratch)
     scratch.release(graph, hops)
 
-    paths = anchors.where("parents > 0").join(reached, "anchor")
+    paths = lookup_join(anchors.where("parents > 0"), reached, ["anchor"])
     return paths.selectExpr("node", "root", "CAST(depth + steps AS INT) AS depth")
 
 
@@ -64,22 +67,20 @@ def _nearest_junctions(graph: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _relax(roots: DataFrame, hops: DataFrame, scratch: Scratch) -> DataFrame:
-    """Shortest depths of junctions (`anchor`) below each root; only improved depths travel on."""
-    reached, improved = roots.selectExpr("*", "true AS improved"), True
-    while improved:
-        offers = lookup_join(hops, reached.where("improved"), ["anchor"]).selectExpr(
-            "target AS anchor", "root", "depth + steps AS depth"
-        )
-        known = reached.selectExpr("anchor", "root", "depth", "depth AS previous")
-        best = (
-            known.unionByName(offers, allowMissingColumns=True)
-            .groupBy("anchor", "root")
-            .agg(
-                F.expr("min(depth) AS depth"),
-                F.expr("NOT min(depth) <=> min(previous) AS improved"),
-            )
+    """Shortest depths of junctions (`anchor`) below each root.
+
+    Only improved depths travel on, and a pass writes only those, beside the earlier ones.
+    """
+    found, frontier = Table(roots.sparkSession, scratch.new_path()), roots
+    for level in count():
+        found.replace_partitions(frontier, F.lit(level), notes={"improved": F.count("*")})
+        if not found.notes["improved"]:
+            break
+        offers = (
+            lookup_join(hops, found.read(str(level).__eq__), ["anchor"])
+            .groupBy(F.col("target").alias("anchor"), "root")
+            .agg(F.expr("min(depth + steps) AS depth"))
         )
-        before = reached
-        reached, improved = scratch.store_counting(best, "improved")
-        scratch.release(before)
-    return reached.drop("improved")
+        known = found.read().withColumnRenamed("depth", "known")
+        frontier = lookup_join(offers, known, ["anchor", "root"], "left_anti", "known <= depth")
+    return found.read().groupBy("anchor", "root").agg(F.expr("min(depth) AS depth"))

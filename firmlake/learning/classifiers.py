@@ -56,16 +56,16 @@ def _classify(
     Without any training row the prediction is `default`.
     """
     kept = [column for column in rows.columns if column != "tokens"]
-    rows = Scratch(rows.sparkSession).store(rows)
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=width, binary=True)
-    rows = hashing.transform(rows)
-    training = rows.where(f"NOT held_out AND {label} IS NOT NULL")
-    # Labels come from a fixed code list.
-    classes = sorted(value for (value,) in training.select(label).distinct().collect())
-    if not classes:
-        return rows.selectExpr(*kept, f"string({literal(default)}) AS {predicted}")
-
-    listed = f"array({', '.join(map(literal, classes))})"
-    numbered = training.withColumn("label", F.expr(f"array_position({listed}, {label}) - 1"))
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(numbered)
-    return model.transform(rows).selectExpr(*kept, f"get({listed}, int(prediction)) AS {predicted}")
+    with Scratch(rows.sparkSession) as scratch:
+        rows = hashing.transform(scratch.store(rows))
+        training = rows.where(f"NOT held_out AND {label} IS NOT NULL")
+        # Labels come from a fixed code list.
+        classes = sorted(value for (value,) in training.select(label).distinct().collect())
+        prediction = f"string({literal(default)})"
+        if classes:
+            listed = f"array({', '.join(map(literal, classes))})"
+            number = F.expr(f"array_position({listed}, {label}) - 1")
+            model = NaiveBayes(smoothing=_SMOOTHING).fit(training.withColumn("label", number))
+            rows, prediction = model.transform(rows), f"get({listed}, int(prediction))"
+        return scratch.finish(rows.selectExpr(*kept, f"{prediction} AS {predicted}"))

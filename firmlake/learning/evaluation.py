@@ -1,5 +1,6 @@
 """The split into training and held-out companies, and quality measures on the latter."""
 
+import warnings
 import logging
 from collections.abc import Callable
 
@@ -16,6 +17,9 @@ _SCORE_BINS = 10_000
 
 _log = logging.getLogger(__name__)
 
+# Fits run until they converge; this only stops one that never would.
+MOST_ITERATIONS = 500
+
 
 def accuracy(predictions: DataFrame, label: str, predicted: str) -> DataFrame:
     """On labelled held-out rows: the share predicted right, and that of the commonest label."""
@@ -68,3 +72,9 @@ def store_with_quality(
     )
     _log.info("held-out quality of %s: %s", name, report.notes)
     return stored
+
+
+def warn_unless_converged(model: str, iterations: int) -> None:
+    """Say so if a fit ended because it ran out of iterations."""
+    if iterations >= MOST_ITERATIONS:
+        warnings.warn(f"{model} has not converged after {iterations} iterations", stacklevel=2)

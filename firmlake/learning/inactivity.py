@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions import activity_section, aliased
-from firmlake.learning.evaluation import HELD_OUT
+from firmlake.learning.evaluation import HELD_OUT, MOST_ITERATIONS, warn_unless_converged
 from firmlake.sources.layouts import COMPANY_KEY
-from firmlake.storage.scratch import Scratch, scratch_path
+from firmlake.storage.scratch import Scratch
 
 # Numbers are scaled to a similar spread. Texts and flags enter as categories, nulls not at all.
 _FEATURES = {
@@ -34,10 +34,15 @@ def score_inactivity(profiles: DataFrame) -> DataFrame:
 
     Held-out companies are scored but not trained on. Without training rows every score is 0.5.
     """
-    columns = (COMPANY_KEY, "held_out", "inactive")
     label = "qtd_estabelecimentos_ativos = 0 AS inactive"
     rows = profiles.selectExpr(COMPANY_KEY, HELD_OUT, label, *aliased(_FEATURES))
-    rows, training_rows = Scratch(rows.sparkSession).store_counting(rows, "NOT held_out")
+    with Scratch(rows.sparkSession) as scratch:
+        return scratch.finish(_scored(rows, scratch))
+
+
+def _scored(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    columns = (COMPANY_KEY, "held_out", "inactive")
+    rows, training_rows = scratch.store_counting(rows, "NOT held_out")
     if not training_rows:
         return rows.selectExpr(*columns, "0.5D AS score")
 
@@ -46,11 +51,16 @@ def score_inactivity(profiles: DataFrame) -> DataFrame:
     )
     rows = hasher.transform(rows).withColumn("label", F.col("inactive").cast("double"))
     regression = LogisticRegression(
-        maxIter=20, tol=1e-4, regParam=_SHRINKAGE / training_rows, standardization=False
+        maxIter=MOST_ITERATIONS,
+        tol=1e-4,
+        regParam=_SHRINKAGE / training_rows,
+        standardization=False,
     )
+    fitted = regression.fit(rows.where("NOT held_out"))
+    warn_unless_converged("the inactivity model", fitted.summary.totalIterations)
     # A fresh model's training summary holds the session, which cannot be sent to executors.
-    path = scratch_path(rows.sparkSession)
-    regression.fit(rows.where("NOT held_out")).save(path)
+    path = scratch.new_path()
+    fitted.save(path)
     model = LogisticRegressionModel.load(path)
     probability = vector_to_array(F.col("probability"))[1]
     # The last digits depend on the order in which tasks add up the gradient.

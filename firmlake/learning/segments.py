@@ -5,6 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.learning.evaluation import MOST_ITERATIONS, warn_unless_converged
 from firmlake.sources.layouts import COMPANY_KEY
 from firmlake.storage.scratch import Scratch
 
@@ -20,7 +21,12 @@ def segment_companies(fact: DataFrame, segments: int = 8, seed: int = 1) -> Data
     The measures are long-tailed, so their logarithms are used, scaled to unit variance.
     """
     logarithms = [f"log1p(greatest({name}, 0)) AS {name}" for name in MEASURES]
-    logs = Scratch(fact.sparkSession).store(fact.selectExpr(COMPANY_KEY, *logarithms))
+    with Scratch(fact.sparkSession) as scratch:
+        logs = scratch.store(fact.selectExpr(COMPANY_KEY, *logarithms))
+        return scratch.finish(_clustered(logs, segments, seed))
+
+
+def _clustered(logs: DataFrame, segments: int, seed: int) -> DataFrame:
     varying = _scaled_measures(logs)
     if not varying:
         return logs.selectExpr(COMPANY_KEY, "0 AS segment", "0D AS distance")
@@ -29,7 +35,9 @@ def segment_companies(fact: DataFrame, segments: int = 8, seed: int = 1) -> Data
     assembler = VectorAssembler(inputCols=list(MEASURES), outputCol="features")
     # Many companies have equal measures; training sees each point once, with a weight.
     weighted = assembler.transform(points.groupBy(*MEASURES).count())
-    model = KMeans(k=segments, seed=seed, maxIter=30, tol=0.01, weightCol="count").fit(weighted)
+    k_means = KMeans(k=segments, seed=seed, maxIter=MOST_ITERATIONS, tol=0.01, weightCol="count")
+    model = k_means.fit(weighted)
+    warn_unless_converged("the segmentation", model.summary.numIter)
     assigned = model.transform(assembler.transform(points))
 
     means = assigned.groupBy("prediction").agg(

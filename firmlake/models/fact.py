@@ -4,6 +4,7 @@ Every input has one row per company and is already partitioned by that key, so t
 shuffle and cannot be skewed.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -68,8 +69,11 @@ def with_tax_flags(companies: DataFrame, tax_regime: DataFrame) -> DataFrame:
 
 
 def active_company_fact(
-    active_companies: DataFrame, partner_counts: DataFrame, tax_regime: DataFrame
+    active_companies: DataFrame,
+    partner_counts: DataFrame,
+    tax_regime: DataFrame,
+    more: Sequence[str] = (),
 ) -> DataFrame:
-    """The whole fact, with the columns of `FACT_COLUMNS`."""
+    """The whole fact, with the columns of `FACT_COLUMNS` and `more` of the companies'."""
     rows = with_tax_flags(with_partner_counts(active_companies, partner_counts), tax_regime)
-    return rows.selectExpr(*FACT_COLUMNS)
+    return rows.selectExpr(*FACT_COLUMNS, *more)

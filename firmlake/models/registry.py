@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from firmlake.domains import ACTIVE_STATUS
+from firmlake.functions import aliased
 from firmlake.models import dimensions, fact, rollups, staging
 from firmlake.operators.frames import empty_frame
 from firmlake.sources.landed import RawReader
@@ -30,6 +31,7 @@ class Models:
         stored: Models that are already built, by name. They are used in place of a rebuild.
         shared: Staging models that always end at the given column, whatever a caller needs. A query
             over several models then computes each of them only once.
+        measures: Further columns of the fact, each with its SQL aggregate over a company's sites.
     """
 
     read_raw: RawReader
@@ -37,6 +39,7 @@ class Models:
     active_status: str = ACTIVE_STATUS
     stored: Mapping[str, DataFrame] = field(default_factory=dict)
     shared: Mapping[str, str] = field(default_factory=dict)
+    measures: Mapping[str, str] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         """A staging model or a mart by its published name."""
@@ -72,7 +75,8 @@ class Models:
 
     def site_rollup(self) -> DataFrame:
         """The sites reduced to one row per company."""
-        return rollups.sites_per_company(self.staged("stg_sites", up_to="uf"), self.active_status)
+        sites = self.staged("stg_sites", up_to=None if self.measures else "uf")
+        return rollups.sites_per_company(sites, self.active_status, aliased(self.measures))
 
     def company_profiles(self) -> DataFrame:
         """Companies that have a site, active or not."""
@@ -93,7 +97,7 @@ class Models:
 
     def _fact(self) -> DataFrame:
         return fact.active_company_fact(
-            self.active_companies(), self.partner_counts(), self.tax_flags()
+            self.active_companies(), self.partner_counts(), self.tax_flags(), list(self.measures)
         )
 
     def _company_dimension(self) -> DataFrame:

@@ -46,6 +46,10 @@ class StagingModel:
     rules: Mapping[str, str]
     labels: Mapping[str, tuple[str, Mapping[str, str]]] = field(default_factory=dict)
 
+    def with_rules(self, rules: Mapping[str, str]) -> "StagingModel":
+        """The model with further columns, which come last in the tie rule."""
+        return replace(self, rules={**self.rules, **rules})
+
     def up_to(self, column: str) -> "StagingModel":
         """The model with its key and the columns up to `column`.
 

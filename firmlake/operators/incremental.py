@@ -1,79 +1,72 @@
 """Incremental loads behind a high-water mark."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmlake.storage.buckets import Buckets
+from firmlake.storage.keyed import KeyedTable
 from firmlake.storage.scratch import Scratch
-from firmlake.storage.table import Notes, Table
+from firmlake.storage.table import Notes
 
+# The filter of a table that has no mark.
+EVERY_ROW = "true"
 
-def upsert(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """`stored` with the rows of `batch` replacing those of the same key; null replaces nothing."""
-    kept = stored.join(batch, key, "left_anti").selectExpr(*stored.columns)
-    return kept.unionByName(batch)
+
+def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`stored` with the rows of `batch` replacing those of the same key; null replaces nothing.
+
+    A column that only one side has is null on the other.
+    """
+    return not_replaced(stored, batch, key).unionByName(batch, allowMissingColumns=True)
+
+
+def not_replaced(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `stored` rows whose key is not in `batch`.
+
+    Spark would push an anti join below a `repartition` of `stored`, and then shuffle it twice.
+    """
+    marked = stored.join(batch.selectExpr(*key, "true AS _replaced"), list(key), "left")
+    return marked.where("_replaced IS NULL").selectExpr(*stored.columns)
 
 
 def load_increment(
-    table: Table,
+    target: KeyedTable,
     build_batch: Callable[[str], DataFrame],
-    key: str,
     time: str,
-    position: int,
+    notes: Notes,
     rebuild: bool = False,
 ) -> None:
-    """Upsert the rows loaded since the newest row of `table`.
+    """Upsert the rows loaded since the newest row of `target`, rewriting only their buckets.
 
     The mark is measured during each write and committed with it, so finding it takes no scan, and
     it reaches the source as a constant. An empty table has no mark and takes all rows. The commit
-    also notes the table's `rows` and how many of them were `written` by this load.
-
-    The batch is stored before the merge, so it is computed once and Spark knows its size. A large
-    table is kept in buckets of its key, and then only the batch is shuffled.
+    also notes how many rows were `written` by this load.
 
     Args:
-        table: The target.
+        target: The table, with the key by which batch rows replace stored rows.
         build_batch: Gets the mark as a SQL filter on `time`, to apply where it is cheapest, and
-            returns one row per key.
-        key: The column by which batch rows replace stored rows.
+            returns one row per key. It may have columns that the table lacks so far.
         time: The load time column.
-        position: The run's place among all runs. A table that has seen it is left as it is.
+        notes: Has the run's `position` among all runs. A table that has seen it is left as it is.
         rebuild: Discard the stored rows and their mark.
     """
-    if table.has_applied(position) and not rebuild:
+    table = target.table
+    if table.has_applied(notes["position"]) and not rebuild:
         return
     mark = None if rebuild else table.notes.get("mark")
-    is_new = "true" if mark is None else f"{time} > timestamp_micros({mark}L)"
-    notes = {
-        "position": position,
-        "mark": F.expr(f"unix_micros(max({time}))"),
-        "rows": F.expr("count(*)"),
-        "written": F.expr("count(*)"),
-    }
+    measured = {**notes, "mark": F.expr(f"unix_micros(max({time}))")}
     if mark is None:
-        table.replace(build_batch(is_new), notes=notes)
+        target.rebuild(build_batch(EVERY_ROW), {**measured, "written": F.count("*")})
         return
     with Scratch(table.spark) as scratch:
-        batch, written = scratch.store_counting(build_batch(is_new))
-        if written:
-            buckets = Buckets.for_size(key, table.notes["rows"] + written)
-            _merge(table, batch, key, buckets, {**notes, "written": written})
+        batch = target.stage(build_batch(f"{time} > timestamp_micros({mark}L)"), scratch)
+        if batch.size:
+            measured["written"] = batch.size
+            target.rewrite(batch, partial(upsert, key=target.key), measured)
         else:
-            table.annotate({"position": position, "written": 0})
-
-
-def _merge(table: Table, batch: DataFrame, key: str, buckets: Buckets | None, notes: Notes) -> None:
-    if buckets is None:
-        table.replace(upsert(table.read(), batch, key), notes=notes)
-        return
-    if table.notes.get("buckets") == buckets.count:
-        stored = buckets.load(table.spark, table.location, table.schema)
-    else:
-        stored = buckets.shuffle(table.read())
-    merged = upsert(stored, buckets.shuffle(batch), key)
-    table.replace(merged, buckets, {**notes, "buckets": buckets.count})
+            table.annotate({**notes, "written": 0})
 
 
 def mark_report(rows: DataFrame, batch: str, time: str, stored: str) -> DataFrame:

@@ -1,10 +1,14 @@
 """Joins from many rows to few, where one key may hold much of the large side."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.session import shuffle_width
+
+_PARTS_PER_PARTITION = 16
+
 
 def lookup_join(
     rows: DataFrame,
@@ -42,3 +46,28 @@ def with_parent(rows: DataFrame, parents: DataFrame, keys: Sequence[str]) -> Dat
 def without_parent(rows: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `parents`."""
     return lookup_join(rows, parents.select(*keys).distinct(), keys, "left_anti")
+
+
+def with_group_totals(
+    rows: DataFrame, group: str, member: str, totals: Mapping[str, tuple[str, str]]
+) -> DataFrame:
+    """Add aggregates over each row's `group`, without ever putting a large group in one task.
+
+    Groups are salted by `member`. The totals are added up over the parts of a group, and each part
+    then joins its own copy of them.
+
+    Args:
+        rows: Has `group` and `member`.
+        group: A column.
+        member: A column with many values in a large group.
+        totals: By name, `sum`, `min` or `max` and the SQL that it is taken of.
+    """
+    parts = shuffle_width(rows.sparkSession) * _PARTS_PER_PARTITION
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(member), F.lit(parts)))
+    partial = salted.groupBy(group, "_salt").agg(
+        *(F.expr(f"{merge}({value}) AS {name}") for name, (merge, value) in totals.items())
+    )
+    of_group = f"OVER (PARTITION BY {group})"
+    merged = [f"{merge}({name}) {of_group} AS {name}" for name, (merge, _) in totals.items()]
+    whole = partial.selectExpr(group, "_salt", *merged)
+    return lookup_join(salted, whole, [group, "_salt"]).drop("_salt")

@@ -7,18 +7,15 @@ from pyspark.sql import functions as F
 def first_rows(rows: DataFrame, block: str, line: str, size: int) -> DataFrame:
     """The first `size` rows by `block` and `line`, numbered from 1 in `sample_position`.
 
-    A plain top-n would send `size` rows from every input task to a single one. Counting the rows
-    per block first finds the first block that is not needed, and only earlier ones take part. Both
-    windows below are bounded by `size`.
+    Each block numbers its own rows after those of the earlier blocks, so no task holds them all.
     """
-    blocks = rows.groupBy(block).count().orderBy(block).limit(size + 1)
     rows_before = F.sum("count").over(Window.orderBy(block)) - F.col("count")
-    unneeded = blocks.withColumn("rows_before", rows_before).where(F.col("rows_before") >= size)
-    is_early = F.col(block) < unneeded.agg(F.min(block)).scalar()
-    leading = rows.where(F.coalesce(is_early, F.lit(True)))
-    head = leading.orderBy(block, line).limit(size)
-    position = F.row_number().over(Window.orderBy(block, line)).cast("long")
-    return head.select(position.alias("sample_position"), "*")
+    blocks = rows.groupBy(block).count().select(block, rows_before.alias("rows_before"))
+    place = F.row_number().over(Window.partitionBy(block).orderBy(line))
+    numbered = rows.join(blocks.where(F.col("rows_before") < size), block).select(
+        (F.col("rows_before") + place).alias("sample_position"), *rows.columns
+    )
+    return numbered.where(F.col("sample_position") <= size)
 
 
 def smallest_values(rows: DataFrame, column: str, size: int) -> DataFrame:

@@ -54,14 +54,14 @@ def backfill(
     return log.read()
 
 
-def replay(timeline: Timeline, warehouse: Warehouse, as_of: date, steps: Sequence[Step]) -> None:
-    """Run only some `steps` for every delivery, reading the landed rows where they lie.
+def replay(timeline: Timeline, warehouse: Warehouse, settings: Run, steps: Sequence[Step]) -> None:
+    """Run only some `steps` for every delivery, with `settings`, on the landed rows in place.
 
     Each step skips the deliveries that its table has seen, so this also resumes a stopped replay.
     Without any delivery the steps run once on no rows, which creates their tables.
     """
     for day in timeline.dates or [_BEFORE_ANY_DELIVERY]:
-        run = Run.of_delivery(day, as_of)
+        run = settings.on(day)
         for step in steps:
             step(warehouse, timeline.latest(day), run)
         warehouse.discard_own_superseded()

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from firmlake.models import staging
 from firmlake.models.history import advance_history
 from firmlake.models.registry import DIMENSIONS, FACT, Models
-from firmlake.operators.incremental import load_increment
+from firmlake.operators.incremental import EVERY_ROW, load_increment
 from firmlake.operators.joins import with_parent
 from firmlake.run import Run
 from firmlake.session import run_together
 from firmlake.sources.landed import RawReader
 from firmlake.sources.layouts import COMPANIES, COMPANY_KEY, LOAD_TIME, SITES
+from firmlake.storage.keyed import KeyedTable
+from firmlake.storage.table import Notes
 from firmlake.storage.warehouse import MARTS, Warehouse
 
 # Staging views that were already computed for this run, by name.
@@ -31,25 +33,53 @@ def refuse_earlier_run(warehouse: Warehouse, run: Run) -> None:
         raise ValueError(f"the warehouse has already seen a run later than {run.loaded_at}")
 
 
+def has_begun(warehouse: Warehouse, run: Run) -> bool:
+    """Whether history or sites have taken in the raw tables of this run, or of a later one."""
+    return warehouse.history.has_applied(run.position) or warehouse.sites.has_applied(run.position)
+
+
 def store_history(warehouse: Warehouse, read_raw: RawReader, run: Run) -> None:
-    """Merge the raw companies into the history of capital and size."""
+    """Merge the raw companies into the history of capital and size.
+
+    Versions lie in folders by their end. So a run replaces the open ones and adds a folder with
+    those that it closed, and files of closed versions are never read or written again.
+    """
     table = warehouse.history
     if table.has_applied(run.position):
         return
-    stored = table.read() if table.exists else None
-    store_versions(warehouse, advance_history(stored, read_raw(COMPANIES.name), run.loaded_at), run)
+    still_open = table.read(lambda end: end is None) if table.exists else None
+    versions = advance_history(still_open, read_raw(COMPANIES.name), run.loaded_at)
+    closed = table.notes.get("rows", 0) - table.notes.get("open", 0)
+    table.replace_partitions(versions, F.unix_micros("valid_to"), notes=_history_notes(run, closed))
 
 
 def store_versions(warehouse: Warehouse, versions: DataFrame, run: Run) -> None:
     """Commit `versions` as the whole history after `run`."""
-    warehouse.history.replace(
-        versions,
-        notes={
-            "position": run.position,
-            "rows": F.expr("count(*)"),
-            "open": F.expr("count_if(valid_to IS NULL)"),
-        },
-    )
+    rebuild_history(warehouse, versions, _history_notes(run, untouched=0))
+
+
+def rebuild_history(warehouse: Warehouse, versions: DataFrame, notes: Notes) -> None:
+    """Make `versions` the whole history, in the layout that `store_history` needs."""
+    warehouse.history.replace(versions, F.unix_micros("valid_to"), notes)
+
+
+def _history_notes(run: Run, untouched: int) -> Notes:
+    still_open = F.expr("count_if(valid_to IS NULL)")
+    return {"position": run.position, "rows": F.count("*") + untouched, "open": still_open}
+
+
+def keyed_sites(warehouse: Warehouse) -> KeyedTable:
+    """The stored sites. They go by their own key, so a company with many is spread evenly."""
+    return KeyedTable(warehouse.sites, staging.SITES.key)
+
+
+def keyed_fact(warehouse: Warehouse) -> KeyedTable:
+    """The stored fact."""
+    return KeyedTable(warehouse.fact, (COMPANY_KEY,))
+
+
+def _run_notes(run: Run) -> Notes:
+    return {"position": run.position, "settings": run.settings}
 
 
 def store_sites(
@@ -58,9 +88,10 @@ def store_sites(
     """Upsert the newly loaded sites. Late rows, stamped at or before the mark, are left out."""
 
     def batch(is_new: str) -> DataFrame:
-        return run.stamp(staging.SITES.build(read_raw(SITES.name).where(is_new)))
+        model = staging.SITES.with_rules(run.site_columns)
+        return run.stamp(model.build(read_raw(SITES.name).where(is_new)))
 
-    load_increment(warehouse.sites, batch, "cnpj", LOAD_TIME, run.position, full_refresh)
+    load_increment(keyed_sites(warehouse), batch, LOAD_TIME, _run_notes(run), full_refresh)
 
 
 def store_fact(
@@ -77,13 +108,12 @@ def store_fact(
     """
 
     def batch(is_new: str) -> DataFrame:
-        sites, counts = warehouse.sites.read(), warehouse.sites.notes
-        # Picking out the reloaded companies first pays if they are a small part of the table.
-        if counts["written"] < counts["rows"] / 4:
+        sites = warehouse.sites.read()
+        if is_new != EVERY_ROW:
             sites = with_parent(sites, sites.where(is_new), [COMPANY_KEY])
         return run.stamp(_models(read_raw, run, staged, stg_sites=sites)[FACT].where(is_new))
 
-    load_increment(warehouse.fact, batch, COMPANY_KEY, LOAD_TIME, run.position, full_refresh)
+    load_increment(keyed_fact(warehouse), batch, LOAD_TIME, _run_notes(run), full_refresh)
 
 
 def build_models(
@@ -117,4 +147,5 @@ def stored_models(warehouse: Warehouse, run: Run, staged: Staged | None = None)
 
 
 def _models(read_raw: RawReader, run: Run, staged: Staged | None, **tables: DataFrame) -> Models:
-    return Models(read_raw, run.as_of, run.active_status, {**(staged or {}), **tables})
+    stored = {**(staged or {}), **tables}
+    return Models(read_raw, run.as_of, run.active_status, stored, measures=run.fact_measures)

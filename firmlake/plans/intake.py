@@ -1,73 +1,51 @@
-"""Check a delivery's files and take in all their records."""
+"""Check a delivery's records, and account for those that are not loaded."""
 
 from collections.abc import Mapping
-from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.frames import report_frame
-from firmlake.session import run_together
 from firmlake.sources.dumps import Delivery
-from firmlake.sources.layouts import DUMP_LAYOUTS, LAYOUTS, Layout
+from firmlake.sources.layouts import Layout
 from firmlake.storage.scratch import Scratch
 from firmlake.storage.table import Table
 from firmlake.storage.warehouse import INTAKE, REPORTS, Warehouse
 
+# SQL for a column that a `Sieve` can sort the rejected ones out of parsed records by.
+SET_ASIDE = "set_aside"
+REJECTION = "struct(arquivo, rejected_record)"
+SET_REJECTED_ASIDE = f"IF(rejected_record IS NULL, NULL, {REJECTION}) AS {SET_ASIDE}"
 
-def validate_files(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
-    """Count each recognised file's accepted and rejected records, and quarantine the rejected.
+
+def validate_files(delivery: Delivery, warehouse: Warehouse) -> Table:
+    """Store each recognised file's accepted and rejected counts, and quarantine the rejected.
 
     Nothing else is kept, so this can vet a delivery before it is loaded. The files are parsed once:
     the accepted records of a file shrink to a count, and so do the `copies` of a rejected record.
     """
     verdicts = delivery.verdicts()
-    tallies = Scratch(warehouse.spark).store(
-        verdicts.groupBy(*verdicts.columns).agg(F.expr("count(*) AS copies"))
-    )
-    warehouse.table(INTAKE, "quarantine").replace(tallies.where("rejected_record IS NOT NULL"))
-    return tallies.groupBy("arquivo", "entity").agg(
-        F.expr("sum(IF(rejected_record IS NULL, copies, 0)) AS accepted"),
-        F.expr("sum(IF(rejected_record IS NULL, 0, copies)) AS rejected"),
-    )
-
-
-def take_in(delivery: Delivery, warehouse: Warehouse) -> dict[str, Table]:
-    """Parse every shard once and store the records as Parquet, rejected ones in their own folder.
-
-    Each table notes its numbers of `accepted` and `rejected` records.
-    """
-
-    def store(layout: Layout) -> Table:
-        records = delivery.parsed(layout).selectExpr(
-            *layout.columns,
-            "rejected_record",
-            "IF(rejected_record IS NULL, NULL, arquivo) AS rejected_from",
-            "rejected_record IS NULL AS accepted",
+    with Scratch(warehouse.spark) as scratch:
+        copies = F.count("*").alias("copies")
+        tallies = scratch.store(verdicts.groupBy(*verdicts.columns).agg(copies))
+        warehouse.table(INTAKE, "quarantine").replace(tallies.where("rejected_record IS NOT NULL"))
+        files = tallies.groupBy("arquivo", "entity").agg(
+            F.expr("sum(IF(rejected_record IS NULL, copies, 0)) AS accepted"),
+            F.expr("sum(IF(rejected_record IS NULL, 0, copies)) AS rejected"),
         )
-        counts = {"accepted": F.count_if("accepted"), "rejected": F.count("rejected_record")}
-        return warehouse.table(INTAKE, layout.name).replace(records, "accepted", counts)
-
-    jobs = {layout.name: partial(store, layout) for layout in DUMP_LAYOUTS}
-    return run_together(warehouse.spark, jobs)
+        return warehouse.table(REPORTS, "files").replace(files)
 
 
-def accepted_records(name: str, intake: Table) -> DataFrame:
-    """The fields of the accepted records in one of the tables that `take_in` stored."""
-    return intake.read(lambda accepted: accepted == "true").selectExpr(*LAYOUTS[name].columns)
+def rejected_records(warehouse: Warehouse, layout: Layout) -> Table:
+    """The `arquivo` and `rejected_record` of what the last load or sample rejected of a layout."""
+    return warehouse.table(INTAKE, f"rejected_{layout.name}")
 
 
-def report_intake(
-    warehouse: Warehouse, intake: Mapping[str, Table], loaded: Mapping[str, int]
-) -> Table:
-    """Store how many records of each table were rejected, dropped as orphans, and `loaded`."""
+def report_intake(warehouse: Warehouse, counts: Mapping[str, Mapping[str, int]]) -> None:
+    """Store how many records of each table were `rejected`, dropped as `orphans`, and `loaded`."""
+    fates = ("rejected", "orphans", "loaded")
     records = [
-        {
-            "table_name": name,
-            "rejected": table.notes["rejected"],
-            "orphans": table.notes["accepted"] - loaded[name],
-            "loaded": loaded[name],
-        }
-        for name, table in intake.items()
+        {"table_name": name, **{fate: count[fate] for fate in fates}}
+        for name, count in counts.items()
     ]
-    return warehouse.table(REPORTS, "intake").replace(report_frame(warehouse.spark, records))
+    if records:
+        warehouse.table(REPORTS, "intake").replace(report_frame(warehouse.spark, records))

@@ -5,30 +5,97 @@ from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from firmlake.functions import literal
-from firmlake.operators.frames import empty_frame
+from firmlake.operators.frames import empty_frame, union_labelled
+from firmlake.plans.intake import SET_ASIDE, SET_REJECTED_ASIDE
+from firmlake.run import start_of_day
 from firmlake.session import run_together
+from firmlake.sources.dumps import DumpFolder
 from firmlake.sources.landed import RawReader
-from firmlake.sources.layouts import DELIVERY, LAYOUTS
+from firmlake.sources.layouts import DELIVERY, DUMP_LAYOUTS, LAYOUTS, LOAD_TIME, Layout
+from firmlake.storage.table import Sieve, Table
 from firmlake.storage.warehouse import LANDING, Warehouse
 
 EXPOSED_DAYS = 90
 
 
-def land(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
-    """Store rows by their delivery date. A delivery that is landed again replaces only itself."""
-    jobs = {
-        name: partial(warehouse.table(LANDING, name).replace_partitions, rows, DELIVERY)
-        for name, rows in tables.items()
-    }
-    run_together(warehouse.spark, jobs)
+def land(
+    warehouse: Warehouse, tables: Mapping[str, DataFrame], delivery: date | None = None
+) -> None:
+    """Store rows by their delivery date. A delivery that is landed again replaces only itself.
+
+    If the `delivery` is named, it is replaced also in the tables that now have no rows for it.
+    """
+
+    def store(name: str) -> None:
+        table = warehouse.table(LANDING, name)
+        table.replace_partitions(tables[name], DELIVERY, [delivery] if delivery else [])
+        table.discard_own_superseded()
+
+    run_together(warehouse.spark, {name: partial(store, name) for name in tables})
 
 
 def land_raw(warehouse: Warehouse, delivery: date) -> None:
     """Keep the present raw tables, which the next load will replace, as the given delivery."""
     dated = f"{literal(delivery)} AS {DELIVERY}"
-    land(warehouse, {name: warehouse.read_raw(name).selectExpr("*", dated) for name in LAYOUTS})
+    tables = {name: warehouse.read_raw(name).selectExpr("*", dated) for name in LAYOUTS}
+    land(warehouse, tables, delivery)
+
+
+def landing_quarantine(warehouse: Warehouse, layout: Layout) -> Table:
+    """The records of a layout that `land_files` rejected, by delivery date."""
+    return warehouse.table(LANDING, f"rejected_{layout.name}")
+
+
+def land_files(files: DumpFolder, warehouse: Warehouse, delivery: date) -> DataFrame:
+    """Land the records of dump files, each with its file, in place of that date's earlier ones.
+
+    Returns:
+        For each file, counted from storage: `landed_rows`, `rejected_rows`, the landed `quote_rows`
+        that have a double quote in a value, and the `total_chars` of all landed values.
+    """
+    dated = f"{literal(delivery)} AS {DELIVERY}"
+    stamp = f"{literal(start_of_day(delivery))} AS {LOAD_TIME}"
+
+    def store(layout: Layout) -> DataFrame:
+        table = warehouse.table(LANDING, layout.name)
+        quarantine = landing_quarantine(warehouse, layout)
+        # A lookup without a file has no records here; only a whole run cannot do without it.
+        records = files.parsed(layout, None if files.file_names(layout) else "")
+        rows = records.selectExpr(*layout.columns, stamp, dated, "arquivo", SET_REJECTED_ASIDE)
+
+        def set_aside(rejected: DataFrame) -> None:
+            quarantine.replace_partitions(rejected.selectExpr("*", dated), DELIVERY, [delivery])
+
+        table.replace_partitions(rows, DELIVERY, [delivery], sieve=Sieve(SET_ASIDE, set_aside))
+        stored = [part.read(delivery.isoformat().__eq__) for part in (table, quarantine)]
+        return _file_entries(layout, files.file_names(layout), *stored)
+
+    jobs = {layout.name: partial(store, layout) for layout in DUMP_LAYOUTS}
+    entries = run_together(warehouse.spark, jobs)
+    warehouse.discard_own_superseded()
+    per_file = union_labelled("entity", entries).groupBy("arquivo", "entity")
+    return per_file.agg(
+        F.expr("count(content) AS landed_rows"),
+        F.expr("count_if(rejected) AS rejected_rows"),
+        F.expr("""count_if(contains(content, '"')) AS quote_rows"""),
+        F.expr("coalesce(sum(length(content)), 0) AS total_chars"),
+    )
+
+
+def _file_entries(
+    layout: Layout, names: list[str], landed: DataFrame, rejected: DataFrame
+) -> DataFrame:
+    """A row for each stored record, and one for each file, so that an empty file is not missed."""
+    listed = f"SELECT explode(CAST(array({', '.join(map(literal, names))}) AS ARRAY<STRING>))"
+    content = f"concat_ws('', {', '.join(layout.columns)}) AS content"
+    return (
+        landed.selectExpr("arquivo", content, "false AS rejected")
+        .union(rejected.selectExpr("arquivo", "NULL", "true"))
+        .union(landed.sparkSession.sql(f"{listed}, NULL, false"))
+    )
 
 
 def all_deliveries(warehouse: Warehouse) -> RawReader:
@@ -36,9 +103,14 @@ def all_deliveries(warehouse: Warehouse) -> RawReader:
     return _deliveries_after(warehouse, "")
 
 
+def exposure_cutoff(as_of: date, days: int = EXPOSED_DAYS) -> str:
+    """The last delivery date that is too old to be shown to readers."""
+    return (as_of - timedelta(days)).isoformat()
+
+
 def recent_deliveries(warehouse: Warehouse, as_of: date, days: int = EXPOSED_DAYS) -> RawReader:
     """A reader for the deliveries less than `days` old. Older files stay but are never listed."""
-    return _deliveries_after(warehouse, (as_of - timedelta(days)).isoformat())
+    return _deliveries_after(warehouse, exposure_cutoff(as_of, days))
 
 
 def _deliveries_after(warehouse: Warehouse, cutoff: str) -> RawReader:

@@ -9,11 +9,22 @@ from pyspark.sql import functions as F
 
 from firmlake.functions import literal
 from firmlake.operators.frames import union_labelled
+from firmlake.operators.joins import lookup_join
+from firmlake.plans.intake import SET_ASIDE, SET_REJECTED_ASIDE, rejected_records, report_intake
 from firmlake.run import EPOCH, Run
 from firmlake.session import run_together
 from firmlake.sources.dumps import Delivery
 from firmlake.sources.landed import RawReader
-from firmlake.sources.layouts import LAYOUTS, LOAD_TIME
+from firmlake.sources.layouts import (
+    COMPANIES,
+    COMPANY_DETAILS,
+    COMPANY_KEY,
+    DUMP_LAYOUTS,
+    LAYOUTS,
+    LOAD_TIME,
+    Layout,
+)
+from firmlake.storage.table import Sieve
 from firmlake.storage.warehouse import EXPORTS, RAW, Warehouse
 
 
@@ -38,10 +49,47 @@ def load_raw(warehouse: Warehouse, tables: Mapping[str, DataFrame], run: Run) ->
     return replace_raw(warehouse, stamped)
 
 
-def load_delivery(warehouse: Warehouse, delivery: Delivery, run: Run) -> dict[str, int]:
-    """Load the accepted records, orphans included, of every table that has a dump file."""
-    tables = {layout.name: delivery.accepted(layout) for layout in delivery.layouts()}
-    return load_raw(warehouse, tables, run)
+def load_delivery(
+    warehouse: Warehouse, delivery: Delivery, run: Run, reconcile: bool = False
+) -> dict[str, int]:
+    """Load the accepted records of every table that has a dump file, and report the others.
+
+    Each record is parsed and written once; rejected ones are sorted out during the write. With
+    `reconcile`, a table without a file becomes empty, and the companies are stored first so that
+    the other tables can leave their orphans out.
+    """
+    layouts = DUMP_LAYOUTS if reconcile else delivery.layouts()
+    details = COMPANY_DETAILS if reconcile else ()
+    counts = {
+        "rows": F.expr(f"count_if({SET_ASIDE} IS NULL)"),
+        "mark": F.expr(f"unix_micros(max(IF({SET_ASIDE} IS NULL, {LOAD_TIME}, NULL)))"),
+        "rejected": F.expr(f"count({SET_ASIDE}.rejected_record)"),
+        "orphans": F.expr(f"count({SET_ASIDE}) - count({SET_ASIDE}.rejected_record)"),
+    }
+
+    def load(layout: Layout) -> Mapping[str, int]:
+        stamp = f"{literal(run.loaded_at)} AS {LOAD_TIME}"
+        rows = delivery.parsed(layout).selectExpr(*layout.columns, stamp, SET_REJECTED_ASIDE)
+        if layout in details:
+            rows = _orphans_set_aside(rows, warehouse.read_raw(COMPANIES.name))
+        quarantine = rejected_records(warehouse, layout)
+        sieve = Sieve(SET_ASIDE, lambda aside: quarantine.replace(aside.dropna()))
+        notes = warehouse.table(RAW, layout.name).replace(rows, notes=counts, sieve=sieve).notes
+        return {**notes, "loaded": notes["rows"]}
+
+    loaded = {}
+    for group in ([layout for layout in layouts if layout not in details], details):
+        loaded |= run_together(warehouse.spark, {item.name: partial(load, item) for item in group})
+    report_intake(warehouse, loaded)
+    return {name: notes["rows"] for name, notes in loaded.items()}
+
+
+def _orphans_set_aside(rows: DataFrame, companies: DataFrame) -> DataFrame:
+    keys = companies.selectExpr(COMPANY_KEY, "true AS known").distinct()
+    orphan = "struct(string(NULL) AS arquivo, string(NULL) AS rejected_record)"
+    marked = lookup_join(rows, keys, [COMPANY_KEY], "left")
+    set_aside = F.expr(f"coalesce({SET_ASIDE}, IF(known, NULL, {orphan}))")
+    return marked.withColumn(SET_ASIDE, set_aside).drop("known")
 
 
 def load_exports(warehouse: Warehouse, run: Run) -> dict[str, int]:
@@ -57,6 +105,13 @@ def last_load_time(warehouse: Warehouse) -> datetime | None:
     return EPOCH + timedelta(microseconds=max(marks)) if marks else None
 
 
+def raw_digests(warehouse: Warehouse) -> dict[str, int]:
+    """For each raw table, a number that depends on all its rows but not on their order."""
+    digest = "sum(CAST(xxhash64(to_json(struct(*))) AS DECIMAL(38, 0))) AS digest"
+    tables = {name: warehouse.read_raw(name).selectExpr(digest) for name in LAYOUTS}
+    return {name: int(value or 0) for name, value in union_labelled("name", tables).collect()}
+
+
 def raw_profile(read_raw: RawReader) -> DataFrame:
     """Each raw table's number of rows and of null cells, and its latest load time."""
 

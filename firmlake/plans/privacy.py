@@ -36,4 +36,4 @@ def export_partners(warehouse: Warehouse, partners: DataFrame) -> Table:
         vault.append(names, notes={"exports": export})
 
         anonymous = lookup_join(rows, vault.read(), ["nome_socio"], "left").drop("nome_socio")
-        return warehouse.table(SERVING, "partners_for_analysts").replace(anonymous)
+        return warehouse.table(SERVING, "restricted_partner_export").replace(anonymous)

@@ -1,18 +1,24 @@
-"""Register the models in the Spark catalog, one namespace per layer."""
+"""Register the models in the Spark catalog, one namespace per layer, and report on them."""
 
+from collections import Counter
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from firmlake.functions import literal
 from firmlake.models import staging
+from firmlake.models.descriptions import described
 from firmlake.models.registry import DIMENSIONS, FACT, STAGING_VIEWS
 from firmlake.operators.frames import empty_query, union_all
-from firmlake.run import Run
-from firmlake.sources.layouts import LAYOUTS
+from firmlake.plans.landing import exposure_cutoff
+from firmlake.quality.suite import CHECKS
+from firmlake.run import AUDIT_COLUMNS, Run
+from firmlake.sources.layouts import DELIVERY, LAYOUTS
+from firmlake.storage import catalog
 from firmlake.storage.files import Folder
-from firmlake.storage.warehouse import MARTS, RAW, SNAPSHOTS, STAGING, Warehouse
+from firmlake.storage.layout import MONTH
+from firmlake.storage.warehouse import LANDING, MARTS, RAW, SERVING, SNAPSHOTS, STAGING, Warehouse
 
 # Layer and kind of each published model.
 PUBLISHED = {
@@ -20,55 +26,77 @@ PUBLISHED = {
     **{name: (MARTS, "table") for name in (*DIMENSIONS, FACT)},
 }
 
+# The tables that are laid out for readers: their published layer, and any partition column.
+SERVED = {
+    **{name: (RAW, DELIVERY) for name in LAYOUTS},
+    "stg_sites": (STAGING, MONTH),
+    FACT: (MARTS, MONTH),
+    "scd2_snapshot": (SNAPSHOTS, MONTH),
+    "summary_by_state_activity": (MARTS, None),
+    "restricted_partner_export": (MARTS, None),
+}
+
 
 def publish(
-    warehouse: Warehouse, run: Run, prefix: str = "", raw_paths: Mapping[str, str] | None = None
+    warehouse: Warehouse, run: Run, prefix: str = "", landed: Mapping[str, str] | None = None
 ) -> None:
-    """Point the catalog at the warehouse's current tables and define the staging views.
+    """Point the catalog at the tables that the warehouse has, and define the staging views.
+
+    Publishing again under the same prefix replaces every model and shows any new columns.
 
     Args:
-        warehouse: Its models must have been built.
+        warehouse: Where the models were built.
         run: The views show its build time and run id.
         prefix: Goes before each layer's name, as in `dev_marts.dim_company`.
-        raw_paths: Where the views find the raw tables; by default in the warehouse.
+        landed: Paths of landed tables, to publish in place of the warehouse's raw tables.
     """
     spark = warehouse.spark
-    for layer in (RAW, STAGING, MARTS, SNAPSHOTS):
-        folder = literal(f"{warehouse.path}/catalog/{layer}")
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {prefix}{layer} LOCATION {folder}")
-
-    if raw_paths is None:
-        raw_tables = {name: warehouse.table(RAW, name) for name in LAYOUTS}
-        raw_paths = {name: table.location for name, table in raw_tables.items() if table.exists}
-    for name, path in raw_paths.items():
-        _register(spark, f"{prefix}{RAW}.{name}", LAYOUTS[name].raw_schema, path)
-
-    for name, (layer, kind) in PUBLISHED.items():
-        if kind == "table":
-            table = warehouse.table(layer, name)
-            _register(spark, f"{prefix}{layer}.{name}", table.schema, table.location)
-            continue
+    stored = [(RAW, name) for name in LAYOUTS if not landed]
+    stored += [(layer, name) for name, (layer, kind) in PUBLISHED.items() if kind == "table"]
+    publish_tables(warehouse, [*stored, (SNAPSHOTS, "capital_history")], prefix)
+    for name, path in (landed or {}).items():
+        schema, location = LAYOUTS[name].landed_schema, Folder(spark, path).path
+        catalog.register_table(spark, f"{prefix}{RAW}.{name}", schema, location, described(name))
+
+    for name in STAGING_VIEWS:
         source = staging.MODELS[name].source
-        loaded = source.name in raw_paths
+        loaded = source.name in landed if landed else warehouse.table(RAW, source.name).exists
         raw = f"{prefix}{RAW}.{source.name}" if loaded else f"({empty_query(source.raw_schema)})"
         query = staging.MODELS[name].as_query(raw, run.audit_columns)
-        spark.sql(f"CREATE OR REPLACE VIEW {prefix}{layer}.{name} AS {query}")
-
-    if warehouse.history.exists:
-        history = warehouse.history
-        _register(spark, f"{prefix}{SNAPSHOTS}.capital_history", history.schema, history.location)
-
-
-def _register(spark: SparkSession, name: str, schema: StructType, path: str) -> None:
-    """Create an external table, or switch it to `path` without a moment in which it is missing."""
-    location = literal(Folder(spark, path).path)
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-        return
-    spark.sql(
-        f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet"
-        f" OPTIONS (recursiveFileLookup 'true') LOCATION {location}"
-    )
+        catalog.register_view(spark, f"{prefix}{STAGING}.{name}", query, described(name))
+
+
+def publish_tables(warehouse: Warehouse, tables: list[tuple[str, str]], prefix: str) -> None:
+    """Publish those of the tables, given by layer and name, that have been written."""
+    _create_namespaces(warehouse, prefix)
+    for layer, name in tables:
+        table, published = warehouse.table(layer, name), f"{prefix}{layer}.{name}"
+        if table.exists:
+            about = described(name)
+            catalog.register_table(table.spark, published, table.schema, table.location, about)
+
+
+def publish_served(warehouse: Warehouse, as_of: date, prefix: str) -> None:
+    """Publish the recent deliveries and the serving layer, partitioned so that filters skip files.
+
+    Some of them have the names of models, so use another `prefix` than for `publish`.
+    """
+    spark = warehouse.spark
+    _create_namespaces(warehouse, prefix)
+    for name, (layer, column) in SERVED.items():
+        table = warehouse.table(LANDING if layer == RAW else SERVING, name)
+        published, about = f"{prefix}{layer}.{name}", described(name)
+        if table.exists and column:
+            after = exposure_cutoff(as_of) if layer == RAW else None
+            catalog.register_partitions(table, published, column, about, after)
+        elif table.exists:
+            catalog.register_table(spark, published, table.schema, table.location, about)
+
+
+def _create_namespaces(warehouse: Warehouse, prefix: str) -> None:
+    for layer in (RAW, STAGING, MARTS, SNAPSHOTS):
+        folder = f"{warehouse.path}/catalog/{prefix}{layer}"
+        catalog.create_namespace(warehouse.spark, prefix + layer, folder)
 
 
 def published_inventory(spark: SparkSession, prefix: str = "") -> DataFrame:
@@ -83,3 +111,49 @@ def published_inventory(spark: SparkSession, prefix: str = "") -> DataFrame:
         )
         for name, (layer, kind) in PUBLISHED.items()
     )
+
+
+def served_inventory(spark: SparkSession, prefix: str) -> DataFrame:
+    """The rows in each partition that `publish_served` shows, counted in plain SQL."""
+    return union_all(
+        spark.sql(
+            f"""
+            SELECT '{layer}' AS layer, '{name}' AS table_name,
+                   {column or "date(NULL)"} AS partition_start, count(*) AS n_rows
+            FROM {prefix}{layer}.{name} GROUP BY partition_start
+            """
+        )
+        for name, (layer, column) in SERVED.items()
+    )
+
+
+def data_dictionary(spark: SparkSession, prefix: str = "") -> DataFrame:
+    """Each published column with its type and descriptions in the catalog, its checks and nulls.
+
+    Every table is scanned once.
+    """
+    checks = Counter((check.model, check.field) for check in CHECKS)
+    layers = dict.fromkeys(LAYOUTS, RAW) | {name: layer for name, (layer, _) in PUBLISHED.items()}
+
+    def entries(model: str, layer: str) -> DataFrame:
+        name = f"{prefix}{layer}.{model}"
+        rows, about = spark.table(name).drop(*AUDIT_COLUMNS), spark.catalog.getTable(name)
+        columns = [
+            f"""struct(
+                '{column.name}' AS column_name, '{column.dataType.simpleString()}' AS data_type,
+                string({literal(about.description)}) AS table_description,
+                string({literal(column.metadata.get("comment"))}) AS column_description,
+                {checks[model, column.name]}L AS checks, n_rows,
+                n_rows - filled[{number}] AS null_rows)"""
+            for number, column in enumerate(rows.schema)
+        ]
+        filled = ", ".join(f"count({column})" for column in rows.columns)
+        return rows.selectExpr("count(*) AS n_rows", f"array({filled}) AS filled").selectExpr(
+            f"'{layer}' AS layer", f"'{model}' AS model", f"inline(array({', '.join(columns)}))"
+        )
+
+    return union_all(
+        entries(model, layer)
+        for model, layer in layers.items()
+        if spark.catalog.tableExists(f"{prefix}{layer}.{model}")
+    )

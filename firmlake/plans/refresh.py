@@ -1,19 +1,27 @@
 """The whole run: dump files to raw tables, history, staging, marts, checks and the run log."""
 
 import logging
+from collections.abc import Callable
+from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from firmlake.models.registry import STAGING_VIEWS, Models
 from firmlake.operators.frames import report_frame
-from firmlake.plans.build import build_models, refuse_earlier_run, store_history, stored_models
-from firmlake.plans.intake import accepted_records, report_intake, take_in
-from firmlake.plans.load import load_exports, load_raw
+from firmlake.plans.build import (
+    build_models,
+    has_begun,
+    refuse_earlier_run,
+    store_history,
+    stored_models,
+)
+from firmlake.plans.load import load_delivery, load_exports, load_raw, raw_digests
 from firmlake.plans.publish import publish
-from firmlake.plans.reconcile import drop_orphans
-from firmlake.plans.sample import DEFAULT_SAMPLE_SIZE, CoherentSample, export_enrichment
-from firmlake.plans.verify import Outcome, run_checks
+from firmlake.plans.sample import DEFAULT_SAMPLE_SIZE, export_enrichment, extract
+from firmlake.plans.verify import Outcome, run_checks, stored_outcome
 from firmlake.quality.suite import PARTNERLESS_COMPANIES, as_checked
 from firmlake.run import Run
 from firmlake.session import run_together
@@ -40,6 +48,7 @@ def refresh(
     """Apply a delivery of dump files to a warehouse, empty or not.
 
     Repeating a run with the same load time changes nothing, so a failed run can be started again.
+    Once history or sites have taken that time in, other input under it is refused before any write.
 
     Args:
         delivery: The dump files.
@@ -53,7 +62,8 @@ def refresh(
 
     Raises:
         MissingDumpError: There is no lookup file, or no site file to lead the sample.
-        ValueError: The warehouse has seen a later run, or `enrich_count` comes without `calls`.
+        ValueError: The warehouse has seen a later run or a different one at the same time, or
+            `enrich_count` comes without `calls`.
     """
     if enrich_count and calls is None:
         raise ValueError("enrichment needs the recorded calls to the lookup service")
@@ -61,19 +71,47 @@ def refresh(
     for layout in LOOKUPS:
         delivery.require_first_file(layout)
 
-    if sample_size is None:
-        intake = take_in(delivery, warehouse)
-        tables = {name: accepted_records(name, table) for name, table in intake.items()}
-        answers = export_enrichment(warehouse, tables[SITES.name], enrich_count, calls)
-        loaded = load_raw(warehouse, {**drop_orphans(tables), ENRICHMENT.name: answers.read()}, run)
-        report_intake(warehouse, intake, loaded)
+    def load(target: Warehouse) -> dict[str, int]:
+        if sample_size is None:
+            return _load_whole(delivery, target, run, enrich_count, calls)
+        extract(delivery, target, sample_size, enrich_count, calls)
+        return load_exports(target, run)
+
+    if has_begun(warehouse, run):
+        _refuse_other_input(warehouse, run, load, full_refresh)
     else:
-        sample = CoherentSample(delivery, sample_size)
-        sample.export(warehouse)
-        export_enrichment(warehouse, sample.sites, enrich_count, calls)
-        loaded = load_exports(warehouse, run)
-    _log.info("raw rows loaded: %s", loaded)
-    return transform(warehouse, run, full_refresh, catalog_prefix)
+        _log.info("raw rows loaded: %s", load(warehouse))
+    log = run_log(warehouse)
+    if full_refresh or not log.has_applied(run.position):
+        return transform(warehouse, run, full_refresh, catalog_prefix)
+    if catalog_prefix is not None:
+        built_at = datetime.fromisoformat(log.notes["built_at"])
+        finished = replace(run, run_id=log.notes["run_id"], built_at=built_at)
+        publish(warehouse, finished, catalog_prefix)
+    return stored_outcome(warehouse, run)
+
+
+def _load_whole(
+    delivery: Delivery, warehouse: Warehouse, run: Run, enrich_count: int, calls: DataFrame | None
+) -> dict[str, int]:
+    loaded = load_delivery(warehouse, delivery, run, reconcile=True)
+    sites = delivery.accepted(SITES) if enrich_count else None
+    answers = export_enrichment(warehouse, sites, enrich_count, calls)
+    return loaded | load_raw(warehouse, {ENRICHMENT.name: answers.read()}, run)
+
+
+def _refuse_other_input(
+    warehouse: Warehouse, run: Run, load: Callable[[Warehouse], object], full_refresh: bool
+) -> None:
+    """Load on the side and compare, since steps that are done would skip any other input."""
+    with Warehouse.passing(warehouse.spark) as trial:
+        load(trial)
+        same_rows = raw_digests(trial) == raw_digests(warehouse)
+    keeps_fact = warehouse.fact.has_applied(run.position) and not full_refresh
+    if not same_rows or (keeps_fact and warehouse.fact.notes["settings"] != run.settings):
+        raise ValueError(
+            f"the run at {run.loaded_at} had other input or settings; give this one a later time"
+        )
 
 
 def transform(
@@ -105,13 +143,13 @@ def run_log(warehouse: Warehouse) -> Table:
 
 
 def _log_run(warehouse: Warehouse, run: Run, outcome: Outcome) -> None:
-    """Append the run's figures. They were measured during the writes, so nothing is scanned."""
+    """Store the run's figures in place of any that an earlier attempt left."""
     record = {
         "dt": run.day,
         "raw_rows": sum(warehouse.table(RAW, name).notes.get("rows", 0) for name in LAYOUTS),
-        "site_rows": warehouse.sites.notes["rows"],
+        "site_rows": warehouse.sites.read().count(),
         "company_rows": warehouse.table(MARTS, "dim_company").notes["rows"],
-        "fact_rows": warehouse.fact.notes["rows"],
+        "fact_rows": warehouse.fact.read().count(),
         "fact_rows_written": warehouse.fact.notes["written"],
         "history_rows": warehouse.history.notes["rows"],
         "open_versions": warehouse.history.notes["open"],
@@ -119,4 +157,5 @@ def _log_run(warehouse: Warehouse, run: Run, outcome: Outcome) -> None:
         "status": "failed" if outcome.failed else "passed",
     }
     line = run.stamp(report_frame(warehouse.spark, [record]))
-    run_log(warehouse).append(line, notes={"position": run.position})
+    notes = {"position": run.position, "run_id": run.run_id, "built_at": run.built_at.isoformat()}
+    run_log(warehouse).replace_partitions(line, F.lit(run.position), notes=notes)

@@ -4,25 +4,44 @@ Unlike the load behind a high-water mark, this takes in late rows and changes to
 capital, and deletes companies that are no longer active.
 """
 
+from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from firmlake.functions import literal, padded_company_key
+from firmlake.models import staging
 from firmlake.models.fact import FACT_ATTRIBUTES, FACT_COLUMNS
 from firmlake.models.registry import FACT, Models
 from firmlake.operators.frames import differing_rows, union_all
+from firmlake.operators.incremental import not_replaced
+from firmlake.operators.joins import with_parent
 from firmlake.run import Run
-from firmlake.sources.landed import Timeline
-from firmlake.sources.layouts import COMPANY_KEY, DELIVERY, SITES
+from firmlake.session import run_together
+from firmlake.sources.landed import RawReader, Timeline
+from firmlake.sources.layouts import COMPANY_KEY, DELIVERY, REGISTRY
+from firmlake.storage.keyed import KeyedTable
 from firmlake.storage.scratch import Scratch
 from firmlake.storage.table import Table
-from firmlake.storage.warehouse import MARTS, Warehouse
+from firmlake.storage.warehouse import MARTS, STAGING, Warehouse
 
 # `123` and `00000123` are different companies, but their sites compete for the same site keys.
 # So companies are recomputed in families that share the padded key.
 _FAMILY = f"{padded_company_key(COMPANY_KEY)} AS family"
 
+# All sites with an incomplete key compete for one staged row, so their companies always count.
+_KEYLESS = "companies_of_keyless_sites"
+
+# The staged tables as far as the fact needs them.
+_STATE = {
+    "stg_companies": staging.COMPANIES.up_to("cod_porte"),
+    "stg_sites": staging.SITES.up_to("uf"),
+    "stg_partners": staging.PARTNERS.up_to("cod_tipo_socio"),
+    "stg_tax_regime": staging.TAX_REGIME.up_to("optante_mei"),
+    _KEYLESS: replace(staging.SITES, key=(COMPANY_KEY,)).up_to(COMPANY_KEY),
+}
+
 
 def exact_fact(warehouse: Warehouse) -> Table:
     """The fact that this module maintains."""
@@ -32,55 +51,57 @@ def exact_fact(warehouse: Warehouse) -> Table:
 def maintain_exact_fact(timeline: Timeline, warehouse: Warehouse, as_of: date) -> DataFrame:
     """Apply every delivery that the fact has not seen, and return the log of all changes.
 
+    The four staged tables are kept as state, so a run reads only its own delivery and that state.
     The log has the delivery, the company's new fact row and an `action`: `insert`, `update`,
     `delete`, or `restamp` if only the load time moved. A delivery's changes are committed before
     they are applied, so a run can stop at any point and be repeated.
     """
     fact, log = exact_fact(warehouse), warehouse.table(MARTS, "fct_active_companies_changes")
-    scratch = Scratch(warehouse.spark)
     for day in timeline.dates:
         run = Run.of_delivery(day, as_of)
         if not log.has_applied(run.position):
-            families = scratch.store(_touched_families(timeline, day)) if fact.exists else None
-            changes = _changes(timeline, day, as_of, fact, families)
-            log.append(changes, notes={"position": run.position})
-            scratch.release(families)
+            delivered = timeline.only(day)
+            staged = _merge_state(warehouse, delivered, run)
+            changes = _changes(staged, fact, delivered, run)
+            log.replace_partitions(changes, DELIVERY, notes={"position": run.position})
         if not fact.has_applied(run.position):
-            _apply(log.read().where(f"{DELIVERY} = {literal(day)}"), fact, run)
-            fact.discard_own_superseded()
-    return log.read() if log.exists else _changes(timeline, as_of, as_of, fact, None)
+            _apply(log.read(day.isoformat().__eq__), KeyedTable(fact, (COMPANY_KEY,)), run)
+            warehouse.discard_own_superseded()
+    if log.exists:
+        return log.read()
+    return _changes({}, fact, timeline.only(None), Run.of_delivery(as_of, as_of))
 
 
-def _touched_families(timeline: Timeline, day: date) -> DataFrame:
-    """The families whose fact rows a delivery can change.
+def _merge_state(warehouse: Warehouse, delivered: RawReader, run: Run) -> dict[str, DataFrame]:
+    """Merge a delivery into the stored state, late rows included, and return that state."""
 
-    All sites with an incomplete key compete for one staged row, so their companies always count.
-    """
-    sites = timeline.accumulated(day)(SITES.name)
-    keyless = sites.where("cnpj_ordem IS NULL OR cnpj_dv IS NULL")
-    sources = [*timeline.delivered_on(day).values(), keyless]
-    return union_all(rows.selectExpr(_FAMILY) for rows in sources).distinct()
+    def merge(name: str) -> DataFrame:
+        model = _STATE[name]
+        table, rows = warehouse.table(STAGING, f"exact_{name}"), delivered(model.source.name)
+        if name == _KEYLESS:
+            rows = rows.where("cnpj_ordem IS NULL OR cnpj_dv IS NULL")
+        KeyedTable(table, model.key).merge(model.clean(rows), model.latest, run.position)
+        return table.read()
 
+    return run_together(warehouse.spark, {name: partial(merge, name) for name in _STATE})
 
-def _changes(
-    timeline: Timeline, day: date, as_of: date, fact: Table, families: DataFrame | None
-) -> DataFrame:
-    """Recompute `families` over all their rows up to `day` and compare them with `fact`.
 
-    Without `families` there is no fact yet, and every company is new.
-    """
+def _changes(state: dict[str, DataFrame], fact: Table, delivered: RawReader, run: Run) -> DataFrame:
+    """Recompute the families that a delivery can change, and compare them with `fact`."""
 
     def touched(rows: DataFrame) -> DataFrame:
-        if families is None:
+        if not fact.exists:
             return rows
-        return rows.selectExpr("*", _FAMILY).join(families, "family", "left_semi")
+        sources = [*(delivered(layout.name) for layout in REGISTRY), state[_KEYLESS]]
+        families = union_all(source.selectExpr(_FAMILY) for source in sources)
+        return with_parent(rows.selectExpr("*", _FAMILY), families, ["family"]).drop("family")
 
-    read_raw = timeline.accumulated(day)
-    new = Models(lambda name: touched(read_raw(name)), as_of)[FACT]
-    old = new.limit(0) if families is None else touched(fact.read())
+    staged = {name: touched(rows) for name, rows in state.items()}
+    new = Models(delivered, run.as_of, stored=staged)[FACT]
+    old = touched(fact.read()) if fact.exists else new.limit(0)
     same_attributes = " AND ".join(f"old.{name} <=> new.{name}" for name in FACT_ATTRIBUTES)
     return differing_rows(old, new, COMPANY_KEY, FACT_COLUMNS[1:]).selectExpr(
-        f"{literal(day)} AS {DELIVERY}",
+        f"{literal(run.day)} AS {DELIVERY}",
         "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete'"
         f" WHEN {same_attributes} THEN 'restamp' ELSE 'update' END AS action",
         COMPANY_KEY,
@@ -88,8 +109,16 @@ def _changes(
     )
 
 
-def _apply(changes: DataFrame, fact: Table, run: Run) -> None:
-    rows = run.stamp(changes.where("action != 'delete'").selectExpr(*FACT_COLUMNS))
-    if fact.exists:
-        rows = rows.unionByName(fact.read().join(changes, COMPANY_KEY, "left_anti"))
-    fact.replace(rows, notes={"position": run.position})
+def _apply(changes: DataFrame, fact: KeyedTable, run: Run) -> None:
+    def remaining(rows: DataFrame) -> DataFrame:
+        return run.stamp(rows.where("action != 'delete'").selectExpr(*FACT_COLUMNS))
+
+    def combine(stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return remaining(rows).unionByName(not_replaced(stored, rows, fact.key))
+
+    notes = {"position": run.position}
+    if not fact.table.exists:
+        fact.rebuild(remaining(changes), notes)
+        return
+    with Scratch(changes.sparkSession) as scratch:
+        fact.rewrite(fact.stage(changes, scratch), combine, notes)

@@ -11,17 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.frames import empty_frame, union_labelled
-from firmlake.operators.joins import with_parent
+from firmlake.operators.joins import lookup_join, with_parent
 from firmlake.operators.sampling import first_rows, smallest_values
+from firmlake.plans.intake import rejected_records, report_intake
 from firmlake.plans.reconcile import drop_orphans, orphan_report
 from firmlake.session import run_together
 from firmlake.sources.dumps import Delivery
 from firmlake.sources.layouts import (
     COMPANIES,
     COMPANY_KEY,
+    DUMP_LAYOUTS,
     ENRICHMENT,
     LOOKUPS,
     PARTNERS,
+    REGISTRY,
     SITES,
     TAX_OPTIONS,
     Layout,
@@ -36,10 +39,27 @@ DEFAULT_SAMPLE_SIZE = 10_000
 _log = logging.getLogger(__name__)
 
 
+def _leading_records(delivery: Delivery, size: int, scratch: Scratch) -> DataFrame:
+    """Parsed records from the start of the first site file, until more than `size` are accepted."""
+    for start in delivery.starts_of(delivery.require_first_file(SITES), size, scratch):
+        parsed = start.parsed(SITES, start.first_file(SITES))
+        records, accepted = scratch.store_counting(parsed, "rejected_record IS NULL")
+        if accepted > size:
+            break
+    return records
+
+
+def _first_accepted(records: DataFrame, size: int) -> DataFrame:
+    return first_rows(records.where("rejected_record IS NULL"), "block", "line", size)
+
+
 def leading_sites(delivery: Delivery, size: int = DEFAULT_SAMPLE_SIZE) -> DataFrame:
-    """The first `size` accepted records of the first site file, with their `sample_position`."""
-    records = delivery.accepted(SITES, delivery.require_first_file(SITES))
-    return first_rows(records, "block", "line", size).selectExpr("sample_position", *SITES.columns)
+    """The first `size` accepted records of the first site file, with their `sample_position`.
+
+    The rest of the file is not read.
+    """
+    records = _leading_records(delivery, size, Scratch(delivery.spark))
+    return _first_accepted(records, size).select("sample_position", *SITES.columns)
 
 
 def records_of_companies(delivery: Delivery, layout: Layout, sites: DataFrame) -> DataFrame:
@@ -65,7 +85,7 @@ def enrich(worklist: DataFrame, calls: DataFrame, warehouse: Warehouse) -> DataF
 
 
 def export_enrichment(
-    warehouse: Warehouse, sites: DataFrame, count: int, calls: DataFrame | None
+    warehouse: Warehouse, sites: DataFrame | None, count: int, calls: DataFrame | None
 ) -> Table:
     """Export the answers for `count` companies of `sites`; for 0, a table with only its header."""
     table = warehouse.table(EXPORTS, ENRICHMENT.name)
@@ -75,35 +95,65 @@ def export_enrichment(
     return table
 
 
+def extract(
+    delivery: Delivery, warehouse: Warehouse, size: int, enrich_count: int, calls: DataFrame | None
+) -> None:
+    """Export the coherent sample and the lookup service's answers for some of its companies."""
+    with Scratch(delivery.spark) as scratch:
+        sample = CoherentSample(delivery, scratch, size)
+        sample.export(warehouse)
+        export_enrichment(warehouse, sample.sites, enrich_count, calls)
+
+
 class CoherentSample:
     """The sample of one delivery.
 
-    Its parts are stored when first needed. Each dump is then parsed only once, and Spark sees the
-    true size of the key set, which it broadcasts only if it is small.
+    Its parts are stored in `scratch` when first needed. Each dump is then parsed only once, and
+    Spark sees the true size of the key set, which it broadcasts only if it is small.
     """
 
-    def __init__(self, delivery: Delivery, size: int = DEFAULT_SAMPLE_SIZE) -> None:
+    def __init__(
+        self, delivery: Delivery, scratch: Scratch, size: int = DEFAULT_SAMPLE_SIZE
+    ) -> None:
         self._delivery = delivery
+        self._scratch = scratch
         self._size = size
-        self._scratch = Scratch(delivery.spark)
 
     @cached_property
+    def _site_records(self) -> DataFrame:
+        """The sampled sites, and the rejected records among and before them."""
+        records = _leading_records(self._delivery, self._size, self._scratch)
+        head = _first_accepted(records, self._size)
+        place = F.struct("block", "line")
+        end = head.where(F.col("sample_position") == self._size).agg(F.max(place)).scalar()
+        sampled = records.where(F.coalesce(place <= end, F.lit(self._size > 0)))
+        file = F.lit(self._delivery.first_file(SITES))
+        return self._scratch.store(sampled.withColumn("arquivo", file))
+
+    @property
     def sites(self) -> DataFrame:
         """The sampled sites, orphans included."""
-        return self._scratch.store(
-            leading_sites(self._delivery, self._size).drop("sample_position")
-        )
+        return _fields(self._site_records, SITES)
 
     @cached_property
-    def selected(self) -> dict[str, DataFrame]:
-        """The sampled records of the four registry tables, orphans included."""
-        sites = self.sites
+    def _records(self) -> dict[Layout, DataFrame]:
+        """The parsed records of each layout that are sampled or rejected."""
+        keys = self.sites.selectExpr(COMPANY_KEY, "true AS sampled").distinct()
 
         def select(layout: Layout) -> DataFrame:
-            return self._scratch.store(records_of_companies(self._delivery, layout, sites))
+            records = self._delivery.parsed(layout).drop("block", "line")
+            if layout not in LOOKUPS:
+                marked = lookup_join(records, keys, [COMPANY_KEY], "left")
+                records = marked.where("sampled OR rejected_record IS NOT NULL")
+            return self._scratch.store(records)
 
-        jobs = {item.name: partial(select, item) for item in (COMPANIES, PARTNERS, TAX_OPTIONS)}
-        return {SITES.name: sites, **run_together(self._delivery.spark, jobs)}
+        jobs = {layout: partial(select, layout) for layout in DUMP_LAYOUTS if layout != SITES}
+        return {SITES: self._site_records, **run_together(self._delivery.spark, jobs)}
+
+    @property
+    def selected(self) -> dict[str, DataFrame]:
+        """The sampled records of the four registry tables, orphans included."""
+        return {layout.name: _fields(self._records[layout], layout) for layout in REGISTRY}
 
     def records_per_company(self) -> DataFrame:
         """Each sampled key's record counts, and whether it has a company and is thus `kept`."""
@@ -117,14 +167,37 @@ class CoherentSample:
         return per_company.selectExpr("*", "company_records > 0 AS kept")
 
     def export(self, warehouse: Warehouse) -> dict[str, Table]:
-        """Write the reconciled sample and the lookups as CSV, and report the dropped orphans."""
-        lookups = {
-            item.name: self._delivery.accepted(item).selectExpr(*item.columns) for item in LOOKUPS
-        }
+        """Write the reconciled sample and the lookups as CSV, and report what was left out."""
+        lookups = {layout.name: _fields(self._records[layout], layout) for layout in LOOKUPS}
         tables = {**drop_orphans(self.selected), **lookups}
-        writes = {warehouse.table(EXPORTS, name): rows for name, rows in tables.items()}
-        writes[warehouse.table(REPORTS, "sample_orphans")] = orphan_report(self.selected)
-        run_together(
-            warehouse.spark, {table: partial(table.replace, rows) for table, rows in writes.items()}
-        )
-        return {name: warehouse.table(EXPORTS, name) for name in tables}
+        exports = {name: warehouse.table(EXPORTS, name) for name in tables}
+        writes = {exports[name]: rows for name, rows in tables.items()}
+        for layout, records in self._records.items():
+            rejected = records.select("arquivo", "rejected_record").dropna()
+            writes[rejected_records(warehouse, layout)] = rejected
+        jobs = {
+            table: partial(table.replace, rows, notes={"rows": F.count("*")})
+            for table, rows in writes.items()
+        }
+        orphans = warehouse.table(REPORTS, "sample_orphans")
+        dropped = {
+            name: F.expr(f"sum(dropped_rows) FILTER (WHERE table_name = '{name}')")
+            for name in tables
+        }
+        jobs[orphans] = partial(orphans.replace, orphan_report(self.selected), notes=dropped)
+        run_together(warehouse.spark, jobs)
+
+        counts = {
+            layout.name: {
+                "rejected": rejected_records(warehouse, layout).notes["rows"],
+                "orphans": orphans.notes[layout.name] or 0,
+                "loaded": exports[layout.name].notes["rows"],
+            }
+            for layout in DUMP_LAYOUTS
+        }
+        report_intake(warehouse, counts)
+        return exports
+
+
+def _fields(records: DataFrame, layout: Layout) -> DataFrame:
+    return records.where("rejected_record IS NULL").select(*layout.columns)

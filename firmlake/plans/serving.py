@@ -1,5 +1,6 @@
 """Tables laid out for their readers, and the requests that they answer."""
 
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
@@ -45,14 +46,18 @@ def store_summary(warehouse: Warehouse, fact: DataFrame) -> Table:
 
 
 def refresh_serving(warehouse: Warehouse) -> None:
-    """Bring the serving layer up to date after a run. Only changed months are rewritten."""
-    partners = staging.PARTNERS.build(warehouse.read_raw(PARTNERS.name))
+    """Bring the serving layer up to date after a run."""
     sources = {
         "stg_sites": warehouse.sites.read(),
         FACT: warehouse.fact.read(),
         "scd2_snapshot": warehouse.history.read(),
-        "stg_partners": partners,
+        "stg_partners": staging.PARTNERS.build(warehouse.read_raw(PARTNERS.name)),
     }
+    serve(warehouse, sources)
+
+
+def serve(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> None:
+    """Bring the serving layer to the rows of the `CLUSTERINGS`, rewriting only changed months."""
 
     def update(model: str) -> None:
         table, layout = warehouse.table(SERVING, model), CLUSTERINGS[model]
@@ -61,7 +66,7 @@ def refresh_serving(warehouse: Warehouse) -> None:
 
     jobs = {model: partial(update, model) for model in sources}
     jobs["summary"] = partial(store_summary, warehouse, sources[FACT])
-    jobs["analysts"] = partial(export_partners, warehouse, partners)
+    jobs["analysts"] = partial(export_partners, warehouse, sources["stg_partners"])
     run_together(warehouse.spark, jobs)
 
 

@@ -41,7 +41,7 @@ def run_checks(
     """
     report = run.stamp(check_report(checks, models))
     kinds = sorted({check.kind for check in checks})
-    table = warehouse.table(REPORTS, "checks").replace_partitions(
+    warehouse.table(REPORTS, "checks").replace_partitions(
         report.selectExpr("*", f"{literal(run.position)} AS run_position"),
         "run_position",
         notes={
@@ -50,9 +50,7 @@ def run_checks(
             **{kind: F.expr(f"sum(IF(kind = {literal(kind)}, failures, 0))") for kind in kinds},
         },
     )
-    stored = table.read(lambda position: position == str(run.position)).drop("run_position")
-    failures = {kind: table.notes[kind] for kind in kinds}
-    outcome = Outcome(stored, table.notes["errors"], table.notes["warnings"], failures)
+    outcome = stored_outcome(warehouse, run)
     _log.info(
         "run %s %s its checks: %d errors, %d warnings",
         run.run_id,
@@ -63,6 +61,14 @@ def run_checks(
     return outcome
 
 
+def stored_outcome(warehouse: Warehouse, run: Run) -> Outcome:
+    """What `run_checks` found in the latest run."""
+    table = warehouse.table(REPORTS, "checks")
+    report = table.read(lambda position: position == str(run.position)).drop("run_position")
+    failures = dict(table.notes)
+    return Outcome(report, failures.pop("errors"), failures.pop("warnings"), failures)
+
+
 def store_violations(warehouse: Warehouse, check: Check, models: Tables) -> Table:
     """Store all offending rows of one check. The table notes the `failures` and their `status`."""
     name = "_".join(filter(None, (check.kind, check.model, check.field)))

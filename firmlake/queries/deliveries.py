@@ -10,11 +10,12 @@ from firmlake.plans.load import load_delivery, raw_profile, replace_raw
 from firmlake.plans.refresh import refresh
 from firmlake.plans.sample import CoherentSample
 from firmlake.queries.inputs import next_delivery_run, reporting_run, without_audit
-from firmlake.queries.loads import fact_with_versions, private_catalog_prefix
+from firmlake.queries.loads import fact_with_versions
 from firmlake.sources.dumps import Delivery
 from firmlake.sources.landed import RawReader, Timeline
 from firmlake.sources.layouts import COMPANIES, LAYOUTS, LOAD_TIME, LOOKUPS, SITES
-from firmlake.storage.warehouse import MARTS, Warehouse
+from firmlake.storage.scratch import Scratch
+from firmlake.storage.warehouse import MARTS, REPORTS, Warehouse
 
 
 def site_records(delivery: Delivery) -> DataFrame:
@@ -35,14 +36,16 @@ def lookup_entries(delivery: Delivery) -> DataFrame:
 
 def file_verdicts(delivery: Delivery) -> DataFrame:
     """Each recognised file's accepted and rejected records; the rejected are quarantined."""
-    return validate_files(delivery, Warehouse.in_scratch(delivery.spark))
+    return validate_files(delivery, Warehouse.in_scratch(delivery.spark)).read()
 
 
 def exported_sample(delivery: Delivery) -> DataFrame:
     """Export the coherent sample, and count the records of each sampled company."""
-    sample = CoherentSample(delivery)
-    sample.export(Warehouse.in_scratch(delivery.spark))
-    return sample.records_per_company()
+    warehouse = Warehouse.in_scratch(delivery.spark)
+    with Scratch(delivery.spark) as scratch:
+        sample = CoherentSample(delivery, scratch)
+        sample.export(warehouse)
+        return warehouse.table(REPORTS, "sample").replace(sample.records_per_company()).read()
 
 
 def raw_after_load(delivery: Delivery, read_landed: RawReader) -> DataFrame:
@@ -81,6 +84,5 @@ def enriched_companies(delivery: Delivery, calls: DataFrame, count: int) -> Data
 
 def _refreshed(delivery: Delivery, warehouse: Warehouse | None = None, **options) -> Warehouse:
     warehouse = warehouse or Warehouse.in_scratch(delivery.spark)
-    prefix = private_catalog_prefix()
-    refresh(delivery, warehouse, next_delivery_run(), catalog_prefix=prefix, **options)
+    refresh(delivery, warehouse, next_delivery_run(), catalog_prefix="firmlake_run_", **options)
     return warehouse

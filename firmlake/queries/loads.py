@@ -1,22 +1,24 @@
 """Stored tables that are maintained delivery by delivery, rebuilt, or published."""
 
-import uuid
+from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmlake.functions import is_present
+from firmlake.functions import clean_text, is_present
+from firmlake.models.registry import FACT
 from firmlake.operators.incremental import mark_report
 from firmlake.plans.backfill import backfill, bootstrap, replay
 from firmlake.plans.build import build_models, store_fact, store_history, store_sites
 from firmlake.plans.load import raw_profile
-from firmlake.plans.publish import publish, published_inventory
+from firmlake.plans.publish import data_dictionary, publish, publish_tables, published_inventory
 from firmlake.plans.reconcile import drop_orphans, orphan_report
 from firmlake.plans.retraction import maintain_exact_fact
 from firmlake.queries.inputs import AS_OF, landed, reporting_run, timeline, without_audit
-from firmlake.run import AUDIT_COLUMNS
+from firmlake.run import AUDIT_COLUMNS, Run
 from firmlake.session import run_together
-from firmlake.sources.landed import landed_tables, table_path
+from firmlake.sources.landed import RawReader, landed_tables, table_path
 from firmlake.sources.layouts import (
     COMPANIES,
     COMPANY_DETAILS,
@@ -27,7 +29,7 @@ from firmlake.sources.layouts import (
     REGISTRY,
     SITES,
 )
-from firmlake.storage.warehouse import RAW, Warehouse
+from firmlake.storage.warehouse import MARTS, RAW, STAGING, Warehouse
 
 
 def with_row_count(fact: DataFrame, rows: DataFrame, name: str) -> DataFrame:
@@ -41,11 +43,6 @@ def fact_with_versions(warehouse: Warehouse) -> DataFrame:
     return with_row_count(without_audit(warehouse.fact), warehouse.history.read(), "versions")
 
 
-def private_catalog_prefix() -> str:
-    """A namespace prefix under which a query can publish without replacing anybody's tables."""
-    return f"firmlake_{uuid.uuid4().hex[:12]}_"
-
-
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivery, how many site rows pass the incremental filter and how many are lost."""
     sites = landed(spark, data_dir, SITES)
@@ -55,14 +52,15 @@ def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sites after upserting each delivery in turn."""
     warehouse = Warehouse.in_scratch(spark)
-    replay(timeline(spark, data_dir, [SITES]), warehouse, AS_OF, [store_sites])
+    replay(timeline(spark, data_dir, [SITES]), warehouse, reporting_run(), [store_sites])
     return without_audit(warehouse.sites)
 
 
 def upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after upserting, for each delivery, the companies with a new site row."""
     warehouse = Warehouse.in_scratch(spark)
-    replay(timeline(spark, data_dir, REGISTRY), warehouse, AS_OF, [store_sites, store_fact])
+    steps = [store_sites, store_fact]
+    replay(timeline(spark, data_dir, REGISTRY), warehouse, reporting_run(), steps)
     return without_audit(warehouse.fact)
 
 
@@ -83,7 +81,7 @@ def upsert_fact_with_retraction(spark: SparkSession, data_dir: str) -> DataFrame
 def scd2_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of capital and size after merging each delivery in turn."""
     warehouse = Warehouse.in_scratch(spark)
-    replay(timeline(spark, data_dir, [COMPANIES]), warehouse, AS_OF, [store_history])
+    replay(timeline(spark, data_dir, [COMPANIES]), warehouse, reporting_run(), [store_history])
     return warehouse.history.read()
 
 
@@ -103,14 +101,55 @@ def refresh_monthly_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(deliveries, Warehouse.in_scratch(spark), AS_OF).drop("status", *AUDIT_COLUMNS)
 
 
-def publish_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build all models, publish them by layer, and count their rows through the catalog."""
-    warehouse, run, prefix = Warehouse.in_scratch(spark), reporting_run(), private_catalog_prefix()
-    build_models(warehouse, landed_tables(spark, data_dir), run)
+def refresh_with_new_columns(
+    spark: SparkSession, data_dir: str, widened_on: date = date(2024, 4, 1)
+) -> DataFrame:
+    """The published fact after the sites gained their district, and the fact a count of districts.
+
+    Neither table is rebuilt for it, so rows that no later run replaced read null there.
+    """
+    warehouse, prefix = Warehouse.in_scratch(spark), "firmlake_widened_"
+    wider = {
+        "site_columns": {"bairro": clean_text("bairro")},
+        "fact_measures": {"qtd_bairros": "count(DISTINCT bairro)"},
+    }
+
+    def build_and_publish(warehouse: Warehouse, read_raw: RawReader, run: Run) -> None:
+        run = replace(run, **wider) if run.day >= widened_on else run
+        store_sites(warehouse, read_raw, run)
+        store_fact(warehouse, read_raw, run)
+        publish_tables(warehouse, [(STAGING, "stg_sites"), (MARTS, FACT)], prefix)
+
+    def published(name: str, column: str, kind: str) -> DataFrame:
+        rows = spark.table(prefix + name).drop(*AUDIT_COLUMNS)
+        return rows if column in rows.columns else rows.selectExpr("*", f"{kind}(NULL) AS {column}")
+
+    replay(timeline(spark, data_dir, REGISTRY), warehouse, reporting_run(), [build_and_publish])
+    sites = published(f"{STAGING}.stg_sites", "bairro", "string").where("bairro IS NOT NULL")
+    fact = published(f"{MARTS}.{FACT}", "qtd_bairros", "bigint")
+    return with_row_count(fact, sites, "sites_with_bairro")
+
+
+def _build_and_publish(spark: SparkSession, data_dir: str, prefix: str) -> None:
+    warehouse, run = Warehouse.in_scratch(spark), reporting_run()
+    build_models(warehouse, landed_tables(spark, data_dir), run, full_refresh=True)
     publish(warehouse, run, prefix, {name: table_path(data_dir, name) for name in LAYOUTS})
+
+
+def publish_layers(spark: SparkSession, data_dir: str, prefix: str = "firmlake_") -> DataFrame:
+    """Build all models, publish them in place of the last ones, and count them in the catalog."""
+    _build_and_publish(spark, data_dir, prefix)
     return published_inventory(spark, prefix)
 
 
+def publish_data_dictionary(
+    spark: SparkSession, data_dir: str, prefix: str = "firmlake_documented_"
+) -> DataFrame:
+    """Publish all models, and list each column with its description, type, checks and nulls."""
+    _build_and_publish(spark, data_dir, prefix)
+    return data_dictionary(spark, prefix)
+
+
 def raw_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, null cells and the latest load time of each landed raw table."""
     return raw_profile(landed_tables(spark, data_dir))

@@ -119,6 +119,25 @@ SELECT * EXCLUDE (run) FROM ({_FACT_BATCHES})
 QUALIFY run = max(run) OVER (PARTITION BY cnpj_basico)
 """
 
+_WITH_DISTRICT = CLEANED_SITES.replace(
+    "r.carregado_em", f"if(dt >= '2024-04-01', {text('r.bairro')}, NULL) AS bairro, r.carregado_em"
+)
+_WIDE_SITES_BY_RUN = _SITES_BY_RUN.replace(CLEANED_SITES, _WITH_DISTRICT)
+
+REFRESH_WITH_NEW_COLUMNS = with_row_count(
+    f"""
+    WITH runs AS ({_runs(_REGISTRY)})
+    SELECT f.* EXCLUDE (run), if(run >= '2024-04-01', districts, NULL) AS qtd_bairros
+    FROM ({_FACT_BATCHES}) f JOIN (
+        SELECT run, cnpj_basico, count(DISTINCT bairro) AS districts
+        FROM ({_WIDE_SITES_BY_RUN}) GROUP BY ALL
+    ) USING (run, cnpj_basico)
+    QUALIFY run = max(run) OVER (PARTITION BY cnpj_basico)
+    """,
+    f"FROM ({UPSERT_SITES.replace(CLEANED_SITES, _WITH_DISTRICT)}) WHERE bairro IS NOT NULL",
+    "sites_with_bairro",
+)
+
 _REBUILDS = fact_of(
     latest(_so_far(CLEANED_COMPANIES), "run, cnpj_basico"),
     latest(_so_far(CLEANED_SITES), "run, cnpj"),

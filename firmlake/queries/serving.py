@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions import optional_code
+from firmlake.models.history import history_of_deliveries
 from firmlake.models.registry import FACT, Models
 from firmlake.operators.frames import union_labelled
 from firmlake.plans import landing, serving
 from firmlake.plans.privacy import export_partners
+from firmlake.plans.publish import publish_served, served_inventory
 from firmlake.queries.inputs import AS_OF, history, models, service_calls, timeline
 from firmlake.session import run_together
 from firmlake.sources.landed import RawReader, Timeline, landed_tables
-from firmlake.sources.layouts import COMPANY_KEY, DELIVERY, LAYOUTS, REGISTRY
+from firmlake.sources.layouts import COMPANIES, COMPANY_KEY, DELIVERY, LAYOUTS, REGISTRY
 from firmlake.storage.layout import MONTH, in_months
+from firmlake.storage.scratch import Scratch
 from firmlake.storage.warehouse import Warehouse
 
 
@@ -60,14 +63,35 @@ def overwrite_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = timeline(spark, data_dir, REGISTRY)
     earlier = deliveries.accumulated(max(deliveries.dates[:-1], default=None))
     table = serving.store_clustered(Warehouse.in_scratch(spark), FACT, Models(earlier, AS_OF)[FACT])
-    before = table.read().select(MONTH)
+    before = Scratch(spark).store(table.read().groupBy(MONTH).count())
     months = serving.CLUSTERINGS[FACT].rewrite_changed_months(table, models(spark, data_dir)[FACT])
-    states = {"before": before, "after": table.read().select(MONTH)}
-    counts = [F.expr(f"count_if(state = '{state}') AS rows_{state}") for state in states]
+    states = {"before": before, "after": table.read().groupBy(MONTH).count()}
+    counts = [F.expr(f"sum(IF(state = '{state}', count, 0)) AS rows_{state}") for state in states]
     report = union_labelled("state", states).groupBy(MONTH).agg(*counts)
     return report.selectExpr("*", f"{in_months(months)} AS rewritten")
 
 
+def publish_partitioned_tables(
+    spark: SparkSession, data_dir: str, prefix: str = "firmlake_served_"
+) -> DataFrame:
+    """Publish the landing zone and the serving layer for SQL readers, and count each partition.
+
+    They are published before the last delivery, and brought up to date with it under those names.
+    """
+    warehouse, deliveries = Warehouse.in_scratch(spark), timeline(spark, data_dir, LAYOUTS.values())
+    last = max(deliveries.dates, default=None)
+    earlier = deliveries.accumulated(max(deliveries.dates[:-1], default=None))
+    updates = [(earlier, earlier), (deliveries.only(last), deliveries.accumulated(last))]
+    for arrived, known in updates:
+        registry = Models(known, AS_OF)
+        sources = {model: registry[model] for model in ("stg_sites", FACT, "stg_partners")}
+        sources["scd2_snapshot"] = history_of_deliveries(known(COMPANIES.name))
+        landing.land(warehouse, {name: arrived(name) for name in LAYOUTS})
+        serving.serve(warehouse, sources)
+        publish_served(warehouse, AS_OF, prefix)
+    return served_inventory(spark, prefix)
+
+
 def segment_query(
     spark: SparkSession,
     data_dir: str,

@@ -80,3 +80,18 @@ LEFT JOIN (
     FROM ({SCD2_SNAPSHOT}) GROUP BY 1
 ) USING (cnpj_basico)
 """
+
+_EXPOSED = f"SELECT 'raw', entity, dt, exposed_rows FROM ({LAND_PARTITIONED})"
+
+PUBLISH_PARTITIONED_TABLES = f"""
+FROM (
+    SELECT CASE model WHEN 'stg_sites' THEN 'staging' WHEN 'scd2_snapshot' THEN 'snapshots'
+                ELSE 'marts' END AS layer,
+           replace(model, 'stg_partners', 'restricted_partner_export') AS table_name,
+           month_start AS partition_start, n_rows
+    FROM ({WRITE_CLUSTERED})
+    UNION ALL {_EXPOSED}
+    UNION ALL
+    SELECT 'marts', 'summary_by_state_activity', NULL, count(*) FROM ({SUMMARY_BY_STATE_ACTIVITY})
+) WHERE n_rows > 0
+"""

@@ -1,7 +1,8 @@
 """The settings that all steps of one run share."""
 
 import uuid
-from dataclasses import dataclass, field
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame
@@ -33,6 +34,8 @@ class Run:
             time ignores the run, which is what makes a restart safe.
         as_of: The date on which company ages are measured.
         active_status: The status code that counts as active.
+        site_columns: Further staged site columns, each with its SQL over the raw site columns.
+        fact_measures: Further fact columns, each with its SQL aggregate over a company's sites.
         run_id: Written to every published row.
         built_at: Written to every published row.
     """
@@ -40,6 +43,8 @@ class Run:
     loaded_at: datetime
     as_of: date
     active_status: str = ACTIVE_STATUS
+    site_columns: Mapping[str, str] = field(default_factory=dict, kw_only=True)
+    fact_measures: Mapping[str, str] = field(default_factory=dict, kw_only=True)
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     built_at: datetime = field(default_factory=utc_now)
 
@@ -52,6 +57,20 @@ class Run:
         """The run that applies a landed delivery; it takes place at the start of that day."""
         return cls(start_of_day(delivery), as_of, active_status)
 
+    def on(self, delivery: date) -> "Run":
+        """A new run with these settings that applies a landed delivery."""
+        changes = {"run_id": uuid.uuid4().hex, "built_at": utc_now()}
+        return replace(self, loaded_at=start_of_day(delivery), **changes)
+
+    def at_end_of_day(self) -> "Run":
+        """This run at the last moment of its day."""
+        return replace(self, loaded_at=datetime.combine(self.day, time.max, timezone.utc))
+
+    @property
+    def settings(self) -> list:
+        """Everything besides the input that decides the rows of the fact, as plain values."""
+        return [self.as_of.year, self.active_status, {**self.site_columns}, {**self.fact_measures}]
+
     @property
     def day(self) -> date:
         """The date of the load time in UTC."""

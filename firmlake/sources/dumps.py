@@ -2,9 +2,10 @@
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
-from urllib.parse import unquote, urlsplit
+from itertools import filterfalse
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from firmlake.functions import is_in, literal
 from firmlake.operators.frames import empty_frame
 from firmlake.sources.layouts import DUMP_LAYOUTS, LOOKUPS, Layout, entity_of, layout_of
 from firmlake.sources.quoted_lines import read_records
-from firmlake.storage.files import Folder, escape_glob
+from firmlake.storage.files import File, Folder, read_lines
+from firmlake.storage.scratch import Scratch
 
 ENCODING = "ISO-8859-1"
 PACKED_SCHEMA = "arquivo STRING, linha BIGINT, registro BINARY"
@@ -28,6 +30,8 @@ _CSV_OPTIONS = {
     "columnNameOfCorruptRecord": "rejected_record",
 }
 _LINES_PER_BLOCK = 1 << 16
+_USUAL_RECORD_BYTES = 400
+_GROWTH = 8
 _PIECE_SUFFIX = r"/part-[0-9]+-[0-9a-f-]{36}[-.]c[0-9]+\.txt$"
 
 
@@ -35,6 +39,10 @@ class MissingDumpError(FileNotFoundError):
     """A delivery lacks a file that the job cannot do without."""
 
 
+class UnreadableDumpError(OSError):
+    """A file has the name of a dump but cannot be opened."""
+
+
 def _fields(layout: Layout) -> Column:
     schema = ", ".join(f"{column} STRING" for column in (*layout.columns, "rejected_record"))
     # The parser would accept an empty line as a record of nulls.
@@ -61,6 +69,13 @@ class Delivery(ABC):
         for one task), `line` (the order within the block) and `record`.
         """
 
+    @abstractmethod
+    def starts_of(self, file: str, records: int, scratch: Scratch) -> Iterator["Delivery"]:
+        """Deliveries whose first file is an ever longer start of `file`, and at last all of it.
+
+        The first start is likely to have more than so many `records`. Its last one may be cut off.
+        """
+
     def require_first_file(self, layout: Layout) -> str:
         """Like `first_file`, but a layout without a file is an error."""
         file = self.first_file(layout)
@@ -99,45 +114,69 @@ class Delivery(ABC):
 
 
 class DumpFolder(Delivery):
-    """Dump files in a folder, at any depth.
+    """Dump files in a folder, at any depth and whatever their paths start with.
 
     A large file may also be a folder of the file's name that holds the `part-*` pieces of a Spark
-    text write. As everywhere in Spark, names that start with `_` or `.` are hidden.
+    text write.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self._root = Folder(spark, path).path
-        self._depth = re.sub(r"^[^:]+:(//[^/]*)?", "", self._root).rstrip("/").count("/")
+        self._root = Folder(spark, path)
 
     @cached_property
-    def _files(self) -> dict[Layout | None, dict[str, list[str]]]:
-        """The physical paths of each file, by layout and relative path."""
-        listing = self.spark.read.text(escape_glob(self._root), recursiveFileLookup=True)
-        files: dict[Layout | None, dict[str, list[str]]] = {}
-        for uri in listing.inputFiles():
-            relative = unquote(urlsplit(uri).path).split("/", self._depth + 1)[-1]
-            name = re.sub(_PIECE_SUFFIX, "", relative)
-            files.setdefault(layout_of(name), {}).setdefault(name, []).append(unquote(uri))
+    def _files(self) -> dict[Layout | None, dict[str, list[File]]]:
+        """The pieces of each file in order, by layout and relative path."""
+        files: dict[Layout | None, dict[str, list[File]]] = {}
+        for piece in sorted(self._root.walk(), key=lambda file: file.name):
+            name = re.sub(_PIECE_SUFFIX, "", piece.name)
+            files.setdefault(layout_of(name), {}).setdefault(name, []).append(piece)
         return files
 
+    def file_names(self, layout: Layout) -> list[str]:
+        """The relative paths of the files that `parsed` reads, empty ones included."""
+        names = sorted(self._files.get(layout, {}))
+        return names[:1] if layout in LOOKUPS else names
+
     def first_file(self, layout: Layout) -> str | None:
         return min(self._files.get(layout, {}), default=None)
 
     def records(self, layouts: Sequence[Layout], file: str | None = None) -> DataFrame:
         files = [item for layout in layouts for item in self._files.get(layout, {}).items()]
-        paths = [path for name, pieces in files if file in (None, name) for path in pieces]
-        if not paths:
+        wanted = [(name, part) for name, parts in files if file in (None, name) for part in parts]
+        pieces = {
+            f"file-{_escaped(name)}/{number:09d}": piece
+            for number, (name, piece) in enumerate(wanted)
+        }
+        if not pieces:
             return empty_frame(self.spark, StructType.fromDDL(_RECORD_SCHEMA))
-        root = rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{self._depth}}}/"
-        relative = f"regexp_replace(path, r'{root}|{_PIECE_SUFFIX}', '')"
-        return read_records(self.spark, paths, ENCODING).selectExpr(
-            f"url_decode(replace({relative}, '+', '%2B')) AS arquivo",
+        for piece in filterfalse(self._root.can_read, pieces.values()):
+            raise UnreadableDumpError(f"the dump file {piece.name} cannot be read")
+        escaped = "substring(split_part(path, '/', -2), length('file-') + 1)"
+        return read_records(read_lines(self.spark, pieces), ENCODING).selectExpr(
+            f"url_decode(replace({escaped}, '~', '%')) AS arquivo",
             "struct(path, block) AS block",
             "line",
             "record",
         )
 
+    def starts_of(self, file: str, records: int, scratch: Scratch) -> Iterator[Delivery]:
+        # Spark cannot be told to skip the later blocks of a text file, so the start is copied out.
+        pieces = self._files[layout_of(file)][file]
+        size = (records + 1) * _USUAL_RECORD_BYTES
+        while size < sum(piece.size for piece in pieces):
+            folder, name = scratch.new_path(), layout_of(file).file_pattern.replace("*", "start")
+            # The last line closes a quoted field that the cut leaves open.
+            self._root.copy_start(pieces, size, b'\n"\n', f"{folder}/{name}")
+            yield DumpFolder(self.spark, folder)
+            size *= _GROWTH
+        yield self
+
+
+def _escaped(name: str) -> str:
+    """A relative path in characters that mean nothing to Hadoop or Spark."""
+    return quote(name, safe="").replace("~", "%7E").replace("%", "~")
+
 
 class PackedDump(Delivery):
     """Dump files packed into a table of `PACKED_SCHEMA`: file, place in the file, record bytes."""
@@ -168,3 +207,13 @@ class PackedDump(Delivery):
             "linha AS line",
             f"decode(registro, '{ENCODING}') AS record",
         )
+
+    def starts_of(self, file: str, records: int, scratch: Scratch) -> Iterator[Delivery]:
+        rows = self._packed.where(f"arquivo = {literal(file)}")
+        first, last, count = rows.select(F.min("linha"), F.max("linha"), F.count("*")).first()
+        # Places may have gaps, and a few records are rejected.
+        span = (last - first + 1) * (records + 1) * 9 // (8 * count) + 1
+        while first + span <= last:
+            yield PackedDump(rows.where(f"linha < {literal(first + span)}"))
+            span *= _GROWTH
+        yield self

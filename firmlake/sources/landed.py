@@ -58,6 +58,10 @@ class Timeline:
         names = [name for name, dates in self._dates.items() if day in dates]
         return {name: self._rows_of(name, day) for name in names}
 
+    def only(self, day: date | None) -> RawReader:
+        """Each table with the rows of one delivery; empty if it did not come with that one."""
+        return lambda name: self._rows_of(name, day)
+
     def latest(self, day: date = date.max) -> RawReader:
         """Each table with only its last delivery up to `day`; empty if it had none by then."""
 

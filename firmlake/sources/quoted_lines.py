@@ -3,38 +3,35 @@
 Spark's `multiLine` CSV reader gives each file to a single task, and one dump shard can be a large
 part of a delivery. Here files are scanned as splittable text. Most lines are recognisably whole
 records and pass straight through; only the doubtful ones are shuffled and put back together.
-"""
 
-from collections.abc import Sequence
+A quote opens a field only as its first character. Inside an unquoted field it is data.
+"""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmlake.storage.files import escape_glob
-
 # A closing quote is followed by a separator. So if a line's first undoubled quote is followed by
-# anything else, that quote opens a field, and the line cannot continue an earlier one.
+# anything else, the line cannot continue a quoted field.
 _RECORD_START = r'^[^"]*+(?:""[^"]*+)*+"[^;\r]'
 
-# Likewise an opening quote follows a separator. So a quote after anything else closes a field, and
-# if only empty or unquoted fields come after it, the line ends its record.
-_RECORD_END = r'(?<=[^";])"(?:;(?:""|[^";]*+))*+\r?\z'
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_ENDS_IN_QUOTES = rf'^(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^;]*+;)*+"{_INSIDE_QUOTES}\z'
 
-_WHOLE_RECORD = f"(?s){_RECORD_START}.*{_RECORD_END}"
-_ODD_QUOTES = """(octet_length(record) - octet_length(replace(record, '"'))) % 2"""
+# Two quotes that are further apart than this are two faults, not the ends of one field.
+_LONGEST_RECORD_BYTES = 64 << 20
 
 
-def read_records(spark: SparkSession, paths: Sequence[str], encoding: str) -> DataFrame:
-    """The records of semicolon-separated files, unparsed and without their line ends.
+def read_records(text: DataFrame, encoding: str) -> DataFrame:
+    """The records in a text scan of semicolon-separated files, unparsed and without line ends.
 
     Columns: `path` (a URI), `block` and `line`, which together order the records, and `record`.
     """
-    lines = spark.read.text([escape_glob(path) for path in paths], lineSep="\n").selectExpr(
+    lines = text.selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS line",
         f"decode(CAST(value AS BINARY), '{encoding}') AS record",
-        f"value RLIKE r'{_WHOLE_RECORD}' AS whole",
+        f"value RLIKE r'{_RECORD_START}' AND NOT value RLIKE r'{_ENDS_IN_QUOTES}' AS whole",
     )
     records = lines.where("whole").drop("whole").unionByName(_join_lines(lines.where("NOT whole")))
     return records.withColumn(
@@ -44,14 +41,21 @@ def read_records(spark: SparkSession, paths: Sequence[str], encoding: str) -> Da
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
-    """Make one row of each run of lines that a quoted field holds together."""
-    lines = _mark_continuations(lines).selectExpr(
+    """Make one row of each run of lines that a quoted field holds together.
+
+    A quote that is never closed holds nothing together, so the lines after it stay records.
+    """
+    run = "OVER (PARTITION BY path, opener)"
+    is_one_record = (
+        f"min(ends_inside) {run} = 0 AND sum(octet_length(record)) {run} <= {_LONGEST_RECORD_BYTES}"
+    )
+    pieces = _with_openers(lines).selectExpr(
         "path",
+        "opener",
         "struct(block, line, record) AS piece",
-        "odd_before - continues AS opened_after",
-        "IF(odd + continues = 0, line, NULL) AS lone_line",
+        f"IF({is_one_record}, NULL, line) AS lone_line",
     )
-    records = lines.groupBy("path", "opened_after", "lone_line").agg(
+    records = pieces.groupBy("path", "opener", "lone_line").agg(
         F.sort_array(F.collect_list("piece")).alias("pieces")
     )
     return records.selectExpr(
@@ -62,33 +66,65 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _mark_continuations(lines: DataFrame) -> DataFrame:
-    """Add `continues`, which is 1 for a line that starts inside a quoted field.
+def _with_openers(lines: DataFrame) -> DataFrame:
+    """Add `ends_inside` (1 or 0), and as `opener` the place of the line that began the record.
 
-    That is so after an odd number of lines with an odd number of quotes. They are counted within
-    each block and then carried over from block to block, so no task sees more than a block. The
-    count restarts at each line that surely starts a record, so a stray quote does not spread.
+    Each block is worked out for both states in which it may begin. One row per block then settles
+    which of the two holds, so no task sees more than a block.
     """
-    in_block = Window.partitionBy("path", "block").orderBy("line")
-    follows_whole_record = F.col("line") > F.lag("line").over(in_block) + 1
-    starts_record = follows_whole_record | F.col("record").rlike(_RECORD_START)
-    lines = (
-        lines.withColumn("odd", F.expr(_ODD_QUOTES))
-        .withColumn("seen", F.sum("odd").over(in_block) - F.col("odd"))
-        .withColumn("restart", F.when(starts_record, F.col("seen")))
-        .withColumn("restart", F.max("restart").over(in_block))
-    )
-
-    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    lines = _traced_in_blocks(lines)
+    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = f"OVER (PARTITION BY path ORDER BY block {before})"
     blocks = (
         lines.groupBy("path", "block")
-        .agg(F.sum("odd").alias("odd"), F.max("restart").alias("restart"))
-        .withColumn("carried", F.coalesce(F.sum("odd").over(earlier), F.lit(0)))
-        .withColumn("carried_restart", F.max(F.expr("carried + restart")).over(earlier))
-        .select("path", "block", "carried", "carried_restart")
+        .agg(F.expr("max_by(struct(flips, base, opener_0, opener_1), line) AS last"))
+        .selectExpr("*", f"coalesce(sum(last.flips) {earlier}, 0) AS flipped")
+        .selectExpr("*", f"last(last.base - flipped) IGNORE NULLS {earlier} AS carried_base")
+        .selectExpr("*", "pmod(coalesce(carried_base, 0) + flipped, 2) AS entry")
+        .selectExpr(
+            "path",
+            "block",
+            "entry",
+            f"max(IF(entry = 0, last.opener_0, last.opener_1)) {earlier} AS carried_opener",
+        )
     )
     return lines.join(blocks, ["path", "block"]).selectExpr(
-        "*",
-        "carried + seen AS odd_before",
-        "(carried + seen - coalesce(carried + restart, carried_restart, 0)) % 2 AS continues",
+        "path",
+        "block",
+        "line",
+        "record",
+        "pmod(coalesce(base, entry) + flips, 2) AS ends_inside",
+        "coalesce(IF(entry = 0, opener_0, opener_1), carried_opener) AS opener",
+    )
+
+
+def _traced_in_blocks(lines: DataFrame) -> DataFrame:
+    """Follow the state, 1 inside quotes and 0 outside, through each block.
+
+    A line either sets the state, flips it or leaves it. So the state after it is the parity of
+    `base + flips`, with the block's entry state for a `base` that no line has set yet.
+    """
+    in_block = Window.partitionBy("path", "block").orderBy("line")
+    follows_whole_record = F.col("line") > F.lag("line").over(in_block) + 1
+    starts = F.coalesce(follows_whole_record, F.lit(False)) | F.col("record").rlike(_RECORD_START)
+    traced = (
+        lines.withColumns(
+            {
+                "starts": starts,
+                "opens": F.col("record").rlike(_ENDS_IN_QUOTES),
+                "stays": F.concat(F.lit('"'), "record").rlike(_ENDS_IN_QUOTES),
+            }
+        )
+        .withColumn("flips", F.expr("count_if(opens AND NOT stays)").over(in_block))
+        .withColumn("base", F.expr("IF(starts OR opens = stays, int(opens) - flips, NULL)"))
+        .withColumn("base", F.last("base", ignorenulls=True).over(in_block))
+    )
+    base_before, flips_before = F.lag("base").over(in_block), F.lag("flips", 1, 0).over(in_block)
+    openers = {}
+    for entry in (0, 1):
+        is_outside = (F.coalesce(base_before, F.lit(entry)) + flips_before) % 2 == 0
+        place = F.when(F.col("starts") | is_outside, F.struct("block", "line"))
+        openers[f"opener_{entry}"] = place
+    return traced.withColumns(openers).withColumns(
+        {name: F.max(name).over(in_block) for name in openers}
     )

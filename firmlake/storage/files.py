@@ -2,8 +2,21 @@
 
 import re
 import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing
+from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
+
+
+@dataclass(frozen=True)
+class File:
+    """A file's `name` relative to the folder that it was found in, its `uri` and its `size`."""
+
+    name: str
+    uri: str
+    size: int
 
 
 def escape_glob(path: str) -> str:
@@ -11,10 +24,24 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def read_lines(spark: SparkSession, files: Mapping[str, File]) -> DataFrame:
+    """A splittable text scan of files, each under the plain relative path that it is listed by.
+
+    Spark's readers skip names that start with `_` or `.` and stumble over colons. So they are given
+    a mount table, which links those paths to the real files without copying anything.
+    """
+    mounts = f"firmlake{uuid.uuid4().hex}"
+    link = f"fs.viewfs.mounttable.{mounts}.link."
+    reader = spark.read.options(**{f"{link}/{path}": file.uri for path, file in files.items()})
+    reader = reader.option("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+    return reader.text([f"viewfs://{mounts}/{path}" for path in files], lineSep="\n")
+
+
 class Folder:
     """A folder on any file system that the session can reach: HDFS, object store or disk."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._path_class(str(path))
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -35,6 +62,44 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(folder))
 
+    def walk(self) -> Iterator[File]:
+        """Every file at any depth, whatever it is called."""
+        folders = [("", self._root)]
+        while folders:
+            prefix, folder = folders.pop()
+            for entry in self._files.listStatus(folder):
+                path = entry.getPath()
+                if entry.isDirectory():
+                    folders.append((f"{prefix}{path.getName()}/", path))
+                else:
+                    yield File(prefix + path.getName(), path.toUri().toString(), entry.getLen())
+
+    def can_read(self, file: File) -> bool:
+        """Whether a file that `walk` found can be opened."""
+        try:
+            self._open(file).close()
+        except Py4JJavaError:
+            return False
+        return True
+
+    def copy_start(self, files: Sequence[File], size: int, ending: bytes, target: str) -> None:
+        """Write the first `size` bytes of some consecutive files, and `ending`, to a new file."""
+        copy = getattr(self._spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+        limited = getattr(self._spark._jvm, "org.apache.hadoop.util.LimitInputStream")
+        place = Folder(self._spark, target)
+        with closing(place._files.create(place._root, False)) as output:
+            for file in files:
+                if size > 0:
+                    with closing(self._open(file)) as stream:
+                        copy(limited(stream, size), output, 1 << 16)
+                size -= file.size
+            output.write(bytearray(ending))
+
+    def _open(self, file: File):
+        # The checksum layer of the local file system cannot handle a colon in a name.
+        files = self._files.getRawFileSystem() if self.path.startswith("file:") else self._files
+        return files.open(self._child(file.name))
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._child(name))

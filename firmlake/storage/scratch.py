@@ -3,7 +3,7 @@
 import uuid
 
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.storage.files import Folder, escape_glob
@@ -42,7 +42,8 @@ class Scratch:
         return self
 
     def __exit__(self, *_exception: object) -> None:
-        self.release(*self._stored)
+        self._stored.clear()
+        self._root.remove("")
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and return them as read from storage."""
@@ -55,9 +56,22 @@ class Scratch:
 
     def store_counting(self, rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
         """Like `store`, and count in the same pass the rows that meet `condition`."""
+        stored, measured = self.store_measuring(rows, matches=F.expr(f"count_if({condition})"))
+        return stored, measured["matches"]
+
+    def store_measuring(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """Like `store`, and compute some aggregates of bounded size in the same pass."""
         observation = Observation()
-        stored = self.store(rows.observe(observation, F.expr(f"count_if({condition}) AS matches")))
-        return stored, observation.get["matches"]
+        named = [measure.alias(name) for name, measure in measures.items()]
+        return self.store(rows.observe(observation, *named)), observation.get
+
+    def new_path(self) -> str:
+        """An unused path for other files, which a `with` block frees as well."""
+        return f"{self._root.path}/{uuid.uuid4().hex}"
+
+    def finish(self, result: DataFrame) -> DataFrame:
+        """Store a job's result apart from this object's files, so that it outlasts them."""
+        return type(self)(self._spark).store(result)
 
     def release(self, *frames: DataFrame) -> None:
         """Free the files of frames that this object stored; other frames are left alone."""

@@ -18,14 +18,15 @@ from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmlake.operators.frames import empty_frame
-from firmlake.storage.buckets import Buckets
 from firmlake.storage.files import Folder, escape_glob
 
 _COMMITS = "_commits"
 _WRITE = "write"
+_HIDDEN_PARTITION = "part"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Notes = Mapping[str, Any]
@@ -35,6 +36,18 @@ class MissingTableError(LookupError):
     """A table was read before anything was written to it."""
 
 
+@dataclass(frozen=True)
+class Sieve:
+    """Sorts rows out of a write, so that they need not be found in a second pass.
+
+    Rows in which the struct `column` is not null stay out of the table. Their structs are handed to
+    `receive` before the commit.
+    """
+
+    column: str
+    receive: Callable[[DataFrame], object]
+
+
 @dataclass(frozen=True)
 class _Commit:
     number: int
@@ -52,13 +65,17 @@ def _partition_value(folder: str) -> str | None:
     return None if value == _NULL_PARTITION else value
 
 
+def _stored_columns(rows: DataFrame, sieve: Sieve | None) -> StructType:
+    return rows.drop(sieve.column).schema if sieve else rows.schema
+
+
 class Table:
     """A stored table with one writer at a time.
 
     The object shows the table as it was when first used, plus its own writes. Every write takes
     `notes`, which are committed together with the rows: plain values, such as the last batch
     applied, or aggregate columns, such as a row count, that are measured during the write.
-    Partition columns hold dates, numbers or booleans.
+    Partitions go by a column, or by an expression that readers do not see, of dates or numbers.
     """
 
     file_format = "parquet"
@@ -67,7 +84,8 @@ class Table:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._root = Folder(spark, path)
-        self._own_writes: frozenset[str] = frozenset()
+        self.path = self._root.path
+        self._own_folders: frozenset[str] = frozenset()
         self._all_rows: DataFrame | None = None
 
     @cached_property
@@ -94,9 +112,16 @@ class Table:
 
     @property
     def location(self) -> str:
-        """The one folder that holds an unpartitioned table after `replace`, for other tools."""
-        (folder,) = self._current.folders
-        return f"{self._root.path}/{folder}"
+        """Where other tools find the current files: a folder, or a pattern for several."""
+        folders = self._current.folders or ["empty"]
+        if len(self._current.writes) == 1 and not self._unused_partitions():
+            folders = list(self._current.writes)
+        return f"{self.path}/" + (folders[0] if len(folders) == 1 else f"{{{','.join(folders)}}}")
+
+    @property
+    def partitions(self) -> dict[str | None, str]:
+        """The folder of each partition value, as text, that has rows."""
+        return {_partition_value(name): f"{self.path}/{name}" for name in self._current.folders}
 
     def has_applied(self, position: int) -> bool:
         """Whether the last write noted this `position`, a run time or batch id, or a later one."""
@@ -126,34 +151,38 @@ class Table:
         return rows.selectExpr(*self.schema.names)
 
     def replace(
-        self, rows: DataFrame, split_by: str | Buckets | None = None, notes: Notes | None = None
+        self,
+        rows: DataFrame,
+        partition_by: str | Column | None = None,
+        notes: Notes | None = None,
+        sieve: Sieve | None = None,
     ) -> "Table":
-        """Make `rows` the whole table. They may be computed from its present rows.
+        """Make `rows` the whole table. They may be computed from its present rows."""
+        folders, notes = self._write(rows, partition_by, notes, sieve)
+        return self._commit(_stored_columns(rows, sieve), folders, notes)
 
-        `split_by` is a column whose values name the folders, or the buckets that name the files.
-        """
-        folders, notes = self._write(rows, split_by, notes)
-        return self._commit(rows.schema, folders, notes)
-
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> "Table":
+    def append(
+        self, rows: DataFrame, notes: Notes | None = None, sieve: Sieve | None = None
+    ) -> "Table":
         """Add `rows` without touching older files. Older rows read null in any new column."""
-        schema = self._widened(rows.schema)
-        folders, notes = self._write(rows, None, notes)
+        schema = self._widened(_stored_columns(rows, sieve))
+        folders, notes = self._write(rows, None, notes, sieve)
         return self._commit(schema, self._current.folders + folders, notes)
 
     def replace_partitions(
         self,
         rows: DataFrame,
-        partition_by: str,
+        partition_by: str | Column,
         cleared: Iterable[object] = (),
         notes: Notes | None = None,
+        sieve: Sieve | None = None,
     ) -> "Table":
-        """Replace the partitions that occur in `rows` and no others.
+        """Replace the partitions that occur in `rows`; the others read null in any new column.
 
         The partitions in `cleared` lose their old rows even if `rows` has nothing for them.
         """
-        schema = self._widened(rows.schema)
-        folders, notes = self._write(rows, partition_by, notes)
+        schema = self._widened(_stored_columns(rows, sieve))
+        folders, notes = self._write(rows, partition_by, notes, sieve)
         replaced = {None if value is None else str(value) for value in cleared}
         replaced.update(map(_partition_value, folders))
         kept = [old for old in self._current.folders if _partition_value(old) not in replaced]
@@ -164,15 +193,25 @@ class Table:
         return self._commit(self.schema, self._current.folders, {**self.notes, **notes})
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the table does not use: of earlier writes, and of unfinished ones."""
+        """Folders that the table does not use: replaced or unfinished writes and partitions."""
         writes = {name for name in self._root.names("") if name.startswith(f"{_WRITE}=")}
-        return [f"{self._root.path}/{name}" for name in sorted(writes - self._current.writes)]
+        unused = (writes - self._current.writes) | self._unused_partitions()
+        return [f"{self.path}/{name}" for name in sorted(unused)]
 
     def discard_own_superseded(self) -> None:
         """Remove what this object wrote and has since replaced; older folders are never removed."""
-        for name in self._own_writes - self._current.writes:
+        replaced, in_use = self._own_folders - set(self._current.folders), self._current.writes
+        writes = {folder: folder.partition("/")[0] for folder in replaced}
+        for name in {folder if write in in_use else write for folder, write in writes.items()}:
             self._root.remove(name)
-            self._own_writes -= {name}
+        self._own_folders -= replaced
+
+    def _partitions_of(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self._root.names(write) if "=" in name]
+
+    def _unused_partitions(self) -> set[str]:
+        written = {name for write in self._current.writes for name in self._partitions_of(write)}
+        return written - set(self._current.folders)
 
     def _widened(self, incoming: StructType) -> StructType:
         columns = {item.name: item for item in self.schema}
@@ -183,34 +222,54 @@ class Table:
         return StructType(list(columns.values()))
 
     def _write(
-        self, rows: DataFrame, split_by: str | Buckets | None, notes: Notes | None
+        self,
+        rows: DataFrame,
+        partition_by: str | Column | None,
+        notes: Notes | None,
+        sieve: Sieve | None,
     ) -> tuple[list[str], Notes]:
         notes = dict(notes or {})
         measures = [value.alias(key) for key, value in notes.items() if isinstance(value, Column)]
         observation = Observation()
         if measures:
             rows = rows.observe(observation, *measures)
+        if isinstance(partition_by, Column):
+            rows, partition_by = rows.withColumn(_HIDDEN_PARTITION, partition_by), _HIDDEN_PARTITION
 
-        name = f"{_WRITE}={uuid.uuid4()}"
-        path = f"{self._root.path}/{name}"
-        if isinstance(split_by, Buckets):
-            split_by.save(rows, path)
+        identity, columns = str(uuid.uuid4()), [partition_by] if partition_by else []
+        name = f"{_WRITE}={identity}"
+        if sieve:
+            self._write_sifting(rows, identity, columns, sieve)
         else:
-            rows.write.options(**self.options).save(path, self.file_format, partitionBy=split_by)
-
+            writer = rows.write.options(**self.options).partitionBy(columns)
+            writer.save(f"{self.path}/{name}", self.file_format)
         if measures:
             notes.update(observation.get)
-        if not isinstance(split_by, str):
-            return [name], notes
-        partitions = [sub for sub in self._root.names(name) if sub.startswith(f"{split_by}=")]
-        return [f"{name}/{partition}" for partition in partitions], notes
+        if columns or (sieve and not self._root.names(name)):
+            return self._partitions_of(name), notes
+        return [name], notes
+
+    def _write_sifting(
+        self, rows: DataFrame, identity: str, columns: list[str], sieve: Sieve
+    ) -> None:
+        """Write the rows that are sorted out to a passing folder beside that of the others."""
+        aside = f"{_WRITE}={identity}-aside"
+        folder = F.when(F.isnull(sieve.column), identity).otherwise(f"{identity}-aside")
+        writer = rows.withColumn(_WRITE, folder).write.partitionBy(_WRITE, *columns)
+        writer.parquet(self.path, mode="append")
+        schema = rows.select(sieve.column).schema
+        sorted_out = empty_frame(self.spark, schema)
+        if self._root.names(aside):
+            sorted_out = self.spark.read.schema(schema).parquet(escape_glob(f"{self.path}/{aside}"))
+        sieve.receive(sorted_out.select(f"{sieve.column}.*"))
+        self._root.remove(aside)
 
     def _commit(self, schema: StructType, folders: list[str], notes: Notes) -> "Table":
         commit = _Commit(self._current.number + 1, schema.jsonValue(), folders, dict(notes))
         self._root.create_text(f"{_COMMITS}/{commit.number:08d}.json", json.dumps(asdict(commit)))
-        new_writes = commit.writes - self._current.writes
+        new_folders = set(folders) - set(self._current.folders)
         self._current, self._all_rows = commit, None
-        self._own_writes |= new_writes
+        self._own_folders |= new_folders
         return self
 
 

@@ -1,11 +1,14 @@
 """The output folder of the jobs: one subfolder per layer, one table per model."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.operators.frames import empty_frame
 from firmlake.sources.layouts import LAYOUTS
 from firmlake.storage.files import Folder, escape_glob
-from firmlake.storage.scratch import scratch_path
+from firmlake.storage.scratch import Scratch, scratch_path
 from firmlake.storage.table import CsvTable, Table
 
 INTAKE = "intake"
@@ -51,6 +54,13 @@ class Warehouse:
         """A new, empty warehouse in the shared checkpoint folder."""
         return cls(spark, scratch_path(spark))
 
+    @classmethod
+    @contextmanager
+    def passing(cls, spark: SparkSession) -> Iterator["Warehouse"]:
+        """Like `in_scratch`, but removed at the end of the `with` block."""
+        with Scratch(spark) as scratch:
+            yield cls(spark, scratch.new_path())
+
     def table(self, layer: str, name: str) -> Table:
         """A table of the warehouse, which need not exist yet. Exports are CSV, the rest Parquet."""
         if (layer, name) not in self._tables:

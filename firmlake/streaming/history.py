@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from firmlake.models.history import COMPANY_STATE, TRACKED
 from firmlake.operators.versioning import mark_versions, versions_of
 from firmlake.sources.layouts import COMPANY_KEY, LOAD_TIME
+from firmlake.storage.keyed import KeyedTable
 from firmlake.storage.warehouse import LIVE, Warehouse
 from firmlake.streaming.runner import start_sink
-from firmlake.streaming.state import KeyedTable
 
 
 def _marked_states(rows: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def _marked_states(rows: DataFrame) -> DataFrame:
 
 
 def _states(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse.table(LIVE, "company_states"), COMPANY_KEY, _marked_states)
+    return KeyedTable(warehouse.table(LIVE, "company_states"), (COMPANY_KEY,))
 
 
 def track_capital_history(
@@ -27,10 +27,13 @@ def track_capital_history(
 
     Loads that changed nothing are stored too: a late row before them can turn them into versions.
     """
-    upsert = _states(warehouse).upsert
-    return start_sink(COMPANY_STATE.clean(rows), warehouse, "capital_history", upsert, every)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        _states(warehouse).merge(batch, _marked_states, batch_id)
+
+    return start_sink(COMPANY_STATE.clean(rows), warehouse, "capital_history", merge, every)
 
 
 def capital_history(warehouse: Warehouse) -> DataFrame:
     """The versions that `track_capital_history` maintains."""
-    return versions_of(_states(warehouse).read(), LOAD_TIME)
+    return versions_of(_states(warehouse).table.read(), LOAD_TIME)

@@ -1,18 +1,21 @@
 """Land dump records in raw tables as they arrive."""
 
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from firmlake.functions import literal
-from firmlake.operators.frames import union_all
+from firmlake.operators.frames import empty_frame, union_all
+from firmlake.plans.intake import SET_ASIDE, SET_REJECTED_ASIDE
 from firmlake.run import utc_now
 from firmlake.session import run_together
 from firmlake.sources.dumps import PackedDump
 from firmlake.sources.layouts import COMPANY_KEY, DUMP_LAYOUTS, LOAD_TIME, Layout
-from firmlake.storage.table import Table
+from firmlake.storage.table import Sieve, Table
 from firmlake.storage.warehouse import LIVE, Warehouse
 from firmlake.streaming.runner import start_sink
 
@@ -22,9 +25,9 @@ def landed_table(warehouse: Warehouse, layout: Layout) -> Table:
     return warehouse.table(LIVE, f"raw_{layout.name}")
 
 
-def quarantine(warehouse: Warehouse) -> Table:
-    """The rejected records, each with its file, entity and arrival time."""
-    return warehouse.table(LIVE, "quarantine")
+def quarantine(warehouse: Warehouse, layout: Layout) -> Table:
+    """The rejected records of a layout, each with its file and arrival time."""
+    return warehouse.table(LIVE, f"rejected_{layout.name}")
 
 
 def land_records(
@@ -38,31 +41,33 @@ def land_records(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         dump = PackedDump(batch)
-        outputs = {
-            landed_table(warehouse, layout): dump.accepted(layout).drop("block", "line")
-            for layout in dump.layouts()
-        }
-        outputs[quarantine(warehouse)] = dump.verdicts().where("rejected_record IS NOT NULL")
-        arrival = f"{literal(utc_now())} AS {LOAD_TIME}"
-        appends = {
-            table: partial(table.append, rows.selectExpr("*", arrival), {"position": batch_id})
-            for table, rows in outputs.items()
-            if not table.has_applied(batch_id)
-        }
-        run_together(batch.sparkSession, appends)
+        arrival, notes = f"{literal(utc_now())} AS {LOAD_TIME}", {"position": batch_id}
+
+        def append(layout: Layout) -> None:
+            def set_aside(rejected: DataFrame) -> None:
+                target = quarantine(warehouse, layout)
+                if not target.has_applied(batch_id) and not rejected.isEmpty():
+                    target.append(rejected.selectExpr("*", arrival), notes)
+
+            columns = ("arquivo", *layout.columns, arrival, SET_REJECTED_ASIDE)
+            table, rows = landed_table(warehouse, layout), dump.parsed(layout).selectExpr(*columns)
+            if not table.has_applied(batch_id):
+                table.append(rows, notes, Sieve(SET_ASIDE, set_aside))
+
+        run_together(batch.sparkSession, {item: partial(append, item) for item in dump.layouts()})
 
     return start_sink(packed, warehouse, "dump_records", apply_batch, every)
 
 
 def landing_summary(warehouse: Warehouse) -> DataFrame:
     """Files, landed and rejected records, and distinct companies of each entity that arrived."""
-    rejected = quarantine(warehouse).read()
-    records = [rejected.selectExpr("entity", "arquivo", "false AS landed", "NULL AS company")]
-    for layout in DUMP_LAYOUTS:
-        table = landed_table(warehouse, layout)
+    schema = StructType.fromDDL("entity STRING, arquivo STRING, landed BOOLEAN, company STRING")
+    records = [empty_frame(warehouse.spark, schema)]
+    for layout, landed in product(DUMP_LAYOUTS, (True, False)):
+        table = (landed_table if landed else quarantine)(warehouse, layout)
         if table.exists:
-            company = COMPANY_KEY if COMPANY_KEY in layout.columns else "NULL"
-            columns = (f"'{layout.name}' AS entity", "arquivo", "true AS landed")
+            company = COMPANY_KEY if COMPANY_KEY in table.schema.names else "NULL"
+            columns = (f"'{layout.name}' AS entity", "arquivo", f"{landed} AS landed")
             records.append(table.read().selectExpr(*columns, f"{company} AS company"))
     return (
         union_all(records)

@@ -8,9 +8,9 @@ from firmlake.domains import STATUSES
 from firmlake.functions import is_blank, is_in, optional_code, registry_date, utc_date
 from firmlake.models import staging
 from firmlake.sources.layouts import COMPANY_KEY, DELIVERY, LOAD_TIME
+from firmlake.storage.keyed import KeyedTable
 from firmlake.storage.warehouse import LIVE, Warehouse
 from firmlake.streaming.runner import start_sink
-from firmlake.streaming.state import KeyedTable
 
 # The tables of one load are stamped separately, at most this far apart.
 _SAME_LOAD_MICROS = 24 * 60 * 60 * 1_000_000
@@ -63,7 +63,7 @@ def _matched_loads(arrivals: DataFrame) -> DataFrame:
 
 
 def _loads(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse.table(LIVE, "company_loads"), COMPANY_KEY, _matched_loads)
+    return KeyedTable(warehouse.table(LIVE, "company_loads"), (COMPANY_KEY,))
 
 
 def track_orphan_sites(
@@ -81,10 +81,14 @@ def track_orphan_sites(
     company_rows = staging.COMPANIES.clean(companies).selectExpr(
         *keys, "0L AS site_rows", "true AS has_company"
     )
-    arrivals = site_rows.unionByName(company_rows)
-    return start_sink(arrivals, warehouse, "orphan_sites", _loads(warehouse).upsert, every)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        _loads(warehouse).merge(batch, _matched_loads, batch_id)
+
+    return start_sink(site_rows.unionByName(company_rows), warehouse, "orphan_sites", merge, every)
 
 
 def orphan_sites(warehouse: Warehouse) -> DataFrame:
     """The loads of sites that `track_orphan_sites` has found no company for so far."""
-    return _loads(warehouse).read().where("NOT matched").select(COMPANY_KEY, LOAD_TIME, "site_rows")
+    unmatched = _loads(warehouse).table.read().where("NOT matched")
+    return unmatched.select(COMPANY_KEY, LOAD_TIME, "site_rows")

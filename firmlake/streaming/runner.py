@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from firmlake.operators.frames import empty_frame
 from firmlake.storage.files import Folder, escape_glob
 from firmlake.storage.warehouse import Warehouse
 
@@ -38,7 +39,11 @@ def start_sink(
     The checkpoint lies in the warehouse, because the tables note batch ids that belong to it.
     `every` is a trigger interval such as `5 minutes`; without it the query ends when it has
     caught up. Versions that the query replaced are kept for one more batch, for readers in flight.
+    A new query starts with an empty batch, so its tables can be read before any file has arrived.
     """
+    checkpoint = f"{warehouse.path}/checkpoints/{name}"
+    if not Folder(warehouse.spark, checkpoint).is_directory():
+        apply_batch(empty_frame(warehouse.spark, rows.schema), -1)
 
     def tidy_and_apply(batch: DataFrame, batch_id: int) -> None:
         warehouse.discard_own_superseded()
@@ -48,7 +53,7 @@ def start_sink(
     return (
         rows.writeStream.foreachBatch(tidy_and_apply)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.path}/checkpoints/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )

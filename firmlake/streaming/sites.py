@@ -7,25 +7,31 @@ from pyspark.sql.streaming import StreamingQuery
 from firmlake.domains import ACTIVE_STATUS
 from firmlake.models.staging import SITES
 from firmlake.operators.frames import union_all
+from firmlake.operators.joins import with_parent
+from firmlake.storage.keyed import KeyedTable
+from firmlake.storage.scratch import Scratch
 from firmlake.storage.warehouse import LIVE, Warehouse
 from firmlake.streaming.runner import start_sink
-from firmlake.streaming.state import KeyedTable
 
 _GROUP = ("uf", "cod_cnae_principal")
 
 
 def _sites(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse.table(LIVE, "sites"), "cnpj", SITES.latest)
+    return KeyedTable(warehouse.table(LIVE, "sites"), SITES.key)
 
 
 def track_sites(rows: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep one row per site. The staging rule picks it, so a late row never replaces a newer."""
-    return start_sink(SITES.clean(rows), warehouse, "sites", _sites(warehouse).upsert, every)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        _sites(warehouse).merge(batch, SITES.latest, batch_id)
+
+    return start_sink(SITES.clean(rows), warehouse, "sites", merge, every)
 
 
 def current_sites(warehouse: Warehouse) -> DataFrame:
     """The table that `track_sites` maintains."""
-    return _sites(warehouse).read()
+    return _sites(warehouse).table.read()
 
 
 def _contributions(sites: DataFrame, sign: int) -> DataFrame:
@@ -46,22 +52,31 @@ def track_site_counts(
 
     A site that closes or moves has to leave its old group, so each site's current row is kept as
     well. A batch takes its sites' old rows out of the counts and puts their new rows in. The counts
-    are committed first, so the old rows are still there if that step has to be repeated.
+    are committed first, so the old rows are still there if that step has to be repeated. Only the
+    first sites are stored first and counted from there.
     """
     model = SITES.up_to("uf")
-    sites = KeyedTable(warehouse.table(LIVE, "counted_sites"), "cnpj", model.latest)
+    sites = KeyedTable(warehouse.table(LIVE, "counted_sites"), model.key)
     counts = warehouse.table(LIVE, "site_counts")
 
+    def winners(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return model.latest(stored.select(*arrived.columns).union(arrived))
+
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         notes = {"position": batch_id}
-        if counts.exists and not counts.has_applied(batch_id):
-            old = sites.rows_of(batch)
-            new = model.latest(batch.unionByName(old.selectExpr(*batch.columns)))
-            changes = _contributions(old, -1), _contributions(new, 1)
-            counts.replace(_totals(counts.read(), *changes), notes=notes)
-        sites.upsert(batch, batch_id)
-        if not counts.exists:
-            counts.replace(_totals(_contributions(sites.read(), 1)), notes=notes)
+        if not sites.table.partitions:
+            sites.merge(batch, model.latest, batch_id)
+        if counts.has_applied(batch_id):
+            sites.merge(batch, model.latest, batch_id)
+        elif sites.table.has_applied(batch_id):
+            counts.replace(_totals(_contributions(sites.table.read(), 1)), notes=notes)
+        else:
+            with Scratch(warehouse.spark) as scratch:
+                arrived = sites.stage(model.latest(batch).select(*batch.columns), scratch)
+                old = with_parent(sites.neighbours(arrived), arrived.rows, model.key)
+                changes = _contributions(old, -1), _contributions(winners(old, arrived.rows), 1)
+                counts.replace(_totals(counts.read(), *changes), notes=notes)
+                sites.rewrite(arrived, winners, notes)
 
     return start_sink(model.clean(rows), warehouse, "site_counts", apply_batch, every)
 

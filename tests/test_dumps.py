@@ -1,12 +1,14 @@
 """Finding and reading dump files. Broken records in here are made up on purpose."""
 
 import csv
+import re
+from functools import partial
 from random import Random
 
 import pytest
 
 from firmlake.plans.intake import validate_files
-from firmlake.sources.dumps import DumpFolder, MissingDumpError
+from firmlake.sources.dumps import DumpFolder, MissingDumpError, UnreadableDumpError
 from firmlake.sources.layouts import ACTIVITIES, COMPANIES, PARTNERS, entity_of, layout_of
 from firmlake.storage.warehouse import INTAKE
 from tests.compare import assert_rows
@@ -18,6 +20,16 @@ def read_bytes(spark, tmp_path, content: bytes):
     return DumpFolder(spark, str(tmp_path)).accepted(ACTIVITIES)
 
 
+def with_bare_quotes(row) -> bytes:
+    """A record in which a quote alone is no reason to quote a field."""
+
+    def field(value: str) -> bytes:
+        needs_quotes = re.search('^"|[;\r\n]', value)
+        return dump_record(ACTIVITIES, [value]) if needs_quotes else value.encode("latin-1")
+
+    return b";".join(field(value or "") for value in row)
+
+
 def test_file_names_decide_the_layout(spark):
     cases = {
         "a/b/K.EMPRECSV": "empresas",
@@ -34,11 +46,22 @@ def test_file_names_decide_the_layout(spark):
 
 def test_shards_are_found_at_any_depth_under_any_name(spark, tmp_path):
     names = ["K.EMPRECSV", "a b/c+d/[1]%20.EMPRECSV", "x{1,2}/#?.EMPRECSV"]
+    names += ["_julho/K1.EMPRECSV", ".sync/K2.EMPRECSV", "_K3.EMPRECSV", ".K4.EMPRECSV"]
+    names += ["k.EMPRECSV", "março/AÇÃO~$.EMPRECSV", "10:30/K:5.EMPRECSV"]
+    names += [f"{'long' * 60}/a=b/{'K' * 200}.EMPRECSV"]
     root = write_dump(tmp_path / "in put [0]", {name: [company("1")] for name in names})
     rows = DumpFolder(spark, root).accepted(COMPANIES)
     assert_rows(rows.select("arquivo", "cnpj_basico"), [(name, "1") for name in names])
 
 
+def test_a_file_that_cannot_be_read_stops_the_job_by_name(spark, tmp_path):
+    delivery = DumpFolder(spark, write_dump(tmp_path, {"a/LOST.EMPRECSV": [company("1")]}))
+    assert delivery.layouts() == [COMPANIES]
+    (tmp_path / "a/LOST.EMPRECSV").unlink()
+    with pytest.raises(UnreadableDumpError, match="a/LOST.EMPRECSV"):
+        delivery.accepted(COMPANIES)
+
+
 def test_a_lookup_comes_from_its_first_file_only(spark, tmp_path):
     files = {"a/T1.CNAECSV": [lookup_entry("1")], "a/old/T0.CNAECSV": [lookup_entry("2")]}
     delivery = DumpFolder(spark, write_dump(tmp_path, files))
@@ -78,8 +101,9 @@ def test_any_values_survive_in_order_however_the_file_is_split(
         return "".join(random.choices('""";;\n\n\r\\ aaaaÃÿ\0', k=length)) or None
 
     rows = [(value(), value()) for _ in range(600)]
-    styles = [csv.QUOTE_ALL, csv.QUOTE_MINIMAL]
-    content = b"".join(dump_record(ACTIVITIES, row, random.choice(styles)) + b"\n" for row in rows)
+    quotings = (csv.QUOTE_ALL, csv.QUOTE_MINIMAL)
+    styles = [partial(dump_record, ACTIVITIES, quoting=quoting) for quoting in quotings]
+    content = b"".join(random.choice([*styles, with_bare_quotes])(row) + b"\n" for row in rows)
     records = read_bytes(spark, tmp_path, content).collect()
     records.sort(key=lambda record: (record.block, record.line))
     assert [(record.codigo, record.descricao) for record in records] == rows
@@ -91,6 +115,14 @@ def test_a_stray_quote_does_not_spread(spark, tmp_path):
     assert_rows(rows, [("2", "whole"), ("3", "bare"), ("4", "two\nlines"), ("5", "x")])
 
 
+@pytest.mark.parametrize("first_line", [b'0;TUBO 5" ACO', b'0;"never closed', b'0;";never closed'])
+def test_one_quote_costs_an_unquoted_file_no_other_record(spark, tmp_path, configure, first_line):
+    configure({"spark.sql.files.maxPartitionBytes": 10_000})
+    content = b"\n".join([first_line, *(b"%d;good" % number for number in range(1, 5001))])
+    rows = read_bytes(spark, tmp_path, content).where("codigo != '0'").select(*ACTIVITIES.columns)
+    assert_rows(rows, [(str(number), "good") for number in range(1, 5001)])
+
+
 def test_a_file_may_come_in_pieces(spark, tmp_path):
     lines = spark.range(30, numPartitions=3).selectExpr("concat(id, ';x')")
     lines.write.text(str(tmp_path / "big" / "A.CNAECSV"))
@@ -109,7 +141,7 @@ def test_ragged_records_go_to_the_quarantine(spark, tmp_path, warehouse):
     }
     report = validate_files(DumpFolder(spark, write_dump(tmp_path / "in", files)), warehouse)
     assert_rows(
-        report,
+        report.read(),
         [
             ("A.CNAECSV", "cnaes", 1, 3),
             ("B.CNAECSV", "cnaes", 1, 1),

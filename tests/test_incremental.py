@@ -1,5 +1,6 @@
 """Sites, fact and history over several loads."""
 
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -8,13 +9,16 @@ from firmlake.models.history import history_of_deliveries
 from firmlake.models.registry import FACT, Models
 from firmlake.plans.backfill import replay
 from firmlake.plans.build import store_fact, store_history, store_sites
+from firmlake.plans.landing import all_deliveries, land
+from firmlake.plans.publish import publish_tables
+from firmlake.plans.repair import reprocess_delivery
 from firmlake.plans.retraction import exact_fact, maintain_exact_fact
 from firmlake.queries.loads_sql import UPSERT_SITES
 from firmlake.run import AUDIT_COLUMNS
 from firmlake.sources.landed import Timeline, landed_tables
 from firmlake.sources.layouts import COMPANIES, REGISTRY, SITES
-from firmlake.storage import buckets
-from firmlake.storage.warehouse import Warehouse
+from firmlake.storage.keyed import BUCKETS_SETTING
+from firmlake.storage.warehouse import MARTS, STAGING, Warehouse
 from tests.compare import assert_rows, assert_same, run_sql
 from tests.tables import AS_OF, company, moment, partner, raw_tables, run_in, site
 
@@ -40,17 +44,70 @@ def test_sites_are_replaced_added_kept_or_lost(spark, warehouse):
     assert (warehouse.sites.location, warehouse.sites.notes["written"]) == (location, 0)
 
 
-@pytest.mark.parametrize("threshold", ["-1", "10m"])
-def test_buckets_change_no_row(spark, dirty_dir, warehouse, configure, monkeypatch, threshold):
-    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
-    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 25)
-    monkeypatch.setattr(buckets, "FEWEST_BUCKETS", 2)
-    replay(Timeline(landed_tables(spark, str(dirty_dir)), [SITES]), warehouse, AS_OF, [store_sites])
-    assert warehouse.sites.notes["buckets"] == 8
+@pytest.mark.parametrize(("threshold", "buckets"), [("-1", 5), ("10m", 1)])
+def test_buckets_change_no_row(spark, dirty_dir, warehouse, configure, threshold, buckets):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold, BUCKETS_SETTING: buckets})
+    deliveries = Timeline(landed_tables(spark, str(dirty_dir)), [SITES])
+    replay(deliveries, warehouse, run_in(1), [store_sites])
+    assert warehouse.sites.notes["buckets"] == len(warehouse.sites.partitions) == buckets
     assert_same(warehouse.sites.read().drop(*AUDIT_COLUMNS), run_sql(UPSERT_SITES, dirty_dir))
     assert spark.catalog.listTables("default") == []
 
 
+def test_one_changed_site_rewrites_one_folder_and_may_bring_a_column(spark, warehouse, configure):
+    def load(run, sites):
+        companies = [company(str(number)) for number in range(80)]
+        raw = raw_tables(spark, empresas=companies, estabelecimentos=sites)
+        store_sites(warehouse, raw, run)
+        store_fact(warehouse, raw, run)
+        publish_tables(warehouse, [(STAGING, "stg_sites"), (MARTS, FACT)], "wide_")
+        return {*warehouse.sites.partitions.values(), *warehouse.fact.partitions.values()}
+
+    before = load(run_in(1), [site(str(number), bairro="old") for number in range(80)])
+    configure({"spark.sql.shuffle.partitions": 3})
+    wider = {"site_columns": {"bairro": "upper(bairro)"}, "fact_measures": {"first": "min(bairro)"}}
+    after = load(replace(run_in(2), **wider), [site("7", month=2, bairro="new")])
+    assert (len(before), len(after - before)) == (16, 2)
+    expected = [(str(number), "NEW" if number == 7 else None) for number in range(80)]
+    assert_rows(spark.sql("SELECT cnpj_basico, bairro FROM wide_staging.stg_sites"), expected)
+    assert_rows(spark.sql(f"SELECT cnpj_basico, first FROM wide_marts.{FACT}"), expected)
+
+
+def test_closed_versions_are_written_once(spark, warehouse):
+    def closed_files_after(month: int) -> set[str]:
+        raw = raw_tables(spark, empresas=[company("1", month, capital_social=str(month))])
+        store_history(warehouse, raw, run_in(month))
+        warehouse.discard_own_superseded()
+        return set(warehouse.history.read(lambda end: end is not None).inputFiles())
+
+    assert closed_files_after(1) < closed_files_after(2) < closed_files_after(3)
+    assert warehouse.history.read().count() == warehouse.history.notes["rows"] == 3
+
+
+def test_a_repair_undoes_what_a_faulty_delivery_did_to_later_ones(spark, warehouse):
+    def stored() -> list:
+        reopened = Warehouse(spark, warehouse.path)
+        return [table.location for table in (reopened.history, reopened.sites, reopened.fact)]
+
+    # The made-up fault is a stamp in the future, which hides the sites of March.
+    sites = [site("kept"), site("bogus", month=2, carregado_em=moment(9)), site("hidden", month=3)]
+    companies = [company(key) for key in ("kept", "bogus", "hidden")]
+    raw = raw_tables(spark, empresas=companies, estabelecimentos=sites)
+    land(warehouse, {layout.name: raw(layout.name) for layout in REGISTRY})
+    steps = [store_history, store_sites, store_fact]
+    replay(Timeline(all_deliveries(warehouse), REGISTRY), warehouse, run_in(1), steps)
+    untouched = warehouse.fact.read().where("cnpj_basico = 'kept'").collect()
+
+    corrected = {SITES.name: raw_tables(spark)(SITES.name)}
+    changes = reprocess_delivery(warehouse, moment(2).date(), corrected, run_in(1))
+    effects = [("bogus", 1, 0, 0), ("hidden", 0, 1, 1)]
+    assert_rows(changes, [(model, *effect) for model in ("sites", "fact") for effect in effects])
+    assert warehouse.fact.read().where("cnpj_basico != 'hidden'").collect() == untouched
+    repaired = stored()
+    assert_rows(reprocess_delivery(warehouse, moment(2).date(), corrected, run_in(1)), [])
+    assert stored() == repaired
+
+
 def test_an_empty_target_takes_everything(spark, warehouse):
     store_sites(warehouse, raw_tables(spark, estabelecimentos=[site(" ", month=5)]), run_in(5))
     store_sites(warehouse, raw_tables(spark, estabelecimentos=[site("1")]), run_in(6))
@@ -92,9 +149,9 @@ def test_history_opens_a_version_only_for_capital_or_size(spark, warehouse):
         ],
     )
     deliveries = Timeline(raw, [COMPANIES])
-    replay(deliveries, warehouse, AS_OF, [store_history])
+    replay(deliveries, warehouse, run_in(1), [store_history])
     restarted = Warehouse(spark, warehouse.path)
-    replay(deliveries, restarted, AS_OF, [store_history])
+    replay(deliveries, restarted, run_in(1), [store_history])
 
     history = restarted.history.read()
     assert_rows(

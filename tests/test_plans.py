@@ -9,13 +9,12 @@ from firmlake.models.registry import FACT
 from firmlake.operators.checks import check_report
 from firmlake.operators.dedup import latest_per_key
 from firmlake.operators.incremental import upsert
-from firmlake.operators.joins import lookup_join
+from firmlake.operators.joins import lookup_join, with_group_totals
 from firmlake.quality.suite import CHECKS, as_checked
 from firmlake.queries import estimates, extraction, quality, reports, staging
 from firmlake.queries.inputs import models
 from firmlake.sources.dumps import DumpFolder
 from firmlake.sources.layouts import COMPANIES
-from firmlake.storage.buckets import Buckets
 from tests.compare import queries_with_sql
 from tests.tables import company, write_dump
 
@@ -89,13 +88,18 @@ def test_range_checks_build_the_fact_once(spark, dirty_dir, plan_of):
     assert plan_of(quality.check_range(spark, str(dirty_dir))).count("SortMergeJoin") == 3
 
 
-def test_a_bucketed_table_is_not_shuffled_by_an_upsert(spark, tmp_path, plan_of):
-    buckets, path = Buckets("id", 4), str(tmp_path / "a b")
-    buckets.save(buckets.shuffle(spark.range(50)), path)
-    stored = buckets.load(spark, path, spark.range(1).schema)
-    merged = upsert(stored, buckets.shuffle(spark.range(40, 60)), "id")
-    assert "Exchange" not in plan_of(merged).partition("FileScan")[0]
-    assert merged.count() == 60
+def test_an_upsert_needs_no_shuffle_beyond_that_into_buckets(spark, plan_of):
+    stored, batch = (spark.range(*ends).repartition(4, "id") for ends in ((0, 50), (40, 60)))
+    merged = upsert(stored, batch, ["id"])
+    assert "ENSURE_REQUIREMENTS" not in plan_of(merged) and merged.count() == 60
+
+
+def test_a_giant_group_is_spread_without_adaptive_execution(spark, configure, as_if_large):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(40_000).selectExpr("IF(id % 2 = 0, 0, id) AS network", "id")
+    sized = with_group_totals(rows, "network", "id", {"size": ("sum", "1")})
+    tasks = sized.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("size")).collect()
+    assert max(task[1] for task in tasks) < 8_000 and {task[2] for task in tasks} == {20_000}
 
 
 def test_whole_dump_lines_are_not_shuffled_and_are_parsed_once(spark, tmp_path, plan_of):

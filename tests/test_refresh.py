@@ -1,5 +1,6 @@
 """Whole runs, through the library and through the command line."""
 
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -98,6 +99,24 @@ def test_two_deliveries_with_a_stop_in_between(spark, tmp_path, warehouse, monke
         apply(JANUARY, 1)
 
 
+def test_a_rerun_changes_nothing_and_other_input_is_refused(spark, tmp_path, warehouse):
+    def apply(files, run=None, sample_size=2):
+        delivery = DumpFolder(spark, write_dump(tmp_path / "in", files))
+        reopened = Warehouse(spark, warehouse.path)
+        return refresh(delivery, reopened, run or run_in(1), sample_size=sample_size)
+
+    first = apply(JANUARY)
+    written = set((tmp_path / "warehouse").rglob("*"))
+    assert_same(apply(JANUARY).report, first.report)
+    corrected = {**JANUARY, "A.EMPRECSV": [company("1", porte="05")]}
+    other_status = replace(run_in(1), active_status="08")
+    for attempt in [(JANUARY, None, None), (corrected,), (JANUARY, other_status)]:
+        with pytest.raises(ValueError, match="other input"):
+            apply(*attempt)
+    assert set((tmp_path / "warehouse").rglob("*")) == written
+    assert run_log(warehouse).read().count() == 1
+
+
 def test_a_delivery_without_lookups_changes_nothing(spark, tmp_path, warehouse):
     delivery = DumpFolder(spark, write_dump(tmp_path / "in", {"A.ESTABELE": [site("1")]}))
     with pytest.raises(MissingDumpError):

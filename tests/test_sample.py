@@ -3,14 +3,16 @@
 import pytest
 
 from firmlake.operators.sampling import first_rows
+from firmlake.plans.intake import rejected_records
 from firmlake.plans.reconcile import drop_orphans, orphan_report
 from firmlake.plans.sample import CoherentSample, leading_sites
-from firmlake.sources.dumps import DumpFolder, MissingDumpError
+from firmlake.sources.dumps import PACKED_SCHEMA, DumpFolder, MissingDumpError, PackedDump
 from firmlake.sources.landed import landed_tables
-from firmlake.sources.layouts import REGISTRY
+from firmlake.sources.layouts import REGISTRY, SITES
+from firmlake.storage.scratch import Scratch
 from firmlake.storage.warehouse import REPORTS
 from tests.compare import assert_rows, assert_same
-from tests.tables import company, lookup_entry, partner, site, write_dump
+from tests.tables import company, dump_record, frame, lookup_entry, partner, site, write_dump
 
 
 @pytest.mark.parametrize("size", [0, 1, 7, 8, 30, 99])
@@ -30,6 +32,18 @@ def test_the_head_follows_file_order_over_many_splits(spark, tmp_path, configure
     )
 
 
+@pytest.mark.parametrize("packed", [False, True])
+def test_the_head_stops_reading_even_after_a_start_full_of_rejects(spark, tmp_path, packed):
+    rows = [["ragged"] * 9] * 100 + [site(str(n), nome_fantasia="a\nb") for n in range(10_000)]
+    delivery = DumpFolder(spark, write_dump(tmp_path, {"_A.ESTABELE": rows}))
+    if packed:
+        records = [("_A.ESTABELE", 7 * n - 50, dump_record(SITES, r)) for n, r in enumerate(rows)]
+        delivery = PackedDump(frame(spark, PACKED_SCHEMA, records))
+    head = leading_sites(delivery, 5)
+    assert_rows(head.select("sample_position", "cnpj_basico"), [(n + 1, str(n)) for n in range(5)])
+    assert spark.read.parquet(*head.inputFiles()).count() < 500
+
+
 def test_a_sample_needs_a_site_file(spark, tmp_path):
     with pytest.raises(MissingDumpError):
         leading_sites(DumpFolder(spark, str(tmp_path)))
@@ -37,14 +51,16 @@ def test_a_sample_needs_a_site_file(spark, tmp_path):
 
 def test_the_export_holds_the_sampled_companies_and_no_orphan(spark, tmp_path, warehouse):
     files = {
-        "A.ESTABELE": [site("1"), site("1", 2), site("orphan"), site(None), site("beyond")],
+        "A.ESTABELE": [["cut"], site("1"), site("1", 2), site("orphan"), site(None), ["cut"]]
+        + [site("beyond")],
         "A.EMPRECSV": [company("1"), company(" orphan"), company("beyond")],
         "B.EMPRECSV": [company("1"), company(None)],
-        "A.SOCIOCSV": [partner("1"), partner("orphan"), partner("beyond")],
+        "A.SOCIOCSV": [partner("1"), partner("orphan"), partner("beyond"), ["cut"]],
         "A.CNAECSV": [lookup_entry("1")],
         "A.NATJUCSV": [lookup_entry("2")],
     }
-    sample = CoherentSample(DumpFolder(spark, write_dump(tmp_path / "in", files)), size=4)
+    delivery = DumpFolder(spark, write_dump(tmp_path / "in", files))
+    sample = CoherentSample(delivery, Scratch(spark), size=4)
     exports = {name: table.read() for name, table in sample.export(warehouse).items()}
     first_column = {
         "estabelecimentos": ["1", "1", None],
@@ -65,6 +81,11 @@ def test_the_export_holds_the_sampled_companies_and_no_orphan(spark, tmp_path, w
         warehouse.table(REPORTS, "sample_orphans").read(),
         [("estabelecimentos", 3, 1, 1), ("socios", 1, 1, 1)],
     )
+    assert_rows(
+        warehouse.table(REPORTS, "intake").read().where("rejected > 0"),
+        [("estabelecimentos", 1, 1, 3), ("socios", 1, 1, 1)],
+    )
+    assert_rows(rejected_records(warehouse, SITES).read(), [("A.ESTABELE", '"cut"')])
 
 
 def test_reconciling_twice_drops_nothing_more(spark, dirty_dir):

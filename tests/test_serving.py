@@ -6,17 +6,19 @@ from urllib.parse import unquote, urlsplit
 import pyarrow.parquet as pq
 import pytest
 
+from firmlake.cli import main
 from firmlake.models import staging
 from firmlake.models.registry import FACT, Models
 from firmlake.plans import landing
 from firmlake.plans.privacy import export_partners, name_vault
+from firmlake.plans.publish import publish_served
 from firmlake.plans.serving import company_segment, store_clustered
 from firmlake.queries.inputs import models
 from firmlake.queries.serving import restricted_partner_export
 from firmlake.storage.layout import Clustering
-from firmlake.storage.warehouse import SERVING, Warehouse
+from firmlake.storage.warehouse import LANDING, REPORTS, SERVING, Warehouse
 from tests.compare import assert_rows, assert_same
-from tests.tables import AS_OF, company, frame, partner, raw_tables, site
+from tests.tables import AS_OF, company, frame, partner, raw_tables, site, write_dump
 
 BY_MONTH = Clustering("day", ("state",), "id")
 
@@ -34,12 +36,47 @@ def test_landing_a_delivery_again_replaces_only_that_delivery(spark, warehouse):
     after = land([company("right", 6)])
     assert_rows(after.select("cnpj_basico"), [("april",), ("may",), ("right",)])
     assert files_in(before, "dt=2024-05-01") == files_in(after, "dt=2024-05-01") != set()
+    plain = spark.read.parquet(warehouse.table(LANDING, "empresas").path)
+    assert_rows(plain.select("cnpj_basico"), [("april",), ("may",), ("right",)])
 
     recent = landing.recent_deliveries(warehouse, AS_OF)
     assert_rows(recent("empresas").select("cnpj_basico"), [("may",), ("right",)])
     assert_rows(recent("socios"), [])
 
 
+def test_landed_files_are_accounted_for_and_replace_their_date(spark, tmp_path, warehouse):
+    def ingest(folder: str, files: dict) -> None:
+        arguments = ["--input", write_dump(tmp_path / folder, files), "--output", warehouse.path]
+        assert main(["ingest", *arguments, "--delivery", "2024-07-08"], spark) == 0
+
+    ingest("first", {"A.CNAECSV": [["1", "old"], ["cut"]], "A.EMPRECSV": [company("1"), ["cut"]]})
+    ingest("second", {"_x/B.CNAECSV": [["2", '5"'], ["3", None], ["cut"]], "A.SOCIOCSV": []})
+    assert_rows(
+        warehouse.table(REPORTS, "landed_files").read(),
+        [("_x/B.CNAECSV", "cnaes", 2, 1, 1, 4), ("A.SOCIOCSV", "socios", 0, 0, 0, 0)],
+    )
+    assert landing.all_deliveries(warehouse)("empresas").isEmpty()
+
+
+def test_sql_readers_see_current_partitions_and_skip_the_others(spark, warehouse):
+    def publish(openings: dict[str, str]) -> None:
+        sites = [site(key, data_inicio_atividade=day) for key, day in openings.items()]
+        companies = [company(key, month) for key in openings for month in (4, 5)]
+        raw = raw_tables(spark, empresas=companies, estabelecimentos=sites)
+        landing.land(warehouse, {"empresas": raw("empresas")})
+        store_clustered(warehouse, FACT, Models(raw, AS_OF)[FACT])
+        publish_served(warehouse, AS_OF, "sql_")
+
+    publish({"1": "20190505", "2": "20200115"})
+    publish({"1": "20210505", "2": "20200115", "3": "0"})
+    fact = spark.table(f"sql_marts.{FACT}")
+    assert_rows(fact.select("month_start"), [(date(2021, 5, 1),), (date(2020, 1, 1),), (None,)])
+    assert_rows(spark.sql("SHOW PARTITIONS sql_raw.empresas"), [("dt=2024-05-01",)])
+    january = fact.where("month_start = '2020-01-01'")
+    assert set(january.inputFiles()) == files_in(january, "=2020-01-01") != set()
+    assert landing.all_deliveries(warehouse)("empresas").count() == 6
+
+
 def test_files_are_sorted_and_a_crowded_month_is_spread(spark, warehouse):
     rows = spark.range(3000).selectExpr(
         "id",
@@ -66,6 +103,7 @@ def test_only_changed_months_are_rewritten(spark, warehouse):
     assert set(months) == {date(2020, 2, 1), date(2020, 3, 1), None}
     assert_rows(table.read().drop("month_start"), new)
     assert files_in(table.read(), "=2020-01-01") == january != set()
+    assert spark.read.parquet(table.path).count() == 3 and table.superseded_folders() == []
     assert BY_MONTH.rewrite_changed_months(table, frame(spark, schema, new)) == []
 
 

@@ -71,6 +71,8 @@ def test_only_named_partitions_are_replaced(spark, open_table):
     assert_rows(open_table().read(), [(1, "kept"), (2, "new")])
     assert_rows(open_table().read(lambda part: part == "2"), [(2, "new")])
     assert open_table().read(lambda part: False).columns == ["part", "value"]
+    superseded = [folder.rpartition("/")[2] for folder in open_table().superseded_folders()]
+    assert superseded == ["part=2", "part=3", "part=__HIVE_DEFAULT_PARTITION__"]
 
 
 def test_a_run_removes_only_its_own_superseded_files(spark, open_table):

@@ -11,11 +11,11 @@ from pyspark.errors import StreamingQueryException
 from firmlake.queries import streams_sql
 from firmlake.sources.dumps import PACKED_SCHEMA
 from firmlake.sources.layouts import LAYOUTS
+from firmlake.storage.keyed import KeyedTable
 from firmlake.storage.table import Table
 from firmlake.storage.warehouse import LIVE, Warehouse
 from firmlake.streaming import history, landing, monitors, sites
 from firmlake.streaming.runner import file_stream
-from firmlake.streaming.state import KeyedTable
 from tests.compare import assert_same, run_sql
 from tests.tables import moment
 
@@ -30,7 +30,7 @@ JOBS = {
     "STREAM_LOAD_QUALITY": (monitors.track_load_quality, monitors.load_quality, [SITES]),
 }
 
-# Two large batches, which are merged at once, and two small ones, which are left waiting.
+# Two large batches, which touch every bucket, and two small ones, which do not.
 BATCHES = [slice(0, 100), slice(100, -10), slice(-10, -5), slice(-5, None)]
 
 
@@ -77,15 +77,21 @@ def test_batches_and_restarts_do_not_matter(spark, tmp_path, dirty_dir, monkeypa
     assert_same(result(catch_up(3)), run_sql(getattr(streams_sql, job), dirty_dir))
 
 
-def test_small_batches_wait_until_a_rewrite_is_worth_it(spark, warehouse):
-    numbers = KeyedTable(warehouse.table(LIVE, "numbers"), "id", lambda rows: rows.distinct())
-    numbers.upsert(spark.range(200), 0)
-    first_files = set(numbers.table.read().inputFiles())
-
-    numbers.upsert(spark.range(195, 205), 1)
-    assert first_files < set(numbers.table.read().inputFiles())
-    assert_same(numbers.read(), spark.range(205))
-
-    numbers.upsert(spark.range(200, 210), 2)
-    assert first_files.isdisjoint(numbers.table.read().inputFiles())
-    assert_same(numbers.table.read(), spark.range(210))
+@pytest.mark.parametrize("job", JOBS)
+def test_a_feed_without_files_gives_no_rows(spark, tmp_path, warehouse, job):
+    start, result, tables = JOBS[job]
+    (tmp_path / "feed").mkdir()
+    schemas = [LAYOUTS[name].landed_schema if name in LAYOUTS else PACKED_SCHEMA for name in tables]
+    feeds = [file_stream(spark, str(tmp_path / "feed"), schema) for schema in schemas]
+    start(*feeds, warehouse).awaitTermination()
+    assert result(warehouse).isEmpty()
+
+
+def test_stored_rows_are_final_after_every_batch(spark, warehouse):
+    numbers = KeyedTable(warehouse.table(LIVE, "numbers"), ("id",))
+    for batch_id, (start, end) in enumerate([(0, 200), (195, 205), (204, 205)]):
+        before = set(numbers.table.partitions.values())
+        numbers.merge(spark.range(start, end), lambda rows: rows.distinct(), batch_id)
+        warehouse.discard_own_superseded()
+        assert_same(spark.read.parquet(numbers.table.path).select("id"), spark.range(end))
+    assert len(before - set(numbers.table.partitions.values())) == 1
