@@ -39,7 +39,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents to meet the domain weights; adds `domain`, `rate` and `copy`."""
+    """Repeat or leave out documents to meet the domain weights; adds `domain`, `rate`, `copy`."""
     return apply_mixture(docs, balanced_mixture(docs, corpus_table(spark, sf_dir, "labels")))
 
 

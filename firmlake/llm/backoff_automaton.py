@@ -108,7 +108,7 @@ class BackoffAutomaton:
         return np.stack(steps[self._order - 1 :], axis=1).ravel()[: len(self.labels)]
 
     def _advance(self, states: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """Move `states` over one label each, failing until an arc has it, and return the weights."""
+        """Move `states` over a label each, failing until an arc has it; return the weights."""
         weights = np.zeros(len(states))
         waiting = np.arange(len(states))
         while len(waiting):

@@ -142,7 +142,7 @@ def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _BATCH_BYTES):
             items = zip(batch["item_id"].to_pylist(), decoded(batch["text"]), strict=True)
-            rows = [{"item_id": item, "passage": part} for item, text in items for part in cut(text)]
+            rows = [dict(item_id=item, passage=part) for item, text in items for part in cut(text)]
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     items = benchmark.select(F.col("item_id").cast("long"), text_bytes().alias("text"))

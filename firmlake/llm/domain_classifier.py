@@ -47,7 +47,7 @@ class Memberships:
 
 
 def _tokens(texts: DataFrame) -> DataFrame:
-    """A row per run between white space, with its `place` and `bucket`, which is null if it is empty.
+    """A row per run between white space, with its `place` and, unless it is empty, its `bucket`.
 
     Every text has a row at place 0. Splitting at a single character is far cheaper than at a class.
     """

@@ -189,7 +189,8 @@ def _planted(paths: DataFrame, tree_sets: int) -> DataFrame:
     Near copies differ in their rarest tokens and agree in the next, so a minimum hash of those
     brings them together. A family that is too large for one tree is salted over several.
     """
-    family = "array_min(transform(slice(tokens, prefix, 1 + int(n_shingles / 4)), t -> xxhash64(t)))"
+    after_prefix = "slice(tokens, prefix, 1 + int(n_shingles / 4))"
+    family = f"array_min(transform({after_prefix}, token -> xxhash64(token)))"
     members = paths.selectExpr(
         "node", f"{family} AS family", "size(tokens) AS length", "slice(tokens, 1, prefix) AS head"
     )

@@ -52,7 +52,8 @@ def fit_identifier(
         steps: The number of batches to learn from.
     """
     labels = documents.select("doc_id", F.col("lang").cast("string").alias("label"))
-    sample = labelled_sample(documents.select("doc_id", "text"), labels, max_examples, balanced=True)
+    texts = documents.select("doc_id", "text")
+    sample = labelled_sample(texts, labels, max_examples, balanced=True)
     spare = F.greatest(F.length(whole_text()) - _EXCERPT_CHARS, F.lit(0))
     start = 1 + (uniform(whole_text()) * spare).cast("int")
     excerpt = F.substring(whole_text(), start, _EXCERPT_CHARS).cast("binary")
@@ -106,7 +107,7 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
 
     A text of any length is cut into windows, and the score is the mean probability of the winning
     language over all of them, weighted by their letters. A tie goes to the first language in sorted
-    order. A null text, or one without a letter, is `und` with score 0. Repeated rows come out alike.
+    order. A null text, or one without a letter, is `und` with score 0. Repeated rows all come back.
     """
     network, languages = identifier.network, pa.array(identifier.languages or [UNDETERMINED])
 

@@ -71,9 +71,8 @@ def score_documents(
     """
     if order < 1 or prior <= 0:
         raise ValueError("order and prior must be positive")
-    texts = documents.select(
-        document_id(), F.coalesce(training, F.lit(False)).alias("trains"), text_bytes().alias("text")
-    )
+    trains = F.coalesce(training, F.lit(False)).alias("trains")
+    texts = documents.select(document_id(), trains, text_bytes().alias("text"))
     with Workspace(documents.sparkSession) as work:
         blocks = work.store(_encoded(texts, block_bytes))
         tokens, train_tokens = blocks.select(_total("tokens"), _total("train_tokens")).first()

@@ -40,8 +40,11 @@ def scan_licenses(
         The status is `licensed`, `reserved` (all rights, and no licence), `unrecognised` (licence
         sentences that fit no rule) or `none`.
     """
-    sequence = _sentence_ids(F.lower(whole_text()), sentences, cues)
-    scan = let(sequence, lambda ids: F.struct(ids.alias("ids"), _matched(ids, rules).alias("found")))
+
+    def scan_of(ids: Column) -> Column:
+        return F.struct(ids.alias("ids"), _matched(ids, rules).alias("found"))
+
+    scan = let(_sentence_ids(F.lower(whole_text()), sentences, cues), scan_of)
     # Unlike `struct.*`, a generator keeps later filters from repeating the scan.
     scanned = documents.select(document_id(), F.inline(F.array(scan)))
     status = f"""CASE
@@ -60,7 +63,7 @@ def scan_licenses(
 
 
 def _normalised(sentence: Column) -> Column:
-    """Words and version numbers with single spaces: no comment marks, quotes or British spelling."""
+    """Words and version numbers, singly spaced: no comment marks, quotes or British spelling."""
     words = F.regexp_replace(F.regexp_replace(sentence, _PUNCTUATION, " "), " +", " ")
     return F.replace(F.trim(words), F.lit("licenc"), F.lit("licens"))
 

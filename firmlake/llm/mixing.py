@@ -2,8 +2,8 @@
 
 A document with n tokens, posterior p[d] and sampling rate r adds r n p[d] expected tokens to domain
 d. The rates minimise the sum over domains of (expected - target)^2 / available, within bounds, by
-projected gradient descent with momentum. Measured per token, that loss has a gradient with Lipschitz
-constant 1, so a step is
+projected gradient descent with momentum. Measured per token, that loss has a gradient with
+Lipschitz constant 1, so a step is
 
     r <- clip(r + sum over d of p[d] (target[d] - expected[d]) / available[d]).
 
@@ -85,7 +85,8 @@ def fit_mixture(
     available = domain_tokens(memberships)
     corpus = sum(available.values())
     budget = corpus if budget is None else budget
-    targets = {name: budget * weights.get(name, 0) / (sum(weights.values()) or 1) for name in domains}
+    per_weight = budget / (sum(weights.values()) or 1)
+    targets = {name: weights.get(name, 0) * per_weight for name in domains}
     first_rate = min(budget / corpus if corpus else 1.0, max_rate)
 
     rows = memberships.rows.withColumns({"rate": F.lit(first_rate), "before": F.lit(first_rate)})

@@ -82,7 +82,8 @@ class QGramIndex:
         strips = (len(text) + self._longest) // width + 2
         for part in self._stretches(sizes):
             entries = ranges(firsts[part], sizes[part])
-            diagonals = np.repeat(places[part] + self._longest, sizes[part]) - self._offsets[entries]
+            shifted = np.repeat(places[part] + self._longest, sizes[part])
+            diagonals = shifted - self._offsets[entries]
             cells = np.sort(self._owners[entries] * np.int64(strips) + diagonals // width)
             starts = np.flatnonzero(run_starts(cells))
             cells, hits = cells[starts], np.diff(starts, append=len(cells))
@@ -115,6 +116,6 @@ class QGramIndex:
             following = np.minimum.accumulate(following - insertions) + insertions
             cells = np.where(row < lengths, following, cells)
         edits, start = np.divmod(cells.min(axis=0), width)
-        end = lowest + lengths + cells.argmin(axis=0)
-        rows = np.stack([passages, (lowest + start).clip(0), end.clip(max=len(text)), edits], axis=1)
+        end = (lowest + lengths + cells.argmin(axis=0)).clip(max=len(text))
+        rows = np.stack([passages, (lowest + start).clip(0), end, edits], axis=1)
         return rows[edits <= self._budgets[passages]]

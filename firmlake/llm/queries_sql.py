@@ -7,12 +7,14 @@ _WORDS = r"""regexp_extract_all(
 NEAR_DUPLICATE_CLASSES = f"""
 WITH RECURSIVE worded AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))])
-            AS shingle
+    SELECT DISTINCT doc_id, unnest(
+        [array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]
+    ) AS shingle
     FROM worded WHERE len(words) > 0
 ),
-sizes AS (SELECT doc_id, count(shingle) AS n FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY 1
+),
 overlap AS (
     SELECT a.doc_id AS source, b.doc_id AS target, count(*) AS shared
     FROM shingles a JOIN shingles b USING (shingle) WHERE a.doc_id != b.doc_id GROUP BY 1, 2

@@ -11,7 +11,7 @@ from firmlake.llm.randomness import RandomnessModel
 MASK = "[REDACTED]"
 RANDOM = "random"
 
-# Secrets that their form gives away: a pattern that ends in the secret, and the secret's least size.
+# Secrets that their form gives away: a pattern that ends in the secret, and its least size.
 FORMS = {
     "assign": (
         r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -21,7 +21,7 @@ FORMS = {
     "hex": (r"([0-9a-f]{24,})", 24),
 }
 
-# Any other long token is a secret if it is this much likelier to be random, in all and per character.
+# Any long token is a secret if it is this much likelier to be random, in all and per character.
 _TOKEN = r"([A-Za-z0-9+/_-]{16,})"
 _LEAST_NATS = 8
 _LEAST_NATS_PER_CHARACTER = 0.25
@@ -109,7 +109,8 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
 
         def up_to(span: Column, i: Column) -> Column:
             done = F.coalesce(F.get(reached, i - 1), F.lit(0))
-            return F.when(span["start"] >= done, F.concat(between(done, span["start"]), F.lit(mask)))
+            start = span["start"]
+            return F.when(start >= done, F.concat(between(done, start), F.lit(mask)))
 
         rest = between(F.element_at(reached, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)

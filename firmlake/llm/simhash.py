@@ -73,9 +73,9 @@ def close_pairs(
     """Each pair of different fingerprints within a Hamming `radius`, once; nulls are in none.
 
     The bits are cut into `blocks`, of which such a pair differs in at most `radius`. There is a
-    table for each choice of the other blocks as its leading key, and only fingerprints with the same
-    key in a table are compared. More blocks make more tables with smaller buckets. A bucket beyond
-    `tile_size` is salted into tiles, so no task gets a crowded one whole and no pair is lost.
+    table for each choice of the other blocks as its leading key, and only fingerprints with the
+    same key in a table are compared. More blocks make more tables with smaller buckets. A bucket
+    beyond `tile_size` is salted into tiles, so no task gets a crowded one and no pair is lost.
 
     Returns:
         `source` and `target`, the smaller and the greater fingerprint, and their `distance`.

@@ -132,7 +132,8 @@ def _occurrences(examples: DataFrame) -> DataFrame:
         "inline(arrays_zip(words, array_prepend(words, ''))) AS (word, before)",
     )
     terms = words.where("word != ''").withColumn("term", _terms_of(F.col("word")))
-    seen = f"IF(endswith(term, '{STEM}'), startswith(before, replace(term, '{STEM}')), before = term)"
+    has_stem = f"startswith(before, replace(term, '{STEM}'))"
+    seen = f"IF(endswith(term, '{STEM}'), {has_stem}, before = term)"
     return terms.selectExpr("example", "toxic", "term", f"NOT {seen} AS is_first")
 
 

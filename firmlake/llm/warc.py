@@ -102,7 +102,7 @@ def _captures(pages: DataFrame) -> DataFrame:
 
 
 def _revisits(captures: DataFrame) -> DataFrame:
-    """The `record_id` of each capture whose content is stored with another, and what it refers to."""
+    """The `record_id` of each capture whose content is stored with another, which it refers to."""
     original = F.max(F.struct("page_id", "record_id"))["record_id"].alias("refers_to")
     paired = lookup_join(captures, captures.groupBy("content").agg(original), ["content"])
     return paired.where("record_id != refers_to").select("record_id", "refers_to").distinct()
@@ -196,7 +196,8 @@ def reassemble(records: DataFrame, max_bytes: int = MAX_RECORD_BYTES) -> DataFra
     declared = "max_by(try_cast(headers['warc-segment-total-length'] AS LONG), number)"
     verdict = f"""CASE
         WHEN min(problem) IS NOT NULL THEN min(problem)
-        WHEN min(number) != 1 OR max(number) != count(*) OR {declared} IS NULL THEN 'missing_segment'
+        WHEN min(number) != 1 OR max(number) != count(*) THEN 'missing_segment'
+        WHEN {declared} IS NULL THEN 'missing_segment'
         WHEN NOT sum(octet_length(block)) <=> {declared} THEN 'length_mismatch'
         WHEN {declared} > {max_bytes} THEN 'oversized'
     END AS verdict"""

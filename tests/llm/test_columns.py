@@ -26,7 +26,8 @@ def test_running_totals_cross_block_edges(spark):
 
 
 def test_numbers_of_any_size_survive_packing():
-    cells = [[128, 0, 127], [], [2**63 - 1], [2**bits + step for bits in range(63) for step in (-1, 0)]]
+    edges = [2**bits + step for bits in range(63) for step in (-1, 0)]
+    cells = [[128, 0, 127], [], [2**63 - 1], edges]
     packed = packed_small(np.array(sum(cells, [])), np.cumsum([0, *map(len, cells)]))
     assert [unpacked_small(packed[n : n + 1]).tolist() for n in range(len(cells))] == cells
 

@@ -75,7 +75,8 @@ def test_excerpts_of_long_items_are_found_however_the_benchmark_is_split(spark):
 
 
 def test_repeated_rows_null_ids_and_ties(spark):
-    docs = with_clashes(frame(spark, [(1, QUESTION), (1, QUESTION), (None, QUESTION), (2, None)] * 2))
+    rows = [(1, QUESTION), (1, QUESTION), (None, QUESTION), (2, None)]
+    docs = with_clashes(frame(spark, rows * 2))
     benchmark = frame(spark, [(8, QUESTION), (5, QUESTION)], ITEMS)
     report = contamination(docs, benchmark).select("doc_id", "contaminated", "n_items", "item_id")
     assert_rows(report, [(1, True, 2, 5)] * 4 + [(None, True, 2, 5), (2, False, 0, None)] * 2)

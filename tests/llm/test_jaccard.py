@@ -49,7 +49,8 @@ def drifting_texts(seed):
 
 
 @pytest.mark.parametrize(
-    ("words", "threshold", "tree_sets"), [(4, 0.85, 1024), (5, 0.8, 4), (1, 0.5, 16), (2, 1.0, 1024)]
+    ("words", "threshold", "tree_sets"),
+    [(4, 0.85, 1024), (5, 0.8, 4), (1, 0.5, 16), (2, 1.0, 1024)],
 )
 def test_matches_brute_force(spark, words, threshold, tree_sets):
     texts = drifting_texts(seed=words)

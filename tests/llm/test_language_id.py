@@ -42,7 +42,8 @@ def test_gradients_match_finite_differences():
     def loss():
         return -np.log(network.probabilities(windows)[np.arange(6), classes]).mean()
 
-    for value, gradient in zip(network.parameters, network.gradients(windows, classes), strict=True):
+    gradients = network.gradients(windows, classes)
+    for value, gradient in zip(network.parameters, gradients, strict=True):
         at, before = np.abs(gradient).argmax(), loss()
         value.flat[at] += 1e-4
         assert (loss() - before) / 1e-4 == pytest.approx(gradient.flat[at], rel=0.02)

@@ -48,7 +48,8 @@ def test_matches_brute_force(spark, order, block_bytes):
     lengths = [0, 1, 2, 255, 256, 30_000, *(rng.randrange(60) for _ in range(80))]
     texts = [None, None, " \n", *(" ".join(rng.choices(vocabulary, weights, k=n)) for n in lengths)]
     texts += texts[-5:]
-    scores = score_documents(documents(spark, texts), F.expr("doc_id % 3 > 0"), order, 5, block_bytes)
+    docs = documents(spark, texts)
+    scores = score_documents(docs, F.expr("doc_id % 3 > 0"), order, 5, block_bytes)
     trains = [number % 3 > 0 for number in range(len(texts))]
     for column, expected in brute_force(texts, trains, order, 5).items():
         assert by_id(scores, column) == pytest.approx(expected, rel=1e-9), column

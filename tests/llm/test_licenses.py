@@ -17,7 +17,8 @@ MIT = """# Permission is hereby granted, free of charge, to any person obtaining
 # permission notice shall be included in all copies.
 """
 GPL = """You can redistribute it under the terms of the GNU General Public License as published by
-the Free Software Foundation; either version 2 of the License, or (at your option) any later version.
+the Free Software Foundation; either version 2 of the License, or (at your option) any later
+version.
 """
 
 CASES = [
@@ -28,10 +29,10 @@ CASES = [
     ("All rights reserved.", "", "reserved"),
     ("no full stop\nReleased under the MIT Licence.", "MIT", "licensed"),
     ("LICENSED!! UNDER!! CC!! BY-NC!! 4.0.!!", "CC-BY-NC-4.0", "licensed"),
-    ("Licensed under a Creative Commons Attribution-ShareAlike 3.0 License", "CC-BY-SA-3.0", "licensed"),
+    ("Under a Creative Commons Attribution-ShareAlike 3.0 License", "CC-BY-SA-3.0", "licensed"),
     ("Licensed under the Apache License, Version 2.0.", "Apache-2.0", "licensed"),
     ("Licensed under the Apache License, Version 2.5.", "", "none"),
-    ("It is subject to the terms of the Mozilla Public\n * License, v. 2.0.", "MPL-2.0", "licensed"),
+    ("Subject to the terms of the Mozilla Public\n * License, v. 2.0.", "MPL-2.0", "licensed"),
     ("It is licensed under the GNU General Public License, version 3.", "GPL-3.0-only", "licensed"),
     ("// SPDX-License-Identifier: LGPL-2.1-or-later", "LGPL-2.1-or-later", "licensed"),
     (GPL + MIT + MIT, "GPL-2.0-or-later,MIT", "licensed"),
@@ -59,7 +60,8 @@ def test_sentences_are_reported_in_order_for_every_row(spark):
 
 def test_own_rules(spark):
     sentences = {"share": "share (?:it|this) freely", "thank": "thank the author"}
-    docs = documents(spark, ["Share it freely. Thank the author!", "Thank the author. Share it freely."])
+    texts = ["Share it freely. Thank the author!", "Thank the author. Share it freely."]
+    docs = documents(spark, texts)
     scan = scan_licenses(docs, sentences, [("Thanks", ("share", "thank"))], cues="share|thank")
     assert by_id(scan, "licenses") == ["Thanks", ""]
 

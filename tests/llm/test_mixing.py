@@ -8,7 +8,7 @@ import pytest
 from firmlake.llm.domain_classifier import Memberships, domain_memberships, fit_domains
 from firmlake.llm.mixing import apply_mixture, fit_mixture, flattened
 from tests.compare import assert_rows
-from tests.llm.corpora import by_id, documents, frame, invented_words, with_clashes
+from tests.llm.corpora import by_id, frame, invented_words, with_clashes
 
 LABELS = "doc_id LONG, domain STRING"
 

@@ -64,8 +64,8 @@ def test_each_stage_takes_effect(spark, data_root):
     leak = pd.read_parquet(folder / "benchmark.parquet").text[0]
     story = " ".join(f"word{chr(97 + n % 26)}{chr(97 + n // 26)}" for n in range(200))
     # The insult and the password are made up for the test.
-    texts = ["you stupid idiot", story, story + " end", f"See {leak}", "password: hunter22", None, ""]
-    texts += ["long " * 200_000]
+    texts = ["you stupid idiot", story, story + " end", f"See {leak}", "password: hunter22"]
+    texts += [None, "", "long " * 200_000]
     rows = [(1000 + number, text, None, None, None) for number, text in enumerate(texts)]
     docs = with_clashes(frame(spark, [*rows, rows[1], (None, "no id", "en", "web", 5)], DOCUMENTS))
     columns, counts = docs.dtypes, []

@@ -15,11 +15,8 @@ from tests.llm.corpora import by_id, documents, frame, plan_of, with_clashes
 
 PROSE = "The committee will meet again on Thursday, when the weather should have improved."
 HEX = "0123456789abcdef" * 2
-FORMS = [
-    ("assign", r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
-    ("access", "(AKIA[A-Z0-9]+)", 20),
-    ("hex", "([0-9a-f]+)", 24),
-]
+ASSIGNMENT = r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
+FORMS = [("assign", ASSIGNMENT, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
 
 
 @pytest.fixture(scope="module")
@@ -39,12 +36,12 @@ def by_form(text):
 
 def test_forms_match_regular_expressions(spark, model):
     rng = random.Random(0)
-    parts = ["token", "API_KEY", "PassWd", "toKen", "=", ":", " ", '"', "\n", "😀", "é", "abc", "AKIA"]
-    parts += ["ABCD1234", HEX[:12], HEX, "secret = '"]
+    parts = ["token", "API_KEY", "PassWd", "toKen", "=", ":", " ", '"', "\n", "😀", "é"]
+    parts += ["abc", "AKIA", "ABCD1234", HEX[:12], HEX, "secret = '"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(400)]
     texts += [None, "", "token: token: abcdefg", f"é token={HEX} " * 20_000, "f" * 500_000]
     found = find_secrets(documents(spark, texts), model)
-    spans = [[tuple(span) for span in row if span.kind != "random"] for row in by_id(found, "spans")]
+    spans = [[span for span in row if span.kind != "random"] for row in by_id(found, "spans")]
     assert spans == list(map(by_form, texts))
     assert not re.search("Python|Exchange", plan_of(found))
 
@@ -61,7 +58,8 @@ def test_the_model_finds_unannounced_keys_and_spares_identifiers(spark, model):
         "quarterly_report_2023",
         "4000123412341234",
     ]
-    spans = by_id(find_secrets(documents(spark, [f"é {t}." for t in keys + ordinary]), model), "spans")
+    docs = documents(spark, [f"é {token}." for token in keys + ordinary])
+    spans = by_id(find_secrets(docs, model), "spans")
     caught = [(2, 2 + len(key), "random") in row for key, row in zip(keys, spans, strict=False)]
     assert sum(caught) >= 0.98 * len(keys)
     assert spans[len(keys) :] == [[]] * len(ordinary)

@@ -62,14 +62,16 @@ def test_block_tables_find_every_close_pair_once(spark, radius, blocks, tile_siz
 
 def test_classes_follow_chains(spark):
     rows = [(5, 0b111111), (6, 0b111), (7, 0), (4, 0), (8, -1), (9, -1), (1, None), (2, None)]
-    assert by_id(fingerprint_classes(frame(spark, rows, PRINTS)), "class_id") == [1, 2, *[4] * 4, 8, 8]
+    classes = fingerprint_classes(frame(spark, rows, PRINTS))
+    assert by_id(classes, "class_id") == [1, 2, 4, 4, 4, 4, 8, 8]
 
 
 def test_a_small_edit_stays_in_the_class(spark):
     rng = random.Random(1)
     words, other = invented_words(rng, 3000), invented_words(rng, 3000)
     texts = [" ".join(words), " ".join(other), " ".join([*words[2:], "added"])]
-    assert by_id(fingerprint_classes(fingerprints(documents(spark, texts))), "class_id") == [0, 1, 0]
+    classes = fingerprint_classes(fingerprints(documents(spark, texts)))
+    assert by_id(classes, "class_id") == [0, 1, 0]
 
 
 def test_no_documents(spark):

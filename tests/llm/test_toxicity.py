@@ -41,7 +41,8 @@ def test_matching_agrees_with_a_scan_word_by_word():
     rng = random.Random(0)
     for _ in range(500):
         words = rng.choices(["aa", "aaa", "ab", "abb", "bab", "b", "ba", "bb"], k=rng.randrange(12))
-        excused = [at for at in range(len(words)) for e in ("aa b", "bb ab*") if occurs(e, words, at)]
+        places = range(len(words))
+        excused = [at for at in places if occurs("aa b", words, at) or occurs("bb ab*", words, at)]
         hits = {}
         for at in range(len(words)):
             for term, weight in weights.items():
@@ -53,7 +54,8 @@ def test_matching_agrees_with_a_scan_word_by_word():
 
 
 def test_scores_follow_density_and_exceptions(spark):
-    texts = [None, "", "Put it in the trash can.", "You 1d10t, you ѕcum!", "calm " * 300_000 + "idiot"]
+    texts = [None, "", "Put it in the trash can.", "You 1d10t, you ѕcum!"]
+    texts += ["calm " * 300_000 + "idiot"]
     scores = score_toxicity(documents(spark, texts), Lexicon())
     assert by_id(scores, "n_hits") == [0, 0, 0, 2, 1]
     assert by_id(scores, "predicted") == [0, 0, 0, 1, 0]

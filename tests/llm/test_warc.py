@@ -18,8 +18,8 @@ CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
 
 
 def record(block, *headers):
-    head = "".join(f"{line}\r\n" for line in ("WARC/1.0", *headers, f"Content-Length: {len(block)}"))
-    return head.encode() + b"\r\n" + block + b"\r\n\r\n"
+    lines = ["WARC/1.0", *headers, f"Content-Length: {len(block)}"]
+    return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
 def segment(origin, number, block, total=None):
@@ -51,12 +51,14 @@ def test_round_trip(spark, tmp_path):
     for row, original in {3: 9, 6: 8, 7: 8, 12: 8}.items():
         expected[row] = (*expected[row][:3], "revisit", original)
     resolved = warc.resolve_revisits(read(spark, tmp_path / "out"), ["page_id", "payload"])
-    columns = ["page_id", "url", "nvl(payload, original.payload)", "record_type", "original.page_id"]
+    payload = "coalesce(payload, original.payload)"
+    columns = ["page_id", "url", payload, "record_type", "original.page_id"]
     assert_rows(resolved.selectExpr(*columns).toDF(*"abcde"), expected)
 
 
 def test_files_are_plain_gzipped_records(spark, tmp_path):
-    warc.write_archives(frame(spark, [(1, "http://a/", "hello")], PAGES), str(tmp_path / "o"), NOW, 90)
+    pages = frame(spark, [(1, "http://a/", "hello")], PAGES)
+    warc.write_archives(pages, str(tmp_path / "o"), NOW, segment_bytes=90)
     stored = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("o/*.warc.gz"))
     _, first, second = stored.split(b"WARC/1.1\r\n")
     assert first.startswith(b"WARC-Type: response\r\n") and b"Date: 2024-01-02T00:00:00Z" in first
@@ -66,9 +68,11 @@ def test_files_are_plain_gzipped_records(spark, tmp_path):
 
 
 def test_segments_are_verified_across_files(spark, tmp_path):
-    message = CHUNKED + b"4;name=value\r\nWiki\r\nA \r\npedia \xff\r\nx\r\n0\r\nTrailer: yes\r\n\r\n"
-    parts = [message[at : at + 9] for at in range(0, len(message), 9)]
-    records = [segment("good", n, part, len(message) * (n == len(parts))) for n, part in enumerate(parts, 1)]
+    chunks = b"4;name=value\r\nWiki\r\nA \r\npedia \xff\r\nx\r\n"
+    message = CHUNKED + chunks + b"0\r\nTrailer: yes\r\n\r\n"
+    *parts, last = [message[at : at + 9] for at in range(0, len(message), 9)]
+    records = [segment("good", number, part) for number, part in enumerate(parts, 1)]
+    records += [segment("good", len(parts) + 1, last, len(message))]
     records += [records[1], segment("gap", 1, b"a"), segment("gap", 3, b"c", 2)]
     records += [segment("open", 1, b"a"), segment("open", 2, b"b"), segment("headless", 2, b"b", 1)]
     records += [segment("short", 1, b"a"), segment("short", 2, b"b", 3)]
