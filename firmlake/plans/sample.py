@@ -181,8 +181,7 @@ class CoherentSample:
         }
         orphans = warehouse.table(REPORTS, "sample_orphans")
         dropped = {
-            name: F.expr(f"sum(dropped_rows) FILTER (WHERE table_name = '{name}')")
-            for name in tables
+            name: F.expr(f"sum(IF(table_name = '{name}', dropped_rows, 0))") for name in tables
         }
         jobs[orphans] = partial(orphans.replace, orphan_report(self.selected), notes=dropped)
         run_together(warehouse.spark, jobs)
