@@ -1,5 +1,6 @@
 """Score documents for toxicity with a `Lexicon`, and learn one from labelled documents."""
 
+import fnmatch
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
@@ -122,11 +123,12 @@ def _terms_of(word: Column) -> Column:
 
 
 def _occurrences(examples: DataFrame) -> DataFrame:
-    """A row per occurrence of a `term`, which `is_first` once in each example.
+    """A row per `term` of each distinct word of an example; the term `is_first` in one of them.
 
     In sorted words, all that have a term are neighbours, so that needs no shuffle.
     """
-    words = examples.withColumn("words", F.sort_array(F.split("text", " "))).selectExpr(
+    distinct = F.sort_array(F.array_distinct(F.split("text", " ")))
+    words = examples.withColumn("words", distinct).selectExpr(
         "example",
         "toxic",
         "inline(arrays_zip(words, array_prepend(words, ''))) AS (word, before)",
@@ -155,8 +157,9 @@ def _term_counts(examples: DataFrame, given: Sequence[str]) -> DataFrame:
 
 
 def _candidates(examples: DataFrame, terms: DataFrame, max_terms: int) -> list[Row]:
-    """The strongest terms in order, each with the toxic `examples` that have it."""
-    strength = [F.expr("in_toxic * pow(weight, 4)").desc(), F.length("term").desc(), "term"]
+    """The strongest terms, the narrowest first among equals, with their toxic `examples`."""
+    narrowness = [F.col("term").endswith(STEM), F.length("term").desc(), "term"]
+    strength = [F.expr("in_toxic * pow(weight, 4)").desc(), *narrowness]
     strongest = terms.where("leans").orderBy(*strength).limit(max_terms)
     found = _occurrences(examples.where("toxic")).where("is_first")
     grouped = found.join(F.broadcast(strongest), "term").groupBy(*strongest.columns)
@@ -167,27 +170,39 @@ def _select_terms(candidates: Sequence[Row], toxic_share: float) -> dict[str, fl
     """Take each term whose texts are toxic more often than chance and earlier terms explain.
 
     A toxic text counts half as much with each term taken from it. Otherwise all the rare words of a
-    text that is in the sample in many versions would be taken. A term that recurs within its texts
-    needs fewer of them.
+    text that is in the sample in many versions would be taken. A stem replaces narrower terms only
+    if the words that it adds lean towards toxic texts by themselves.
     """
-    taken: dict[str, float] = {}
+    taken: dict[str, Row] = {}
     unexplained: dict[int, float] = {}
     for candidate in candidates:
         if any(candidate.term[:length] + STEM in taken for length in _STEM_LENGTHS):
             continue
-        toxic = math.fsum(unexplained.get(example, 1) for example in candidate.examples)
-        share = toxic / (toxic + candidate.clean_texts)
-        if share <= toxic_share:
+        toxic_texts = math.fsum(unexplained.get(example, 1) for example in candidate.examples)
+        if _evidence(candidate, toxic_texts, toxic_share) < _LEAST_EVIDENCE:
             continue
-        evidence = toxic * math.log(share / toxic_share)
-        if candidate.clean_texts:
-            evidence += candidate.clean_texts * math.log((1 - share) / (1 - toxic_share))
-        recurrence = 1 + math.log(candidate.in_toxic / candidate.toxic_texts) / 2
-        if evidence * recurrence >= _LEAST_EVIDENCE:
-            taken[candidate.term] = candidate.weight
-            for example in candidate.examples:
-                unexplained[example] = max(unexplained.get(example, 1) / 2, 1e-9)
-    return taken
+        narrower = [taken[term] for term in fnmatch.filter(taken, candidate.term)]
+        added_toxic = candidate.in_toxic - sum(term.in_toxic for term in narrower)
+        added = candidate.occurrences - sum(term.occurrences for term in narrower)
+        if added_toxic / (added + 1) < _LEAST_WEIGHT:
+            continue
+        for term in narrower:
+            del taken[term.term]
+        taken[candidate.term] = candidate
+        for example in candidate.examples:
+            unexplained[example] = max(unexplained.get(example, 1) / 2, 1e-9)
+    return {term: counts.weight for term, counts in taken.items()}
+
+
+def _evidence(term: Row, toxic_texts: float, toxic_share: float) -> float:
+    """The log-likelihood ratio against chance, raised for a stem with several words in a text."""
+    share = toxic_texts / (toxic_texts + term.clean_texts)
+    if share <= toxic_share:
+        return 0.0
+    ratio = toxic_texts * math.log(share / toxic_share)
+    if term.clean_texts:
+        ratio += term.clean_texts * math.log((1 - share) / (1 - toxic_share))
+    return ratio * (1 + math.log(term.in_toxic / term.toxic_texts) / 2)
 
 
 def _calibrated(lexicon: Lexicon, density: np.ndarray, toxic: np.ndarray) -> Lexicon:

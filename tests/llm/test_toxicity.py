@@ -80,7 +80,8 @@ def test_labels_teach_new_stems_and_overrule_given_terms(spark):
     docs = documents(spark, texts)
     labels = frame(spark, [*enumerate(truth[:400]), (None, 1), (450, None), (0, 1)], LABELS)
     lexicon = fit_lexicon(docs, labels)
-    assert lexicon.weights["grobl*"] > 0.9 and lexicon.weights["idiot*"] > 0
+    assert lexicon.weights.keys() - Lexicon().weights.keys() == {"grobl*"}
+    assert lexicon.weights["grobl*"] > 0.9 and lexicon.weights["idiot*"] < 0.25
     assert by_id(score_toxicity(docs, lexicon), "predicted")[400:] == truth[400:]
 
 
