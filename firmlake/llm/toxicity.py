@@ -21,8 +21,9 @@ THRESHOLD = 0.3
 _STEM_LENGTHS = range(3, 9)
 # A learned term has at least this share of its occurrences in toxic texts.
 _LEAST_WEIGHT = 0.7
-# It also makes the labels of its texts this much likelier than chance does, in nats.
-_LEAST_EVIDENCE = 7.0
+# It also makes the labels of its texts this much likelier than chance does, in nats. Its weight is
+# cut back until the second figure is reached, so that a doubtful term needs several hits.
+_LEAST_EVIDENCE, _FULL_EVIDENCE = 3.0, 12.0
 # A given weight counts as this many occurrences.
 _PRIOR_OCCURRENCES = 2
 
@@ -174,12 +175,14 @@ def _select_terms(candidates: Sequence[Row], toxic_share: float) -> dict[str, fl
     if the words that it adds lean towards toxic texts by themselves.
     """
     taken: dict[str, Row] = {}
+    support: dict[str, float] = {}
     unexplained: dict[int, float] = {}
     for candidate in candidates:
         if any(candidate.term[:length] + STEM in taken for length in _STEM_LENGTHS):
             continue
         toxic_texts = math.fsum(unexplained.get(example, 1) for example in candidate.examples)
-        if _evidence(candidate, toxic_texts, toxic_share) < _LEAST_EVIDENCE:
+        evidence = _evidence(candidate, toxic_texts, toxic_share)
+        if evidence < _LEAST_EVIDENCE:
             continue
         narrower = [taken[term] for term in fnmatch.filter(taken, candidate.term)]
         added_toxic = candidate.in_toxic - sum(term.in_toxic for term in narrower)
@@ -188,10 +191,11 @@ def _select_terms(candidates: Sequence[Row], toxic_share: float) -> dict[str, fl
             continue
         for term in narrower:
             del taken[term.term]
-        taken[candidate.term] = candidate
+            evidence = max(evidence, support[term.term])
+        taken[candidate.term], support[candidate.term] = candidate, min(evidence, _FULL_EVIDENCE)
         for example in candidate.examples:
             unexplained[example] = max(unexplained.get(example, 1) / 2, 1e-9)
-    return {term: counts.weight for term, counts in taken.items()}
+    return {term: row.weight * (support[term] / _FULL_EVIDENCE) ** 2 for term, row in taken.items()}
 
 
 def _evidence(term: Row, toxic_texts: float, toxic_share: float) -> float:
