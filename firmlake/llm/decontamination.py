@@ -73,7 +73,7 @@ def find_leaks(
         leaks = matches.groupBy("doc_id", "item_id").agg(
             F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits")
         )
-        return Workspace(spark).store(leaks)
+        return work.finish(leaks)
 
 
 def contamination(

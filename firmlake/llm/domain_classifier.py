@@ -86,10 +86,8 @@ def fit_domains(
             for name, _, words in domains
         ]
         weights = counts.dropna().groupBy("bucket").agg(F.array(*log_chances).alias("log_chances"))
-        return DomainClassifier(
-            {name: math.log(examples) for name, examples, _ in domains},
-            Workspace(documents.sparkSession).store(weights),
-        )
+        log_priors = {name: math.log(examples) for name, examples, _ in domains}
+        return DomainClassifier(log_priors, work.finish(weights))
 
 
 def domain_memberships(documents: DataFrame, classifier: DomainClassifier) -> Memberships:

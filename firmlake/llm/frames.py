@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.llm.columns import uniform
+from firmlake.operators.joins import lookup_join
 from firmlake.storage.scratch import Scratch
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -44,7 +45,7 @@ def labelled_sample(
     known = known.withColumn("stratum", F.col("label") if balanced else F.isnotnull("label"))
     # A row's expected place in its stratum. Filtering on it keeps the top-n small.
     place = uniform(F.lit("sample"), "doc_id") * F.col("count")
-    placed = known.join(known.groupBy("stratum").count(), "stratum").where(place < size)
+    placed = lookup_join(known, known.groupBy("stratum").count(), ["stratum"]).where(place < size)
     drawn = placed.orderBy(place, "doc_id").limit(size).select("doc_id", "label")
     return documents.join(F.broadcast(drawn), "doc_id")
 

@@ -83,7 +83,7 @@ def score_documents(
         sides = [side.repartition(shards, "block") for side in (blocks, union_all(counts))]
         scores = _traversed(*sides, order, train_tokens, train_tokens + distinct + 1, prior)
         perplexity = F.expr("pow(10, -score / n_tokens)")
-        return Workspace(documents.sparkSession).store(scores.withColumn("perplexity", perplexity))
+        return work.finish(scores.withColumn("perplexity", perplexity))
 
 
 def _total(column: str) -> Column:

@@ -106,7 +106,7 @@ def fit_mixture(
                 rows = work.store(rows)
             earlier, (*totals, moved) = totals, _totals(rows, domains, F.col("moved"))
             converged = moved <= tolerance * first_rate * corpus
-        rates = Workspace(spark).store(_drawn(rows.drop("before", "moved"), domains))
+        rates = work.finish(_drawn(rows.drop("before", "moved"), domains))
     if not converged:
         warnings.warn(f"the mixture has not converged after {max_steps} steps", stacklevel=2)
     return Mixture(rates, targets, dict(zip(domains, totals, strict=True)), converged)

@@ -132,4 +132,4 @@ def fingerprint_classes(prints: DataFrame, radius: int = 3, blocks: int = 6) ->
         classes = lookup_join(rooted, names, ["component"]).selectExpr(
             "doc_id", "fingerprint", "IF(component IS NULL, doc_id, least_id) AS class_id"
         )
-        return Workspace(prints.sparkSession).store(classes)
+        return work.finish(classes)
