@@ -3,7 +3,8 @@
 1. Documents with equal shingle sets are joined as one.
 2. A set that provably has too many shingles of its own is set aside. Most sets do.
 3. The shingles of the others are put in one global order, rarest first. Two similar sets then have
-   a shingle in common among their first few, their prefixes.
+   a shingle in common among their first few, their prefixes. Sets that differ only in shingles of
+   their own, such as one page with many time stamps, are twins, and one leader joins for all.
 4. The sets are dealt into trees of bounded size, alike ones together. Each set visits only the
    trees that hold a shingle of its prefix, where `PrefixTree` finds its partners.
 5. A tree reports link counts and a spanning forest, never the pairs, and the forests are merged.
@@ -21,13 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.graph.components import connected_components
-from firmlake.llm.arrays import (
-    extended,
-    list_column,
-    run_starts,
-    small_batches,
-    word_hashes,
-)
+from firmlake.llm.arrays import extended, list_column, run_starts, small_batches, word_hashes
 from firmlake.llm.columns import document_id, text_bytes
 from firmlake.llm.frames import Workspace
 from firmlake.llm.prefix_tree import PrefixTree
@@ -71,10 +66,9 @@ def drop_near_duplicates(documents: DataFrame, words: int = 5, threshold: float
     kept = classes.where("doc_id <=> component_id").select(F.struct(*keys).alias("key"))
     key = F.struct(document_id(), F.xxhash64(text_bytes()).alias("text_key"))
     rows = documents.select(key.alias("key"), F.struct("*").alias("document"))
-    survivors = rows.join(kept, "key", "left_semi")
-    others = "to_json(document)" if len(documents.columns) > 2 else "0"
-    ranked = survivors.withColumn("tie_break", F.expr(f"xxhash64({others})"))
-    return first_per_key(ranked, ["key"], ["tie_break"]).select("document.*")
+    tie_break = F.xxhash64(F.to_json(F.col("document").dropFields("text")))
+    survivors = rows.join(kept, "key", "left_semi").withColumn("tie_break", tie_break)
+    return first_per_key(survivors, ["key"], ["tie_break"]).select("document.*")
 
 
 def _classified(documents: DataFrame, words: int, threshold: float, tree_sets: int) -> DataFrame:
@@ -83,7 +77,6 @@ def _classified(documents: DataFrame, words: int, threshold: float, tree_sets: i
     least = Fraction(threshold).limit_denominator(10_000)
     texts = documents.select(document_id(), text_bytes().alias("text"))
     texts = texts.withColumn("text_key", F.xxhash64("text"))
-    results = Workspace(documents.sparkSession)
     with Workspace(documents.sparkSession) as work:
         rows = work.store(_shingled(texts, words, share=0).drop("shingles"))
         sets = work.store(
@@ -94,8 +87,11 @@ def _classified(documents: DataFrame, words: int, threshold: float, tree_sets: i
         suspects = work.store(_suspects(sets, texts, words, least))
         nodes = work.store(_with_shingles(suspects, texts, words))
         paths = work.store(_ordered(nodes, least))
-        forests = work.store(_join_in_trees(paths, least, tree_sets))
-        return results.store(_per_row(rows, sets, _linked_sets(nodes, forests)))
+        twins = work.store(_twins(paths, least))
+        leaders = twins.where("node = leader").selectExpr("node", "twin_copies AS copies")
+        led = work.store(paths.drop("set_key", "doc_id", "copies").join(leaders, "node"))
+        forests = work.store(_join_in_trees(led, least, tree_sets))
+        return work.finish(_per_row(rows, sets, _linked_sets(twins, forests)))
 
 
 def shingle_set(text: bytes, words: int) -> np.ndarray:
@@ -176,13 +172,34 @@ def _ordered(nodes: DataFrame, threshold: Fraction) -> DataFrame:
         lookup_join(entries, shared, ["shingle"])
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(token)).alias("tokens"))
-        .join(nodes.select("node", "n_shingles", "copies"), "node")
+        .join(nodes.drop("shingles"), "node")
     )
     unshared = F.col("n_shingles") - F.size("tokens")
     prefix = (_slack(threshold) + 1 - unshared).cast("int")
     return paths.withColumn("prefix", prefix).where("prefix > 0")
 
 
+def _twins(paths: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set with the `leader` of its twins: the sets of the same size and tokens.
+
+    `twin_copies` counts the documents of them all, and `twin_links` those similar to the set.
+    """
+    shared = F.size("tokens").cast("long")
+    union = 2 * F.col("n_shingles") - shared
+    shapes = paths.withColumns(
+        {
+            "shape": F.expr("struct(n_shingles, xxhash64(tokens), hash(tokens))"),
+            "mutual": shared * threshold.denominator >= union * threshold.numerator,
+        }
+    ).drop("tokens")
+    groups = shapes.groupBy("shape").agg(
+        F.min("node").alias("leader"), F.sum("copies").alias("twin_copies")
+    )
+    links = F.expr("IF(mutual, twin_copies - copies, 0) AS twin_links")
+    twins = lookup_join(shapes, groups, ["shape"])
+    return twins.select("node", "set_key", "doc_id", "leader", "twin_copies", links)
+
+
 def _planted(paths: DataFrame, tree_sets: int) -> DataFrame:
     """A row for each token of each prefix, with the set's `node` and the `tree` that stores it.
 
@@ -246,11 +263,17 @@ def _link(meeting: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"node": nodes, "links": links, "anchor": anchors}).filter(links > 0)
 
 
-def _linked_sets(nodes: DataFrame, forests: DataFrame) -> DataFrame:
+def _linked_sets(twins: DataFrame, forests: DataFrame) -> DataFrame:
     """The `set_key`, `links` and the `least_id` in the component of each set with a partner."""
     components = connected_components(forests.selectExpr("node AS source", "anchor AS target"))
     links = forests.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = nodes.select("node", "set_key", "doc_id").join(components, "node").join(links, "node")
+    of_leaders = components.join(links, "node").withColumnRenamed("node", "leader")
+    linked = (
+        lookup_join(twins, of_leaders, ["leader"], "left")
+        .withColumn("component", F.coalesce("component", "leader"))
+        .withColumn("links", F.expr("coalesce(links, 0) + twin_links"))
+        .where("links > 0")
+    )
     names = linked.groupBy("component").agg(F.min("doc_id").alias("least_id"))
     return lookup_join(linked, names, ["component"]).select("set_key", "links", "least_id")
 

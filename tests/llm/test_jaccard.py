@@ -58,6 +58,16 @@ def test_matches_brute_force(spark, words, threshold, tree_sets):
     assert_rows(classes, brute_force(texts, words, threshold))
 
 
+def test_twins_link_only_if_they_are_similar_or_share_a_partner(spark):
+    def stamped(template: str, own_words: int) -> list[str]:
+        common = " ".join(f"{template}{number}" for number in range(20))
+        stamps = ([f"{template}-{copy}-{n}" for n in range(own_words)] for copy in range(5))
+        return [" ".join([common, *stamp]) for stamp in stamps]
+
+    texts = stamped("close", 1) * 2 + stamped("apart", 4) + stamped("via", 4) + stamped("via", 0)
+    assert_rows(similarity_classes(documents(spark, texts), 1, 0.8), brute_force(texts, 1, 0.8))
+
+
 def test_a_pair_on_the_threshold_links_and_long_texts_count_whole(spark):
     words = [f"w{number}" for number in range(200_000)]
     sizes = [20, 17, 14, 200_000, 170_000, 144_499]
