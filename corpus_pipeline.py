@@ -17,19 +17,29 @@ from firmlake.llm.randomness import corpus_samples, fit_randomness
 from firmlake.llm.secret_scan import redact_secrets
 from firmlake.llm.toxicity import drop_toxic, fit_lexicon
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _limit_python_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise. Idle workers keep the memory of their largest batch."""
+    spark.conf.set(_ARROW_BATCH_BYTES, spark.conf.get(_ARROW_BATCH_BYTES, "8m"))
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a lexicon learned from the labels scores at 0.3 or more."""
+    _limit_python_batches(spark)
     return drop_toxic(docs, fit_lexicon(docs, corpus_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id, once, of documents whose five-word shingles are 80% alike."""
+    _limit_python_batches(spark)
     return drop_near_duplicates(docs, words=5, threshold=0.8)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a passage of the benchmark."""
+    _limit_python_batches(spark)
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
