@@ -66,7 +66,7 @@ def load_increment(
             measured["written"] = batch.size
             target.rewrite(batch, partial(upsert, key=target.key), measured)
         else:
-            table.annotate({**notes, "written": 0})
+            table.annotate({**notes, "written": 0}, batch.rows.schema)
 
 
 def mark_report(rows: DataFrame, batch: str, time: str, stored: str) -> DataFrame:

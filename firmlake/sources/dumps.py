@@ -3,9 +3,8 @@
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from functools import cached_property
-from itertools import filterfalse
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from firmlake.functions import is_in, literal
 from firmlake.operators.frames import empty_frame
 from firmlake.sources.layouts import DUMP_LAYOUTS, LOOKUPS, Layout, entity_of, layout_of
 from firmlake.sources.quoted_lines import read_records
-from firmlake.storage.files import File, Folder, read_lines
+from firmlake.storage.files import File, Folder, name_of, read_lines
 from firmlake.storage.scratch import Scratch
 
 ENCODING = "ISO-8859-1"
@@ -143,21 +142,16 @@ class DumpFolder(Delivery):
 
     def records(self, layouts: Sequence[Layout], file: str | None = None) -> DataFrame:
         files = [item for layout in layouts for item in self._files.get(layout, {}).items()]
-        wanted = [(name, part) for name, parts in files if file in (None, name) for part in parts]
-        pieces = {
-            f"file-{_escaped(name)}/{number:09d}": piece
-            for number, (name, piece) in enumerate(wanted)
-        }
+        wanted = [(name, parts) for name, parts in files if file in (None, name)]
+        pieces = [(name, piece) for name, parts in wanted for piece in parts]
         if not pieces:
             return empty_frame(self.spark, StructType.fromDDL(_RECORD_SCHEMA))
-        for piece in filterfalse(self._root.can_read, pieces.values()):
-            raise UnreadableDumpError(f"the dump file {piece.name} cannot be read")
-        escaped = "substring(split_part(path, '/', -2), length('file-') + 1)"
-        return read_records(read_lines(self.spark, pieces), ENCODING).selectExpr(
-            f"url_decode(replace({escaped}, '~', '%')) AS arquivo",
-            "struct(path, block) AS block",
-            "line",
-            "record",
+        for _, piece in pieces:
+            if not self._root.can_read(piece):
+                raise UnreadableDumpError(f"the dump file {piece.name} cannot be read")
+        named = [replace(piece, name=name) for name, piece in pieces]
+        return read_records(read_lines(self.spark, named, lineSep="\n"), ENCODING).selectExpr(
+            f"{name_of('path')} AS arquivo", "struct(path, block) AS block", "line", "record"
         )
 
     def starts_of(self, file: str, records: int, scratch: Scratch) -> Iterator[Delivery]:
@@ -173,11 +167,6 @@ class DumpFolder(Delivery):
         yield self
 
 
-def _escaped(name: str) -> str:
-    """A relative path in characters that mean nothing to Hadoop or Spark."""
-    return quote(name, safe="").replace("~", "%7E").replace("%", "~")
-
-
 class PackedDump(Delivery):
     """Dump files packed into a table of `PACKED_SCHEMA`: file, place in the file, record bytes."""
 

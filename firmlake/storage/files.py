@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -24,17 +25,34 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def read_lines(spark: SparkSession, files: Mapping[str, File]) -> DataFrame:
-    """A splittable text scan of files, each under the plain relative path that it is listed by.
+def read_lines(
+    spark: SparkSession,
+    files: Sequence[File],
+    codecs: Mapping[str, str] | None = None,
+    **options: str,
+) -> DataFrame:
+    """A text scan of one or more files, whatever they are called; see `name_of`.
 
     Spark's readers skip names that start with `_` or `.` and stumble over colons. So they are given
-    a mount table, which links those paths to the real files without copying anything.
+    a mount table, which links plain names to the real files without copying anything. Files of the
+    same `name` sort in the order given. `codecs` maps the suffix of a name to that of the Hadoop
+    codec to read it with; other files are read as they are.
     """
     mounts = f"firmlake{uuid.uuid4().hex}"
-    link = f"fs.viewfs.mounttable.{mounts}.link."
-    reader = spark.read.options(**{f"{link}/{path}": file.uri for path, file in files.items()})
-    reader = reader.option("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
-    return reader.text([f"viewfs://{mounts}/{path}" for path in files], lineSep="\n")
+    paths = []
+    for number, file in enumerate(files):
+        escaped = quote(file.name, safe="").replace("~", "%7E").replace("%", "~")
+        codec = (codecs or {}).get(f".{file.name.rpartition('.')[2]}", "")
+        path = f"/-{escaped}/{number:09d}{codec}"
+        options[f"fs.viewfs.mounttable.{mounts}.link.{path}"] = file.uri
+        paths.append(f"viewfs://{mounts}{path}")
+    options["fs.file.impl"] = "org.apache.hadoop.fs.RawLocalFileSystem"
+    return spark.read.load(paths, "text", **options)
+
+
+def name_of(path: str) -> str:
+    """SQL for the `name` of the file behind a `_metadata.file_path` of `read_lines`."""
+    return f"url_decode(replace(substring(split_part({path}, '/', -2), 2), '~', '%'))"
 
 
 class Folder:

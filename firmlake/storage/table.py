@@ -188,9 +188,9 @@ class Table:
         kept = [old for old in self._current.folders if _partition_value(old) not in replaced]
         return self._commit(schema, kept + folders, notes)
 
-    def annotate(self, notes: Notes) -> "Table":
-        """Commit new plain values for some notes, and keep the rows and the other notes."""
-        return self._commit(self.schema, self._current.folders, {**self.notes, **notes})
+    def annotate(self, notes: Notes, columns: StructType) -> "Table":
+        """Commit some plain notes and any new `columns`, and keep the rows and the other notes."""
+        return self._commit(self._widened(columns), self._current.folders, {**self.notes, **notes})
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table does not use: replaced or unfinished writes and partitions."""
