@@ -33,12 +33,17 @@ from firmlake.llm.warc_format import (
     http_payload,
 )
 from firmlake.operators.dedup import first_per_key
+from firmlake.operators.frames import empty_frame
 from firmlake.operators.joins import lookup_join
-from firmlake.storage.files import Folder, escape_glob
+from firmlake.storage.files import Folder, name_of, read_lines
 
 MAX_RECORD_BYTES = 256 << 20
 
 _BATCH_BYTES = 2 << 20
+_SUFFIXES = (".warc", ".warc.gz")
+# Records can be told apart only from the start of a file, and Spark splits no file with a codec.
+_CODECS = {".gz": ".gz", ".warc": ".passthrough"}
+_PASSTHROUGH = {"io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec"}
 _RECORD_SCHEMA = pa.schema(
     {
         "file": pa.string(),
@@ -145,23 +150,21 @@ def _records(capture: dict, date: str, segment_bytes: int) -> Iterator[bytes]:
 def read_records(spark: SparkSession, folder: str, max_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """Every record of the `*.warc.gz` and `*.warc` files under a folder, as it is stored.
 
-    A task streams a compressed file and holds a plain one whole. A faulty record has no block, and
-    its `problem` is `malformed`, `truncated` or `oversized` (longer than `max_bytes`).
+    Each file is streamed through one task. A faulty record has no block, and its `problem` is
+    `malformed`, `truncated` or `oversized` (longer than `max_bytes`).
 
     Returns:
-        `file`, `headers` (a map by lower-case name), `block` and `problem`.
+        `file` (its relative path), `headers` (a map by lower-case name), `block` and `problem`.
     """
-
-    def pieces(pattern: str, **options: object) -> DataFrame:
-        reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
-        files = reader.text(escape_glob(folder), **options)
-        return files.selectExpr("_metadata.file_path", "binary(value)")
+    files = [file for file in Folder(spark, folder).walk() if file.name.endswith(_SUFFIXES)]
+    if not files:
+        return empty_frame(spark, from_arrow_schema(_RECORD_SCHEMA))
 
     def frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
         records, size = [], 0
         for file, group in groupby(rows, key=lambda row: row[0].as_py()):
-            cut = (part for _, data in group for part in data.as_py().split(RECORD_START.encode()))
+            cut = (data.as_py() for _, data in group)
             for headers, block, problem in framed_records(cut, max_bytes):
                 records.append(dict(file=file, headers=headers, block=block, problem=problem))
                 size += len(file) + len(block or b"")
@@ -170,8 +173,9 @@ def read_records(spark: SparkSession, folder: str, max_bytes: int = MAX_RECORD_B
                     records, size = [], 0
         yield pa.RecordBatch.from_pylist(records, _RECORD_SCHEMA)
 
-    both = pieces("*.warc.gz", lineSep=RECORD_START).union(pieces("*.warc", wholetext=True))
-    return both.mapInArrow(frame, from_arrow_schema(_RECORD_SCHEMA))
+    scan = read_lines(spark, files, _CODECS, lineSep=RECORD_START, **_PASSTHROUGH)
+    pieces = scan.selectExpr(f"{name_of('_metadata.file_path')} AS file", "binary(value)")
+    return pieces.mapInArrow(frame, from_arrow_schema(_RECORD_SCHEMA))
 
 
 def reassemble(records: DataFrame, max_bytes: int = MAX_RECORD_BYTES) -> DataFrame:

@@ -67,7 +67,8 @@ def test_files_are_plain_gzipped_records(spark, tmp_path):
     assert second.endswith(b"\r\n\r\nhello\r\n0\r\n\r\n\r\n\r\n")
 
 
-def test_segments_are_verified_across_files(spark, tmp_path):
+def test_segments_are_verified_across_files(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 500})
     chunks = b"4;name=value\r\nWiki\r\nA \r\npedia \xff\r\nx\r\n"
     message = CHUNKED + chunks + b"0\r\nTrailer: yes\r\n\r\n"
     *parts, last = [message[at : at + 9] for at in range(0, len(message), 9)]
@@ -79,8 +80,8 @@ def test_segments_are_verified_across_files(spark, tmp_path):
     records += [segment("huge", 1, b"a" * 150), segment("huge", 2, b"b" * 150, 300)]
     records += [segment("cut", 1, CHUNKED), segment("cut", 2, b"5\r\nab", len(CHUNKED) + 5)]
     random.Random(0).shuffle(records)
-    (tmp_path / "deep").mkdir()
-    (tmp_path / "deep/a.warc").write_bytes(b"".join(records[::2]))
+    (tmp_path / "_deep").mkdir()
+    (tmp_path / "_deep/.a.warc").write_bytes(b"".join(records[::2]))
     (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, records[1::2])))
     assert_rows(
         read(spark, tmp_path, max_bytes=200).select("record_id", "payload", "problem"),
