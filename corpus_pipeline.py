@@ -4,8 +4,12 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the
 `labels` and `benchmark`, and fits its models on the documents that reach it. Null and empty texts
 pass every stage, long ones are read whole, extra columns are carried along, and no rows give no
 rows.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_FOLDER NEW_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.llm.decontamination import drop_contaminated
@@ -16,6 +20,7 @@ from firmlake.llm.queries import balanced_mixture, corpus_table
 from firmlake.llm.randomness import corpus_samples, fit_randomness
 from firmlake.llm.secret_scan import redact_secrets
 from firmlake.llm.toxicity import drop_toxic, fit_lexicon
+from firmlake.session import build_session
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -70,3 +75,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, work.store(stage(spark, docs, sf_dir))
         work.release(previous)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mixture.")
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the mixture as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -30,6 +30,7 @@ from firmlake.llm.backoff_automaton import END, BackoffAutomaton, ngram_hashes
 from firmlake.llm.columns import document_id, text_bytes
 from firmlake.llm.frames import Workspace
 from firmlake.operators.frames import union_all
+from firmlake.session import shuffle_width
 
 _BLOCK_SCHEMA = (
     "doc_ids ARRAY<LONG>, trains ARRAY<BOOLEAN>, lengths BINARY, vocabulary BINARY, words BINARY,"
@@ -80,7 +81,9 @@ def score_documents(
         # One length at a time and the largest first, which keeps the least on disk at once.
         counts = [work.store(_counts(blocks, length, shards)) for length in range(order, 0, -1)]
         (distinct,) = counts[-1].select(_total("distinct")).first()
-        sides = [side.repartition(shards, "block") for side in (blocks, union_all(counts))]
+        # Blocks are few and large, so finer partitions even out the tasks.
+        tasks = min(shards, 4 * shuffle_width(documents.sparkSession))
+        sides = [side.repartition(tasks, "block") for side in (blocks, union_all(counts))]
         scores = _traversed(*sides, order, train_tokens, train_tokens + distinct + 1, prior)
         perplexity = F.expr("pow(10, -score / n_tokens)")
         return work.finish(scores.withColumn("perplexity", perplexity))
