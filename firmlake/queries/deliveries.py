@@ -61,28 +61,31 @@ def raw_after_load(delivery: Delivery, read_landed: RawReader) -> DataFrame:
 
 def sampled_fact(delivery: Delivery) -> DataFrame:
     """The fact after a first run on the default sample."""
-    return without_audit(_refreshed(delivery).fact)
+    return without_audit(_refreshed(delivery, "sampled").fact)
 
 
 def full_fact(delivery: Delivery) -> DataFrame:
     """The fact after a first run on the whole delivery."""
-    return without_audit(_refreshed(delivery, sample_size=None).fact)
+    return without_audit(_refreshed(delivery, "full", sample_size=None).fact)
 
 
 def merged_fact(delivery: Delivery, read_landed: RawReader) -> DataFrame:
     """The fact after the whole delivery is merged into the stored state of all landed ones."""
     warehouse = Warehouse.in_scratch(delivery.spark)
     bootstrap(read_landed, warehouse, reporting_run())
-    return fact_with_versions(_refreshed(delivery, warehouse, sample_size=None))
+    return fact_with_versions(_refreshed(delivery, "merged", warehouse, sample_size=None))
 
 
 def enriched_companies(delivery: Delivery, calls: DataFrame, count: int) -> DataFrame:
     """The company dimension after a run on the whole delivery that enriches `count` companies."""
-    warehouse = _refreshed(delivery, sample_size=None, enrich_count=count, calls=calls)
+    warehouse = _refreshed(delivery, "enriched", sample_size=None, enrich_count=count, calls=calls)
     return without_audit(warehouse.table(MARTS, "dim_company"))
 
 
-def _refreshed(delivery: Delivery, warehouse: Warehouse | None = None, **options) -> Warehouse:
+def _refreshed(
+    delivery: Delivery, name: str, warehouse: Warehouse | None = None, **options
+) -> Warehouse:
+    """Do a run, and publish it in place of the last one of that `name`."""
     warehouse = warehouse or Warehouse.in_scratch(delivery.spark)
-    refresh(delivery, warehouse, next_delivery_run(), catalog_prefix="firmlake_run_", **options)
+    refresh(delivery, warehouse, next_delivery_run(), catalog_prefix=f"firmlake_{name}_", **options)
     return warehouse

@@ -39,7 +39,7 @@ def register_table(
     spark: SparkSession, name: str, schema: StructType, location: str, about: Description
 ) -> None:
     """Point `name` at the files under `location`; in one step, unless the columns have changed."""
-    if spark.catalog.tableExists(name) and _property(spark, name) == schema.simpleString():
+    if _published_columns(spark, name) == schema.simpleString():
         spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(location)}")
         return
     storage = f"OPTIONS (recursiveFileLookup 'true') LOCATION {literal(location)}"
@@ -62,8 +62,10 @@ def register_partitions(
     _swap_in(table.spark, draft, name)
 
 
-def _property(spark: SparkSession, name: str) -> str:
+def _published_columns(spark: SparkSession, name: str) -> str | None:
     """The columns that a table was published with. Asking for them touches none of its files."""
+    if not spark.catalog.tableExists(name):
+        return None
     return spark.sql(f"SHOW TBLPROPERTIES {name} ('firmlake.columns')").first().value
 
 

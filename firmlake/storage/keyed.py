@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.session import shuffle_width
 from firmlake.storage.scratch import Scratch
 from firmlake.storage.table import Notes, Table
 
 BUCKETS_SETTING = "spark.firmlake.buckets"
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -26,8 +26,9 @@ class Batch:
 class KeyedTable:
     """A table that is always stored in this layout, whatever its size or that of a batch.
 
-    The number of buckets is taken from `spark.firmlake.buckets`, or else from the shuffle width,
-    when the table is built, and is kept with it. Readers of `table` see plain, final rows.
+    The number of buckets is chosen when the table is built, and is kept with it. It is
+    `spark.firmlake.buckets`, else the shuffle width if that was set, else the number of cores.
+    Readers of `table` see plain, final rows.
     """
 
     table: Table
@@ -36,7 +37,8 @@ class KeyedTable:
     def rebuild(self, rows: DataFrame, notes: Notes) -> None:
         """Make `rows` the whole table."""
         spark = self.table.spark
-        count = int(spark.conf.get(BUCKETS_SETTING, None) or shuffle_width(spark))
+        settings = (spark.conf.get(name, None) for name in (BUCKETS_SETTING, _SHUFFLE_WIDTH))
+        count = int(next(filter(None, settings), spark.sparkContext.defaultParallelism))
         arranged = rows.repartition(count, *self.key)
         self.table.replace(arranged, self._bucket(count), {**notes, "buckets": count})
 
