@@ -54,7 +54,8 @@ def find_leaks(
     """One row for each document and benchmark item (`item_id`, `text`) of which it has a passage.
 
     Null and empty texts match nothing, on either side, and long ones are searched whole. Rows with
-    the same id, be it null, count as one.
+    the same id, be it null, count as one. Other columns are ignored, and if either table is empty
+    there is no leak.
 
     Returns:
         `doc_id`, `item_id`, the `start` of the first passage and the `end` of the last in code
@@ -98,7 +99,7 @@ def contamination(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """The documents under whose id `find_leaks` finds nothing."""
+    """The documents under whose id `find_leaks` finds nothing, with all their columns."""
     return without_ids(documents, find_leaks(documents, benchmark, matching))
 
 

@@ -93,8 +93,8 @@ def fit_domains(
 def domain_memberships(documents: DataFrame, classifier: DomainClassifier) -> Memberships:
     """Classify all whole texts, whose tokens are the runs between ASCII white space.
 
-    A null or blank text has no tokens and the prior for its posteriors. Only one row of sums per
-    text is shuffled.
+    A null or blank text has no tokens and the prior for its posteriors. Other columns are ignored,
+    and no rows give no rows. Only one row of sums per text is shuffled.
     """
     texts = documents.select(document_id(), whole_text().alias("text"))
     tokens = _tokens(texts.withColumn("text_key", F.xxhash64("text")))

@@ -41,7 +41,8 @@ def similarity_classes(
 
     Words are runs between ASCII white space, with A-Z in lower case. A shorter text is one shingle.
     A null or blank text has none and links to nothing. Every row is a document, also one that
-    repeats another row or has no id. Texts of any length are compared whole.
+    repeats another row or has no id. Texts of any length are compared whole. Other columns are
+    ignored, and no rows give no rows.
 
     Args:
         documents: Has `doc_id` and `text`.
@@ -60,6 +61,7 @@ def drop_near_duplicates(documents: DataFrame, words: int = 5, threshold: float
     """Keep the document with the smallest id of each of the `similarity_classes`.
 
     Rows that repeat both id and text are kept once. Null and blank texts are in no class and stay.
+    All columns are kept.
     """
     keys = ["doc_id", "text_key"]
     classes = _classified(documents, words, threshold, TREE_SETS)

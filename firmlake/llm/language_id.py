@@ -108,6 +108,7 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
     A text of any length is cut into windows, and the score is the mean probability of the winning
     language over all of them, weighted by their letters. A tie goes to the first language in sorted
     order. A null text, or one without a letter, is `und` with score 0. Repeated rows all come back.
+    Other columns are ignored, and no rows give no rows.
     """
     network, languages = identifier.network, pa.array(identifier.languages or [UNDETERMINED])
 

@@ -55,7 +55,8 @@ def score_documents(
     A text's tokens are its words (runs between ASCII white space, with A-Z in lower case) and one
     end token; a null or empty text has only that. Texts of any length are scored whole. Repeated
     rows count, and are returned, as often as they occur. Without training rows every token is the
-    unknown one and scores 0. To score one corpus by another, pass their union.
+    unknown one and scores 0. Other columns are ignored, and no rows give no rows. To score one
+    corpus by another, pass their union.
 
     Args:
         documents: Has `doc_id` and `text`.

@@ -31,8 +31,9 @@ def scan_licenses(
 ) -> DataFrame:
     """The licences that each text states, anywhere in its length.
 
-    A null or empty text states none, and repeated rows are scanned alike. The arguments are
-    described in `license_rules`.
+    A null or empty text states none, and repeated rows are scanned alike. Other columns are
+    ignored, and no rows give no rows. The arguments are described in `license_rules`; where two
+    rules fit the same sentences, the earlier wins.
 
     Returns:
         Per row `doc_id`, `licenses` (sorted SPDX identifiers, joined by commas), `n_licenses`,

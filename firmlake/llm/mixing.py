@@ -68,7 +68,7 @@ def fit_mixture(
     """Fit a rate for each document, starting from the same rate for all.
 
     Documents without tokens cannot serve a target and keep that first rate. Rows that repeat id and
-    text share a rate and all count.
+    text share a rate and all count. An empty corpus gives a mixture without rates.
 
     Args:
         memberships: The corpus.

@@ -73,7 +73,8 @@ def _spans(
 def find_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
     """Per row `doc_id` and the `secret_spans` of its whole text as `spans`, without a shuffle.
 
-    A null or empty text has an empty array, and repeated rows are scanned alike.
+    A null or empty text has an empty array, and repeated rows are scanned alike. Other columns are
+    ignored, and no rows give no rows.
     """
     # A generator keeps later expressions on the spans from repeating the scan.
     spans = F.explode(F.array(secret_spans(F.make_valid_utf8(whole_text()), model)))
@@ -84,7 +85,7 @@ def redact_secrets(documents: DataFrame, model: RandomnessModel, mask: str = MAS
     """All documents, with each secret or run of overlapping secrets replaced by `mask`.
 
     A text without a secret, null included, is left as it is. If there is a column `n_chars`, it
-    follows the texts that change.
+    follows the texts that change. All other columns, and repeated rows, stay.
     """
     text = F.make_valid_utf8(whole_text())
     masked = let(

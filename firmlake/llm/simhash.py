@@ -26,7 +26,8 @@ def fingerprints(documents: DataFrame, keys: Sequence[str] = ("doc_id",)) -> Dat
     Each distinct word votes on every bit, for or against as its hash says, and a bit is set if the
     votes for it weigh more than those against. So a null text, or one without words, gets 0. The
     weights need no corpus statistics, so fingerprints of different runs can be compared. Rows that
-    repeat both keys and text come back once. Only one row of sums per text is shuffled.
+    repeat both keys and text come back once. Other columns are ignored, and no rows give no rows.
+    Only one row of sums per text is shuffled.
     """
     # The sums are grouped once per word, and that is far cheaper on plain columns than on a struct.
     aliases = [f"key_{number}" for number in range(len(keys))]

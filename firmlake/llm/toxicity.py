@@ -34,7 +34,8 @@ def score_toxicity(
     """Per row `doc_id`, `score` (0 to 1), `predicted` (1 from `threshold` on) and `n_hits`.
 
     One scan of the whole texts, without a shuffle. A null or empty text scores like any other
-    without a hit, and repeated rows are scored alike.
+    without a hit, and repeated rows are scored alike. Other columns are ignored, and no rows give
+    no rows.
     """
     measured = documents.select(document_id(), _measure(text_bytes(), lexicon).alias("found"))
     score = _score(F.col("found.density"), lexicon)
@@ -47,7 +48,7 @@ def score_toxicity(
 
 
 def drop_toxic(documents: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that `score_toxicity` puts below `threshold`."""
+    """The documents that `score_toxicity` puts below `threshold`, with all their columns."""
     return documents.where(_score(_measure(text_bytes(), lexicon)["density"], lexicon) < threshold)
 
 

@@ -68,7 +68,7 @@ def write_archives(
     row, so a repeated row is written again under the same id.
 
     Args:
-        pages: Other columns are ignored.
+        pages: Other columns are ignored, and no rows give an archive without records.
         folder: Must not exist yet.
         captured_at: The date of all records.
         segment_bytes: A longer response is cut into a first segment and continuation records.
