@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firmlake.session import shuffle_width
 
-_PARTS_PER_PARTITION = 16
+_FEWEST_PARTS = 128
 
 
 def lookup_join(
@@ -62,7 +62,7 @@ def with_group_totals(
         member: A column with many values in a large group.
         totals: By name, `sum`, `min` or `max` and the SQL that it is taken of.
     """
-    parts = shuffle_width(rows.sparkSession) * _PARTS_PER_PARTITION
+    parts = max(shuffle_width(rows.sparkSession), _FEWEST_PARTS)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(member), F.lit(parts)))
     partial = salted.groupBy(group, "_salt").agg(
         *(F.expr(f"{merge}({value}) AS {name}") for name, (merge, value) in totals.items())
