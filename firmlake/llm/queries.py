@@ -112,12 +112,13 @@ def balanced_mixture(documents: DataFrame, labels: DataFrame) -> Mixture:
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens, domain, sampling rate and copies in the `balanced_mixture`.
 
-    `posteriors` is a JSON object with its membership in every domain.
+    `posteriors` is a JSON object with its membership in every domain. Rows that repeat id and text
+    are reported once, and `n_rows` counts them.
     """
     documents = corpus_table(spark, data_dir, "documents")
     mixture = balanced_mixture(documents, corpus_table(spark, data_dir, "labels"))
     shares = F.transform("posteriors", lambda share: F.round(share, 6))
     posteriors = F.to_json(F.map_from_arrays(F.lit(list(mixture.targets)), shares))
     return mixture.rates.select(
-        "doc_id", "n_tokens", "domain", "rate", "copies", posteriors.alias("posteriors")
+        "doc_id", "n_rows", "n_tokens", "domain", "rate", "copies", posteriors.alias("posteriors")
     )
