@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.llm.columns import uniform
+from firmlake.operators.dedup import first_per_key
 from firmlake.operators.joins import lookup_join
 from firmlake.storage.scratch import Scratch
 
@@ -29,10 +30,11 @@ class Workspace(Scratch):
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, size: int, balanced: bool = False
 ) -> DataFrame:
-    """The documents of at most `size` labelled ids, each with its `label`, to fit a classifier.
+    """At most `size` labelled documents, each with its `label`, to fit a classifier.
 
     Ids are drawn by hash, so the sample does not depend on partitioning, and `size` bounds their
-    broadcast. Null labels are ignored; an id with several labels takes the greatest.
+    broadcast. Null labels are ignored; an id with several labels takes the greatest. An id with
+    several rows gives one of them, so the bound holds however often an id is repeated.
 
     Args:
         documents: Has `doc_id`, and no column named `label`.
@@ -47,7 +49,8 @@ def labelled_sample(
     place = uniform(F.lit("sample"), "doc_id") * F.col("count")
     placed = lookup_join(known, known.groupBy("stratum").count(), ["stratum"]).where(place < size)
     drawn = placed.orderBy(place, "doc_id").limit(size).select("doc_id", "label")
-    return documents.join(F.broadcast(drawn), "doc_id")
+    rows = documents.join(F.broadcast(drawn), "doc_id").withColumn("_row_key", F.xxhash64("*"))
+    return first_per_key(rows, ["doc_id"], ["_row_key"]).drop("_row_key")
 
 
 def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def fit_identifier(
     start = 1 + (uniform(whole_text()) * spare).cast("int")
     excerpt = F.substring(whole_text(), start, _EXCERPT_CHARS).cast("binary")
     worded = sample.where(whole_text().rlike(_LETTER))
-    rows = sorted(worded.groupBy("doc_id", "label").agg(F.max(excerpt)).drop("doc_id").collect())
+    rows = sorted(worded.select("label", excerpt).collect())
 
     languages, classes = np.unique([label for label, _ in rows], return_inverse=True)
     random = np.random.default_rng(0)

@@ -38,3 +38,11 @@ def test_a_sample_is_bounded_balanced_and_repeatable(spark):
     sample = sorted(labelled_sample(ids, labels, 100, balanced=True).collect())
     assert Counter(row.label for row in sample) == {"rare": 20, "usual": 80}
     assert sample == sorted(labelled_sample(ids, labels.repartition(5), 100, True).collect())
+
+
+def test_a_much_repeated_id_does_not_stretch_a_sample(spark):
+    rows = spark.range(3000).selectExpr("least(id, 4) AS doc_id", "string(id) AS text")
+    labels = rows.selectExpr("doc_id", "true AS label")
+    sample = sorted(labelled_sample(rows, labels, 10).collect())
+    assert [row.doc_id for row in sample] == [0, 1, 2, 3, 4]
+    assert sample == sorted(labelled_sample(rows.repartition(5), labels, 10).collect())
