@@ -169,6 +169,17 @@ class Table:
         folders, notes = self._write(rows, None, notes, sieve)
         return self._commit(schema, self._current.folders + folders, notes)
 
+    def merge_appends(self, settled: int) -> int:
+        """Rewrite the appended folders after the first `settled` as one, with the same notes.
+
+        Returns the number of folders that the table then has.
+        """
+        kept, merged = self._current.folders[:settled], self._current.folders[settled:]
+        if len(merged) > 1:
+            folders, notes = self._write(self._load(merged), None, self.notes, None)
+            self._commit(self.schema, kept + folders, notes)
+        return len(self._current.folders)
+
     def replace_partitions(
         self,
         rows: DataFrame,

@@ -15,7 +15,7 @@ from firmlake.run import utc_now
 from firmlake.session import run_together
 from firmlake.sources.dumps import PackedDump
 from firmlake.sources.layouts import COMPANY_KEY, DUMP_LAYOUTS, LOAD_TIME, Layout
-from firmlake.storage.table import Sieve, Table
+from firmlake.storage.table import Notes, Sieve, Table
 from firmlake.storage.warehouse import LIVE, Warehouse
 from firmlake.streaming.runner import start_sink
 
@@ -36,29 +36,39 @@ def land_records(
     """Append each record of a stream of packed dump records to its raw table or the quarantine.
 
     Every table notes the last batch that it took, so a batch that is repeated after a stop reaches
-    only the tables that it had not reached before.
+    only the tables that it had not reached before. When a day is over, its batches are merged into
+    one folder, so a table grows by a folder a day however short the trigger interval is.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        dump = PackedDump(batch)
-        arrival, notes = f"{literal(utc_now())} AS {LOAD_TIME}", {"position": batch_id}
+        dump, now = PackedDump(batch), utc_now()
+        arrival = f"{literal(now)} AS {LOAD_TIME}"
+        notes = {"position": batch_id, "day": now.date().isoformat()}
 
         def append(layout: Layout) -> None:
             def set_aside(rejected: DataFrame) -> None:
                 target = quarantine(warehouse, layout)
                 if not target.has_applied(batch_id) and not rejected.isEmpty():
-                    target.append(rejected.selectExpr("*", arrival), notes)
+                    _append_by_day(target, rejected.selectExpr("*", arrival), notes)
 
             columns = ("arquivo", *layout.columns, arrival, SET_REJECTED_ASIDE)
             table, rows = landed_table(warehouse, layout), dump.parsed(layout).selectExpr(*columns)
             if not table.has_applied(batch_id):
-                table.append(rows, notes, Sieve(SET_ASIDE, set_aside))
+                _append_by_day(table, rows, notes, Sieve(SET_ASIDE, set_aside))
 
         run_together(batch.sparkSession, {item: partial(append, item) for item in dump.layouts()})
 
     return start_sink(packed, warehouse, "dump_records", apply_batch, every)
 
 
+def _append_by_day(table: Table, rows: DataFrame, notes: Notes, sieve: Sieve | None = None) -> None:
+    """Append a batch. If it is the first of its `day`, settle the day before in one folder."""
+    settled = table.notes.get("settled", 0)
+    if table.notes.get("day") != notes["day"]:
+        settled = table.merge_appends(settled)
+    table.append(rows, {**notes, "settled": settled}, sieve)
+
+
 def landing_summary(warehouse: Warehouse) -> DataFrame:
     """Files, landed and rejected records, and distinct companies of each entity that arrived."""
     schema = StructType.fromDDL("entity STRING, arquivo STRING, landed BOOLEAN, company STRING")

@@ -1,6 +1,7 @@
 """Each stream gives the batch result when rows come shuffled, in pieces, and across a crash."""
 
 import os
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -87,6 +88,22 @@ def test_a_feed_without_files_gives_no_rows(spark, tmp_path, warehouse, job):
     assert result(warehouse).isEmpty()
 
 
+def test_landed_batches_end_up_in_one_folder_per_day(spark, tmp_path, dirty_dir, monkeypatch):
+    folders = []
+    for batch, month in enumerate([1, 1, 2, 3]):
+        monkeypatch.setattr(landing, "utc_now", partial(moment, month))
+        deliver(dirty_dir / "dump_cadastro.parquet", tmp_path / "feed", batch)
+        warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+        feed = file_stream(spark, str(tmp_path / "feed"), PACKED_SCHEMA)
+        landing.land_records(feed, warehouse).awaitTermination()
+        files = landing.landed_table(warehouse, LAYOUTS[SITES]).read().inputFiles()
+        folders.append({file.rpartition("/")[0] for file in files})
+    assert list(map(len, folders)) == [1, 2, 2, 3]
+    assert folders[2] < folders[3]
+    expected = run_sql(streams_sql.STREAM_LAND_DUMPS, dirty_dir)
+    assert_same(landing.landing_summary(warehouse), expected)
+
+
 def test_stored_rows_are_final_after_every_batch(spark, warehouse):
     numbers = KeyedTable(warehouse.table(LIVE, "numbers"), ("id",))
     for batch_id, (start, end) in enumerate([(0, 200), (195, 205), (204, 205)]):
