@@ -9,6 +9,9 @@
    trees that hold a shingle of its prefix, where `PrefixTree` finds its partners.
 5. A tree reports link counts and a spanning forest, never the pairs, and the forests are merged.
 
+Counting links means comparing all near copies of a text with each other. Where only the classes are
+wanted, a linear pass before step 4 finds the large ones, and their members are not compared again.
+
 Shingles are compared by their hashes; nothing else is approximate.
 """
 
@@ -27,15 +30,21 @@ from firmlake.llm.columns import document_id, text_bytes
 from firmlake.llm.frames import Workspace
 from firmlake.llm.prefix_tree import PrefixTree
 from firmlake.operators.dedup import first_per_key
+from firmlake.operators.frames import union_all
 from firmlake.operators.joins import lookup_join, with_parent
 
 TREE_SETS = 1024
 _TREE_SHINGLES = 500_000
 _BATCH_BYTES = 2 << 20
+_FINDS_COMPANY = "tree != other OR count > 1"
 
 
 def similarity_classes(
-    documents: DataFrame, words: int = 5, threshold: float = 0.8, tree_sets: int = TREE_SETS
+    documents: DataFrame,
+    words: int = 5,
+    threshold: float = 0.8,
+    tree_sets: int = TREE_SETS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Group documents whose sets of `words`-word shingles have a similarity of `threshold` or more.
 
@@ -49,12 +58,14 @@ def similarity_classes(
         words: The length of a shingle.
         threshold: Above 0 and at most 1; a pair exactly on it is linked.
         tree_sets: About how many sets a task holds in one tree. It does not change the result.
+        count_links: Whether to return `n_links`. The classes are the same without, and the work
+            on a large group of near copies then grows with its size and not with its square.
 
     Returns:
         Per row `doc_id`, `n_shingles`, `component_id` (the smallest id that links lead to, its own
         included) and `n_links` (the other rows that are similar to it).
     """
-    return _classified(documents, words, threshold, tree_sets).drop("text_key")
+    return _classified(documents, words, threshold, tree_sets, count_links).drop("text_key")
 
 
 def drop_near_duplicates(documents: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -64,7 +75,7 @@ def drop_near_duplicates(documents: DataFrame, words: int = 5, threshold: float
     All columns are kept.
     """
     keys = ["doc_id", "text_key"]
-    classes = _classified(documents, words, threshold, TREE_SETS)
+    classes = _classified(documents, words, threshold, TREE_SETS, count_links=False)
     kept = classes.where("doc_id <=> component_id").select(F.struct(*keys).alias("key"))
     key = F.struct(document_id(), F.xxhash64(text_bytes()).alias("text_key"))
     rows = documents.select(key.alias("key"), F.struct("*").alias("document"))
@@ -73,7 +84,9 @@ def drop_near_duplicates(documents: DataFrame, words: int = 5, threshold: float
     return first_per_key(survivors, ["key"], ["tie_break"]).select("document.*")
 
 
-def _classified(documents: DataFrame, words: int, threshold: float, tree_sets: int) -> DataFrame:
+def _classified(
+    documents: DataFrame, words: int, threshold: float, tree_sets: int, count_links: bool
+) -> DataFrame:
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("words must be positive, and threshold above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10_000)
@@ -92,8 +105,12 @@ def _classified(documents: DataFrame, words: int, threshold: float, tree_sets: i
         twins = work.store(_twins(paths, least))
         leaders = twins.where("node = leader").selectExpr("node", "twin_copies AS copies")
         led = work.store(paths.drop("set_key", "doc_id", "copies").join(leaders, "node"))
-        forests = work.store(_join_in_trees(led, least, tree_sets))
-        return work.finish(_per_row(rows, sets, _linked_sets(twins, forests)))
+        if count_links:
+            forests = work.store(_join_in_trees(led, _all_visits(led, tree_sets), least))
+        else:
+            forests = _spanning_forests(led, least, tree_sets, work)
+        classes = _per_row(rows, sets, _linked_sets(twins, forests))
+        return work.finish(classes if count_links else classes.drop("n_links"))
 
 
 def shingle_set(text: bytes, words: int) -> np.ndarray:
@@ -202,32 +219,72 @@ def _twins(paths: DataFrame, threshold: Fraction) -> DataFrame:
     return twins.select("node", "set_key", "doc_id", "leader", "twin_copies", links)
 
 
-def _planted(paths: DataFrame, tree_sets: int) -> DataFrame:
-    """A row for each token of each prefix, with the set's `node` and the `tree` that stores it.
+def _family(seed: int = 0) -> Column:
+    """A number that most near copies of a text share.
 
-    Near copies differ in their rarest tokens and agree in the next, so a minimum hash of those
-    brings them together. A family that is too large for one tree is salted over several.
+    They differ in their rarest tokens and agree in the next, so it is a minimum hash of those.
     """
     after_prefix = "slice(tokens, prefix, 1 + int(n_shingles / 4))"
-    family = f"array_min(transform({after_prefix}, token -> xxhash64(token)))"
-    members = paths.selectExpr(
-        "node", f"{family} AS family", "size(tokens) AS length", "slice(tokens, 1, prefix) AS head"
-    )
+    return F.expr(f"array_min(transform({after_prefix}, token -> xxhash64(token ^ {seed})))")
+
+
+def _planted(paths: DataFrame, family: Column, tree_sets: int) -> DataFrame:
+    """The sets with their `tree` and, for their tokens, only the prefix as `head`.
+
+    A family that is too large for one tree is salted over several `trees`.
+    """
+    members = paths.withColumns(
+        {"family": family, "length": F.size("tokens"), "head": F.expr("slice(tokens, 1, prefix)")}
+    ).drop("tokens")
     needed = f"ceil(greatest(count(*) / {tree_sets}, sum(length) / {_TREE_SHINGLES})) AS trees"
     families = members.groupBy("family").agg(F.expr(needed))
-    return lookup_join(members, families, ["family"]).selectExpr(
-        "node", "xxhash64(family, pmod(xxhash64(node), trees)) AS tree", "explode(head) AS token"
-    )
+    tree = F.expr("xxhash64(family, pmod(xxhash64(family, node), trees))")
+    return lookup_join(members, families, ["family"]).withColumn("tree", tree)
+
+
+def _all_visits(paths: DataFrame, tree_sets: int) -> DataFrame:
+    """Each set visits all trees that hold a token of its prefix, so two sets meet at most once."""
+    heads = _planted(paths, _family(), tree_sets).withColumn("token", F.explode("head"))
+    holders = heads.groupBy("token", F.col("tree").alias("other")).count()
+    return lookup_join(heads, holders, ["token"], condition=_FINDS_COMPANY)
 
 
-def _join_in_trees(paths: DataFrame, threshold: Fraction, tree_sets: int) -> DataFrame:
-    """Join each pair of trees, or a tree with itself, on the sets that share a prefix token.
+def _spanning_forests(
+    paths: DataFrame, threshold: Fraction, tree_sets: int, work: Workspace
+) -> DataFrame:
+    """Enough links to give the same components as all of them.
 
-    So any two sets meet at most once. Returns `node`, `links` and `anchor` as `_link` does.
+    Crowded families are dealt into trees in two ways, and each tree is joined only with itself.
+    That connects nearly all of a large group. What it misses, the exact join of the rest finds.
+    """
+    dealt = union_all(_planted(paths, _family(seed), tree_sets) for seed in (1, 2))
+    at_home = dealt.where("trees > 1").withColumn("other", F.col("tree"))
+    early = work.store(_join_in_trees(paths, at_home, threshold))
+    crowds = _components(early).where(F.col("size") >= tree_sets)
+    placed = paths.join(work.store(crowds.selectExpr("node", "component AS crowd")), "node", "left")
+    visits = _visits_between_crowds(placed, tree_sets)
+    return early.union(work.store(_join_in_trees(paths, visits, threshold)))
+
+
+def _visits_between_crowds(paths: DataFrame, tree_sets: int) -> DataFrame:
+    """Like `_all_visits`, but the sets of one `crowd` are known to be connected and do not meet.
+
+    A crowd has trees of its own. Sets look up crowds first and then their trees, so that a set
+    passes over its own crowd in one step.
+    """
+    planted = _planted(paths, F.coalesce("crowd", _family()), tree_sets)
+    heads = planted.select("node", "crowd", "tree", F.explode("head").alias("token"))
+    holders = heads.groupBy("token", F.expr("crowd AS host"), F.expr("tree AS other")).count()
+    hosts = holders.select("token", "host").distinct()
+    guests = lookup_join(heads, hosts, ["token"], condition="(crowd = host) IS NOT TRUE")
+    return lookup_join(guests, holders, ["token", "host"], condition=_FINDS_COMPANY)
+
+
+def _join_in_trees(paths: DataFrame, visits: DataFrame, threshold: Fraction) -> DataFrame:
+    """Join the sets (`node`) that go from their `tree` to an `other` with those that come back.
+
+    Returns `node`, `links` and `anchor` as `_link` does.
     """
-    heads = _planted(paths, tree_sets)
-    holders = heads.groupBy("token", F.col("tree").alias("other")).count()
-    visits = lookup_join(heads, holders, ["token"], condition="tree != other OR count > 1")
     meetings = (
         visits.select("node", "tree", "other")
         .distinct()
@@ -265,11 +322,14 @@ def _link(meeting: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"node": nodes, "links": links, "anchor": anchors}).filter(links > 0)
 
 
+def _components(forests: DataFrame) -> DataFrame:
+    return connected_components(forests.selectExpr("node AS source", "anchor AS target"))
+
+
 def _linked_sets(twins: DataFrame, forests: DataFrame) -> DataFrame:
     """The `set_key`, `links` and the `least_id` in the component of each set with a partner."""
-    components = connected_components(forests.selectExpr("node AS source", "anchor AS target"))
     links = forests.groupBy("node").agg(F.sum("links").alias("links"))
-    of_leaders = components.join(links, "node").withColumnRenamed("node", "leader")
+    of_leaders = _components(forests).join(links, "node").withColumnRenamed("node", "leader")
     linked = (
         lookup_join(twins, of_leaders, ["leader"], "left")
         .withColumn("component", F.coalesce("component", "leader"))

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from firmlake.llm import prefix_tree
+from firmlake.llm import jaccard, prefix_tree
 from firmlake.llm.jaccard import drop_near_duplicates, similarity_classes
 from tests.compare import assert_rows
 from tests.llm.corpora import ascii_words, documents, frame, invented_words, with_clashes
@@ -58,6 +58,28 @@ def test_matches_brute_force(spark, words, threshold, tree_sets):
     assert_rows(classes, brute_force(texts, words, threshold))
 
 
+@pytest.mark.parametrize(("words", "threshold", "tree_sets"), [(5, 0.8, 3), (1, 0.7, 8)])
+def test_classes_are_the_same_without_link_counts(spark, words, threshold, tree_sets):
+    texts = drifting_texts(seed=words)
+    classes = similarity_classes(documents(spark, texts), words, threshold, tree_sets, False)
+    assert_rows(classes, [row[:3] for row in brute_force(texts, words, threshold)])
+
+
+def test_a_crowd_of_near_copies_takes_linear_work_without_link_counts(spark, monkeypatch):
+    words = [f"w{number}" for number in range(60)]
+    texts = [" ".join(sorted(set(words) - set(lacking))) for lacking in combinations(words, 2)]
+    join, sent = jaccard._join_in_trees, []
+
+    def counting_join(paths, visits, threshold):
+        sent.append(visits.select("node", "tree", "other").distinct().count())
+        return join(paths, visits, threshold)
+
+    monkeypatch.setattr(jaccard, "_join_in_trees", counting_join)
+    classes = similarity_classes(documents(spark, texts), 1, 0.8, 16, count_links=False)
+    assert_rows(classes, [(number, 58, 0) for number in range(len(texts))])
+    assert sum(sent) < 4 * len(texts)
+
+
 def test_twins_link_only_if_they_are_similar_or_share_a_partner(spark):
     def stamped(template: str, own_words: int) -> list[str]:
         common = " ".join(f"{template}{number}" for number in range(20))
