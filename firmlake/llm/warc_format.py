@@ -13,7 +13,11 @@ CHUNKED_HTML_HEAD = (
     b"Transfer-Encoding: chunked\r\n\r\n"
 )
 
+Record = tuple[dict[str, str], bytes | None, str | None]
+
 _BLANK_LINE = b"\r\n\r\n"
+# A record has each of these once, so a head that repeats one has run into the next record.
+_SINGLE_FIELDS = (b"\r\nwarc-type:", b"\r\nwarc-record-id:")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHUNK_BYTES = 4096
 
@@ -31,43 +35,62 @@ def gzip_member(data: bytes) -> bytes:
     return zlib.compress(data, level=3, wbits=31)
 
 
-def framed_records(
-    pieces: Iterator[bytes], max_bytes: int
-) -> Iterator[tuple[dict[str, str], bytes | None, str | None]]:
+def framed_records(pieces: Iterator[bytes], max_bytes: int) -> Iterator[Record]:
     """The headers, block and problem of each record of a file that was cut at `RECORD_START`.
 
     That text may also occur inside a record, so pieces are put together until the declared length
-    is reached. After a faulty record, reading goes on with the next piece.
+    is reached. A record that then proves faulty gives back all pieces but its first, since they may
+    be sound records that it ran into.
     """
+    given_back: list[bytes] = []
+    taken: list[bytes] = []
 
-    def extend(data: bytearray) -> bool:
-        piece = next(pieces, None)
+    def take() -> bytes | None:
+        piece = given_back.pop() if given_back else next(pieces, None)
         if piece is not None:
-            data += RECORD_START.encode() + piece
-        return piece is not None
+            taken.append(piece)
+        return piece
 
     if next(pieces, b"").strip():
         yield {}, None, "malformed"
-    for data in map(bytearray, pieces):
-        if not re.match(rb"\d\r\n", data):
-            yield {}, None, "malformed"
-            continue
-        while _BLANK_LINE not in data and extend(data):
-            pass
-        head_end = data.find(_BLANK_LINE)
-        headers = header_fields(data[:head_end])
-        start, length = head_end + len(_BLANK_LINE), whole_number(headers.get("content-length"))
-        if head_end < 0 or length is None:
-            yield headers, None, "malformed"
-        elif length > max_bytes:
-            yield headers, None, "oversized"
-        else:
-            while len(data) < start + length and extend(data):
-                pass
-            if data.startswith(_BLANK_LINE, start + length):
-                yield headers, bytes(data[start : start + length]), None
-            else:
-                yield headers, None, "truncated"
+    for first in iter(take, None):
+        headers, block, problem = _framed(first, iter(take, None), max_bytes)
+        if problem:
+            given_back.extend(reversed(taken[1:]))
+        taken.clear()
+        yield headers, block, problem
+
+
+def _framed(first: bytes, following: Iterator[bytes], max_bytes: int) -> Record:
+    """The record that starts with `first` and goes on in as many pieces as it needs."""
+    if not re.match(rb"\d\r\n", first):
+        return {}, None, "malformed"
+    data = bytearray(first)
+
+    def extend() -> bool:
+        piece = next(following, None)
+        if piece is not None:
+            data.extend(RECORD_START.encode() + piece)
+        return piece is not None
+
+    while _BLANK_LINE not in data and extend():
+        pass
+    head_end = data.find(_BLANK_LINE)
+    head = data[:head_end]
+    if head_end < 0 or any(head.lower().count(field) > 1 for field in _SINGLE_FIELDS):
+        return header_fields(first), None, "malformed"
+    headers = header_fields(head)
+    length = whole_number(headers.get("content-length"))
+    if length is None:
+        return headers, None, "malformed"
+    if length > max_bytes:
+        return headers, None, "oversized"
+    start = head_end + len(_BLANK_LINE)
+    while len(data) < start + length and extend():
+        pass
+    if not data.startswith(_BLANK_LINE, start + length):
+        return headers, None, "truncated"
+    return headers, bytes(data[start : start + length]), None
 
 
 def header_fields(head: bytes | bytearray) -> dict[str, str]:

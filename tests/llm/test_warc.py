@@ -8,7 +8,7 @@ import pytest
 
 from firmlake.llm import warc
 from firmlake.llm.frames import Workspace
-from firmlake.llm.warc_format import chunked, http_payload
+from firmlake.llm.warc_format import RECORD_START, chunked, framed_records, http_payload
 from tests.compare import assert_rows
 from tests.llm.corpora import frame, with_clashes
 
@@ -112,6 +112,26 @@ def test_damage_is_reported_and_spares_other_records(spark, tmp_path):
     )
 
 
+def framed(*records):
+    pieces = b"".join(records).split(RECORD_START.encode())
+    found = framed_records(iter(pieces), warc.MAX_RECORD_BYTES)
+    return [(headers.get("warc-record-id"), block, problem) for headers, block, problem in found]
+
+
+@pytest.mark.parametrize("lost_bytes", [1, 5, 40, 200, 9000])
+def test_a_record_that_is_cut_short_swallows_none_after_it(lost_bytes):
+    cut = record(b"x" * 10_000, "WARC-Record-ID: cut")[:-lost_bytes]
+    later = [record(b"on WARC/1.1 files", f"WARC-Record-ID: {name}") for name in "abcde"]
+    expected = [(name, b"on WARC/1.1 files", None) for name in "abcde"]
+    assert framed(cut, *later, cut, *later) == [("cut", None, "truncated"), *expected] * 2
+
+
+def test_a_head_that_is_cut_short_lends_no_fields_to_the_next_record():
+    cut = b"WARC/1.0\r\nWARC-Record-ID: cut\r\nWARC-Segment-Number: 2\r\nContent-Le"
+    good = record(b"text", "WARC-Record-ID: good")
+    assert framed(cut, good) == [("cut", None, "malformed"), ("good", b"text", None)]
+
+
 @pytest.mark.parametrize(
     ("message", "payload"),
     [
