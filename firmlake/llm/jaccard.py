@@ -65,18 +65,22 @@ def similarity_classes(
         Per row `doc_id`, `n_shingles`, `component_id` (the smallest id that links lead to, its own
         included) and `n_links` (the other rows that are similar to it).
     """
-    return _classified(documents, words, threshold, tree_sets, count_links).drop("text_key")
+    classes = _classified(documents, words, threshold, tree_sets, count_links)
+    return classes.drop("text_key", "class_key")
 
 
 def drop_near_duplicates(documents: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep the document with the smallest id of each of the `similarity_classes`.
 
-    Rows that repeat both id and text are kept once. Null and blank texts are in no class and stay.
-    All columns are kept.
+    Exactly one row of a class stays: a null id comes last, and the hash of the text decides between
+    equal ids. Null and blank texts are in no class and stay, but rows that repeat both id and text
+    are kept once. All columns are kept.
     """
     keys = ["doc_id", "text_key"]
     classes = _classified(documents, words, threshold, TREE_SETS, count_links=False)
-    kept = classes.where("doc_id <=> component_id").select(F.struct(*keys).alias("key"))
+    order = ["doc_id NULLS LAST", "text_key"]
+    firsts = first_per_key(classes.where("n_shingles > 0"), ["class_key"], order)
+    kept = firsts.unionByName(classes.where("n_shingles = 0")).select(F.struct(*keys).alias("key"))
     key = F.struct(document_id(), F.xxhash64(text_bytes()).alias("text_key"))
     rows = documents.select(key.alias("key"), F.struct("*").alias("document"))
     tie_break = F.xxhash64(F.to_json(F.col("document").dropFields("text")))
@@ -327,7 +331,10 @@ def _components(forests: DataFrame) -> DataFrame:
 
 
 def _linked_sets(twins: DataFrame, forests: DataFrame) -> DataFrame:
-    """The `set_key`, `links` and the `least_id` in the component of each set with a partner."""
+    """The `set_key` and `links` of each set with a partner, and its component's least id and key.
+
+    Ids may be null or repeated, so only `least_key` is sure to tell components apart.
+    """
     links = forests.groupBy("node").agg(F.sum("links").alias("links"))
     of_leaders = _components(forests).join(links, "node").withColumnRenamed("node", "leader")
     linked = (
@@ -336,8 +343,11 @@ def _linked_sets(twins: DataFrame, forests: DataFrame) -> DataFrame:
         .withColumn("links", F.expr("coalesce(links, 0) + twin_links"))
         .where("links > 0")
     )
-    names = linked.groupBy("component").agg(F.min("doc_id").alias("least_id"))
-    return lookup_join(linked, names, ["component"]).select("set_key", "links", "least_id")
+    names = linked.groupBy("component").agg(
+        F.min("doc_id").alias("least_id"), F.min("set_key").alias("least_key")
+    )
+    named = lookup_join(linked, names, ["component"])
+    return named.select("set_key", "links", "least_id", "least_key")
 
 
 def _per_row(rows: DataFrame, sets: DataFrame, linked: DataFrame) -> DataFrame:
@@ -346,6 +356,7 @@ def _per_row(rows: DataFrame, sets: DataFrame, linked: DataFrame) -> DataFrame:
         .join(linked, "set_key", "left")
         .selectExpr(
             "set_key",
+            "least_key",
             "coalesce(least_id, doc_id) AS least_id",
             "coalesce(links, 0) + copies - 1 AS links",
         )
@@ -356,4 +367,5 @@ def _per_row(rows: DataFrame, sets: DataFrame, linked: DataFrame) -> DataFrame:
         "coalesce(least_id, doc_id) AS component_id",
         "coalesce(links, 0) AS n_links",
         "text_key",
+        "coalesce(least_key, set_key) AS class_key",
     )

@@ -107,6 +107,16 @@ def test_one_document_of_each_class_stays(spark):
     assert_rows(kept.select("doc_id", "text"), [rows[1], *rows[4:]])
 
 
+def test_one_document_stays_of_a_class_whose_ids_tie_or_are_null(spark):
+    def versions(doc_id: int | None, stem: str) -> list[tuple]:
+        text = " ".join(f"{stem}{number}" for number in range(100))
+        return [(doc_id, text + ending) for ending in ("", "\n", " end", " the end")]
+
+    rows = [*versions(1, "a"), *versions(1, "b"), *versions(None, "c"), (1, ""), (1, " ")]
+    kept = drop_near_duplicates(frame(spark, rows)).selectExpr("doc_id", "left(text, 1) AS stem")
+    assert_rows(kept, [(1, "a"), (1, "b"), (None, "c"), (1, ""), (1, " ")])
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
