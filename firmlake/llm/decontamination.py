@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from firmlake.llm.arrays import decoded, offsets_of, ranges, small_batches
 from firmlake.llm.columns import document_id, text_bytes
-from firmlake.llm.frames import Workspace, without_ids
+from firmlake.llm.frames import Workspace
 from firmlake.llm.qgram_index import GAP, QGramIndex
 from firmlake.operators.frames import union_all
 from firmlake.operators.joins import lookup_join
@@ -99,8 +99,15 @@ def contamination(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """The documents under whose id `find_leaks` finds nothing, with all their columns."""
-    return without_ids(documents, find_leaks(documents, benchmark, matching))
+    """The rows in whose text `find_leaks` finds nothing, with all their columns.
+
+    Rows go by a hash of id and text, so a clean one stays even if a leaking one has the same id or
+    both have none. Repeated rows stay or go together.
+    """
+    row_key = F.xxhash64(document_id(), text_bytes()).alias("doc_id")
+    leaks = find_leaks(documents.select(row_key, "text"), benchmark, matching)
+    rows = documents.select(row_key, F.struct("*").alias("document"))
+    return rows.join(leaks, "doc_id", "left_anti").select("document.*")
 
 
 def _alphabet() -> np.ndarray:

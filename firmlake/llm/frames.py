@@ -1,4 +1,4 @@
-"""Stored intermediate results, training samples and id filters that several operators share."""
+"""Stored intermediate results and training samples that several operators share."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,11 +51,3 @@ def labelled_sample(
     drawn = placed.orderBy(place, "doc_id").limit(size).select("doc_id", "label")
     rows = documents.join(F.broadcast(drawn), "doc_id").withColumn("_row_key", F.xxhash64("*"))
     return first_per_key(rows, ["doc_id"], ["_row_key"]).drop("_row_key")
-
-
-def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose `doc_id` is not in `unwanted`; null counts as an id like any other."""
-    ids = unwanted.select("doc_id").alias("unwanted")
-    return documents.alias("document").join(
-        ids, F.expr("document.doc_id <=> unwanted.doc_id"), "left_anti"
-    )

@@ -83,6 +83,14 @@ def test_repeated_rows_null_ids_and_ties(spark):
     assert_same(drop_contaminated(docs, benchmark), docs.where("doc_id = 2"))
 
 
+def test_a_clean_document_stays_although_one_with_its_id_leaks(spark):
+    clean = [(1, "harmless"), (1, None), (None, "harmless"), (None, "harmless")]
+    docs = with_clashes(frame(spark, [(1, QUESTION), (None, QUESTION), *clean]))
+    kept = drop_contaminated(docs, frame(spark, [(8, QUESTION)], ITEMS))
+    assert kept.columns == docs.columns
+    assert_rows(kept.select("doc_id", "text"), clean)
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, [QUESTION]), frame(spark, [], ITEMS)).count() == 1
     assert contamination(documents(spark, []), frame(spark, [(1, QUESTION)], ITEMS)).count() == 0
