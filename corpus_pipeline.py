@@ -3,8 +3,8 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the tables `documents`,
 `labels` and `benchmark`, and fits its models on the documents that reach it. Null and empty texts
 pass every stage, long ones are read whole, extra columns are carried along, and no rows give no
-rows. Repeated rows are treated alike, until the second stage keeps one of them; a null id is an id
-like any other.
+rows. Repeated rows are treated alike, until the second stage keeps one of them. Rows that share an
+id, or have none, are each judged by their own text.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_FOLDER NEW_FOLDER
 """
