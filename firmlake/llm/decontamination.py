@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from firmlake.operators.joins import lookup_join
 _MATCH_SCHEMA = "doc_id LONG, item_id LONG, start LONG, end LONG, edits LONG"
 _SPACE = ord(" ")
 _BATCH_BYTES = 1 << 19
+_PIECE_CHARS = 10_000
 
 
 @dataclass(frozen=True)
@@ -25,16 +27,19 @@ class Matching:
     """What counts as a leaked passage.
 
     Texts are compared in lower case, with each run of other characters than letters and digits as
-    one space.
+    one space. Each kind of excerpt below is searched at every offset of an item.
 
     Attributes:
-        passage_chars: Longer items are searched as half-overlapping passages of this length, so any
-            excerpt of one and a half times the length is found.
+        passage_chars: The longest excerpt that is aligned in one piece, and so may have the most
+            edits in one place. Shorter items are aligned whole.
         shortest_chars: Shorter items, such as a bare "yes", occur by chance and prove no leak.
         error_rate: The edits allowed per character; `edit_budget` lowers it for short passages.
         q: The length of the q-grams. Longer ones filter faster but allow fewer edits.
-        index_passages: About how many passages are sent to the executors at once. A larger
-            benchmark takes one pass over the corpus for each such part, with the same result.
+        index_passages: About how many times `passage_chars` go into one index. A larger benchmark
+            takes one pass over the corpus for each such part, with the same result.
+        excerpt_words: Any run of this many words is a leak, if it has `shortest_chars`.
+        excerpt_chars: So is any run of this many characters, for long words and for scripts that
+            are written without spaces.
     """
 
     passage_chars: int = 100
@@ -42,10 +47,14 @@ class Matching:
     error_rate: float = 0.1
     q: int = 8
     index_passages: int = 20_000
+    excerpt_words: int = 13
+    excerpt_chars: int = 75
 
     def __post_init__(self) -> None:
         if not 0 < self.q <= self.shortest_chars <= self.passage_chars:
             raise ValueError("expected 0 < q <= shortest_chars <= passage_chars")
+        if self.excerpt_words < 1 or self.excerpt_chars < self.shortest_chars:
+            raise ValueError("expected excerpt_words > 0 and shortest_chars <= excerpt_chars")
 
 
 def find_leaks(
@@ -64,10 +73,12 @@ def find_leaks(
     spark = documents.sparkSession
     texts = documents.select(document_id(), text_bytes().alias("text"))
     with Workspace(spark) as work:
-        passages, count = work.store_counting(_passages(benchmark, matching))
-        if not count:
+        passages, size = work.store_measuring(
+            _passages(benchmark, matching), chars=F.expr("sum(length(passage)) DIV 4")
+        )
+        if not size["chars"]:
             return spark.createDataFrame([], _MATCH_SCHEMA)
-        parts = -(-count // matching.index_passages)
+        parts = -(-size["chars"] // (matching.index_passages * matching.passage_chars))
         part_of = F.pmod(F.xxhash64("item_id", "passage"), F.lit(parts))
         indexed = (passages.where(part_of == part).collect() for part in range(parts))
         matches = union_all(work.store(_search(texts, rows, matching)) for rows in indexed if rows)
@@ -135,17 +146,19 @@ def _normalised(
 
 
 def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The distinct `item_id` and normalised `passage`, as UTF-32, to search for."""
-    alphabet, length = _alphabet(), matching.passage_chars
+    """The distinct `item_id` and normalised `passage`, as UTF-32, to search for.
+
+    A very long item comes in pieces, which overlap so that each excerpt lies whole in one of them.
+    """
+    alphabet, overlap = _alphabet(), matching.passage_chars
     schema = pa.schema({"item_id": pa.int64(), "passage": pa.binary()})
 
     def cut(text: str) -> list[bytes]:
         letters = _normalised([text + " "], alphabet, gap=0)[0][:-1]
         if len(letters) < matching.shortest_chars:
             return []
-        last = max(len(letters) - length, 0)
-        starts = [*range(0, last, (length + 1) // 2), last]
-        return [letters[start : start + length].tobytes() for start in starts]
+        starts = range(0, max(len(letters) - overlap, 1), _PIECE_CHARS)
+        return [letters[start : start + _PIECE_CHARS + overlap].tobytes() for start in starts]
 
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _BATCH_BYTES):
@@ -157,12 +170,28 @@ def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
     return items.mapInArrow(cut_all, "item_id LONG, passage BINARY").distinct()
 
 
+def _excerpts(passage: np.ndarray, matching: Matching) -> np.ndarray:
+    """A row (start, length) for each part of a normalised passage that counts as a leak."""
+    longest = min(matching.passage_chars, len(passage))
+    shorter = min(matching.excerpt_chars, longest)
+    spaces = np.concatenate([[-1], np.flatnonzero(passage == _SPACE), [len(passage)]])
+    starts = spaces[: -matching.excerpt_words] + 1
+    lengths = spaces[matching.excerpt_words :] - starts
+    fitting = (lengths >= matching.shortest_chars) & (lengths < longest)
+    spans = [(starts[fitting], lengths[fitting])]
+    for length in {shorter, longest}:
+        starts = np.arange(len(passage) + 1 - length)
+        spans.append((starts, np.full_like(starts, length)))
+    return np.concatenate(spans, axis=1, dtype=np.int32).T
+
+
 def _search(texts: DataFrame, passages: Sequence[tuple], matching: Matching) -> DataFrame:
     """Every alignment of one of the passages, from a scan of the texts without a shuffle."""
     alphabet = _alphabet()
     items = pa.array([item for item, _ in passages], pa.int64())
     letters = [np.frombuffer(passage, np.uint32) for _, passage in passages]
-    index = QGramIndex(letters, matching.error_rate, matching.q)
+    excerpts = partial(_excerpts, matching=matching)
+    index = QGramIndex(letters, matching.error_rate, matching.q, excerpts)
     # No alignment can afford to cross this many gaps, so none spans two documents.
     gap = index.most_edits + 1
 

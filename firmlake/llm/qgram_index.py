@@ -1,11 +1,12 @@
-"""Approximate search for short passages: a lossless q-gram filter, then banded alignment.
+"""Approximate search for parts of passages: a lossless q-gram filter, then banded alignment.
 
-By the q-gram lemma, a passage of m characters that occurs with at most k edits leaves at least
-m + 1 - q (k + 1) of its q-grams intact, all within k + 1 neighbouring diagonals. See Rasmussen,
+By the q-gram lemma, a window of m characters that occurs with at most k edits leaves at least
+m + 1 - q (k + 1) of its q-grams intact, all within k + 1 neighbouring diagonals. A passage is
+indexed once, and the bound is applied to each of its windows along such a band. See Rasmussen,
 Stoye and Myers, "Efficient q-gram filters for finding all epsilon-matches over a given length".
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
@@ -17,49 +18,87 @@ GAP = 0
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _FEWEST_HITS = 4
 _HITS_AT_ONCE = 1 << 20
-_BANDS_AT_ONCE = 1 << 12
+_WINDOWS_AT_ONCE = 1 << 11
+# Windows that start within this many characters are first tried together.
+_NEIGHBOURHOOD = 32
 
 
 def edit_budget(length: int, error_rate: float, q: int) -> int:
-    """The edits allowed in a passage: its share, as far as a few q-grams are sure to survive."""
+    """The edits allowed in a window: its share, as far as a few q-grams are sure to survive."""
     return max(0, min(int(length * error_rate + 1e-9), (length + 1 - _FEWEST_HITS) // q - 1))
 
 
-class QGramIndex:
-    """The q-grams of one or more passages, which are arrays of at least `q` code points."""
+def _whole(passage: np.ndarray) -> np.ndarray:
+    return np.array([[0, len(passage)]])
+
+
+def _stretches(sizes: np.ndarray, overlap: int = 0) -> Iterator[slice]:
+    """Runs of items whose sizes have a bounded sum, each with `overlap` further items."""
+    firsts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // _HITS_AT_ONCE))
+    return map(slice, firsts, np.append(firsts[1:], len(sizes)) + overlap)
+
 
-    def __init__(self, passages: Sequence[np.ndarray], error_rate: float, q: int) -> None:
+class QGramIndex:
+    """The q-grams of one or more passages, which are arrays of at least `q` code points.
+
+    `windows` gives a row (start, length) for each part of a passage that is a match by itself. None
+    may be shorter than `q`. By default only the whole passage is one.
+    """
+
+    def __init__(
+        self,
+        passages: Sequence[np.ndarray],
+        error_rate: float,
+        q: int,
+        windows: Callable[[np.ndarray], np.ndarray] = _whole,
+    ) -> None:
         self._q = q
-        self._lengths = np.array([len(passage) for passage in passages])
-        self._budgets = np.array([edit_budget(length, error_rate, q) for length in self._lengths])
-        self._needed = self._lengths + 1 - q * (self._budgets + 1)
+        self._letters = np.concatenate(passages)
+        self._origins = offsets_of([len(passage) for passage in passages])
+        grams = np.diff(self._origins) + 1 - q
+        self._most_grams = int(grams.max())
+
+        # The windows of all passages, in the order of their starts in `_letters`.
+        spans = list(map(windows, passages))
+        counts = list(map(len, spans))
+        starts, lengths = np.concatenate(spans, dtype=np.int32).T
+        starts += np.repeat(self._origins[:-1].astype(np.int32), counts)
+        by_start = np.argsort(starts, kind="stable")
+        self._starts, self._lengths = starts[by_start], lengths[by_start]
+        self._longest = int(lengths.max())
+        # These two go by a window's length.
+        self._budgets = np.array([edit_budget(n, error_rate, q) for n in range(self._longest + 1)])
+        self._needed = np.arange(self._longest + 1) + 1 - q * (self._budgets + 1)
+        self._least_needed = np.minimum.reduceat(self._needed[lengths], offsets_of(counts)[:-1])
         self.most_edits = int(self._budgets.max())
-        self._longest = int(self._lengths.max())
-        self._letters = np.full((self._longest, len(passages)), GAP, np.uint32)
-        for number, passage in enumerate(passages):
-            self._letters[: len(passage), number] = passage
 
         # A sparse hash table. Q-grams that collide only add hits, so no match is lost.
-        grams = self._lengths + 1 - q
         self._bits = min(int(grams.sum()).bit_length() + 3, 32)
         owners = np.repeat(np.arange(len(passages), dtype=np.int32), grams)
         offsets = ranges(np.zeros_like(grams), grams).astype(np.int32)
-        slots = self._slots(self._letters.T.ravel())[owners * self._longest + offsets]
+        slots = self._slots(self._letters)[self._origins[owners] + offsets]
         by_slot = np.argsort(slots)
         self._owners, self._offsets = owners[by_slot], offsets[by_slot]
         sizes = np.bincount(slots, minlength=1 << self._bits)
         self._filled, self._firsts = sizes > 0, offsets_of(sizes).astype(np.int32)
 
     def search(self, text: np.ndarray) -> np.ndarray:
-        """A row (passage, start, end, edits) for the best alignment in each band that has one.
+        """A row (passage, start, end, edits) for each band in which windows align.
 
-        Bands overlap, so one occurrence may give several rows.
+        It reaches from the first of them to the last and has the edits of the closest. Windows on
+        either side of a `GAP` stay apart. Bands overlap, so one occurrence may give several rows.
         """
-        found = [np.empty((0, 4), np.int64)]
-        for passages, diagonals in self._promising_bands(text):
-            for first in range(0, len(passages), _BANDS_AT_ONCE):
-                some = slice(first, first + _BANDS_AT_ONCE)
-                found.append(self._aligned(text, passages[some], diagonals[some]))
+        found, gaps = [np.empty((0, 4), np.int64)], np.flatnonzero(text == GAP)
+        for passages, diagonals, windows in self._promising_windows(text):
+            lengths = self._lengths[windows]
+            aligned = self._aligned(text, passages, diagonals, self._starts[windows], lengths)
+            rows = np.vstack([passages, diagonals, aligned])
+            passage, diagonal, start, end, edits = rows[:, rows[-1] <= self._budgets[lengths]]
+            side = gaps.searchsorted((start + end) // 2)
+            runs = np.flatnonzero(run_starts(passage) | run_starts(diagonal) | run_starts(side))
+            start, edits = np.minimum.reduceat(start, runs), np.minimum.reduceat(edits, runs)
+            end = np.maximum.reduceat(end, runs)
+            found.append(np.stack([passage[runs], start, end, edits], axis=1))
         return np.concatenate(found)
 
     def _slots(self, text: np.ndarray) -> np.ndarray:
@@ -69,53 +108,121 @@ class QGramIndex:
             hashes *= _MULTIPLIER
         return hashes >> np.uint32(32 - self._bits)
 
-    def _promising_bands(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and first diagonal of each band with as many hits as the lemma asks for.
+    def _promising_windows(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The passage, band and number of each window with as many hits as the lemma asks for.
 
-        A band is two strips of `most_edits + 1` diagonals, and shares one with either neighbour.
+        A band is two strips of `most_edits + 1` diagonals, and shares one with either neighbour. It
+        goes by its first diagonal. A cell is a passage's strip, and a hit is numbered by its cell
+        and its offset in the passage.
         """
         slots = self._slots(text)
         places = np.flatnonzero(self._filled.take(slots))
         firsts = self._firsts[slots[places]]
         sizes = self._firsts[slots[places] + 1] - firsts
         width = self.most_edits + 1
-        strips = (len(text) + self._longest) // width + 2
-        for part in self._stretches(sizes):
+        below_zero = self._most_grams // width + 1
+        strips = below_zero + len(text) // width + 2
+        for part in _stretches(sizes, overlap=self._longest + self.most_edits):
             entries = ranges(firsts[part], sizes[part])
-            shifted = np.repeat(places[part] + self._longest, sizes[part])
-            diagonals = shifted - self._offsets[entries]
-            cells = np.sort(self._owners[entries] * np.int64(strips) + diagonals // width)
-            starts = np.flatnonzero(run_starts(cells))
-            cells, hits = cells[starts], np.diff(starts, append=len(cells))
-            hits[:-1] += hits[1:] * (np.diff(cells) == 1)
-            passages, strip = np.divmod(cells[hits >= self._needed[cells // strips]], strips)
-            yield passages, strip * width - self._longest
-
-    def _stretches(self, sizes: np.ndarray) -> Iterator[slice]:
-        """Runs of places with a bounded number of hits, which overlap by more than a match."""
-        firsts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // _HITS_AT_ONCE))
-        ends = np.append(firsts[1:], len(sizes)) + self._longest + self.most_edits
-        return map(slice, firsts, ends)
-
-    def _aligned(self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Align each passage within its band, all bands at once, and keep those within budget.
+            offsets = self._offsets[entries]
+            diagonals = np.repeat(places[part], sizes[part]) - offsets
+            cells = self._owners[entries] * np.int64(strips) + below_zero + diagonals // width
+            hits = np.sort(cells * self._most_grams + offsets)
+            for bands, windows in self._nearby_windows(hits, strips):
+                passages, strip = np.divmod(bands, strips)
+                diagonals = (strip - below_zero) * width
+                kept = np.flatnonzero(self._may_align(text, passages, diagonals, windows))
+                inside = self._hits_inside(hits, bands[kept], passages[kept], windows[kept])
+                kept = kept[inside >= self._needed[self._lengths[windows[kept]]]]
+                yield passages[kept], diagonals[kept], windows[kept]
+
+    def _nearby_windows(self, hits: np.ndarray, strips: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Each band's first cell, with every window for which the whole band has enough `hits`.
+
+        A window without a hit in that cell can be left to the next band.
+        """
+        cells, offsets = np.divmod(hits, self._most_grams)
+        firsts = np.flatnonzero(run_starts(cells))
+        cells, own = cells[firsts], np.diff(firsts, append=len(hits))
+        in_band = own + np.append(own[1:] * (np.diff(cells) == 1), 0)
+        enough = in_band >= self._least_needed[cells // strips]
+        cells, firsts, own, in_band = cells[enough], firsts[enough], own[enough], in_band[enough]
+
+        origins = self._origins[cells // strips]
+        earliest = origins + (offsets[firsts] + self._q - self._longest).clip(0)
+        latest = origins + offsets[firsts + own - 1]
+        lowest, beyond = self._starts.searchsorted(np.array([earliest, latest + 1], np.int32))
+        counts = beyond - lowest
+        for part in _stretches(counts):
+            windows, bands = ranges(lowest[part], counts[part]), cells[part].repeat(counts[part])
+            enough = in_band[part].repeat(counts[part]) >= self._needed[self._lengths[windows]]
+            yield bands[enough], windows[enough]
+
+    def _hits_inside(
+        self, hits: np.ndarray, bands: np.ndarray, passages: np.ndarray, windows: np.ndarray
+    ) -> np.ndarray:
+        """How many hits of its band's two cells lie within each window."""
+        start = bands * self._most_grams + self._starts[windows] - self._origins[passages]
+        grams = self._lengths[windows] + 1 - self._q
+        return sum(
+            hits.searchsorted(first + grams) - hits.searchsorted(first)
+            for first in (start, start + self._most_grams)
+        )
+
+    def _may_align(
+        self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray, windows: np.ndarray
+    ) -> np.ndarray:
+        """Whether each window can afford the edits in the part that it shares with its neighbours.
+
+        A common phrase brings up all windows around it, and this rules them out in a few steps.
+        """
+        starts, lengths = self._starts[windows], self._lengths[windows]
+        near = starts // _NEIGHBOURHOOD
+        runs = np.flatnonzero(run_starts(passages) | run_starts(diagonals) | run_starts(near))
+        first = np.maximum.reduceat(starts, runs)
+        shared = (np.minimum.reduceat(starts + lengths, runs) - first).clip(0)
+        edits = self._aligned(text, passages[runs], diagonals[runs], first, shared)[-1]
+        return edits.repeat(np.diff(runs, append=len(windows))) <= self._budgets[lengths]
+
+    def _aligned(
+        self,
+        text: np.ndarray,
+        passages: np.ndarray,
+        diagonals: np.ndarray,
+        starts: np.ndarray,
+        lengths: np.ndarray,
+    ) -> np.ndarray:
+        """The rows start, end and edits of the best alignment of each span within its band."""
+        lowest = diagonals + starts - self._origins[passages] - self.most_edits
+        found = np.empty((3, len(starts)), np.int64)
+        by_length = np.argsort(lengths, kind="stable")
+        for first in range(0, len(starts), _WINDOWS_AT_ONCE):
+            some = by_length[first : first + _WINDOWS_AT_ONCE]
+            found[:, some] = self._best_paths(text, lowest[some], starts[some], lengths[some])
+        return found
+
+    def _best_paths(
+        self, text: np.ndarray, lowest: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        """Align all spans at once, each with the text from its `lowest` place on.
 
         A cell holds `edits * width + first diagonal`, so the best path brings its start along.
         """
         width = 4 * self.most_edits + 2
-        lowest, lengths = diagonals - self.most_edits, self._lengths[passages]
-        places = lowest + np.arange(self._longest + width)[:, None]
-        window = np.where((places >= 0) & (places < len(text)), text.take(places, mode="clip"), GAP)
-        letters = self._letters[:, passages]
-        columns = np.arange(width, dtype=np.int32)[:, None]
-        cells = np.repeat(columns, len(passages), axis=1)
-        edit, insertions = np.int32(width), columns * np.int32(width)
+        places = lowest + np.arange(lengths.max() + width)[:, None]
+        nearby = np.where((places >= 0) & (places < len(text)), text.take(places, mode="clip"), GAP)
+        number = np.min_scalar_type((self._longest + self.most_edits + 2) * width).type
+        cells = np.repeat(np.arange(width, dtype=number)[:, None], len(starts), axis=1)
+        edit, last = number(width), cells.copy()
         for row in range(lengths.max()):
-            following = cells + (window[row : row + width] != letters[row]) * edit
-            np.minimum(following[:-1], cells[1:] + edit, out=following[:-1])
-            following = np.minimum.accumulate(following - insertions) + insertions
-            cells = np.where(row < lengths, following, cells)
-        edits, start = np.divmod(cells.min(axis=0), width)
-        end = (lowest + lengths + cells.argmin(axis=0)).clip(max=len(text))
-        rows = np.stack([passages, (lowest + start).clip(0), end, edits], axis=1)
-        return rows[edits <= self._budgets[passages]]
+            letters = self._letters.take(starts + row, mode="clip")
+            above, cells = cells, cells + (nearby[row : row + width] != letters) * edit
+            np.minimum(cells[:-1], above[1:] + edit, out=cells[:-1])
+            # Doubling steps add up to any run of insertions that a budget allows.
+            for step in (1 << bit for bit in range(self.most_edits.bit_length())):
+                np.minimum(cells[step:], cells[:-step] + number(step * width), out=cells[step:])
+            ended = np.flatnonzero(lengths == row + 1)
+            last[:, ended] = cells[:, ended]
+        edits, start = np.divmod(last.min(axis=0).astype(np.int64), width)
+        end = (lowest + lengths + last.argmin(axis=0)).clip(max=len(text))
+        return np.stack([(lowest + start).clip(0), end, edits])

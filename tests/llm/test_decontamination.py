@@ -46,6 +46,52 @@ def test_the_filter_loses_no_match(monkeypatch, q, hits_at_once):
         }
 
 
+@pytest.mark.parametrize("hits_at_once", [20, 1 << 20])
+def test_sliding_windows_agree_with_full_alignment(monkeypatch, hits_at_once):
+    monkeypatch.setattr(qgram_index, "_HITS_AT_ONCE", hits_at_once)
+    rng = random.Random(hits_at_once)
+    passages = [rng.choices([1, 2, 3, 4], k=40) for _ in range(3)]
+    spans = np.array([(start, length) for length in (16, 25) for start in range(41 - length)])
+    index = qgram_index.QGramIndex(list(np.array(passages, np.uint32)), 0.2, 3, lambda _: spans)
+    for _ in range(80):
+        text = rng.choice(passages)[rng.randrange(25) :][: rng.randint(12, 30)]
+        for _ in range(rng.randrange(6)):
+            at = rng.randrange(len(text))
+            text[at : at + rng.randrange(2)] = rng.choices([1, 2, 3], k=rng.randrange(4))
+        text = rng.choices([1, 2], k=rng.randrange(9)) + text
+        found = index.search(np.array(text, np.uint32))
+        for number, item in enumerate(passages):
+            expected = [
+                edits
+                for start, length in spans
+                if (edits := fewest_edits(item[start : start + length], text))
+                <= qgram_index.edit_budget(length, 0.2, 3)
+            ]
+            assert min(found[found[:, 0] == number, 3], default=-1) == min(expected, default=-1)
+
+
+def test_an_excerpt_is_found_at_every_offset(spark):
+    rng = random.Random(0)
+    words = invented_words(rng, 60) + [word[:2] for word in invented_words(rng, 20)]
+    unspaced = "".join(invented_words(rng, 2000))
+    quotes = [(0, " ".join(words[at : at + 13])) for at in range(len(words) - 12)]
+    offsets = [*range(120), *range(9_900, 10_120), len(unspaced) - 75]
+    quotes += [(1, unspaced[at : at + 75]) for at in offsets]
+    # The corrupted quotes are made up for the test.
+    quotes += [(item, quote[:9] + "00" + quote[10:25] + quote[26:]) for item, quote in quotes]
+    quotes += [(1, unspaced[at:][:45] + "0" * 10 + unspaced[at:][55:100]) for at in range(60)]
+    quotes += [(None, " ".join(words[at : at + 6])) for at in range(len(words))]
+    docs = documents(spark, [f"Before: {quote}, after." for _, quote in quotes])
+    report = contamination(docs, frame(spark, enumerate([" ".join(words), unspaced]), ITEMS))
+    assert by_id(report, "item_id") == [item for item, _ in quotes]
+
+
+def test_neighbouring_documents_that_continue_an_item_all_leak(spark):
+    item = "".join(invented_words(random.Random(0), 100))
+    docs = documents(spark, [item[at : at + 80] for at in (0, 91, 182)]).coalesce(1)
+    assert by_id(contamination(docs, frame(spark, [(1, item)], ITEMS)), "edits") == [0, 0, 0]
+
+
 def test_leaks_are_placed_in_the_original_text(spark):
     shouted = "!! ".join(QUESTION.upper().split())
     misspelt = QUESTION.replace("planets", "planits").replace("shortest", "shortst")
