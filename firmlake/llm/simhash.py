@@ -15,6 +15,8 @@ from firmlake.llm.frames import Workspace
 from firmlake.operators.joins import lookup_join
 
 BITS = 64
+# Words are few enough that near copies often differ in four to seven bits, and rarely in more.
+RADIUS, BLOCKS = 7, 9
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 _LONG_WORD = 12
@@ -69,7 +71,7 @@ def likeness(first: Column, second: Column) -> Column:
 
 
 def close_pairs(
-    prints: DataFrame, radius: int = 3, blocks: int = 6, tile_size: int = 256
+    prints: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS, tile_size: int = 256
 ) -> DataFrame:
     """Each pair of different fingerprints within a Hamming `radius`, once; nulls are in none.
 
@@ -116,11 +118,12 @@ def _table_masks(radius: int, blocks: int) -> list[str]:
     return [f"({int.from_bytes(mask.to_bytes(8), signed=True)}L)" for mask in masks]
 
 
-def fingerprint_classes(prints: DataFrame, radius: int = 3, blocks: int = 6) -> DataFrame:
+def fingerprint_classes(prints: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS) -> DataFrame:
     """Per row `doc_id`, `fingerprint` and `class_id`: the least id that `close_pairs` lead to.
 
     Equal fingerprints are one class, so all texts without words are too. A row whose fingerprint is
-    null is a class of its own.
+    null is a class of its own. Fingerprints only estimate likeness, so a few near copies lie beyond
+    the radius; `jaccard.similarity_classes` finds them all.
     """
     with Workspace(prints.sparkSession) as work:
         prints = work.store(prints.select("doc_id", "fingerprint"))

@@ -74,5 +74,22 @@ def test_a_small_edit_stays_in_the_class(spark):
     assert by_id(classes, "class_id") == [0, 1, 0]
 
 
+def test_near_copies_of_short_texts_share_a_class(spark):
+    rng = random.Random(2)
+    originals = [invented_words(rng, 200) for _ in range(100)]
+    copies = [list(words) for words in originals]
+    for words in copies:
+        words[50::50] = invented_words(rng, 3)
+    prints = fingerprints(documents(spark, map(" ".join, originals + copies)))
+    classes = by_id(fingerprint_classes(prints), "class_id")
+    assert classes[:100] == list(range(100))
+    assert sum(a == b for a, b in zip(classes[:100], classes[100:], strict=True)) >= 95
+
+
+def test_chains_are_followed_up_to_the_default_radius(spark):
+    rows = [(number, 2**bits - 1) for number, bits in enumerate([0, 7, 14, 22])]
+    assert by_id(fingerprint_classes(frame(spark, rows, PRINTS)), "class_id") == [0, 0, 0, 3]
+
+
 def test_no_documents(spark):
     assert fingerprint_classes(fingerprints(documents(spark, []))).count() == 0
