@@ -2,7 +2,7 @@
 
 import fnmatch
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import replace
 
 import numpy as np
@@ -14,7 +14,9 @@ from firmlake.llm.arrays import decoded
 from firmlake.llm.columns import document_id, text_bytes
 from firmlake.llm.folding import Folding
 from firmlake.llm.frames import Workspace, labelled_sample
+from firmlake.llm.jaccard import similarity_classes
 from firmlake.llm.lexicon import STEM, Lexicon
+from firmlake.operators.joins import lookup_join
 
 THRESHOLD = 0.3
 
@@ -78,14 +80,15 @@ def fit_lexicon(
 ) -> Lexicon:
     """Reweigh the terms of `start`, add words and stems that mark toxic texts, and fit the curve.
 
-    Equal texts count once. Unless the examples have both labels, `start` is returned.
+    Equal texts count once, and near copies with the same label share the weight of one text.
+    Unless the examples have both labels, `start` is returned.
 
     Args:
         documents: Has `doc_id` and `text`.
         labels: Has `doc_id` and `toxic`, which is 1, 0 or null for unknown.
         start: What is believed before any label is seen.
         max_examples: The bound on the sample of labelled documents.
-        max_terms: The bound on the new terms that are considered, strongest first.
+        max_terms: About how many terms are fetched at once. It does not change the result.
     """
     fold = Folding()
 
@@ -102,21 +105,37 @@ def fit_lexicon(
         .withColumn("example", F.xxhash64("text"))
     )
     with Workspace(documents.sparkSession) as work:
-        examples = work.store(distinct)
-        (toxic_share,) = examples.select(F.avg(F.col("toxic").cast("int"))).first()
-        if toxic_share in (None, 0, 1):
+        texts = work.store(distinct)
+        if texts.select(F.avg(F.col("toxic").cast("int"))).first()[0] in (None, 0, 1):
             return start
+        shared = work.store(_shares(texts))
+        examples, rows = texts.join(F.broadcast(shared.drop("toxic")), "example"), shared.collect()
+        shares = {row.example: row.share for row in rows}
+        toxic_share = math.fsum(row.share for row in rows if row.toxic) / math.fsum(shares.values())
         terms = work.store(_term_counts(examples, list(start.weights)))
         weights = dict(start.weights)
         for term in terms.where("given").collect():
             believed = term.in_toxic + _PRIOR_OCCURRENCES * weights[term.term]
             weights[term.term] = believed / (term.occurrences + _PRIOR_OCCURRENCES)
-        learned = _select_terms(_candidates(examples, terms, max_terms), toxic_share)
+        learned = _select_terms(_candidates(examples, terms, max_terms, work), shares, toxic_share)
         lexicon = replace(start, weights=learned | weights)
-        points = examples.select(_measure(text_bytes(), lexicon)["density"], "toxic").collect()
+        density = _measure(text_bytes(), lexicon)["density"]
+        points = examples.select(density, "toxic", "share").collect()
     return _calibrated(lexicon, *np.array(sorted(points), float).T)
 
 
+def _shares(texts: DataFrame) -> DataFrame:
+    """Each `example` with `toxic` and its `share`: one over its versions with that label."""
+    documents = texts.selectExpr("example AS doc_id", "text")
+    classes = similarity_classes(documents, count_links=False)
+    members = classes.selectExpr("doc_id AS example", "component_id").join(
+        F.broadcast(texts.select("example", "toxic")), "example"
+    )
+    keys = ["component_id", "toxic"]
+    counted = lookup_join(members, F.broadcast(members.groupBy(*keys).count()), keys)
+    return counted.selectExpr("example", "toxic", "1 / count AS share")
+
+
 def _terms_of(word: Column) -> Column:
     """A row for the word and for each of its stems."""
     stems = [F.concat(F.left(word, F.lit(length)), F.lit(STEM)) for length in _STEM_LENGTHS]
@@ -133,24 +152,30 @@ def _occurrences(examples: DataFrame) -> DataFrame:
     words = examples.withColumn("words", distinct).selectExpr(
         "example",
         "toxic",
+        "share",
         "inline(arrays_zip(words, array_prepend(words, ''))) AS (word, before)",
     )
     terms = words.where("word != ''").withColumn("term", _terms_of(F.col("word")))
     has_stem = f"startswith(before, replace(term, '{STEM}'))"
     seen = f"IF(endswith(term, '{STEM}'), {has_stem}, before = term)"
-    return terms.selectExpr("example", "toxic", "term", f"NOT {seen} AS is_first")
+    return terms.selectExpr("example", "toxic", "share", "term", f"NOT {seen} AS is_first")
 
 
 def _term_counts(examples: DataFrame, given: Sequence[str]) -> DataFrame:
     """The counts and `weight` of the `given` terms and of all that lean towards toxic texts."""
+
+    def total(condition: str) -> Column:
+        # Sums depend on their order in the last digits; the ranking should not.
+        return F.expr(f"round(sum(IF({condition}, share, 0)), 8)")
+
     counts = (
         _occurrences(examples)
         .groupBy("term")
         .agg(
-            F.expr("count(*) AS occurrences"),
-            F.expr("count_if(toxic) AS in_toxic"),
-            F.expr("count_if(is_first AND toxic) AS toxic_texts"),
-            F.expr("count_if(is_first AND NOT toxic) AS clean_texts"),
+            total("true").alias("occurrences"),
+            total("toxic").alias("in_toxic"),
+            total("is_first AND toxic").alias("toxic_texts"),
+            total("is_first AND NOT toxic").alias("clean_texts"),
         )
         .withColumn("weight", F.expr("in_toxic / (occurrences + 1)"))
         .withColumn("leans", F.expr(f"weight >= {_LEAST_WEIGHT} AND toxic_texts > 1"))
@@ -158,30 +183,38 @@ def _term_counts(examples: DataFrame, given: Sequence[str]) -> DataFrame:
     return counts.withColumn("given", F.col("term").isin(*given)).where("given OR leans")
 
 
-def _candidates(examples: DataFrame, terms: DataFrame, max_terms: int) -> list[Row]:
-    """The strongest terms, the narrowest first among equals, with their toxic `examples`."""
+def _candidates(
+    examples: DataFrame, terms: DataFrame, page_size: int, work: Workspace
+) -> Iterator[Row]:
+    """All terms that lean, with their toxic `examples`, fetched page by page.
+
+    The strongest come first, and the narrowest among equals.
+    """
     narrowness = [F.col("term").endswith(STEM), F.length("term").desc(), "term"]
     strength = [F.expr("in_toxic * pow(weight, 4)").desc(), *narrowness]
-    strongest = terms.where("leans").orderBy(*strength).limit(max_terms)
     found = _occurrences(examples.where("toxic")).where("is_first")
-    grouped = found.join(F.broadcast(strongest), "term").groupBy(*strongest.columns)
-    return grouped.agg(F.collect_list("example").alias("examples")).orderBy(*strength).collect()
+    grouped = found.join(terms.where("leans"), "term").groupBy(*terms.columns)
+    listed, count = work.store_counting(grouped.agg(F.collect_list("example").alias("examples")))
+    pages = listed.repartitionByRange(count // page_size + 1, *strength)
+    return pages.sortWithinPartitions(*strength).toLocalIterator()
 
 
-def _select_terms(candidates: Sequence[Row], toxic_share: float) -> dict[str, float]:
+def _select_terms(
+    candidates: Iterable[Row], shares: Mapping[int, float], toxic_share: float
+) -> dict[str, float]:
     """Take each term whose texts are toxic more often than chance and earlier terms explain.
 
     A toxic text counts half as much with each term taken from it. Otherwise all the rare words of a
-    text that is in the sample in many versions would be taken. A stem replaces narrower terms only
-    if the words that it adds lean towards toxic texts by themselves.
+    passage that many toxic texts quote would be taken. A stem replaces narrower terms only if the
+    words that it adds lean towards toxic texts by themselves.
     """
     taken: dict[str, Row] = {}
     support: dict[str, float] = {}
-    unexplained: dict[int, float] = {}
+    unexplained = dict(shares)
     for candidate in candidates:
         if any(candidate.term[:length] + STEM in taken for length in _STEM_LENGTHS):
             continue
-        toxic_texts = math.fsum(unexplained.get(example, 1) for example in candidate.examples)
+        toxic_texts = math.fsum(unexplained[example] for example in candidate.examples)
         evidence = _evidence(candidate, toxic_texts, toxic_share)
         if evidence < _LEAST_EVIDENCE:
             continue
@@ -195,7 +228,7 @@ def _select_terms(candidates: Sequence[Row], toxic_share: float) -> dict[str, fl
             evidence = max(evidence, support[term.term])
         taken[candidate.term], support[candidate.term] = candidate, min(evidence, _FULL_EVIDENCE)
         for example in candidate.examples:
-            unexplained[example] = max(unexplained.get(example, 1) / 2, 1e-9)
+            unexplained[example] = max(unexplained[example] / 2, 1e-9)
     return {term: row.weight * (support[term] / _FULL_EVIDENCE) ** 2 for term, row in taken.items()}
 
 
@@ -210,7 +243,9 @@ def _evidence(term: Row, toxic_texts: float, toxic_share: float) -> float:
     return ratio * (1 + math.log(term.in_toxic / term.toxic_texts) / 2)
 
 
-def _calibrated(lexicon: Lexicon, density: np.ndarray, toxic: np.ndarray) -> Lexicon:
+def _calibrated(
+    lexicon: Lexicon, density: np.ndarray, toxic: np.ndarray, share: np.ndarray
+) -> Lexicon:
     """Fit the curve by logistic regression, with a normal prior around the lexicon's own curve."""
     inputs = np.stack([np.ones_like(density), density], axis=1)
     curve = prior = np.array([lexicon.intercept, lexicon.slope])
@@ -218,12 +253,12 @@ def _calibrated(lexicon: Lexicon, density: np.ndarray, toxic: np.ndarray) -> Lex
 
     def loss(at: np.ndarray) -> float:
         misfit = np.logaddexp(0, inputs @ at) - toxic * (inputs @ at)
-        return misfit.sum() + firmness / 2 * ((at - prior) ** 2).sum()
+        return share @ misfit + firmness / 2 * ((at - prior) ** 2).sum()
 
     while True:
         chance = (1 + np.tanh(inputs @ curve / 2)) / 2
-        gradient = inputs.T @ (chance - toxic) + firmness * (curve - prior)
-        hessian = (inputs.T * chance * (1 - chance)) @ inputs + firmness * np.eye(2)
+        gradient = inputs.T @ (share * (chance - toxic)) + firmness * (curve - prior)
+        hessian = (inputs.T * share * chance * (1 - chance)) @ inputs + firmness * np.eye(2)
         newton = np.linalg.solve(hessian, gradient)
         better = min((curve - newton / 2**halvings for halvings in range(12)), key=loss)
         if loss(better) > loss(curve) - 1e-9:

@@ -85,6 +85,22 @@ def test_labels_teach_new_stems_and_overrule_given_terms(spark):
     assert by_id(score_toxicity(docs, lexicon), "predicted")[400:] == truth[400:]
 
 
+def test_neither_near_copies_nor_the_page_size_crowd_out_terms(spark):
+    rng = random.Random(1)
+    vocabulary, insults = invented_words(rng, 300), ["grobl", "snarf", "vrunk"]
+    texts = [" ".join(rng.choices(vocabulary, k=60) + insults[n % 15 :][:1]) for n in range(300)]
+    truth = [int(n % 15 < 3) for n in range(300)]
+    rant = " ".join(invented_words(rng, 2000))
+    versions = [f"{rant} {word}" for word in invented_words(rng, 200)]
+    docs = documents(spark, texts + versions)
+    alone = fit_lexicon(docs, frame(spark, enumerate(truth + [1]), LABELS), max_terms=2)
+    crowded = fit_lexicon(docs, frame(spark, enumerate(truth + [1] * 200), LABELS))
+    assert crowded.weights.keys() - Lexicon().weights.keys() == set(insults)
+    assert crowded.weights == pytest.approx(alone.weights)
+    assert (crowded.intercept, crowded.slope) == pytest.approx((alone.intercept, alone.slope))
+    assert by_id(score_toxicity(docs, crowded), "predicted")[:300] == truth
+
+
 @pytest.mark.parametrize("texts", [[], ["only", "clean", None]])
 def test_nothing_is_learned_without_both_labels(spark, texts):
     docs = documents(spark, texts)
