@@ -11,6 +11,7 @@ Each step is one aggregation over a narrow table, and only a total per domain le
 Everything is done in built-in functions.
 """
 
+import math
 import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -61,7 +62,7 @@ def fit_mixture(
     memberships: Memberships,
     weights: Mapping[str, float],
     budget: float | None = None,
-    max_rate: float = 4.0,
+    max_rate: float = math.inf,
     tolerance: float = 2e-4,
     max_steps: int = 200,
 ) -> Mixture:
@@ -74,7 +75,7 @@ def fit_mixture(
         memberships: The corpus.
         weights: The relative share of each domain; one that is not named gets none.
         budget: The tokens wanted in all; by default as many as the corpus has.
-        max_rate: How often a document may be repeated.
+        max_rate: How often a document may be repeated; by default as often as the targets need.
         tolerance: The fit has converged when a step moves the average token's rate by less than
             this share of the first rate.
         max_steps: A fit that has not converged by then ends with a warning.
@@ -125,7 +126,9 @@ def _stepped(rows: DataFrame, momentum: float, pulls: list[float], max_rate: flo
     numbers = F.explode(F.array(constant_array([*pulls, momentum], "double")))
     pull = " + ".join(f"posteriors[{number}] * numbers[{number}]" for number in range(len(pulls)))
     ahead = f"(rate + numbers[{len(pulls)}] * (rate - before))"
-    clipped = f"least(greatest({ahead} + IF(n_tokens > 0, {pull}, 0), 0), {float(max_rate)!r}D)"
+    clipped = f"greatest({ahead} + IF(n_tokens > 0, {pull}, 0), 0)"
+    if math.isfinite(max_rate):
+        clipped = f"least({clipped}, {float(max_rate)!r}D)"
     changes = {"rate": clipped, "before": "rate", "moved": f"abs({clipped} - {ahead})"}
     stepped = rows.withColumn("numbers", numbers).withColumns(
         {name: F.expr(change) for name, change in changes.items()}

@@ -33,6 +33,15 @@ def test_reachable_targets_are_met(soft):
     assert (np.abs(by_id(mixture.rates, "copies") - rates) < 1).all()
 
 
+def test_a_rare_domain_is_repeated_until_it_meets_its_target(spark):
+    rows = [(n, n, 1, 100, [float(n > 0), float(n == 0)]) for n in range(100)]
+    schema = "doc_id LONG, text_key LONG, n_rows LONG, n_tokens LONG, posteriors ARRAY<DOUBLE>"
+    targets = flattened({"common": 9900, "rare": 100})
+    mixture = fit_mixture(Memberships(("common", "rare"), frame(spark, rows, schema)), targets)
+    assert mixture.converged and mixture.expected == pytest.approx(targets, rel=1e-3)
+    assert by_id(mixture.rates, "copies")[0] in (9, 10)
+
+
 def test_unreachable_targets_give_the_least_squares_optimum(soft):
     memberships, tokens = soft
     mixture = fit_mixture(memberships, {"c": 1}, max_rate=2)
