@@ -1,8 +1,10 @@
 """Find and drop documents that contain passages of a benchmark, also slightly edited ones."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +15,13 @@ from firmlake.llm.arrays import decoded, offsets_of, ranges, small_batches
 from firmlake.llm.columns import document_id, text_bytes
 from firmlake.llm.frames import Workspace
 from firmlake.llm.qgram_index import GAP, QGramIndex
-from firmlake.operators.frames import union_all
 from firmlake.operators.joins import lookup_join
+from firmlake.session import shuffle_width
 
 _MATCH_SCHEMA = "doc_id LONG, item_id LONG, start LONG, end LONG, edits LONG"
 _SPACE = ord(" ")
 _BATCH_BYTES = 1 << 19
+_BLOCK_BYTES, _ROW_BYTES = 16 << 20, 200
 _PIECE_CHARS = 10_000
 
 
@@ -36,7 +39,7 @@ class Matching:
         error_rate: The edits allowed per character; `edit_budget` lowers it for short passages.
         q: The length of the q-grams. Longer ones filter faster but allow fewer edits.
         index_passages: About how many times `passage_chars` go into one index. A larger benchmark
-            takes one pass over the corpus for each such part, with the same result.
+            is indexed in such parts by the tasks, with the same result and a shuffle of the corpus.
         excerpt_words: Any run of this many words is a leak, if it has `shortest_chars`.
         excerpt_chars: So is any run of this many characters, for long words and for scripts that
             are written without spaces.
@@ -79,9 +82,10 @@ def find_leaks(
         if not size["chars"]:
             return spark.createDataFrame([], _MATCH_SCHEMA)
         parts = -(-size["chars"] // (matching.index_passages * matching.passage_chars))
-        part_of = F.pmod(F.xxhash64("item_id", "passage"), F.lit(parts))
-        indexed = (passages.where(part_of == part).collect() for part in range(parts))
-        matches = union_all(work.store(_search(texts, rows, matching)) for rows in indexed if rows)
+        if parts == 1:
+            matches = texts.mapInArrow(_searcher(passages.collect(), matching), _MATCH_SCHEMA)
+        else:
+            matches = _search_in_blocks(texts, passages, parts, matching)
         leaks = matches.groupBy("doc_id", "item_id").agg(
             F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits")
         )
@@ -185,8 +189,46 @@ def _excerpts(passage: np.ndarray, matching: Matching) -> np.ndarray:
     return np.concatenate(spans, axis=1, dtype=np.int32).T
 
 
-def _search(texts: DataFrame, passages: Sequence[tuple], matching: Matching) -> DataFrame:
-    """Every alignment of one of the passages, from a scan of the texts without a shuffle."""
+def _search_in_blocks(
+    texts: DataFrame, passages: DataFrame, parts: int, matching: Matching
+) -> DataFrame:
+    """Every alignment of passages that are too many for one index.
+
+    A task holds one block of texts while all passages stream past it, and indexes them part by
+    part. Both come through Spark, so Python needs no access to the cluster's storage.
+    """
+    (size,) = texts.select(F.sum(F.length("text") + _ROW_BYTES)).first()
+    blocks = max(shuffle_width(texts.sparkSession), (size or 0) // _BLOCK_BYTES + 1)
+    dealt = texts.selectExpr(
+        f"pmod(xxhash64(doc_id, text), {blocks}) AS block", "-1L AS part", "doc_id", "text"
+    )
+    copies = passages.selectExpr(
+        f"explode(sequence(0L, {blocks - 1}))",
+        f"pmod(xxhash64(item_id, passage), {parts})",
+        "item_id",
+        "passage",
+    )
+    schema = pa.schema({"doc_id": pa.int64(), "text": pa.binary()})
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        for _, block in groupby(rows, itemgetter(0)):
+            held = []
+            for part, members in groupby(block, itemgetter(1)):
+                distinct = list(dict.fromkeys(row[2:] for row in members))
+                if part < 0:
+                    held = [pa.record_batch(list(zip(*distinct, strict=True)), schema=schema)]
+                elif held:
+                    yield from _searcher(distinct, matching)(held)
+
+    together = dealt.union(copies).repartition(blocks, "block")
+    return together.sortWithinPartitions("block", "part").mapInArrow(search, _MATCH_SCHEMA)
+
+
+def _searcher(
+    passages: Sequence[tuple], matching: Matching
+) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function from batches of texts to every alignment of one of the passages."""
     alphabet = _alphabet()
     items = pa.array([item for item, _ in passages], pa.int64())
     letters = [np.frombuffer(passage, np.uint32) for _, passage in passages]
@@ -195,7 +237,7 @@ def _search(texts: DataFrame, passages: Sequence[tuple], matching: Matching) ->
     # No alignment can afford to cross this many gaps, so none spans two documents.
     gap = index.most_edits + 1
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _BATCH_BYTES):
             text, origins, starts = _normalised(list(decoded(batch["text"])), alphabet, gap)
             passage, start, end, edits = index.search(text).T
@@ -210,4 +252,4 @@ def _search(texts: DataFrame, passages: Sequence[tuple], matching: Matching) ->
                 }
             )
 
-    return texts.mapInArrow(search, _MATCH_SCHEMA)
+    return search

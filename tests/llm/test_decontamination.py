@@ -23,6 +23,14 @@ def fewest_edits(passage, text):
     return min(row)
 
 
+def refusing_passages(collect):
+    def guarded(rows):
+        assert "passage" not in rows.columns
+        return collect(rows)
+
+    return guarded
+
+
 @pytest.mark.parametrize(("q", "hits_at_once"), [(3, 1 << 20), (4, 50), (6, 1 << 20)])
 def test_the_filter_loses_no_match(monkeypatch, q, hits_at_once):
     monkeypatch.setattr(qgram_index, "_HITS_AT_ONCE", hits_at_once)
@@ -120,6 +128,19 @@ def test_excerpts_of_long_items_are_found_however_the_benchmark_is_split(spark):
     assert_same(contamination(docs, benchmark, Matching(index_passages=40)), whole)
 
 
+def test_a_benchmark_of_several_parts_stays_on_the_executors(spark, monkeypatch):
+    rng = random.Random(0)
+    items = [" ".join(invented_words(rng, 30)) for _ in range(12)]
+    rows = [*enumerate(items[:3]), (None, items[3]), (7, None), (8, " ".join(items))]
+    docs, benchmark = frame(spark, rows * 2), frame(spark, enumerate(items), ITEMS)
+    with monkeypatch.context() as patch:
+        patch.setattr(type(docs), "collect", refusing_passages(type(docs).collect))
+        in_parts = find_leaks(docs, benchmark, Matching(index_passages=5))
+        assert find_leaks(frame(spark, []), benchmark, Matching(index_passages=5)).count() == 0
+    assert in_parts.count() == 16
+    assert_same(in_parts, find_leaks(docs, benchmark))
+
+
 def test_repeated_rows_null_ids_and_ties(spark):
     rows = [(1, QUESTION), (1, QUESTION), (None, QUESTION), (2, None)]
     docs = with_clashes(frame(spark, rows * 2))
