@@ -5,7 +5,6 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
-from urllib.parse import quote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -41,9 +40,9 @@ def read_lines(
     mounts = f"firmlake{uuid.uuid4().hex}"
     paths = []
     for number, file in enumerate(files):
-        escaped = quote(file.name, safe="").replace("~", "%7E").replace("%", "~")
         codec = (codecs or {}).get(f".{file.name.rpartition('.')[2]}", "")
-        path = f"/-{escaped}/{number:09d}{codec}"
+        # The link is part of an option's key, and executors get those keys in lower case.
+        path = f"/-{file.name.encode().hex()}/{number:09d}{codec}"
         options[f"fs.viewfs.mounttable.{mounts}.link.{path}"] = file.uri
         paths.append(f"viewfs://{mounts}{path}")
     options["fs.file.impl"] = "org.apache.hadoop.fs.RawLocalFileSystem"
@@ -52,7 +51,7 @@ def read_lines(
 
 def name_of(path: str) -> str:
     """SQL for the `name` of the file behind a `_metadata.file_path` of `read_lines`."""
-    return f"url_decode(replace(substring(split_part({path}, '/', -2), 2), '~', '%'))"
+    return f"string(unhex(substring(split_part({path}, '/', -2), 2)))"
 
 
 class Folder:

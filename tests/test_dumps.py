@@ -44,6 +44,12 @@ def test_file_names_decide_the_layout(spark):
     assert_rows(paths.selectExpr("path", entity_of("path")), list(cases.items()))
 
 
+def test_tasks_open_files_without_the_cached_file_system(spark, tmp_path, configure):
+    configure({"fs.viewfs.impl.disable.cache": "true"})
+    entries = read_bytes(spark, tmp_path, b'"1";"ONE"\n')
+    assert_rows(entries.select("arquivo", "codigo", "descricao"), [("A.CNAECSV", "1", "ONE")])
+
+
 def test_shards_are_found_at_any_depth_under_any_name(spark, tmp_path):
     names = ["K.EMPRECSV", "a b/c+d/[1]%20.EMPRECSV", "x{1,2}/#?.EMPRECSV"]
     names += ["_julho/K1.EMPRECSV", ".sync/K2.EMPRECSV", "_K3.EMPRECSV", ".K4.EMPRECSV"]
