@@ -75,9 +75,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts by kind, a digest of those found by form, and all spans."""
+    """Each document's secrets: counts by kind, a digest of those found by form, and all spans.
+
+    A span is the whole match, so that of an assignment starts at its name.
+    """
     documents = corpus_table(spark, data_dir, "documents")
-    found = find_secrets(documents, fit_randomness(corpus_samples(documents)))
+    found = find_secrets(documents, fit_randomness(corpus_samples(documents)), with_names=True)
 
     def count(kind: str) -> str:
         return f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}"

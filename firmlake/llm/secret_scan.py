@@ -27,11 +27,12 @@ _LEAST_NATS = 8
 _LEAST_NATS_PER_CHARACTER = 0.25
 
 
-def secret_spans(text: Column, model: RandomnessModel) -> Column:
+def secret_spans(text: Column, model: RandomnessModel, with_names: bool = False) -> Column:
     """An array of each secret's `start`, `end` and `kind`, by start and then by kind.
 
     Places are in code points from 0, and the end is exclusive. The kinds are those of `FORMS`, in
     that order, and then `random` for what the model finds. Spans of different kinds may overlap.
+    The span of an assignment is its value; `with_names`, it is the whole match from the name on.
     """
 
     def looks_random(token: Column) -> Column:
@@ -43,12 +44,20 @@ def secret_spans(text: Column, model: RandomnessModel) -> Column:
 
     rules = {kind: (pattern, at_least(size)) for kind, (pattern, size) in FORMS.items()}
     rules[RANDOM] = (_TOKEN, looks_random)
-    found = [_spans(text, rank, kind, *rule) for rank, (kind, rule) in enumerate(rules.items())]
+    found = [
+        _spans(text, rank, kind, *rule, with_names)
+        for rank, (kind, rule) in enumerate(rules.items())
+    ]
     return F.transform(F.sort_array(F.concat(*found)), lambda span: span.dropFields("rank"))
 
 
 def _spans(
-    text: Column, rank: int, kind: str, pattern: str, is_secret: Callable[[Column], Column]
+    text: Column,
+    rank: int,
+    kind: str,
+    pattern: str,
+    is_secret: Callable[[Column], Column],
+    whole_match: bool,
 ) -> Column:
     """The spans of the leftmost, non-overlapping matches whose token `is_secret`.
 
@@ -58,26 +67,29 @@ def _spans(
     stretches = F.regexp_extract_all(text, F.lit(rf"(?s)\G.*?{pattern}"), 0)
     ends = running(F.transform(stretches, lambda part: F.length(part)), lambda a, b: a + b)
 
-    def span(token: Column, end: Column) -> Column:
-        fields = {"start": end - F.length(token), "rank": rank, "end": end, "kind": kind}
-        values = [F.lit(value).alias(name) for name, value in fields.items()]
-        return F.when(is_secret(token), F.struct(*values))
+    def span(covered: Column, end: Column) -> Column:
+        fields = {"start": end - F.length(covered), "rank": rank, "end": end, "kind": kind}
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
     def locate(tokens: Column) -> Column:
-        spans = F.array_compact(F.zip_with(tokens, ends, span))
-        return F.when(F.exists(tokens, is_secret), spans).otherwise(F.array())
+        covered = F.regexp_extract_all(text, F.lit(pattern), 0) if whole_match else tokens
+        places = F.zip_with(covered, ends, span)
+        spans = F.zip_with(tokens, places, lambda token, place: F.when(is_secret(token), place))
+        return F.when(F.exists(tokens, is_secret), F.array_compact(spans)).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 1), locate)
 
 
-def find_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
+def find_secrets(
+    documents: DataFrame, model: RandomnessModel, with_names: bool = False
+) -> DataFrame:
     """Per row `doc_id` and the `secret_spans` of its whole text as `spans`, without a shuffle.
 
     A null or empty text has an empty array, and repeated rows are scanned alike. Other columns are
     ignored, and no rows give no rows.
     """
     # A generator keeps later expressions on the spans from repeating the scan.
-    spans = F.explode(F.array(secret_spans(F.make_valid_utf8(whole_text()), model)))
+    spans = F.explode(F.array(secret_spans(F.make_valid_utf8(whole_text()), model, with_names)))
     return documents.select(document_id(), spans.alias("spans"))
 
 

@@ -4,10 +4,12 @@ import math
 import random
 import re
 import string
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
+from firmlake.llm.queries import secret_findings
 from firmlake.llm.randomness import corpus_samples, fit_randomness
 from firmlake.llm.secret_scan import find_secrets, redact_secrets
 from tests.compare import assert_rows
@@ -24,9 +26,9 @@ def model(spark):
     return fit_randomness(corpus_samples(documents(spark, [PROSE, None, "", "42"])))
 
 
-def by_form(text):
+def by_form(text, group=1):
     spans = [
-        (match.start(1), rank, match.end(1), kind)
+        (match.start(group), rank, match.end(1), kind)
         for rank, (kind, pattern, least) in enumerate(FORMS)
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[1]) >= least
@@ -46,6 +48,23 @@ def test_forms_match_regular_expressions(spark, model):
     assert not re.search("Python|Exchange", plan_of(found))
 
 
+def test_findings_count_and_digest_whole_matches(spark, tmp_path):
+    rng = random.Random(2)
+    parts = ["token", "Api_Key", "apikey", "PASSWORD", "ſecret", "=", ":", " ", "'", '"', "\r\n"]
+    parts += ["😀", "\0", "\ufeff", "\u2028", "a.b", "AKIA", "ABCD1234", HEX[:12], HEX, "passwd: "]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(1000)]
+    texts += [None, "", f"token={HEX} " * 600, 'é secret = "made-up"']
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(secret_findings(spark, str(tmp_path)).collect())
+    expected = [by_form(text, group=0) for text in texts]
+    counts = [[sum(span[2] == form[0] for span in spans) for form in FORMS] for spans in expected]
+    assert [[row.n_assign, row.n_access, row.n_hex] for row in rows] == counts
+    assert rows[-1].spans == "assign:2:19"
+    for row, spans in zip(rows, expected, strict=True):
+        listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
+        assert row.base_sha256 == sha256(listed.encode()).hexdigest()
+
+
 def test_the_model_finds_unannounced_keys_and_spares_identifiers(spark, model):
     rng = random.Random(1)
     alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + "234567", HEX]
