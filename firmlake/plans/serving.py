@@ -11,13 +11,14 @@ from firmlake.analytics.portfolio import company_totals
 from firmlake.functions import literal, trimmed, utc_date
 from firmlake.models import staging
 from firmlake.models.history import history_of_deliveries
-from firmlake.models.registry import FACT
+from firmlake.models.registry import FACT, Models
 from firmlake.operators.joins import with_parent
 from firmlake.plans.privacy import export_partners
 from firmlake.session import run_together
 from firmlake.sources.landed import RawReader
 from firmlake.sources.layouts import COMPANIES, COMPANY_KEY, PARTNERS, Layout
 from firmlake.storage.layout import Clustering
+from firmlake.storage.scratch import Scratch
 from firmlake.storage.table import Table
 from firmlake.storage.warehouse import SERVING, Warehouse
 
@@ -56,6 +57,19 @@ def refresh_serving(warehouse: Warehouse) -> None:
     serve(warehouse, sources)
 
 
+def stored_sources(read_landed: RawReader, as_of: date, scratch: Scratch) -> dict[str, DataFrame]:
+    """What `serve` needs, built from landed deliveries and stored in `scratch`.
+
+    Each is computed once, although the fact, the summary, the export and the choice of sort ranges
+    all read them again.
+    """
+    views = {name: Models(read_landed, as_of)[name] for name in ("stg_sites", "stg_partners")}
+    views["scd2_snapshot"] = history_of_deliveries(read_landed(COMPANIES.name))
+    jobs = {name: partial(scratch.store, rows) for name, rows in views.items()}
+    sources = run_together(views["stg_sites"].sparkSession, jobs)
+    return {**sources, FACT: scratch.store(Models(read_landed, as_of, stored=sources)[FACT])}
+
+
 def serve(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> None:
     """Bring the serving layer to the rows of the `CLUSTERINGS`, rewriting only changed months."""
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions import optional_code
-from firmlake.models.history import history_of_deliveries
 from firmlake.models.registry import FACT, Models
 from firmlake.operators.frames import union_labelled
 from firmlake.plans import landing, serving
@@ -16,7 +15,7 @@ from firmlake.plans.publish import publish_served, served_inventory
 from firmlake.queries.inputs import AS_OF, history, models, service_calls, timeline
 from firmlake.session import run_together
 from firmlake.sources.landed import RawReader, Timeline, landed_tables
-from firmlake.sources.layouts import COMPANIES, COMPANY_KEY, DELIVERY, LAYOUTS, REGISTRY
+from firmlake.sources.layouts import COMPANY_KEY, DELIVERY, LAYOUTS, REGISTRY
 from firmlake.storage.layout import MONTH, in_months
 from firmlake.storage.scratch import Scratch
 from firmlake.storage.warehouse import Warehouse
@@ -83,11 +82,9 @@ def publish_partitioned_tables(
     earlier = deliveries.accumulated(max(deliveries.dates[:-1], default=None))
     updates = [(earlier, earlier), (deliveries.only(last), deliveries.accumulated(last))]
     for arrived, known in updates:
-        registry = Models(known, AS_OF)
-        sources = {model: registry[model] for model in ("stg_sites", FACT, "stg_partners")}
-        sources["scd2_snapshot"] = history_of_deliveries(known(COMPANIES.name))
         landing.land(warehouse, {name: arrived(name) for name in LAYOUTS})
-        serving.serve(warehouse, sources)
+        with Scratch(spark) as scratch:
+            serving.serve(warehouse, serving.stored_sources(known, AS_OF, scratch))
         publish_served(warehouse, AS_OF, prefix)
     return served_inventory(spark, prefix)
 

@@ -12,9 +12,9 @@ from firmlake.models.registry import FACT, Models
 from firmlake.plans import landing
 from firmlake.plans.privacy import export_partners, name_vault
 from firmlake.plans.publish import publish_served
-from firmlake.plans.serving import company_segment, store_clustered
+from firmlake.plans.serving import company_segment, serve, store_clustered
 from firmlake.queries.inputs import models
-from firmlake.queries.serving import restricted_partner_export
+from firmlake.queries.serving import publish_partitioned_tables, restricted_partner_export
 from firmlake.storage.layout import Clustering
 from firmlake.storage.warehouse import LANDING, REPORTS, SERVING, Warehouse
 from tests.compare import assert_rows, assert_same
@@ -144,3 +144,15 @@ def test_the_vault_turns_every_token_back_into_its_name(spark, dirty_dir, wareho
     restored = exported.join(name_vault(warehouse).read(), "name_token", "left").drop("name_token")
     assert_same(restored, partners.select(*restored.columns))
     assert_same(restricted_partner_export(spark, str(dirty_dir)), exported)
+
+
+def test_serving_does_not_go_back_to_the_raw_tables(spark, dirty_dir, monkeypatch):
+    files = []
+
+    def recording(warehouse, sources):
+        files.extend(file for rows in sources.values() for file in rows.inputFiles())
+        serve(warehouse, sources)
+
+    monkeypatch.setattr("firmlake.plans.serving.serve", recording)
+    assert publish_partitioned_tables(spark, str(dirty_dir), "once_").count() > 0
+    assert files and not [file for file in files if str(dirty_dir) in file]
