@@ -9,6 +9,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from firmlake.functions import literal, padded_company_key
 from firmlake.models import staging
@@ -73,19 +74,36 @@ def maintain_exact_fact(timeline: Timeline, warehouse: Warehouse, as_of: date) -
 
 
 def _merge_state(warehouse: Warehouse, delivered: RawReader, run: Run) -> dict[str, DataFrame]:
-    """Merge a delivery into the stored state, late rows included, and return that state."""
+    """Add a delivery to the stored state, late rows included, and return that state.
+
+    The state has cleaned rows, of which a later one may have superseded some.
+    """
 
     def merge(name: str) -> DataFrame:
         model = _STATE[name]
         table, rows = warehouse.table(STAGING, f"exact_{name}"), delivered(model.source.name)
         if name == _KEYLESS:
             rows = rows.where("cnpj_ordem IS NULL OR cnpj_dv IS NULL")
-        KeyedTable(table, model.key).merge(model.clean(rows), model.latest, run.position)
-        return table.read()
+        rows = model.clean(rows)
+        if not table.has_applied(run.position):
+            _add_rows(table, model, rows, run)
+        return table.read().select(*rows.columns)
 
     return run_together(warehouse.spark, {name: partial(merge, name) for name in _STATE})
 
 
+def _add_rows(table: Table, model: staging.StagingModel, rows: DataFrame, run: Run) -> None:
+    """Append cleaned `rows`. Only a table that has doubled is rewritten, with one row per key."""
+    count, notes = F.count("*"), {"position": run.position}
+    stored, settled = table.notes.get("rows", 0), table.notes.get("settled", 0)
+    if stored < 2 * settled:
+        table.append(rows, {**notes, "rows": count + stored, "settled": settled})
+        return
+    if table.exists:
+        rows = model.latest(table.read().select(*rows.columns).union(rows)).select(*rows.columns)
+    table.replace(rows, notes={**notes, "rows": count, "settled": count})
+
+
 def _changes(state: dict[str, DataFrame], fact: Table, delivered: RawReader, run: Run) -> DataFrame:
     """Recompute the families that a delivery can change, and compare them with `fact`."""
 
@@ -96,7 +114,7 @@ def _changes(state: dict[str, DataFrame], fact: Table, delivered: RawReader, run
         families = union_all(source.selectExpr(_FAMILY) for source in sources)
         return with_parent(rows.selectExpr("*", _FAMILY), families, ["family"]).drop("family")
 
-    staged = {name: touched(rows) for name, rows in state.items()}
+    staged = {name: _STATE[name].latest(touched(rows)) for name, rows in state.items()}
     new = Models(delivered, run.as_of, stored=staged)[FACT]
     old = touched(fact.read()) if fact.exists else new.limit(0)
     same_attributes = " AND ".join(f"old.{name} <=> new.{name}" for name in FACT_ATTRIBUTES)

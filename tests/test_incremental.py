@@ -170,6 +170,20 @@ def test_history_opens_a_version_only_for_capital_or_size(spark, warehouse):
     assert_same(history_of_deliveries(raw(COMPANIES.name)), history)
 
 
+def test_retraction_rewrites_its_state_only_once_that_has_doubled(spark, warehouse):
+    def files_and_rows_after(month: int) -> tuple[set[str], int]:
+        companies = [company("1", at, capital_social=str(at)) for at in range(1, month + 1)]
+        raw = raw_tables(spark, empresas=companies, estabelecimentos=[site("1")])
+        maintain_exact_fact(Timeline(raw, REGISTRY), warehouse, AS_OF)
+        assert_rows(exact_fact(warehouse).read().select("capital_social"), [(Decimal(month),)])
+        state = warehouse.table(STAGING, "exact_stg_companies").read()
+        return set(state.inputFiles()), state.count()
+
+    files, rows = zip(*map(files_and_rows_after, (1, 2, 3)), strict=True)
+    assert files[0] < files[1]
+    assert rows == (1, 2, 1)
+
+
 def test_retraction_follows_sites_that_another_company_takes_over(spark, warehouse):
     raw = raw_tables(
         spark,
