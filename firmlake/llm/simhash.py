@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from firmlake.graph.components import connected_components
 from firmlake.llm.columns import let, whole_text
 from firmlake.llm.frames import Workspace
-from firmlake.operators.joins import lookup_join
+from firmlake.operators.joins import shuffled_lookup_join
 
 BITS = 64
 # Words are few enough that near copies often differ in four to seven bits, and rarely in more.
 RADIUS, BLOCKS = 7, 9
+TILE_SIZE = 256
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 _LONG_WORD = 12
+_NEIGHBOUR_SALTS = 16
 
 
 def fingerprints(documents: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -71,7 +73,7 @@ def likeness(first: Column, second: Column) -> Column:
 
 
 def close_pairs(
-    prints: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS, tile_size: int = 256
+    prints: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """Each pair of different fingerprints within a Hamming `radius`, once; nulls are in none.
 
@@ -83,30 +85,71 @@ def close_pairs(
     Returns:
         `source` and `target`, the smaller and the greater fingerprint, and their `distance`.
     """
+    distinct = prints.select("fingerprint").dropna().distinct()
+    alone = distinct.selectExpr("fingerprint", "fingerprint AS label", "1L AS size")
+    return _pairs_across_groups(alone, radius, blocks, tile_size).selectExpr(
+        "least(fingerprint, resident) AS source",
+        "greatest(fingerprint, resident) AS target",
+        "bit_count(fingerprint ^ resident) AS distance",
+    )
+
+
+def _pairs_across_groups(groups: DataFrame, radius: int, blocks: int, tile_size: int) -> DataFrame:
+    """Each close `fingerprint` and `resident` whose `label` and `resident_label` differ, once.
+
+    `groups` has each fingerprint once, with its group's `label` and `size`. One large group in each
+    bucket is its host: its members are visited but visit nobody, so they never meet each other.
+    """
     masks = _table_masks(radius, blocks)
     keys = ", ".join(f"fingerprint & {mask}" for mask in masks)
-    distinct = prints.select("fingerprint").dropna().distinct()
-    entries = distinct.selectExpr("fingerprint", f"posexplode(array({keys})) AS (tab, key)")
-    buckets = entries.groupBy("tab", "key").count().where("count > 1")
-    tiles = f"ceil(count / {tile_size})"
-    tiled = lookup_join(entries, buckets, ["tab", "key"]).selectExpr(
-        "*", f"pmod(xxhash64(fingerprint), {tiles}) AS home"
+    entries = groups.selectExpr("*", f"posexplode(array({keys})) AS (tab, key)")
+    # One number orders by size and then by label; a struct would make the aggregation sort.
+    rank = f"IF(size > {tile_size}, size * {1 << BITS}BD + label, NULL)"
+    buckets = entries.groupBy("tab", "key").agg(
+        F.expr(f"ceil(count(*) / {tile_size}) AS tiles"),
+        F.expr(f"max_by(label, {rank}) AS host"),
+        F.expr("min(label) < max(label) AS mixed"),
+    )
+    tiled = shuffled_lookup_join(entries, buckets.where("mixed"), ["tab", "key"]).selectExpr(
+        "*", "pmod(xxhash64(fingerprint), tiles) AS home", "label <=> host AS is_host"
+    )
+    residents = tiled.selectExpr(
+        "tab",
+        "key",
+        "IF(is_host, home + tiles, home) AS tile",
+        "fingerprint AS resident",
+        "label AS resident_label",
+    )
+    visitors = tiled.where("NOT is_host").selectExpr(
+        "*", "explode(sequence(home, IF(host IS NULL, tiles, 2 * tiles) - 1)) AS tile"
     )
-    residents = tiled.selectExpr("tab", "key", "home AS tile", "fingerprint AS resident")
-    visitors = tiled.selectExpr("*", f"explode(sequence(home, {tiles} - 1)) AS tile")
 
     difference = "(fingerprint ^ resident)"
     agreeing = [f"WHEN {difference} & {mask} = 0 THEN {tab}" for tab, mask in enumerate(masks)]
     is_new_pair = (
         f"bit_count({difference}) <= {radius} AND (home < tile OR fingerprint < resident)"
-        f" AND tab = CASE {' '.join(agreeing)} END"
+        f" AND label != resident_label AND tab = CASE {' '.join(agreeing)} END"
     )
-    pairs = lookup_join(visitors, residents, ["tab", "key", "tile"], condition=is_new_pair)
-    return pairs.selectExpr(
-        "least(fingerprint, resident) AS source",
-        "greatest(fingerprint, resident) AS target",
-        f"bit_count({difference}) AS distance",
+    return shuffled_lookup_join(visitors, residents, ["tab", "key", "tile"], condition=is_new_pair)
+
+
+def _close_neighbours(distinct: DataFrame, radius: int) -> DataFrame:
+    """A few close pairs per fingerprint, which are enough to connect most of a dense group.
+
+    Fingerprints are sorted with each of their bytes in front in turn, and compared with the one
+    before. The salt spreads a dense group over many tasks.
+    """
+    turns = ", ".join(
+        f"shiftleft(fingerprint, {bits}) | shiftrightunsigned(fingerprint, {-bits % BITS})"
+        for bits in range(0, BITS, 8)
+    )
+    turned = distinct.selectExpr("fingerprint", f"posexplode(array({turns})) AS (turn, bits)")
+    share = f"turn, shiftright(bits, {BITS - 8}), pmod(xxhash64(bits), {_NEIGHBOUR_SALTS})"
+    links = turned.selectExpr(
+        f"lag(fingerprint) OVER (PARTITION BY {share} ORDER BY bits) AS source",
+        "fingerprint AS target",
     )
+    return links.where(f"bit_count(source ^ target) <= {radius}")
 
 
 def _table_masks(radius: int, blocks: int) -> list[str]:
@@ -124,16 +167,31 @@ def fingerprint_classes(prints: DataFrame, radius: int = RADIUS, blocks: int = B
     Equal fingerprints are one class, so all texts without words are too. A row whose fingerprint is
     null is a class of its own. Fingerprints only estimate likeness, so a few near copies lie beyond
     the radius; `jaccard.similarity_classes` finds them all.
+
+    The pairs within a group of near copies are never listed. Sorted neighbours connect such groups
+    first, and the block tables then find every link between different groups.
     """
     with Workspace(prints.sparkSession) as work:
         prints = work.store(prints.select("doc_id", "fingerprint"))
-        components = connected_components(work.store(close_pairs(prints, radius, blocks)))
-        roots = components.selectExpr("node AS fingerprint", "component")
-        rooted = lookup_join(prints, roots, ["fingerprint"], "left").withColumn(
-            "component", F.coalesce("component", "fingerprint")
-        )
-        names = rooted.groupBy("component").agg(F.min("doc_id").alias("least_id"))
-        classes = lookup_join(rooted, names, ["component"]).selectExpr(
-            "doc_id", "fingerprint", "IF(component IS NULL, doc_id, least_id) AS class_id"
+        known = prints.where("fingerprint IS NOT NULL")
+        distinct = known.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
+
+        def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+            roots = connected_components(work.store(links)).withColumnRenamed("node", "label")
+            return work.store(
+                shuffled_lookup_join(groups.drop("size"), roots, ["label"], "left").selectExpr(
+                    "fingerprint", "least_id", "coalesce(component, label) AS label", "size"
+                )
+            )
+
+        alone = distinct.withColumn("label", F.col("fingerprint"))
+        groups = merged(alone, _close_neighbours(distinct, radius))
+        pairs = _pairs_across_groups(groups, radius, blocks, TILE_SIZE)
+        links = pairs.selectExpr("label AS source", "resident_label AS target").distinct()
+        groups = merged(groups, links)
+        names = groups.groupBy("label").agg(F.min("least_id").alias("class_id"))
+        named = shuffled_lookup_join(groups, names, ["label"])
+        classes = shuffled_lookup_join(prints, named, ["fingerprint"], "left").selectExpr(
+            "doc_id", "fingerprint", "IF(fingerprint IS NULL, doc_id, class_id) AS class_id"
         )
         return work.finish(classes)

@@ -38,6 +38,21 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
 
 
+def shuffled_lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: str = "true",
+) -> DataFrame:
+    """`lookup_join` for a lookup that grows with `rows`; neither side passes through the driver.
+
+    Spark judges a side by its compressed files and ignores what an `explode` adds, so it would
+    broadcast millions of rows that come from a few megabytes.
+    """
+    return lookup_join(rows, lookup.hint("merge"), keys, how, condition)
+
+
 def with_parent(rows: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `parents`. Repeated parents multiply nothing."""
     return lookup_join(rows, parents.select(*keys).distinct(), keys, "left_semi")

@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
+from firmlake.graph.components import connected_components
 from firmlake.llm.simhash import close_pairs, fingerprint_classes, fingerprints
 from tests.compare import assert_rows
 from tests.llm.corpora import by_id, documents, frame, invented_words, plan_of
@@ -91,5 +92,36 @@ def test_chains_are_followed_up_to_the_default_radius(spark):
     assert by_id(fingerprint_classes(frame(spark, rows, PRINTS)), "class_id") == [0, 0, 0, 3]
 
 
+def test_block_tables_of_a_small_file_are_not_broadcast(spark, tmp_path):
+    spark.range(1000).selectExpr("xxhash64(id) AS fingerprint").write.parquet(f"{tmp_path}/prints")
+    assert "Broadcast" not in plan_of(close_pairs(spark.read.parquet(f"{tmp_path}/prints")))
+
+
+def test_dense_groups_get_exact_classes_from_few_links(spark, monkeypatch):
+    rng = random.Random(3)
+    centre = rng.getrandbits(64)
+    clouds = [(centre, 3, 900), (centre ^ 0x7FF, 3, 400), (centre, 9, 200), (~centre, 5, 300)]
+    values = [
+        signed(middle % 2**64 ^ sum(1 << bit for bit in rng.sample(range(64), flips)))
+        for middle, flips, count in clouds
+        for _ in range(count)
+    ]
+    expected = list(range(len(values)))
+    for a, b in combinations(range(len(values)), 2):
+        if expected[a] != expected[b] and distance(values[a], values[b]) <= 7:
+            low, high = sorted((expected[a], expected[b]))
+            expected = [low if label == high else label for label in expected]
+    links = []
+
+    def counting(edges):
+        links.append(edges.count())
+        return connected_components(edges)
+
+    monkeypatch.setattr("firmlake.llm.simhash.connected_components", counting)
+    classes = fingerprint_classes(frame(spark, enumerate(values), PRINTS))
+    assert by_id(classes, "class_id") == expected
+    assert sum(links) <= 10 * len(values)
+
+
 def test_no_documents(spark):
     assert fingerprint_classes(fingerprints(documents(spark, []))).count() == 0
