@@ -15,6 +15,9 @@ from firmlake.storage.files import escape_glob
 # Gives the rows of a raw table by its name.
 RawReader = Callable[[str], DataFrame]
 
+_ROWS_WORTH_A_TASK = 10_000
+_ROWS_IN_A_FULL_SPLIT = 1_000_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table `name`, as one Parquet file or a folder of them."""
@@ -43,19 +46,28 @@ class Timeline:
 
     def __init__(self, read: RawReader, layouts: Iterable[Layout]) -> None:
         self._read = read
-        self._dates: dict[str, set[date]] = {layout.name: set() for layout in layouts}
-        dates = union_labelled("name", {name: read(name).select(DELIVERY) for name in self._dates})
+        self._sizes: dict[str, dict[date, int]] = {layout.name: {} for layout in layouts}
+        dates = union_labelled("name", {name: read(name).select(DELIVERY) for name in self._sizes})
         # One row per table and delivery, however large the deliveries are.
-        for name, day in dates.distinct().collect():
-            self._dates[name].add(day)
-        self.dates: list[date] = sorted(set().union(*self._dates.values()))
+        for name, day, size in dates.groupBy("name", DELIVERY).count().collect():
+            self._sizes[name][day] = size
+        self.dates: list[date] = sorted(set().union(*self._sizes.values()))
 
     def _rows_of(self, name: str, day: date | None) -> DataFrame:
-        return self._read(name).where(f"{DELIVERY} = {literal(day)}")
+        """One delivery of a table, dealt out to the cores if its scan would leave most idle.
+
+        Spark sizes its splits by the whole table, and a delivery lies together in a few of them.
+        """
+        rows = self._read(name).where(f"{DELIVERY} = {literal(day)}")
+        sizes = self._sizes.get(name, {})
+        size, cores = sizes.get(day, 0), rows.sparkSession.sparkContext.defaultParallelism
+        in_few_splits = size < min(sum(sizes.values()) / 2, cores * _ROWS_IN_A_FULL_SPLIT)
+        tasks = min(cores, size // _ROWS_WORTH_A_TASK)
+        return rows.repartition(tasks) if in_few_splits and tasks > 1 else rows
 
     def delivered_on(self, day: date) -> dict[str, DataFrame]:
         """The tables that came with one delivery, each with that delivery's rows."""
-        names = [name for name, dates in self._dates.items() if day in dates]
+        names = [name for name, dates in self._sizes.items() if day in dates]
         return {name: self._rows_of(name, day) for name in names}
 
     def only(self, day: date | None) -> RawReader:
@@ -66,7 +78,7 @@ class Timeline:
         """Each table with only its last delivery up to `day`; empty if it had none by then."""
 
         def read(name: str) -> DataFrame:
-            so_far = (delivery for delivery in self._dates[name] if delivery <= day)
+            so_far = (delivery for delivery in self._sizes[name] if delivery <= day)
             return self._rows_of(name, max(so_far, default=None))
 
         return read

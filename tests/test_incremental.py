@@ -206,3 +206,13 @@ def test_retraction_follows_sites_that_another_company_takes_over(spark, warehou
         [*actions.items(), ("same", "restamp")],
     )
     assert_same(exact_fact(warehouse).read().drop(*AUDIT_COLUMNS), Models(raw, AS_OF)[FACT])
+
+
+def test_a_delivery_in_one_split_is_dealt_out_to_several_tasks(spark):
+    day = "IF(id < 60000, DATE '2024-01-01', DATE '2024-02-01') AS dt"
+    landed = spark.range(80_000, numPartitions=1).selectExpr("id", day)
+    newest = Timeline(lambda _: landed, [SITES]).latest()(SITES.name)
+    figures = newest.selectExpr("*", "spark_partition_id() AS task").selectExpr(
+        "count(*) AS rows", "count(DISTINCT id) AS ids", "min(id)", "count(DISTINCT task) AS tasks"
+    )
+    assert_rows(figures, [(20_000, 20_000, 60_000, min(2, spark.sparkContext.defaultParallelism))])
