@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -67,6 +68,23 @@ def replay(timeline: Timeline, warehouse: Warehouse, settings: Run, steps: Seque
         warehouse.discard_own_superseded()
 
 
+def side_by_side(*chains: Sequence[Step]) -> Step:
+    """One step that runs several chains of steps at once. No chain may read another's tables.
+
+    If one chain fails, the others still finish that run.
+    """
+
+    def step(warehouse: Warehouse, read_raw: RawReader, run: Run) -> None:
+        def in_turn(chain: Sequence[Step]) -> None:
+            for link in chain:
+                link(warehouse, read_raw, run)
+
+        jobs = {number: partial(in_turn, chain) for number, chain in enumerate(chains)}
+        run_together(warehouse.spark, jobs)
+
+    return step
+
+
 def bootstrap(read_landed: RawReader, warehouse: Warehouse, run: Run) -> None:
     """Set up history, sites and fact from all landed deliveries at once, late rows included.
 

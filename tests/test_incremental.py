@@ -2,12 +2,13 @@
 
 from dataclasses import replace
 from decimal import Decimal
+from threading import Barrier
 
 import pytest
 
 from firmlake.models.history import history_of_deliveries
 from firmlake.models.registry import FACT, Models
-from firmlake.plans.backfill import replay
+from firmlake.plans.backfill import replay, side_by_side
 from firmlake.plans.build import store_fact, store_history, store_sites
 from firmlake.plans.landing import all_deliveries, land
 from firmlake.plans.publish import publish_tables
@@ -216,3 +217,21 @@ def test_a_delivery_in_one_split_is_dealt_out_to_several_tasks(spark):
         "count(*) AS rows", "count(DISTINCT id) AS ids", "min(id)", "count(DISTINCT task) AS tasks"
     )
     assert_rows(figures, [(20_000, 20_000, 60_000, min(2, spark.sparkContext.defaultParallelism))])
+
+
+def test_chains_run_at_once_and_a_failure_stops_only_its_own(spark, warehouse):
+    both_started, finished = Barrier(2, timeout=60), []
+
+    def meet(*_):
+        both_started.wait()
+
+    def fail(*_):
+        raise OSError("made up for the test")
+
+    step = side_by_side(
+        [meet, fail, lambda *_: finished.append("first")],
+        [meet, lambda *_: finished.append("second")],
+    )
+    with pytest.raises(OSError, match="made up"):
+        step(warehouse, raw_tables(spark), run_in(1))
+    assert finished == ["second"]
