@@ -16,6 +16,7 @@ from firmlake.plans.build import (
     has_begun,
     refuse_earlier_run,
     store_history,
+    store_sites,
     stored_models,
 )
 from firmlake.plans.load import load_delivery, load_exports, load_raw, raw_digests
@@ -120,12 +121,15 @@ def transform(
     """Everything after the raw load: history, models, catalog, checks and a line in the run log.
 
     Dimensions, fact and checks all read the staging views, so those are computed once beforehand.
+    History and sites need none of them and are merged meanwhile.
     """
     spark, read_raw = warehouse.spark, warehouse.read_raw
     views = as_checked(Models(read_raw, run.as_of))
     with Scratch(spark) as scratch:
         jobs = {name: lambda name=name: scratch.store(views[name]) for name in STAGING_VIEWS}
         jobs["history"] = partial(store_history, warehouse, read_raw, run)
+        if not full_refresh:
+            jobs["sites"] = partial(store_sites, warehouse, read_raw, run)
         results = run_together(spark, jobs)
         staged = {name: results[name] for name in STAGING_VIEWS}
 

@@ -11,7 +11,9 @@ from firmlake.models.registry import FACT, Models
 from firmlake.plans.backfill import replay, side_by_side
 from firmlake.plans.build import store_fact, store_history, store_sites
 from firmlake.plans.landing import all_deliveries, land
+from firmlake.plans.load import replace_raw
 from firmlake.plans.publish import publish_tables
+from firmlake.plans.refresh import transform
 from firmlake.plans.repair import reprocess_delivery
 from firmlake.plans.retraction import exact_fact, maintain_exact_fact
 from firmlake.queries.loads_sql import UPSERT_SITES
@@ -235,3 +237,20 @@ def test_chains_run_at_once_and_a_failure_stops_only_its_own(spark, warehouse):
     with pytest.raises(OSError, match="made up"):
         step(warehouse, raw_tables(spark), run_in(1))
     assert finished == ["second"]
+
+
+def test_a_run_merges_sites_and_history_at_the_same_time(spark, warehouse, monkeypatch):
+    both_started = Barrier(2, timeout=60)
+    for step in (store_history, store_sites):
+
+        def after_meeting(*arguments, step=step):
+            both_started.wait()
+            step(*arguments)
+
+        monkeypatch.setattr(f"firmlake.plans.refresh.{step.__name__}", after_meeting)
+    raw = raw_tables(spark, empresas=[company("1")], estabelecimentos=[site("1")])
+    replace_raw(warehouse, {layout.name: raw(layout.name) for layout in REGISTRY})
+    transform(warehouse, run_in(1))
+    for table in (warehouse.history, warehouse.sites, warehouse.fact):
+        assert_rows(table.read().select("cnpj_basico"), [("1",)])
+        assert table.superseded_folders() == []
