@@ -31,6 +31,11 @@ def not_replaced(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Dat
     return marked.where("_replaced IS NULL").selectExpr(*stored.columns)
 
 
+def loaded_after(time: str, mark: int | None) -> str:
+    """A SQL filter for the rows whose `time` is past a `mark` in microseconds, if there is one."""
+    return EVERY_ROW if mark is None else f"{time} > timestamp_micros({mark}L)"
+
+
 def load_increment(
     target: KeyedTable,
     build_batch: Callable[[str], DataFrame],
@@ -61,7 +66,7 @@ def load_increment(
         target.rebuild(build_batch(EVERY_ROW), {**measured, "written": F.count("*")})
         return
     with Scratch(table.spark) as scratch:
-        batch = target.stage(build_batch(f"{time} > timestamp_micros({mark}L)"), scratch)
+        batch = target.stage(build_batch(loaded_after(time, mark)), scratch)
         if batch.size:
             measured["written"] = batch.size
             target.rewrite(batch, partial(upsert, key=target.key), measured)

@@ -28,7 +28,7 @@ _LOG_SCHEMA = (
     " fact_rows_written BIGINT, history_rows BIGINT, open_versions BIGINT, partnerless BIGINT,"
     " status STRING, built_at TIMESTAMP, run_id STRING"
 )
-_BEFORE_ANY_DELIVERY = date(1900, 1, 1)
+BEFORE_ANY_DELIVERY = date(1900, 1, 1)
 
 
 def run_delivery(timeline: Timeline, day: date, warehouse: Warehouse, run: Run) -> Outcome:
@@ -61,7 +61,7 @@ def replay(timeline: Timeline, warehouse: Warehouse, settings: Run, steps: Seque
     Each step skips the deliveries that its table has seen, so this also resumes a stopped replay.
     Without any delivery the steps run once on no rows, which creates their tables.
     """
-    for day in timeline.dates or [_BEFORE_ANY_DELIVERY]:
+    for day in timeline.dates or [BEFORE_ANY_DELIVERY]:
         run = settings.on(day)
         for step in steps:
             step(warehouse, timeline.latest(day), run)

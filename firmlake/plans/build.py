@@ -50,12 +50,12 @@ def store_history(warehouse: Warehouse, read_raw: RawReader, run: Run) -> None:
     still_open = table.read(lambda end: end is None) if table.exists else None
     versions = advance_history(still_open, read_raw(COMPANIES.name), run.loaded_at)
     closed = table.notes.get("rows", 0) - table.notes.get("open", 0)
-    table.replace_partitions(versions, F.unix_micros("valid_to"), notes=_history_notes(run, closed))
+    table.replace_partitions(versions, F.unix_micros("valid_to"), notes=history_notes(run, closed))
 
 
 def store_versions(warehouse: Warehouse, versions: DataFrame, run: Run) -> None:
     """Commit `versions` as the whole history after `run`."""
-    rebuild_history(warehouse, versions, _history_notes(run, untouched=0))
+    rebuild_history(warehouse, versions, history_notes(run, untouched=0))
 
 
 def rebuild_history(warehouse: Warehouse, versions: DataFrame, notes: Notes) -> None:
@@ -63,7 +63,8 @@ def rebuild_history(warehouse: Warehouse, versions: DataFrame, notes: Notes) ->
     warehouse.history.replace(versions, F.unix_micros("valid_to"), notes)
 
 
-def _history_notes(run: Run, untouched: int) -> Notes:
+def history_notes(run: Run, untouched: int) -> Notes:
+    """What a write of the history notes, if it leaves so many closed versions `untouched`."""
     still_open = F.expr("count_if(valid_to IS NULL)")
     return {"position": run.position, "rows": F.count("*") + untouched, "open": still_open}
 
@@ -78,7 +79,8 @@ def keyed_fact(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.fact, (COMPANY_KEY,))
 
 
-def _run_notes(run: Run) -> Notes:
+def run_notes(run: Run) -> Notes:
+    """What sites and fact note about the run that last wrote them."""
     return {"position": run.position, "settings": run.settings}
 
 
@@ -91,7 +93,7 @@ def store_sites(
         model = staging.SITES.with_rules(run.site_columns)
         return run.stamp(model.build(read_raw(SITES.name).where(is_new)))
 
-    load_increment(keyed_sites(warehouse), batch, LOAD_TIME, _run_notes(run), full_refresh)
+    load_increment(keyed_sites(warehouse), batch, LOAD_TIME, run_notes(run), full_refresh)
 
 
 def store_fact(
@@ -108,12 +110,18 @@ def store_fact(
     """
 
     def batch(is_new: str) -> DataFrame:
-        sites = warehouse.sites.read()
-        if is_new != EVERY_ROW:
-            sites = with_parent(sites, sites.where(is_new), [COMPANY_KEY])
-        return run.stamp(_models(read_raw, run, staged, stg_sites=sites)[FACT].where(is_new))
+        return fact_batch(warehouse.sites.read(), read_raw, run, is_new, staged)
 
-    load_increment(keyed_fact(warehouse), batch, LOAD_TIME, _run_notes(run), full_refresh)
+    load_increment(keyed_fact(warehouse), batch, LOAD_TIME, run_notes(run), full_refresh)
+
+
+def fact_batch(
+    sites: DataFrame, read_raw: RawReader, run: Run, is_new: str, staged: Staged | None = None
+) -> DataFrame:
+    """The fact rows of the companies with a site that passes the load time filter `is_new`."""
+    if is_new != EVERY_ROW:
+        sites = with_parent(sites, sites.where(is_new), [COMPANY_KEY])
+    return run.stamp(_models(read_raw, run, staged, stg_sites=sites)[FACT].where(is_new))
 
 
 def build_models(

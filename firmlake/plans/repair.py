@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions import literal
-from firmlake.models.history import history_of_deliveries
 from firmlake.operators.frames import union_labelled
 from firmlake.operators.joins import with_parent, without_parent
 from firmlake.plans import build, landing
-from firmlake.plans.backfill import replay
+from firmlake.plans.end_state import end_states
 from firmlake.run import AUDIT_COLUMNS, Run
 from firmlake.session import run_together
 from firmlake.sources.landed import Timeline
-from firmlake.sources.layouts import COMPANIES, COMPANY_KEY, DELIVERY, REGISTRY
+from firmlake.sources.layouts import COMPANY_KEY, DELIVERY, REGISTRY
+from firmlake.storage.scratch import Scratch
 from firmlake.storage.warehouse import REPORTS, Warehouse
 
 
@@ -25,10 +25,10 @@ def reprocess_delivery(
 ) -> DataFrame:
     """Land the `corrected` rows of `day`, and make history, sites and fact what they should be.
 
-    A faulty row can hide or outlast rows of any later delivery, so the landed deliveries are
-    replayed on the side, with the reporting date and models of `settings`. Only the companies that
-    come out differently are then replaced, each table in one commit. A repair that stops can be run
-    again, and reports what was still left to do.
+    A faulty row can hide or outlast rows of any later delivery, so the tables are worked out
+    again from all landed deliveries, with the reporting date and models of `settings`. Only the
+    companies that come out differently are then replaced, each table in one commit. A repair that
+    stops can be run again, and reports what was still left to do.
 
     Returns:
         Per `model` and changed company, its `rows_removed`, `rows_added` and `rows_after`.
@@ -42,32 +42,31 @@ def reprocess_delivery(
     of_that_day = f"{DELIVERY} = {literal(day)}"
     replacements = {name: rows.where(of_that_day) for name, rows in corrected.items()}
     landing.land(warehouse, replacements, day)
-    rebuild_history = partial(build.rebuild_history, warehouse)
+    targets = {
+        "history": (warehouse.history, partial(build.rebuild_history, warehouse)),
+        "sites": (warehouse.sites, build.keyed_sites(warehouse).rebuild),
+        "fact": (warehouse.fact, build.keyed_fact(warehouse).rebuild),
+    }
 
-    with Warehouse.passing(warehouse.spark) as right:
-        deliveries = Timeline(read_landed, REGISTRY)
-        replay(deliveries, right, settings, [build.store_sites, build.store_fact])
-        build.store_versions(right, history_of_deliveries(read_landed(COMPANIES.name)), last_run)
-        pairs = {
-            "history": (warehouse.history, right.history, rebuild_history),
-            "sites": (warehouse.sites, right.sites, build.keyed_sites(warehouse).rebuild),
-            "fact": (warehouse.fact, right.fact, build.keyed_fact(warehouse).rebuild),
+    with Scratch(warehouse.spark) as scratch:
+        right = end_states(read_landed, last_run, scratch)
+        changes = {
+            name: _changes(old.read(), right[name].rows) for name, (old, _) in targets.items()
         }
-        changes = {name: _changes(old.read(), new.read()) for name, (old, new, _) in pairs.items()}
         report = warehouse.table(REPORTS, "repair").replace(
             union_labelled("model", changes),
-            notes={name: F.count_if(F.col("model") == name) for name in pairs},
+            notes={name: F.count_if(F.col("model") == name) for name in targets},
         )
 
         def repair(name: str) -> None:
-            old, new, rebuild = pairs[name]
+            (old, rebuild), new = targets[name], right[name]
             companies = report.read().where(F.col("model") == name)
             kept = without_parent(old.read(), companies, [COMPANY_KEY])
-            repaired = with_parent(new.read(), companies, [COMPANY_KEY])
+            repaired = with_parent(new.rows, companies, [COMPANY_KEY])
             notes = {**new.notes, "position": max(old.notes["position"], new.notes["position"])}
             rebuild(kept.unionByName(repaired, allowMissingColumns=True), notes)
 
-        jobs = {name: partial(repair, name) for name in pairs if report.notes[name]}
+        jobs = {name: partial(repair, name) for name in targets if report.notes[name]}
         run_together(warehouse.spark, jobs)
     return report.read()
 

@@ -59,7 +59,7 @@ class Scratch:
         stored, measured = self.store_measuring(rows, matches=F.expr(f"count_if({condition})"))
         return stored, measured["matches"]
 
-    def store_measuring(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    def store_measuring(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
         """Like `store`, and compute some aggregates of bounded size in the same pass."""
         observation = Observation()
         named = [measure.alias(name) for name, measure in measures.items()]

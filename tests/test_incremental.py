@@ -10,6 +10,7 @@ from firmlake.models.history import history_of_deliveries
 from firmlake.models.registry import FACT, Models
 from firmlake.plans.backfill import replay, side_by_side
 from firmlake.plans.build import store_fact, store_history, store_sites
+from firmlake.plans.end_state import end_states
 from firmlake.plans.landing import all_deliveries, land
 from firmlake.plans.load import replace_raw
 from firmlake.plans.publish import publish_tables
@@ -21,6 +22,7 @@ from firmlake.run import AUDIT_COLUMNS
 from firmlake.sources.landed import Timeline, landed_tables
 from firmlake.sources.layouts import COMPANIES, REGISTRY, SITES
 from firmlake.storage.keyed import BUCKETS_SETTING
+from firmlake.storage.scratch import Scratch
 from firmlake.storage.warehouse import MARTS, STAGING, Warehouse
 from tests.compare import assert_rows, assert_same, run_sql
 from tests.tables import AS_OF, company, moment, partner, raw_tables, run_in, site
@@ -254,3 +256,24 @@ def test_a_run_merges_sites_and_history_at_the_same_time(spark, warehouse, monke
     for table in (warehouse.history, warehouse.sites, warehouse.fact):
         assert_rows(table.read().select("cnpj_basico"), [("1",)])
         assert table.superseded_folders() == []
+
+
+def test_end_states_equal_a_replay_but_rewrite_no_table(spark, warehouse, monkeypatch):
+    # February raises only the sites' mark, so the fact takes "waits" up in March, without a site.
+    sites = [site("7"), site("grows"), site("closes"), site("keyless", cnpj_dv=None)]
+    sites += [site("closes", month=2, situacao_cadastral="08"), site("waits", month=2)]
+    sites += [site("007", month=4), site("grows", 2, 4), site("keyless", month=4, cnpj_dv=None)]
+    sites += [site("late", month=4, carregado_em=moment(2)), site(" ", carregado_em=moment(9))]
+    companies = [company(key) for key in ("7", "grows", "closes", "keyless")]
+    companies += [company("waits", 3), *(company(key, 4) for key in ("007", "grows", "late"))]
+    raw = raw_tables(spark, empresas=companies, estabelecimentos=sites)
+    replay(Timeline(raw, REGISTRY), warehouse, run_in(1), [store_history, store_sites, store_fact])
+    assert warehouse.fact.read().where("cnpj_basico IN ('waits', 'late')").count() == 1
+
+    monkeypatch.delattr("firmlake.storage.table.Table._write")
+    with Scratch(spark) as scratch:
+        states = end_states(raw, run_in(1), scratch)
+        for name in ("history", "sites", "fact"):
+            state, table = states[name], getattr(warehouse, name)
+            assert_same(state.rows.drop(*AUDIT_COLUMNS), table.read().drop(*AUDIT_COLUMNS))
+            assert state.notes == {key: table.notes[key] for key in {*table.notes} - {"buckets"}}
