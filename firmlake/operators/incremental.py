@@ -13,21 +13,29 @@ from firmlake.storage.table import Notes
 # The filter of a table that has no mark.
 EVERY_ROW = "true"
 
+# A hash join spares sorting the stored rows, but it cannot spill the keys of a bucket's batch.
+_MOST_KEYS_IN_MEMORY = 1_000_000
 
-def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+
+def upsert(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], join: str = "merge"
+) -> DataFrame:
     """`stored` with the rows of `batch` replacing those of the same key; null replaces nothing.
 
     A column that only one side has is null on the other.
     """
-    return not_replaced(stored, batch, key).unionByName(batch, allowMissingColumns=True)
+    return not_replaced(stored, batch, key, join).unionByName(batch, allowMissingColumns=True)
 
 
-def not_replaced(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The `stored` rows whose key is not in `batch`.
+def not_replaced(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], join: str = "merge"
+) -> DataFrame:
+    """The `stored` rows whose key is not in `batch`; `join` is `merge` or `shuffle_hash`.
 
     Spark would push an anti join below a `repartition` of `stored`, and then shuffle it twice.
+    Left to choose the join, it might broadcast the keys and stop reading `stored` by bucket.
     """
-    marked = stored.join(batch.selectExpr(*key, "true AS _replaced"), list(key), "left")
+    marked = stored.join(batch.selectExpr(*key, "true AS _replaced").hint(join), list(key), "left")
     return marked.where("_replaced IS NULL").selectExpr(*stored.columns)
 
 
@@ -69,7 +77,9 @@ def load_increment(
         batch = target.stage(build_batch(loaded_after(time, mark)), scratch)
         if batch.size:
             measured["written"] = batch.size
-            target.rewrite(batch, partial(upsert, key=target.key), measured)
+            fits = batch.size <= len(batch.buckets) * _MOST_KEYS_IN_MEMORY
+            combine = partial(upsert, key=target.key, join="shuffle_hash" if fits else "merge")
+            target.rewrite(batch, combine, measured)
         else:
             table.annotate({**notes, "written": 0}, batch.rows.schema)
 

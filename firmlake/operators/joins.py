@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from firmlake.session import shuffle_width
 
 _FEWEST_PARTS = 128
+_FILTER_WORDS = 1 << 19
 
 
 def lookup_join(
@@ -58,6 +59,22 @@ def with_parent(rows: DataFrame, parents: DataFrame, keys: Sequence[str]) -> Dat
     return lookup_join(rows, parents.select(*keys).distinct(), keys, "left_semi")
 
 
+def with_likely_parent(
+    rows: DataFrame, parents: DataFrame, keys: Sequence[str], words: int = _FILTER_WORDS
+) -> DataFrame:
+    """The rows whose key occurs in `parents`, and all rows of a few other keys; none is shuffled.
+
+    The parents are reduced to a Bloom filter of at most so many 64-bit `words`, and only that is
+    broadcast. More parents let more of the other keys through, but never make it larger.
+    """
+    digest = f"xxhash64({', '.join(keys)})"
+    word = f"pmod(shiftright({digest}, 18), {words})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (0, 6, 12))
+    seen = parents.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    passes = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return rows.join(F.broadcast(seen), passes, "left_semi")
+
+
 def without_parent(rows: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `parents`."""
     return lookup_join(rows, parents.select(*keys).distinct(), keys, "left_anti")

@@ -14,7 +14,7 @@ from firmlake.models import staging
 from firmlake.models.history import advance_history
 from firmlake.models.registry import DIMENSIONS, FACT, Models
 from firmlake.operators.incremental import EVERY_ROW, load_increment
-from firmlake.operators.joins import with_parent
+from firmlake.operators.joins import with_likely_parent
 from firmlake.run import Run
 from firmlake.session import run_together
 from firmlake.sources.landed import RawReader
@@ -71,12 +71,13 @@ def history_notes(run: Run, untouched: int) -> Notes:
 
 def keyed_sites(warehouse: Warehouse) -> KeyedTable:
     """The stored sites. They go by their own key, so a company with many is spread evenly."""
-    return KeyedTable(warehouse.sites, staging.SITES.key)
+    varied = (COMPANY_KEY, "nome_fantasia", "cep", "correio_eletronico")
+    return KeyedTable(warehouse.sites, staging.SITES.key, varied)
 
 
 def keyed_fact(warehouse: Warehouse) -> KeyedTable:
     """The stored fact."""
-    return KeyedTable(warehouse.fact, (COMPANY_KEY,))
+    return KeyedTable(warehouse.fact, (COMPANY_KEY,), varied=("razao_social",))
 
 
 def run_notes(run: Run) -> Notes:
@@ -118,9 +119,13 @@ def store_fact(
 def fact_batch(
     sites: DataFrame, read_raw: RawReader, run: Run, is_new: str, staged: Staged | None = None
 ) -> DataFrame:
-    """The fact rows of the companies with a site that passes the load time filter `is_new`."""
+    """The fact rows of the companies with a site that passes the load time filter `is_new`.
+
+    Sites are thinned out and reduced where they are read, so no task gets all of a large company.
+    Other companies that slip through have no new site, so `is_new` drops their fact rows.
+    """
     if is_new != EVERY_ROW:
-        sites = with_parent(sites, sites.where(is_new), [COMPANY_KEY])
+        sites = with_likely_parent(sites, sites.where(is_new), [COMPANY_KEY])
     return run.stamp(_models(read_raw, run, staged, stg_sites=sites)[FACT].where(is_new))
 
 

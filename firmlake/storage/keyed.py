@@ -3,9 +3,10 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.storage.buckets import Buckets
 from firmlake.storage.scratch import Scratch
 from firmlake.storage.table import Notes, Table
 
@@ -28,23 +29,24 @@ class KeyedTable:
 
     The number of buckets is chosen when the table is built, and is kept with it. It is
     `spark.firmlake.buckets`, else the shuffle width if that was set, else the number of cores.
-    Readers of `table` see plain, final rows.
+    Readers of `table` see plain, final rows. `varied` names columns that seldom repeat a value.
     """
 
     table: Table
     key: tuple[str, ...]
+    varied: tuple[str, ...] = ()
 
     def rebuild(self, rows: DataFrame, notes: Notes) -> None:
         """Make `rows` the whole table."""
         spark = self.table.spark
         settings = (spark.conf.get(name, None) for name in (BUCKETS_SETTING, _SHUFFLE_WIDTH))
         count = int(next(filter(None, settings), spark.sparkContext.defaultParallelism))
-        arranged = rows.repartition(count, *self.key)
-        self.table.replace(arranged, self._bucket(count), {**notes, "buckets": count})
+        buckets = Buckets(count, self.key, self.varied)
+        self.table.replace(buckets.arrange(rows), buckets, {**notes, "buckets": count})
 
     def stage(self, rows: DataFrame, scratch: Scratch) -> Batch:
         """Store `rows` in `scratch`, and find out in the same pass which buckets they touch."""
-        bucket = self._bucket(self._count).cast("string")
+        bucket = self._buckets.number.cast("string")
         stored, found = scratch.store_measuring(rows, size=F.count("*"), hit=F.collect_set(bucket))
         return Batch(stored, found["size"], frozenset(found["hit"]))
 
@@ -58,13 +60,13 @@ class KeyedTable:
         """Replace the buckets of a batch by `combine(their rows, its rows)`, which may add columns.
 
         Both arguments have one partition per bucket, so joining or grouping them by the key takes
-        no further shuffle.
+        no further shuffle. The stored rows are read that way; only the batch is shuffled.
         """
-        count = self._count
-        stored = self.neighbours(batch)
-        sides = [rows.repartition(count, *self.key) for rows in (stored, batch.rows)]
-        notes = {**notes, "buckets": count}
-        self.table.replace_partitions(combine(*sides), self._bucket(count), batch.buckets, notes)
+        buckets = self._buckets
+        notes = {**notes, "buckets": buckets.count}
+        with self.table.reading_buckets(buckets, batch.buckets) as stored:
+            rows = combine(stored, buckets.arrange(batch.rows))
+            self.table.replace_partitions(rows, buckets, batch.buckets, notes)
 
     def merge(
         self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], position: int
@@ -88,11 +90,7 @@ class KeyedTable:
             self.rewrite(self.stage(reduce(rows), scratch), combine, notes)
 
     @property
-    def _count(self) -> int:
+    def _buckets(self) -> Buckets:
         if "buckets" not in self.table.notes:
             raise ValueError("the table is not stored in buckets; rebuild it with a full refresh")
-        return self.table.notes["buckets"]
-
-    def _bucket(self, count: int) -> Column:
-        """The partition that `repartition(count, *key)` puts a row in."""
-        return F.pmod(F.hash(*self.key), F.lit(count))
+        return Buckets(self.table.notes["buckets"], self.key, self.varied)

@@ -12,7 +12,8 @@ A write that stops leaves no commit, and readers go on seeing the previous rows.
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Container, Iterable, Mapping
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Any
@@ -22,10 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmlake.operators.frames import empty_frame
+from firmlake.storage.buckets import Buckets
 from firmlake.storage.files import Folder, escape_glob
 
 _COMMITS = "_commits"
 _WRITE = "write"
+_IN_BUCKETS = "-buckets"
 _HIDDEN_PARTITION = "part"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -75,7 +78,8 @@ class Table:
     The object shows the table as it was when first used, plus its own writes. Every write takes
     `notes`, which are committed together with the rows: plain values, such as the last batch
     applied, or aggregate columns, such as a row count, that are measured during the write.
-    Partitions go by a column, or by an expression that readers do not see, of dates or numbers.
+    Partitions go by a column, or by an expression that readers do not see, of dates or numbers,
+    or they are `Buckets`.
     """
 
     file_format = "parquet"
@@ -142,6 +146,19 @@ class Table:
             self._all_rows = self._load(folders)
         return self._all_rows
 
+    def reading_buckets(
+        self, buckets: Buckets, wanted: Container[str]
+    ) -> AbstractContextManager[DataFrame]:
+        """The rows of the `wanted` buckets, one partition per bucket, within a `with` block.
+
+        That takes a shuffle only if some of the folders were written as plain partitions.
+        """
+        folders = {value: path for value, path in self.partitions.items() if value in wanted}
+        writes = {path.rpartition("/")[0] for path in folders.values()}
+        if writes and all(write.endswith(_IN_BUCKETS) for write in writes):
+            return buckets.reading(self.spark, self.schema, self.path, folders)
+        return nullcontext(buckets.arrange(self.read(folders.__contains__)))
+
     def _load(self, folders: list[str]) -> DataFrame:
         paths = [escape_glob(f"{self._root.path}/{folder}") for folder in folders]
         if not paths:
@@ -153,7 +170,7 @@ class Table:
     def replace(
         self,
         rows: DataFrame,
-        partition_by: str | Column | None = None,
+        partition_by: str | Column | Buckets | None = None,
         notes: Notes | None = None,
         sieve: Sieve | None = None,
     ) -> "Table":
@@ -183,7 +200,7 @@ class Table:
     def replace_partitions(
         self,
         rows: DataFrame,
-        partition_by: str | Column,
+        partition_by: str | Column | Buckets,
         cleared: Iterable[object] = (),
         notes: Notes | None = None,
         sieve: Sieve | None = None,
@@ -235,7 +252,7 @@ class Table:
     def _write(
         self,
         rows: DataFrame,
-        partition_by: str | Column | None,
+        partition_by: str | Column | Buckets | None,
         notes: Notes | None,
         sieve: Sieve | None,
     ) -> tuple[list[str], Notes]:
@@ -251,6 +268,9 @@ class Table:
         name = f"{_WRITE}={identity}"
         if sieve:
             self._write_sifting(rows, identity, columns, sieve)
+        elif isinstance(partition_by, Buckets):
+            name += _IN_BUCKETS
+            partition_by.write(rows, f"{self.path}/{name}", _HIDDEN_PARTITION)
         else:
             writer = rows.write.options(**self.options).partitionBy(columns)
             writer.save(f"{self.path}/{name}", self.file_format)

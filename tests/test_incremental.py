@@ -21,7 +21,8 @@ from firmlake.queries.loads_sql import UPSERT_SITES
 from firmlake.run import AUDIT_COLUMNS
 from firmlake.sources.landed import Timeline, landed_tables
 from firmlake.sources.layouts import COMPANIES, REGISTRY, SITES
-from firmlake.storage.keyed import BUCKETS_SETTING
+from firmlake.storage.buckets import Buckets
+from firmlake.storage.keyed import BUCKETS_SETTING, KeyedTable
 from firmlake.storage.scratch import Scratch
 from firmlake.storage.warehouse import MARTS, STAGING, Warehouse
 from tests.compare import assert_rows, assert_same, run_sql
@@ -78,6 +79,27 @@ def test_one_changed_site_rewrites_one_folder_and_may_bring_a_column(spark, ware
     assert_rows(spark.sql(f"SELECT cnpj_basico, first FROM wide_marts.{FACT}"), expected)
 
 
+def test_buckets_in_plain_partitions_need_no_rebuild(spark, warehouse):
+    numbers = KeyedTable(warehouse.sites, ("id",))
+    numbers.table.replace(spark.range(99), Buckets(5, numbers.key).number, {"buckets": 5})
+    for position, ends in enumerate([(99, 100), (50, 200), (150, 300)]):
+        numbers.merge(spark.range(*ends), lambda rows: rows.distinct(), position)
+        assert_same(numbers.table.read(), spark.range(ends[1]))
+    assert len(numbers.table.read().inputFiles()) == 5
+
+
+def test_a_stopped_rewrite_leaves_the_rows_and_no_catalog_table(spark, warehouse):
+    def fail(stored, batch):
+        return stored.union(batch).where("assert_true(id != 70, 'made up for the test') IS NULL")
+
+    numbers = KeyedTable(warehouse.sites, ("id",))
+    numbers.rebuild(spark.range(50), {})
+    with Scratch(spark) as scratch, pytest.raises(Exception, match="made up"):
+        numbers.rewrite(numbers.stage(spark.range(40, 80), scratch), fail, {})
+    assert_same(Warehouse(spark, warehouse.path).sites.read(), spark.range(50))
+    assert spark.catalog.listTables("default") == []
+
+
 def test_closed_versions_are_written_once(spark, warehouse):
     def closed_files_after(month: int) -> set[str]:
         raw = raw_tables(spark, empresas=[company("1", month, capital_social=str(month))])

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from firmlake.models.registry import FACT
 from firmlake.operators.checks import check_report
 from firmlake.operators.dedup import latest_per_key
-from firmlake.operators.incremental import upsert
-from firmlake.operators.joins import lookup_join, with_group_totals
+from firmlake.operators.incremental import loaded_after, upsert
+from firmlake.operators.joins import lookup_join, with_group_totals, with_likely_parent
+from firmlake.plans.build import fact_batch, store_sites
 from firmlake.quality.suite import CHECKS, as_checked
 from firmlake.queries import estimates, extraction, quality, reports, staging
 from firmlake.queries.inputs import models
 from firmlake.sources.dumps import DumpFolder
-from firmlake.sources.layouts import COMPANIES
-from tests.compare import queries_with_sql
-from tests.tables import company, write_dump
+from firmlake.sources.layouts import COMPANIES, LOAD_TIME
+from firmlake.storage.keyed import KeyedTable
+from firmlake.storage.scratch import Scratch
+from tests.compare import assert_rows, assert_same, queries_with_sql
+from tests.tables import company, raw_tables, run_in, site, write_dump
 
 
 @pytest.fixture
@@ -94,6 +97,48 @@ def test_an_upsert_needs_no_shuffle_beyond_that_into_buckets(spark, plan_of):
     assert "ENSURE_REQUIREMENTS" not in plan_of(merged) and merged.count() == 60
 
 
+@pytest.mark.parametrize(
+    "combine",
+    [
+        pytest.param(lambda old, new: upsert(old, new, ["id"]), id="merge join"),
+        pytest.param(lambda old, new: upsert(old, new, ["id"], "shuffle_hash"), id="hash join"),
+        pytest.param(lambda old, new: old.union(new).distinct(), id="grouping"),
+    ],
+)
+def test_a_rewrite_shuffles_only_the_batch(spark, warehouse, plan_of, combine):
+    def checked(stored, batch):
+        assert "Exchange" not in plan_of(stored)
+        assert "ENSURE_REQUIREMENTS" not in plan_of(combine(stored, batch))
+        return combine(stored, batch)
+
+    numbers = KeyedTable(warehouse.sites, ("id",))
+    numbers.rebuild(spark.range(200), {})
+    with Scratch(spark) as scratch:
+        numbers.rewrite(numbers.stage(spark.range(150, 300), scratch), checked, {})
+    assert_same(numbers.table.read(), spark.range(300))
+    assert len(numbers.table.read().inputFiles()) == numbers.table.notes["buckets"]
+
+
+def test_a_fact_batch_reduces_the_stored_sites_before_any_shuffle(spark, warehouse, plan_of):
+    sites = [site("quiet"), site("grows"), site("grows", 2, month=2)]
+    raw = raw_tables(spark, empresas=[company("quiet"), company("grows")], estabelecimentos=sites)
+    store_sites(warehouse, raw, run_in(2))
+    is_new = loaded_after(LOAD_TIME, run_in(1).position)
+    batch = fact_batch(warehouse.sites.read(), raw, run_in(2), is_new)
+    above_scan, _ = re.split(r"FileScan parquet .*cod_matriz_filial", plan_of(batch))
+    assert "partial_count" in above_scan.rpartition("Exchange")[2]
+    assert_rows(batch.select("cnpj_basico", "qtd_estabelecimentos"), [("grows", 2)])
+
+
+@pytest.mark.parametrize(("words", "most_keys"), [(1, 1000), (64, 120)])
+def test_a_key_filter_keeps_whole_groups_however_full_it_is(spark, words, most_keys):
+    rows = spark.range(3000).selectExpr("nullif(id % 1000, 0) AS key")
+    kept = with_likely_parent(rows, rows.where("key IS NULL OR key < 100"), ["key"], words)
+    sizes = dict(kept.groupBy("key").count().collect())
+    assert {None, *range(1, 100)} <= set(sizes) and set(sizes.values()) == {3}
+    assert len(sizes) <= most_keys
+
+
 def test_a_giant_group_is_spread_without_adaptive_execution(spark, configure, as_if_large):
     configure({"spark.sql.adaptive.enabled": "false"})
     rows = spark.range(40_000).selectExpr("IF(id % 2 = 0, 0, id) AS network", "id")
