@@ -13,6 +13,14 @@ from firmlake.storage.scratch import Scratch
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the edges, whatever their direction, with its `component` and that one's size.
 
+    Edges from a node to itself are ignored.
+    """
+    return name_groups(component_labels(edges))
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Each `node` of the edges with a `label`: some node of its component, the same for all in it.
+
     Every pass ranks the nodes by a new hash and merges each into a low-ranking one nearby. A star
     collapses at once and a chain shrinks to a third, so the passes are few and ever cheaper. Edges
     from a node to itself are ignored.
@@ -29,12 +37,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if not remaining:
             break
 
-    labels = merges[-1]
-    for merge in reversed(merges[:-1]):
+    labels = merges.pop()
+    for merge in reversed(merges):
         labels = _follow(merge, labels)
-    labels = scratch.store(labels)
+    if merges:
+        labels = scratch.store(labels)
     scratch.release(graph, *merges)
-    return name_groups(labels)
+    return labels
 
 
 def name_groups(labels: DataFrame) -> DataFrame:

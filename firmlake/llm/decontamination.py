@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -125,23 +125,25 @@ def drop_contaminated(
     return rows.join(leaks, "doc_id", "left_anti").select("document.*")
 
 
+@cache
 def _alphabet() -> np.ndarray:
-    """What each code point is compared as. The planes after the second have no case."""
+    """What each code point is compared as. The planes after the second have no case.
+
+    Every process builds its own table, so that no plan carries these megabytes.
+    """
     letters = map(chr, range(0x20000))
     folded = [ord(letter.lower()[0]) if letter.isalnum() else _SPACE for letter in letters]
     return np.concatenate([folded, np.arange(len(folded), 0x110000)]).astype(np.uint32)
 
 
-def _normalised(
-    texts: Sequence[str], alphabet: np.ndarray, gap: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _normalised(texts: Sequence[str], gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The texts as one array, each followed by `gap` gaps.
 
     Also returns where each character, and each text, began before spaces were merged.
     """
     starts = offsets_of([len(text) + gap for text in texts])
     joined = "".join(text + " " * gap for text in texts)
-    letters = alphabet.take(np.frombuffer(joined.encode("utf-32-le"), np.uint32))
+    letters = _alphabet().take(np.frombuffer(joined.encode("utf-32-le"), np.uint32))
     letters[ranges(starts[1:] - gap, np.full(len(texts), gap))] = GAP
     kept = letters != _SPACE
     kept[1:] |= letters[:-1] != _SPACE
@@ -154,11 +156,11 @@ def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
     A very long item comes in pieces, which overlap so that each excerpt lies whole in one of them.
     """
-    alphabet, overlap = _alphabet(), matching.passage_chars
+    overlap = matching.passage_chars
     schema = pa.schema({"item_id": pa.int64(), "passage": pa.binary()})
 
     def cut(text: str) -> list[bytes]:
-        letters = _normalised([text + " "], alphabet, gap=0)[0][:-1]
+        letters = _normalised([text + " "], gap=0)[0][:-1]
         if len(letters) < matching.shortest_chars:
             return []
         starts = range(0, max(len(letters) - overlap, 1), _PIECE_CHARS)
@@ -229,7 +231,6 @@ def _searcher(
     passages: Sequence[tuple], matching: Matching
 ) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A function from batches of texts to every alignment of one of the passages."""
-    alphabet = _alphabet()
     items = pa.array([item for item, _ in passages], pa.int64())
     letters = [np.frombuffer(passage, np.uint32) for _, passage in passages]
     excerpts = partial(_excerpts, matching=matching)
@@ -239,7 +240,7 @@ def _searcher(
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _BATCH_BYTES):
-            text, origins, starts = _normalised(list(decoded(batch["text"])), alphabet, gap)
+            text, origins, starts = _normalised(list(decoded(batch["text"])), gap)
             passage, start, end, edits = index.search(text).T
             rows = np.searchsorted(starts, origins[(start + end) // 2], "right") - 1
             yield pa.record_batch(

@@ -2,6 +2,7 @@
 
 import re
 import unicodedata
+from functools import cache
 
 import numpy as np
 
@@ -47,20 +48,23 @@ class Folding:
     accents stay, since they tell words apart.
     """
 
-    def __init__(self) -> None:
-        plain = {glyph: letter for letter, glyphs in _HOMOGLYPHS.items() for glyph in glyphs}
-        folded = [_folded(chr(point), plain) for point in range(0x20000)]
-        self._table = np.array(folded, np.uint32)
-
     def __call__(self, text: str) -> str:
         text = _SUBSTITUTE_RUN.sub(_read_as_letters, unicodedata.normalize("NFC", text))
         points = np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32)
-        letters = np.where(points < len(self._table), self._table.take(points, mode="clip"), points)
+        table = _table()
+        letters = np.where(points < len(table), table.take(points, mode="clip"), points)
         letters = letters[letters != _INVISIBLE]
         is_letter = letters != _SPACE
         return letters[1:][is_letter[1:] | is_letter[:-1]][:-1].tobytes().decode("utf-32-le")
 
 
+@cache
+def _table() -> np.ndarray:
+    """What each code point becomes. Every process builds its own, so that no plan carries it."""
+    plain = {glyph: letter for letter, glyphs in _HOMOGLYPHS.items() for glyph in glyphs}
+    return np.fromiter((_folded(chr(point), plain) for point in range(0x20000)), np.uint32)
+
+
 def _folded(character: str, plain: dict[str, str]) -> int:
     if unicodedata.category(character) == "Cf":
         return _INVISIBLE

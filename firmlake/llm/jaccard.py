@@ -24,14 +24,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.graph.components import connected_components
+from firmlake.graph.components import component_labels
 from firmlake.llm.arrays import extended, list_column, run_starts, small_batches, word_hashes
 from firmlake.llm.columns import document_id, text_bytes
 from firmlake.llm.frames import Workspace
 from firmlake.llm.prefix_tree import PrefixTree
 from firmlake.operators.dedup import first_per_key
-from firmlake.operators.frames import union_all
-from firmlake.operators.joins import lookup_join, with_parent
+from firmlake.operators.joins import lookup_join, shuffled_lookup_join, with_parent
 
 TREE_SETS = 1024
 _TREE_SHINGLES = 500_000
@@ -110,10 +109,11 @@ def _classified(
         leaders = twins.where("node = leader").selectExpr("node", "twin_copies AS copies")
         led = work.store(paths.drop("set_key", "doc_id", "copies").join(leaders, "node"))
         if count_links:
-            forests = work.store(_join_in_trees(led, _all_visits(led, tree_sets), least))
+            linked = _counted_links(led, least, tree_sets, work)
         else:
-            forests = _spanning_forests(led, least, tree_sets, work)
-        classes = _per_row(rows, sets, _linked_sets(twins, forests))
+            linked = _labels(_spanning_forests(led, least, tree_sets, work))
+            linked = linked.withColumn("links", F.lit(1))
+        classes = _per_row(rows, sets, _linked_sets(twins, linked))
         return work.finish(classes if count_links else classes.drop("n_links"))
 
 
@@ -170,7 +170,8 @@ def _suspects(sets: DataFrame, texts: DataFrame, words: int, threshold: Fraction
         F.min("owner").alias("owner"), F.max("owner").alias("last_owner")
     )
     own = owners.where("owner = last_owner").groupBy("owner").agg(F.count("*").alias("own"))
-    counted = sets.withColumn("owner", F.xxhash64("set_key")).join(own, "owner", "left")
+    keyed = sets.withColumn("owner", F.xxhash64("set_key"))
+    counted = keyed.join(own.hint("merge"), "owner", "left")
     may_link = (F.col("n_shingles") > 0) & (F.coalesce("own", F.lit(0)) <= _slack(threshold))
     return counted.where(may_link).select(*sets.columns)
 
@@ -192,7 +193,7 @@ def _ordered(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     shared = entries.groupBy("shingle").count().where("count > 1")
     token = F.expr("shiftleft(floor(log2(count)), 57) | shiftrightunsigned(shingle, 7)")
     paths = (
-        lookup_join(entries, shared, ["shingle"])
+        shuffled_lookup_join(entries, shared, ["shingle"])
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(token)).alias("tokens"))
         .join(nodes.drop("shingles"), "node")
@@ -219,7 +220,7 @@ def _twins(paths: DataFrame, threshold: Fraction) -> DataFrame:
         F.min("node").alias("leader"), F.sum("copies").alias("twin_copies")
     )
     links = F.expr("IF(mutual, twin_copies - copies, 0) AS twin_links")
-    twins = lookup_join(shapes, groups, ["shape"])
+    twins = shuffled_lookup_join(shapes, groups, ["shape"])
     return twins.select("node", "set_key", "doc_id", "leader", "twin_copies", links)
 
 
@@ -232,56 +233,81 @@ def _family(seed: int = 0) -> Column:
     return F.expr(f"array_min(transform({after_prefix}, token -> xxhash64(token ^ {seed})))")
 
 
-def _planted(paths: DataFrame, family: Column, tree_sets: int) -> DataFrame:
+def _families(*seeds: int) -> Column:
+    """A row for the `_family` of each seed."""
+    return F.explode(F.array(*map(_family, seeds)))
+
+
+def _crowded(paths: DataFrame, family: Column, tree_sets: int) -> DataFrame:
+    """Each `family` that is too large for one tree, and how many `trees` it needs."""
+    members = paths.select(F.size("tokens").alias("length"), family.alias("family"))
+    needed = f"ceil(greatest(count(*) / {tree_sets}, sum(length) / {_TREE_SHINGLES})) AS trees"
+    return members.groupBy("family").agg(F.expr(needed)).where("trees > 1")
+
+
+def _planted(paths: DataFrame, family: Column, crowded: DataFrame) -> DataFrame:
     """The sets with their `tree` and, for their tokens, only the prefix as `head`.
 
-    A family that is too large for one tree is salted over several `trees`.
+    A `crowded` family is salted over several `trees`. Such families are few, so once they are
+    stored, looking them up seldom needs a shuffle, however often a plan reads the result.
     """
-    members = paths.withColumns(
-        {"family": family, "length": F.size("tokens"), "head": F.expr("slice(tokens, 1, prefix)")}
-    ).drop("tokens")
-    needed = f"ceil(greatest(count(*) / {tree_sets}, sum(length) / {_TREE_SHINGLES})) AS trees"
-    families = members.groupBy("family").agg(F.expr(needed))
-    tree = F.expr("xxhash64(family, pmod(xxhash64(family, node), trees))")
-    return lookup_join(members, families, ["family"]).withColumn("tree", tree)
+    members = paths.select("*", family.alias("family"), F.expr("slice(tokens, 1, prefix) AS head"))
+    tree = F.expr("xxhash64(family, pmod(xxhash64(family, node), coalesce(trees, 1)))")
+    return lookup_join(members.drop("tokens"), crowded, ["family"], "left").withColumn("tree", tree)
 
 
-def _all_visits(paths: DataFrame, tree_sets: int) -> DataFrame:
+def _all_visits(planted: DataFrame) -> DataFrame:
     """Each set visits all trees that hold a token of its prefix, so two sets meet at most once."""
-    heads = _planted(paths, _family(), tree_sets).withColumn("token", F.explode("head"))
+    heads = planted.withColumn("token", F.explode("head"))
     holders = heads.groupBy("token", F.col("tree").alias("other")).count()
-    return lookup_join(heads, holders, ["token"], condition=_FINDS_COMPANY)
+    return shuffled_lookup_join(heads, holders, ["token"], condition=_FINDS_COMPANY)
+
+
+def _counted_links(
+    paths: DataFrame, threshold: Fraction, tree_sets: int, work: Workspace
+) -> DataFrame:
+    """Each `node` that has partners, with its component's `label` and the number of its `links`."""
+    planted = _planted(paths, _family(), work.store(_crowded(paths, _family(), tree_sets)))
+    forests = work.store(_join_in_trees(paths, _all_visits(planted), threshold))
+    return _labels(forests).join(forests.groupBy("node").agg(F.sum("links").alias("links")), "node")
 
 
 def _spanning_forests(
     paths: DataFrame, threshold: Fraction, tree_sets: int, work: Workspace
 ) -> DataFrame:
-    """Enough links to give the same components as all of them.
+    """Enough links from a `node` to an `anchor` to give the same components as all of them.
 
     Crowded families are dealt into trees in two ways, and each tree is joined only with itself.
     That connects nearly all of a large group. What it misses, the exact join of the rest finds.
+    Without a crowded family, that join is all there is to do.
     """
-    dealt = union_all(_planted(paths, _family(seed), tree_sets) for seed in (1, 2))
+    crowded, n_crowded = work.store_counting(_crowded(paths, _families(0, 1, 2), tree_sets))
+    if not n_crowded:
+        visits = _all_visits(_planted(paths, _family(), crowded))
+        return work.store(_join_in_trees(paths, visits, threshold))
+    dealt = _planted(paths, _families(1, 2), crowded)
     at_home = dealt.where("trees > 1").withColumn("other", F.col("tree"))
-    early = work.store(_join_in_trees(paths, at_home, threshold))
-    crowds = _components(early).where(F.col("size") >= tree_sets)
-    placed = paths.join(work.store(crowds.selectExpr("node", "component AS crowd")), "node", "left")
-    visits = _visits_between_crowds(placed, tree_sets)
-    return early.union(work.store(_join_in_trees(paths, visits, threshold)))
+    early = _labels(work.store(_join_in_trees(paths, at_home, threshold)))
+    large = early.groupBy("label").count().where(F.col("count") >= tree_sets)
+    crowds = lookup_join(early, work.store(large), ["label"]).selectExpr("node", "label AS crowd")
+    placed, family = paths.join(crowds, "node", "left"), F.coalesce("crowd", _family())
+    planted = _planted(placed, family, work.store(_crowded(placed, family, tree_sets)))
+    visits = _visits_between_crowds(work.store(planted.select("node", "crowd", "tree", "head")))
+    late = work.store(_join_in_trees(paths, visits, threshold))
+    return late.select("node", "anchor").union(early)
 
 
-def _visits_between_crowds(paths: DataFrame, tree_sets: int) -> DataFrame:
+def _visits_between_crowds(planted: DataFrame) -> DataFrame:
     """Like `_all_visits`, but the sets of one `crowd` are known to be connected and do not meet.
 
     A crowd has trees of its own. Sets look up crowds first and then their trees, so that a set
     passes over its own crowd in one step.
     """
-    planted = _planted(paths, F.coalesce("crowd", _family()), tree_sets)
     heads = planted.select("node", "crowd", "tree", F.explode("head").alias("token"))
     holders = heads.groupBy("token", F.expr("crowd AS host"), F.expr("tree AS other")).count()
     hosts = holders.select("token", "host").distinct()
-    guests = lookup_join(heads, hosts, ["token"], condition="(crowd = host) IS NOT TRUE")
-    return lookup_join(guests, holders, ["token", "host"], condition=_FINDS_COMPANY)
+    guests = shuffled_lookup_join(heads, hosts, ["token"], condition="(crowd = host) IS NOT TRUE")
+    return shuffled_lookup_join(guests, holders, ["token", "host"], condition=_FINDS_COMPANY)
 
 
 def _join_in_trees(paths: DataFrame, visits: DataFrame, threshold: Fraction) -> DataFrame:
@@ -326,27 +352,26 @@ def _link(meeting: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"node": nodes, "links": links, "anchor": anchors}).filter(links > 0)
 
 
-def _components(forests: DataFrame) -> DataFrame:
-    return connected_components(forests.selectExpr("node AS source", "anchor AS target"))
+def _labels(forests: DataFrame) -> DataFrame:
+    return component_labels(forests.selectExpr("node AS source", "anchor AS target"))
 
 
-def _linked_sets(twins: DataFrame, forests: DataFrame) -> DataFrame:
+def _linked_sets(twins: DataFrame, leaders: DataFrame) -> DataFrame:
     """The `set_key` and `links` of each set with a partner, and its component's least id and key.
 
     Ids may be null or repeated, so only `least_key` is sure to tell components apart.
     """
-    links = forests.groupBy("node").agg(F.sum("links").alias("links"))
-    of_leaders = _components(forests).join(links, "node").withColumnRenamed("node", "leader")
+    of_leaders = leaders.withColumnRenamed("node", "leader")
     linked = (
         lookup_join(twins, of_leaders, ["leader"], "left")
-        .withColumn("component", F.coalesce("component", "leader"))
+        .withColumn("component", F.coalesce("label", "leader"))
         .withColumn("links", F.expr("coalesce(links, 0) + twin_links"))
         .where("links > 0")
     )
     names = linked.groupBy("component").agg(
         F.min("doc_id").alias("least_id"), F.min("set_key").alias("least_key")
     )
-    named = lookup_join(linked, names, ["component"])
+    named = shuffled_lookup_join(linked, names, ["component"])
     return named.select("set_key", "links", "least_id", "least_key")
 
 
@@ -361,7 +386,7 @@ def _per_row(rows: DataFrame, sets: DataFrame, linked: DataFrame) -> DataFrame:
             "coalesce(links, 0) + copies - 1 AS links",
         )
     )
-    return lookup_join(rows, groups.where("links > 0"), ["set_key"], "left").selectExpr(
+    return shuffled_lookup_join(rows, groups.where("links > 0"), ["set_key"], "left").selectExpr(
         "doc_id",
         "n_shingles",
         "coalesce(least_id, doc_id) AS component_id",

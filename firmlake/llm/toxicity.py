@@ -105,8 +105,8 @@ def fit_lexicon(
         .withColumn("example", F.xxhash64("text"))
     )
     with Workspace(documents.sparkSession) as work:
-        texts = work.store(distinct)
-        if texts.select(F.avg(F.col("toxic").cast("int"))).first()[0] in (None, 0, 1):
+        texts, measured = work.store_measuring(distinct, toxic=F.avg(F.col("toxic").cast("int")))
+        if measured["toxic"] in (None, 0, 1):
             return start
         shared = work.store(_shares(texts))
         examples, rows = texts.join(F.broadcast(shared.drop("toxic")), "example"), shared.collect()

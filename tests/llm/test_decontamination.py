@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from firmlake.llm import qgram_index
 from firmlake.llm.decontamination import Matching, contamination, drop_contaminated, find_leaks
@@ -158,6 +159,20 @@ def test_a_clean_document_stays_although_one_with_its_id_leaks(spark):
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_tasks_for_a_small_benchmark_are_small(spark, monkeypatch):
+    docs = documents(spark, [QUESTION.upper()])
+    map_in_arrow, sizes = type(docs).mapInArrow, []
+
+    def measuring(rows, function, schema):
+        sizes.append(len(cloudpickle.dumps(function)))
+        return map_in_arrow(rows, function, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", measuring)
+    leaks = find_leaks(docs, frame(spark, [(8, QUESTION)], ITEMS))
+    assert_rows(leaks.select("doc_id", "item_id", "edits"), [(0, 8, 0)])
+    assert max(sizes) < 200_000
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, [QUESTION]), frame(spark, [], ITEMS)).count() == 1
     assert contamination(documents(spark, []), frame(spark, [(1, QUESTION)], ITEMS)).count() == 0

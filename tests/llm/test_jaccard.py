@@ -80,6 +80,21 @@ def test_a_crowd_of_near_copies_takes_linear_work_without_link_counts(spark, mon
     assert sum(sent) < 4 * len(texts)
 
 
+def test_without_crowds_the_classes_take_no_more_jobs_than_the_link_counts(spark):
+    docs, context = documents(spark, drifting_texts(seed=5)), spark.sparkContext
+
+    def jobs(count_links: bool) -> int:
+        group = f"count_links={count_links}"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            similarity_classes(docs, count_links=count_links)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    assert 0 < jobs(count_links=False) <= jobs(count_links=True)
+
+
 def test_twins_link_only_if_they_are_similar_or_share_a_partner(spark):
     def stamped(template: str, own_words: int) -> list[str]:
         common = " ".join(f"{template}{number}" for number in range(20))

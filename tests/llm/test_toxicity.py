@@ -1,5 +1,6 @@
 """Folding, matching and learning. The abusive texts are made up for the tests."""
 
+import pickle
 import random
 
 import pytest
@@ -30,6 +31,13 @@ def test_folding(text, folded):
     assert FOLD(text) == folded
 
 
+def test_folding_goes_to_tasks_without_its_table():
+    assert FOLD("Ｗ0rd") == "word"
+    sent = pickle.dumps(FOLD)
+    assert len(sent) < 1000
+    assert pickle.loads(sent)("Ｗ0rd") == "word"
+
+
 def test_matching_agrees_with_a_scan_word_by_word():
     weights = {"aa": 1.0, "ab*": 0.5, "abb": 0.75, "b ba": 2.0, "b": 0.25}
     match = Lexicon(weights, exceptions=("aa b", "bb ab*")).matcher(FOLD)
